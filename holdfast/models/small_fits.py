@@ -1,0 +1,92 @@
+"""The logistic sweep for one small upload, done inside a task.
+
+A distributed fit takes dozens of Spark jobs, far too many for each of a million uploads of thirty
+rows. Those are solved directly instead, with the same objective.
+"""
+
+from __future__ import annotations
+
+import sys
+import time
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+
+# Tasks receive this module's code, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+SWEEP_SCHEMA = """
+    job_id string, trial int, c string, start_ms bigint, end_ms bigint, n_rows bigint,
+    tp bigint, fp bigint, fn bigint, tn bigint, intercept double, weights map<string,double>"""
+
+_MAX_STEPS = 100
+_TOLERANCE = 1e-12
+
+
+def sweep_job(
+    rows: pd.DataFrame, text: Sequence[str], numeric: Sequence[str], c_values: Sequence[float]
+) -> pd.DataFrame:
+    """Fit each c on the rows that are ``training``, and count its hits on the others."""
+    training, churned = rows["training"].to_numpy(), rows["churn"].to_numpy() == 1
+    numbers = rows[list(numeric)].fillna(0).to_numpy(float)
+    # Centring keeps the equations well conditioned; the free intercept takes up the shift.
+    centre = numbers[training].mean(axis=0)
+    terms, blocks = list(numeric), [np.ones((len(rows), 1)), numbers - centre]
+    for name in text:
+        codes, values = pd.factorize(rows[name], sort=True)
+        known = np.unique(codes[training & (codes >= 0)])
+        terms += [f"{name}={value}" for value in values[known]]
+        blocks.append(codes[:, None] == known)
+    design = np.hstack(blocks)
+    fitting, holdout, actual = design[training], design[~training], churned[~training]
+
+    fits, weights = [], np.zeros(design.shape[1])
+    for trial, c in enumerate(c_values, start=1):
+        start_ms = time.time_ns() // 1_000_000
+        weights = newton(fitting, churned[training], c, weights)
+        tn, fn, fp, tp = np.bincount(2 * (holdout @ weights >= 0) + actual, minlength=4)
+        fits.append(
+            {
+                "job_id": rows["job_id"].iat[0],
+                "trial": trial,
+                "c": str(c),
+                "start_ms": start_ms,
+                "end_ms": time.time_ns() // 1_000_000,
+                "n_rows": len(rows),
+                **{"tp": tp, "fp": fp, "fn": fn, "tn": tn},
+                "intercept": weights[0] - centre @ weights[1 : 1 + len(numeric)],
+                "weights": dict(zip(terms, weights[1:].tolist())),
+            }
+        )
+    return pd.DataFrame(fits)
+
+
+def newton(design: np.ndarray, churned: np.ndarray, c: float, weights: np.ndarray) -> np.ndarray:
+    """Minimize c * log loss + half the squared weights, the first excepted, from ``weights``."""
+    penalty = np.r_[0.0, np.ones(len(weights) - 1)]
+    against = np.where(churned, -1.0, 1.0)
+
+    def objective(w: np.ndarray) -> float:
+        return c * np.logaddexp(0, against * (design @ w)).sum() + (penalty * w) @ w / 2
+
+    value = objective(weights)
+    for _ in range(_MAX_STEPS):
+        p = (1 + np.tanh(design @ weights / 2)) / 2
+        gradient = c * (p - churned) @ design + penalty * weights
+        curvature = c * np.maximum(p * (1 - p), _TOLERANCE)
+        step = _solve((design.T * curvature) @ design + np.diag(penalty), gradient)
+        while gradient @ step > _TOLERANCE * value and (after := objective(weights - step)) > value:
+            step /= 2
+        if not gradient @ step > _TOLERANCE * value:
+            break
+        weights, value = weights - step, after
+    return weights
+
+
+def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve on a unit diagonal with a trace of ridge, as features differ vastly in scale."""
+    scale = 1 / np.sqrt(hessian.diagonal())
+    balanced = hessian * np.outer(scale, scale) + _TOLERANCE * np.eye(len(scale))
+    return scale * np.linalg.solve(balanced, scale * gradient)

@@ -1,0 +1,102 @@
+"""Filling, encoding and scaling that are fitted once, stored, and applied unchanged to later data."""
+
+from __future__ import annotations
+
+import json
+from dataclasses import asdict, dataclass, field
+
+from pyspark.sql import DataFrame
+
+from holdfast.columns import LABEL, FeatureSet, numeric_columns
+from holdfast.operators import encoding, imputing, scaling
+from holdfast.session import materialize
+from holdfast.sources.folders import Folder
+
+_MANIFEST = "preparation.json"
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """The choices of a preparation; ``none`` skips a stage.
+
+    ``missing`` is a strategy of :func:`~holdfast.operators.imputing.fit_fills`, ``encoding`` is
+    ``label`` or ``target``, and ``scaling`` is ``standard``, ``minmax`` or ``robust``.
+    """
+
+    missing: str = "none"
+    encoding: str = "none"
+    scaling: str = "none"
+
+
+@dataclass(frozen=True)
+class Preparation:
+    """The fitted statistics of a recipe, by stage: ``fills``, ``codes`` and ``scalers``."""
+
+    features: FeatureSet
+    stages: dict[str, DataFrame] = field(default_factory=dict)
+
+    @classmethod
+    def fit(cls, rows: DataFrame, features: FeatureSet, recipe: Recipe) -> Preparation:
+        """Fit each stage on ``rows`` as the stages before it leave them."""
+        fitted = cls(features)
+        if recipe.missing != "none":
+            fitted = fitted._then("fills", imputing.fit_fills(rows, features.names, recipe.missing))
+        if recipe.encoding != "none":
+            fitted = fitted._then("codes", _fit_codes(fitted.apply(rows), features, recipe.encoding))
+        if recipe.scaling != "none":
+            encoded = fitted.apply(rows)
+            numeric = numeric_columns(encoded, features.names)
+            fitted = fitted._then("scalers", scaling.fit_scalers(encoded, numeric, recipe.scaling))
+        return fitted
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Prepare any rows. They have no influence on each other."""
+        if "fills" in self.stages:
+            rows = imputing.apply_fills(rows, self.stages["fills"])
+        if "codes" in self.stages:
+            rows = encoding.apply_codes(rows, self.stages["codes"], self.features.text)
+        if "scalers" in self.stages:
+            rows = scaling.apply_scalers(rows, self.stages["scalers"])
+        return rows
+
+    def save(self, folder: Folder) -> None:
+        """Store the statistics in a new folder. One that exists is left as it is."""
+
+        def write(path: str) -> None:
+            for stage, statistics in self.stages.items():
+                statistics.write.parquet(f"{path}/{stage}")
+            schemas = {stage: rows.schema.toDDL() for stage, rows in self.stages.items()}
+            manifest = {"stages": schemas, **asdict(self.features)}
+            Folder(folder.spark, path).write_text(_MANIFEST, json.dumps(manifest))
+
+        folder.publish(write)
+
+    @classmethod
+    def load(cls, folder: Folder) -> Preparation:
+        """Read a preparation that :meth:`save` stored."""
+        manifest = json.loads(folder.read_text(_MANIFEST))
+        stages = {
+            stage: folder.spark.read.schema(schema).parquet((folder / stage).path)
+            for stage, schema in manifest["stages"].items()
+        }
+        return cls(FeatureSet(tuple(manifest["text"]), tuple(manifest["numeric"])), stages)
+
+    def _then(self, stage: str, statistics: DataFrame) -> Preparation:
+        return Preparation(self.features, {**self.stages, stage: materialize(statistics)})
+
+
+def stored_preparation(
+    rows: DataFrame, features: FeatureSet, recipe: Recipe, folder: Folder
+) -> Preparation:
+    """The preparation kept in ``folder``, which is first fitted on ``rows`` if there is none."""
+    if not folder.exists():
+        Preparation.fit(rows, features, recipe).save(folder)
+    return Preparation.load(folder)
+
+
+def _fit_codes(rows: DataFrame, features: FeatureSet, method: str) -> DataFrame:
+    if method == "label":
+        return encoding.fit_label_codes(rows, features.text)
+    if method == "target":
+        return encoding.fit_target_means(rows, features.text, LABEL)
+    raise ValueError(f"Unknown encoding: {method!r}")
