@@ -110,16 +110,20 @@ def sweep_trials(c_values: Iterable[float] = C_VALUES) -> list[Trial]:
     return [Trial(LINEAR, number, {"c": c}) for number, c in enumerate(c_values, start=1)]
 
 
-def standard_trials(families: str | Iterable[str]) -> list[Trial]:
-    """The sweep for the linear family, and one default trial for each of the others."""
-    return [
-        trial
-        for name in parse_families(families)
-        for trial in (sweep_trials() if name == LINEAR else default_trials([name]))
-    ]
-
-
 def search_trials(family: str, count: int = SEARCH_TRIALS, seed: int = SEED) -> list[Trial]:
     """A random search. No draw depends on a result, so the trials can run side by side."""
     rng = random.Random(seed)
     return [Trial(family, number, FAMILIES[family].draw(rng)) for number in range(1, count + 1)]
+
+
+def standard_trials(
+    families: str | Iterable[str], c_values: Iterable[float] = C_VALUES, search: int | None = None
+) -> list[Trial]:
+    """The sweep for the linear family; for each other, its defaults or ``search`` random trials."""
+    trials = []
+    for name in parse_families(families):
+        if name == LINEAR:
+            trials += sweep_trials(c_values)
+        else:
+            trials += search_trials(name, search) if search else default_trials([name])
+    return trials

@@ -11,7 +11,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_FEATURES, FeatureSet
+from holdfast.columns import FeatureSet
 from holdfast.models.training_set import Fit, TrainingSet, fit_classifier
 from holdfast.operators.joins import attach, lookup_values
 from holdfast.operators.reshape import per_column, value_counts, widen
@@ -27,14 +27,13 @@ _TOLERANCE = 1e-6
 
 @dataclass(frozen=True)
 class LinearModel:
-    """A logistic model given by its ``weights``."""
+    """A logistic model given by its ``weights``, whose terms name the columns that it reads."""
 
     weights: DataFrame
-    features: FeatureSet = CUSTOMER_FEATURES
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``probability`` of churn."""
-        return linear_probability(rows, self.weights, self.features)
+        return linear_probability(rows, self.weights, FeatureSet.of(rows))
 
     def save(self, warehouse: Warehouse, run_id: str) -> str:
         """Store the weights under their run and return their location."""
@@ -63,7 +62,7 @@ class LinearLearner:
         )
         classifier, holdout = fit_classifier(estimator, self._vectors)
         weights = self._named_weights(classifier.coefficients.toArray(), classifier.intercept)
-        return Fit(LinearModel(weights, self._training.features), holdout)
+        return Fit(LinearModel(weights), holdout)
 
     def _named_weights(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
         spark = self._vectors.sparkSession

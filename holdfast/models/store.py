@@ -9,7 +9,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_FEATURES, FeatureSet
 from holdfast.models.linear import LinearModel
 from holdfast.models.training_set import Model
 from holdfast.models.trees import TreeModel
@@ -34,28 +33,24 @@ class ServedModel:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Registry events, and the places where the models of their runs are kept.
-
-    A linear model is just its weights; ``features`` names the columns that it is applied to.
-    """
+    """Registry events, and the places where the models of their runs are kept."""
 
     events: DataFrame
     linear_weights: DataFrame
     tree_models: Folder | None = None
-    features: FeatureSet = CUSTOMER_FEATURES
 
     @classmethod
-    def of(cls, warehouse: Warehouse, features: FeatureSet = CUSTOMER_FEATURES) -> ModelStore:
+    def of(cls, warehouse: Warehouse) -> ModelStore:
         """The registry and the models of a warehouse, as they are now."""
         events, weights = warehouse.registry_events.read(), warehouse.linear_weights.read()
-        return cls(events, weights, warehouse.tree_models, features)
+        return cls(events, weights, warehouse.tree_models)
 
     def load(self, run_id: str | None) -> Model | None:
         """The model stored under a run, if there is one."""
         if run_id and self.tree_models and (self.tree_models / run_id).exists():
             return TreeModel.load(self.tree_models / run_id)
         weights = materialize(self.linear_weights.where(F.col("run_id") == run_id).drop("run_id"))
-        return None if weights.isEmpty() else LinearModel(weights, self.features)
+        return None if weights.isEmpty() else LinearModel(weights)
 
     def champion(
         self, name: str = registry.REGISTERED_NAME, alias: str = registry.PRODUCTION_ALIAS

@@ -27,8 +27,6 @@ _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 class Model(Protocol):
     """A fitted classifier together with everything that it needs to read raw features."""
 
-    features: FeatureSet
-
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``probability`` of churn."""
 

@@ -103,12 +103,12 @@ def _store(
     """Each table takes only what it lacks, so a stop between two of them loses and doubles nothing."""
     drop_known_columns(rows, drop_columns)
     first_delivery = not warehouse.raw_customers.exists()
-    warehouse.raw_customers.append_new(rows, [identity])
+    warehouse.raw_customers.append_new(rows, identity)
     raw = warehouse.raw_customers
     stored = raw.read() if first_delivery else raw.read_partitions_of(rows)
     cleaned = clean_customers(stored, target, drop_columns)
-    warehouse.rejected_customers.append_new(rejected_customers(stored, drop_columns), [identity])
-    warehouse.processed_customers.append_new(cleaned, [identity])
+    warehouse.rejected_customers.append_new(rejected_customers(stored, drop_columns), identity)
+    warehouse.processed_customers.append_new(cleaned, identity)
 
 
 def _next_row_id(warehouse: Warehouse) -> int:

@@ -13,6 +13,7 @@ from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet, is_training
 from holdfast.operators import documents
 from holdfast.operators.cleaning import normalize_text
+from holdfast.operators.joins import lookup
 from holdfast.operators.splitting import split_by_customer
 from holdfast.plans import deployment, scoring, uploads
 from holdfast.plans.preparation import Recipe, stored_preparation
@@ -62,11 +63,12 @@ def upload_to_predictions(
     train(training, standard_trials(families), warehouse, study)
     deployment.deploy_experiments(warehouse, study.label, [study.experiment])
 
-    champion = ModelStore.of(warehouse, training.features).champion(study.experiment)
+    champion = ModelStore.of(warehouse).champion(study.experiment)
     scoring.score_batches(
-        batches, champion, warehouse, study.label, lambda r: preparation.apply(normalize_text(r))
+        batches, champion, warehouse, lambda records: preparation.apply(normalize_text(records))
     )
-    predictions = warehouse.predictions.read_write(study.label)
+    logged = warehouse.predictions.read_near(batches, "batch_id")
+    predictions = lookup(logged, batches.select("batch_id").distinct(), ["batch_id"], "semi")
     export = warehouse.exports / study.label
     export.publish(lambda path: scoring.export_predictions(predictions, path))
     return predictions

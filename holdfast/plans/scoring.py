@@ -63,7 +63,7 @@ def score_customers(
     Nothing is written without models or customers, or if ``label`` has been logged before.
     """
     if models and not customers.isEmpty():
-        warehouse.predictions.append(predict(drop_copies(customers), models), label)
+        warehouse.predictions.append(predict(drop_copies(customers).drop("copies"), models), label)
 
 
 def check_batches(batches: DataFrame) -> DataFrame:
@@ -100,29 +100,31 @@ def score_batches(
     batches: DataFrame,
     served: ServedModel | None,
     warehouse: Warehouse,
-    label: str,
     prepare: Callable[[DataFrame], DataFrame] = underscore_text,
     features: FeatureSet = CUSTOMER_FEATURES,
 ) -> None:
     """Log the predictions and a receipt for each batch that has not been answered before.
 
-    After a stop, call it again with the same batches and ``label``. ``prepare`` brings the records
-    into the form that the model was trained on.
+    Receipts are written last; a run that finds predictions without one only adds the receipt.
+    ``prepare`` brings the records into the form that the model was trained on.
     """
-    unanswered = warehouse.batch_receipts.missing(batches, ["batch_id"])
+    log, receipts = warehouse.predictions, warehouse.batch_receipts
+    unanswered = receipts.missing(batches, "batch_id")
     checked = check_batches(unanswered)
     if served is None:
         checked = checked.withColumn("status", F.lit(NO_MODEL))
     else:
-        customers = prepare(batch_customers(unanswered, features))
-        warehouse.predictions.append(predict(customers, [served]), label)
+        customers = batch_customers(log.missing(unanswered, "batch_id"), features)
+        log.append(predict(prepare(customers), [served]))
 
     n_records = F.when(F.col("status") == documents.SUCCESS, documents.record_count())
     answers = checked.select("batch_id", "status", n_records.alias("n_records")).distinct()
-    logged = warehouse.predictions.read_write(label).groupBy("batch_id").agg(
-        F.count("*").alias("n_logged"), F.sum("predicted").alias("n_positive")
+    logged = (
+        log.read_near(batches, "batch_id")
+        .groupBy("batch_id")
+        .agg(F.count("*").alias("n_logged"), F.sum("predicted").alias("n_positive"))
     )
-    warehouse.batch_receipts.append(answers.join(logged, "batch_id", "left").fillna(0), label)
+    receipts.append(answers.join(logged, "batch_id", "left").fillna(0))
 
 
 def export_predictions(log: DataFrame, path: str) -> None:

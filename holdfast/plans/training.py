@@ -112,7 +112,7 @@ def train_best(
     """Fit each of ``families``, a list or comma text, once; the best F1 wins, then the faster."""
     runs = train(training, default_trials(families), warehouse, study)
     best = best_runs(runs, 1).join(runs.select("run_id", "metrics"), "run_id").first()
-    model = ModelStore.of(warehouse, training.features).load(best.run_id)
+    model = ModelStore.of(warehouse).load(best.run_id)
     return Winner(best.run_id, best.family, best.metrics, model)
 
 

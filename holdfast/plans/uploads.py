@@ -61,8 +61,8 @@ def upload_receipts(files: DataFrame) -> DataFrame:
 
 def store_uploads(files: DataFrame, warehouse: Warehouse) -> None:
     """Append the records and receipts of uploads. Jobs that are stored already are skipped."""
-    unanswered = warehouse.upload_receipts.missing(files, ["job_id"])
-    warehouse.upload_records.append_new(upload_records(unanswered), ["job_id"])
+    unanswered = warehouse.upload_receipts.missing(files, "job_id")
+    warehouse.upload_records.append_new(upload_records(unanswered), "job_id")
     warehouse.upload_receipts.append(upload_receipts(unanswered))
 
 
@@ -70,7 +70,7 @@ def combine_uploads(
     files: DataFrame, warehouse: Warehouse, columns: Sequence[str] = CUSTOMER_COLUMNS
 ) -> None:
     """Append uploads to one table of text ``columns``, with all other fields kept in ``extras``."""
-    records = upload_records(warehouse.combined_uploads.missing(files, ["job_id"]))
+    records = upload_records(warehouse.combined_uploads.missing(files, "job_id"))
     warehouse.combined_uploads.append(documents.spread_cells(records, columns))
 
 

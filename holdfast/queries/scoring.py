@@ -42,7 +42,7 @@ def score_csv_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate, deduplicate and score the customer lists sent as CSV text, and log the results."""
     champion, warehouse = input_models(spark, data_dir).champion(), Warehouse.scratch(spark)
     batches = read_input(spark, data_dir, "score_batches")
-    scoring.score_batches(batches, champion, warehouse, "batches")
+    scoring.score_batches(batches, champion, warehouse)
     log = warehouse.predictions.read()
     return log.select("batch_id", "record_no", "customerid", "model_name", *ANSWER)
 

@@ -65,6 +65,16 @@ class Table:
             stored = stored.where(F.col(name).isin(touched) | F.col(name).isNull())
         return stored
 
+    def read_near(self, rows: DataFrame, key: str) -> DataFrame:
+        """The stored rows that could share a ``key`` with ``rows``; a key lives in one partition.
+
+        Keys that rise over time fall into a narrow range, which lets the scan skip older files.
+        """
+        stored = self.read_partitions_of(rows)
+        if key in self._partition_by:
+            return stored
+        return stored.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
+
     def read_stream(self) -> DataFrame:
         """Past and future writes as a stream."""
         reader = self.spark.readStream.schema(self._schema().add(_COMMIT, StringType()))
@@ -84,15 +94,15 @@ class Table:
             commit = self.folder / f"{_COMMIT}={len(labels):09d}-{label}"
             return commit.publish(lambda path: self._write(rows, path))
 
-    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Append the rows whose ``keys`` are not stored yet."""
-        self.append(self.missing(rows, keys))
+    def append_new(self, rows: DataFrame, key: str) -> None:
+        """Append the rows whose ``key`` is not stored yet."""
+        self.append(self.missing(rows, key))
 
-    def missing(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows whose ``keys`` are not stored at this moment. A key lives in one partition."""
+    def missing(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not stored at this moment."""
         if not self.exists():
             return rows
-        return lookup(rows, self.read_partitions_of(rows).select(*keys).distinct(), keys, "anti")
+        return lookup(rows, self.read_near(rows, key).select(key).distinct(), [key], "anti")
 
     def _write(self, rows: DataFrame, path: str) -> None:
         rows.write.partitionBy(self._partition_by).parquet(path)

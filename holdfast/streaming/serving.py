@@ -44,7 +44,7 @@ def score_batches(
 ) -> StreamingQuery:
     """Answer each scoring request once. The receipts are what recognizes a retry, however late."""
 
-    def handle(arrived: DataFrame, label: str) -> None:
-        scoring.score_batches(arrived, champion(), warehouse, label)
+    def handle(arrived: DataFrame, _label: str) -> None:
+        scoring.score_batches(arrived, champion(), warehouse)
 
     return start_stream("score-batches", batches, handle, warehouse, every)
