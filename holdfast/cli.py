@@ -137,8 +137,10 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
 
 def _guided(warehouse: Warehouse, options: Options) -> DataFrame:
     """Go from uploaded files to exported predictions in one run."""
-    files, batches = (_input(warehouse, options, name) for name in ("upload_files", "score_batches"))
-    return guided.upload_to_predictions(files, batches, warehouse, _study(options), options.families)
+    files = _input(warehouse, options, "upload_files")
+    batches = _input(warehouse, options, "score_batches")
+    study = _study(options)
+    return guided.upload_to_predictions(files, batches, warehouse, study, options.families)
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -150,7 +152,8 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
     elif start is tracking.retrain_signal:
         extras.append(_input(warehouse, options, "monitored_models"))
     elif start is tracking.drift_by_load:
-        tracking.store_drift_reference(clean_customers(_input(warehouse, options, table)), warehouse)
+        delivered = clean_customers(_input(warehouse, options, table))
+        tracking.store_drift_reference(delivered, warehouse)
     arriving = stream_input(warehouse.spark, options.inputs, table)
     start(arriving, *extras, warehouse, options.every).awaitTermination()
 

@@ -18,4 +18,5 @@ def bounded_mean(column: Column | str) -> Column:
 
 def approximate_quantiles(column: str, shares: Sequence[float]) -> Column:
     """An array with a value of the column near each of the quantiles, as doubles."""
-    return F.percentile_approx(F.col(column).cast("double"), list(shares), QUANTILE_ACCURACY)
+    wanted = F.split(F.lit(",".join(map(str, shares))), ",").cast("array<double>")
+    return F.percentile_approx(F.col(column).cast("double"), wanted, QUANTILE_ACCURACY)

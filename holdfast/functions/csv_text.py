@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from holdfast.functions.text import empty_as_null
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!")){_PLAIN}'

@@ -97,7 +97,8 @@ def weights_from_maps(models: DataFrame) -> DataFrame:
     """Rows of ``run_id``, ``intercept`` and a ``weights`` map, as ``run_id``, term and weight."""
     constant = F.struct(F.lit(INTERCEPT).alias("key"), F.col("intercept").alias("value"))
     others = F.map_entries(F.map_filter("weights", lambda term, _: term != INTERCEPT))
-    return models.select("run_id", F.inline(F.array_append(others, constant)).alias("term", "weight"))
+    entries = F.array_append(others, constant)
+    return models.select("run_id", F.inline(entries).alias("term", "weight"))
 
 
 def weights_location(warehouse: Warehouse) -> str:

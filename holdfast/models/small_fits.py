@@ -11,33 +11,43 @@ import time
 from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # Tasks receive this module's code, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-SWEEP_SCHEMA = """
-    job_id string, trial int, c string, start_ms bigint, end_ms bigint, n_rows bigint,
-    tp bigint, fp bigint, fn bigint, tn bigint, intercept double, weights map<string,double>"""
+_FITS = pa.schema(
+    {
+        "job_id": pa.string(),
+        "trial": pa.int32(),
+        "c": pa.string(),
+        **dict.fromkeys(("start_ms", "end_ms", "n_rows", "tp", "fp", "fn", "tn"), pa.int64()),
+        "intercept": pa.float64(),
+        "weights": pa.map_(pa.string(), pa.float64()),
+    }
+)
+SWEEP_SCHEMA = from_arrow_schema(_FITS)
 
 _MAX_STEPS = 100
 _TOLERANCE = 1e-12
 
 
 def sweep_job(
-    rows: pd.DataFrame, text: Sequence[str], numeric: Sequence[str], c_values: Sequence[float]
-) -> pd.DataFrame:
+    rows: pa.Table, text: Sequence[str], numeric: Sequence[str], c_values: Sequence[float]
+) -> pa.Table:
     """Fit each c on the rows that are ``training``, and count its hits on the others."""
     training, churned = rows["training"].to_numpy(), rows["churn"].to_numpy() == 1
-    numbers = rows[list(numeric)].fillna(0).to_numpy(float)
+    numbers = np.nan_to_num([rows[name].to_numpy() for name in numeric]).reshape(-1, len(rows)).T
     # Centring keeps the equations well conditioned; the free intercept takes up the shift.
     centre = numbers[training].mean(axis=0)
     terms, blocks = list(numeric), [np.ones((len(rows), 1)), numbers - centre]
     for name in text:
-        codes, values = pd.factorize(rows[name], sort=True)
+        encoded = rows[name].combine_chunks().dictionary_encode()
+        codes = encoded.indices.fill_null(-1).to_numpy()
         known = np.unique(codes[training & (codes >= 0)])
-        terms += [f"{name}={value}" for value in values[known]]
+        terms += [f"{name}={value}" for value in encoded.dictionary.take(known).to_pylist()]
         blocks.append(codes[:, None] == known)
     design = np.hstack(blocks)
     fitting, holdout, actual = design[training], design[~training], churned[~training]
@@ -46,21 +56,21 @@ def sweep_job(
     for trial, c in enumerate(c_values, start=1):
         start_ms = time.time_ns() // 1_000_000
         weights = newton(fitting, churned[training], c, weights)
-        tn, fn, fp, tp = np.bincount(2 * (holdout @ weights >= 0) + actual, minlength=4)
+        outcomes = np.bincount(2 * (holdout @ weights >= 0) + actual, minlength=4)
         fits.append(
             {
-                "job_id": rows["job_id"].iat[0],
+                "job_id": rows["job_id"][0].as_py(),
                 "trial": trial,
                 "c": str(c),
                 "start_ms": start_ms,
                 "end_ms": time.time_ns() // 1_000_000,
                 "n_rows": len(rows),
-                **{"tp": tp, "fp": fp, "fn": fn, "tn": tn},
+                **dict(zip(("tn", "fn", "fp", "tp"), outcomes.tolist())),
                 "intercept": weights[0] - centre @ weights[1 : 1 + len(numeric)],
-                "weights": dict(zip(terms, weights[1:].tolist())),
+                "weights": list(zip(terms, weights[1:].tolist())),
             }
         )
-    return pd.DataFrame(fits)
+    return pa.Table.from_pylist(fits, _FITS)
 
 
 def newton(design: np.ndarray, churned: np.ndarray, c: float, weights: np.ndarray) -> np.ndarray:

@@ -16,10 +16,11 @@ from holdfast.operators.splitting import HOLDOUT, TRAIN
 from holdfast.session import materialize
 from holdfast.sources.warehouse import Warehouse
 
-# Each task of a fit pays a fixed price per pass, so small sets get few tasks.
-_FEW_ROWS_PER_TASK = 25_000
-_MANY_ROWS_PER_TASK = 1_000_000
-_TASKS_BEFORE_GROWING = 64
+# A fit makes many passes, and each task has a fixed price per pass. Up to a handful of tasks may
+# be small; beyond that, tasks are added only as they fill up.
+_SMALL_TASKS = 8
+_ROWS_PER_SMALL_TASK = 15_000
+_ROWS_PER_FULL_TASK = 500_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
@@ -66,8 +67,8 @@ class TrainingSet:
         makes a fit repeatable however the input was stored.
         """
         tasks = max(
-            min(math.ceil(self.n_rows / _FEW_ROWS_PER_TASK), _TASKS_BEFORE_GROWING),
-            math.ceil(self.n_rows / _MANY_ROWS_PER_TASK),
+            min(math.ceil(self.n_rows / _ROWS_PER_SMALL_TASK), _SMALL_TASKS),
+            math.ceil(self.n_rows / _ROWS_PER_FULL_TASK),
             1,
         )
         label = F.col(LABEL).cast("double").alias(LABEL, metadata=_TWO_CLASSES)

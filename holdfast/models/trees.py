@@ -1,8 +1,9 @@
 """Decision trees, random forests and boosted trees, fitted by MLlib.
 
-Text features enter as unordered categories. A tree weighs every category at every node, so a feature
-with more than 31 values, such as a town, has them gathered into 31 categories of similar churn rate.
-Every value still counts, and their number has no limit. Null and unseen text form one more category.
+Text features enter as unordered categories. A tree weighs every category at every node, so a
+feature with more than 31 values, such as a town, has them gathered into 31 categories of similar
+churn rate. Every value still counts, and their number has no limit. Null and unseen text form one
+more category.
 """
 
 from __future__ import annotations
@@ -121,8 +122,11 @@ class TreeLearner:
 
     def random_forest(self, params: Mapping) -> Fit:
         """Trees on bootstrap samples; a row's probability is the mean over its leaves."""
-        limits = _growth_limits(params)
-        return self._fit(classification.RandomForestClassifier(numTrees=FOREST_SIZE, **limits))
+        # Without cached node ids, each level would walk every row down every tree from its root.
+        estimator = classification.RandomForestClassifier(
+            numTrees=FOREST_SIZE, cacheNodeIds=True, **_growth_limits(params)
+        )
+        return self._fit(estimator)
 
     def boosted_trees(self, params: Mapping) -> Fit:
         """Boosting on log loss, until a round brings no gain on a fifth of the training customers.
@@ -142,7 +146,8 @@ class TreeLearner:
         return Fit(fit.model, fit.holdout, {"rounds": fit.model.classifier.getNumTrees})
 
     def _fit(self, estimator: Estimator) -> Fit:
-        classifier, holdout = fit_classifier(estimator.setMaxBins(_BINS).setSeed(SEED), self._vectors)
+        estimator.setMaxBins(_BINS).setSeed(SEED)
+        classifier, holdout = fit_classifier(estimator, self._vectors)
         return Fit(TreeModel(classifier, self._codes, self._features), holdout)
 
 
@@ -181,7 +186,8 @@ def _category_codes(training: TrainingSet, n_codes: int) -> DataFrame:
 
 def _vector(features: FeatureSet) -> Column:
     slots = [*(f"{name}_code" for name in features.text), *features.numeric]
-    return array_to_vector(F.array(*[F.coalesce(F.col(s).cast("double"), F.lit(0.0)) for s in slots]))
+    values = [F.coalesce(F.col(slot).cast("double"), F.lit(0.0)) for slot in slots]
+    return array_to_vector(F.array(*values))
 
 
 def _attribute_metadata(codes: DataFrame, features: FeatureSet) -> dict:

@@ -81,7 +81,8 @@ def infer_column_types(readable: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     text, in_body = F.col("text"), F.col("record_no") > 0
     is_value = in_body & text.isNotNull()
-    width = F.when(to_integer(text).isNotNull(), 0).when(to_number(text).isNotNull(), 1).otherwise(2)
+    is_integer, is_number = to_integer(text).isNotNull(), to_number(text).isNotNull()
+    width = F.when(is_integer, 0).when(is_number, 1).otherwise(2)
     columns = cells.groupBy(*keys, "place").agg(
         F.max(F.when(~in_body, text)).alias("raw_name"),
         F.coalesce(F.max(F.when(is_value, width)), F.lit(1)).alias("width"),

@@ -1,9 +1,9 @@
 """Two-sample drift measures, for many samples against one reference.
 
-The exact measures work on histograms as :func:`~holdfast.operators.reshape.value_counts` makes
-them. ``series`` names the columns that both sides share, such as the feature; ``group`` names those
-that tell the current samples apart, such as the load. Each result has one row per series and group
-of the current side, with ``n_reference`` and ``n_current`` non-null values.
+The measures are exact, and work on histograms as ``reshape.value_counts`` makes them. ``series``
+names the columns that both sides share, such as the feature; ``group`` names those that tell the
+current samples apart, such as the load. Each result has one row per series and group of the current
+side, with ``n_reference`` and ``n_current`` non-null values.
 
 The reference is never copied once per sample. Each measure is rearranged so that it visits only the
 sample's own values, which makes the work proportional to the sum of the histograms' sizes.
@@ -11,7 +11,6 @@ sample's own values, which makes the work proportional to the sum of the histogr
 
 from __future__ import annotations
 
-import json
 import math
 from collections.abc import Sequence
 
@@ -19,11 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
-from holdfast.functions.aggregates import approximate_quantiles
 from holdfast.functions.distributions import chi_square_tail, kolmogorov_tail
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import running_maximum, running_totals
-from holdfast.operators.reshape import as_doubles, melt, union_by_name
+from holdfast.operators.reshape import union_by_name
+from holdfast.session import materialize
 
 SIGNIFICANCE = 0.05
 SMALLEST_P_VALUE = 1e-9
@@ -34,7 +33,7 @@ DATASET_DRIFT_SHARE = 0.5
 
 BY_COLUMN = ("column_name",)
 
-_KNOT_BITS = 9
+_PLACE = ("num_value", "cur", "ref_before", "ref_through", "ref_total")
 
 
 def ks_test(
@@ -44,8 +43,9 @@ def ks_test(
     series: Sequence[str] = BY_COLUMN,
 ) -> DataFrame:
     """The Kolmogorov-Smirnov test on ``num_value``: ``statistic``, ``p_value`` and ``drifted``."""
+    keys = [*group, *series]
     merged = running_totals(_merged(reference, current), series, ["num_value"], ["ref"])
-    gaps = _largest_gaps(_placed(merged, group, series), [*group, *series])
+    gaps = _largest_gaps(_placed(materialize(merged.select(*keys, *_PLACE)), keys), keys)
     n, m = F.col("n_reference").cast("double"), F.col("n_current")
     scaled = F.col("statistic") * F.sqrt(F.try_divide(n * m, n + m))
     return _with_verdict(gaps.withColumn("_x", scaled), kolmogorov_tail(F.col("_x"))).drop("_x")
@@ -64,23 +64,40 @@ def wasserstein_distance(
     keys = [*group, *series]
     merged = _merged(reference, current)
     mean = F.try_divide(F.sum(F.col("ref") * F.col("num_value")), F.sum("ref"))
+    means = merged.groupBy(*series).agg(mean.alias("mean"))
     # Sums of values measured from the reference's mean stay small, and so keep their precision.
-    x = F.coalesce(F.col("num_value") - F.col("mean"), F.lit(0.0))
-    centred = lookup(merged, merged.groupBy(*series).agg(mean.alias("mean")), series).withColumns(
-        {"x": x, "mass": F.col("ref") * x, "square": F.col("ref") * x * x}
-    )
-    merged = running_totals(centred, series, ["num_value"], ["ref", "mass", "square"])
-    placed = _placed(merged, group, series)
-
-    std = F.sqrt(F.try_divide(F.max("square_total"), F.max("ref_total"))).alias("std")
-    areas = _transport_areas(merged.where(F.col("cur").isNull()), placed, group, series)
-    distance = F.when(F.col("statistic") == 0, 0.0).otherwise(F.abs("area"))
-    score = distance / F.greatest("std", F.lit(SMALLEST_SCALE))
-    measured = _largest_gaps(placed, keys, std).join(areas, keys, "left")
-    sizes = measured.select(
-        *keys, "n_reference", "n_current", distance.alias("distance"), score.alias("drift_score")
+    centred = lookup(merged, means, series).withColumn("x", F.col("num_value") - F.col("mean"))
+    weighted = centred.withColumn("mass", F.coalesce(F.col("ref") * F.col("x"), F.lit(0.0)))
+    totals = running_totals(weighted, series, ["num_value"], ["ref", "mass"])
+    merged = materialize(totals.select(*keys, *_PLACE, "x", "mass_before"))
+    placed = materialize(_placed(merged, keys))
+
+    # The distance is the area between the two quantile functions. A sample's value x fills the
+    # shares from a to b, and the reference's quantile function crosses x at a share c between them.
+    # With H the integral of that function, the value adds x (2c - a - b) + H(a) + H(b) - 2 H(c).
+    a, b = _share("cur", "before"), _share("cur", "through")
+    c = F.least(F.greatest(_share("ref", "through"), a), b)
+    own_part = F.sum(F.col("x") * ((c - a) - (b - c))).alias("own_part")
+    steps = merged.where(F.col("cur").isNull())
+    integrals = _quantile_integrals(steps, placed, [(a, 1), (b, 1), (c, -2)], group, series)
+    variance = F.try_divide(F.sum(F.col("mass") * F.col("x")), F.sum("ref"))
+    scales = weighted.groupBy(*series).agg(F.sqrt(variance).alias("std"))
+
+    area = F.abs(F.col("own_part") + F.col("integral"))
+    distance = F.when(F.col("statistic") == 0, 0.0).otherwise(area)
+    scores = (
+        _largest_gaps(placed, keys, own_part)
+        .join(integrals, keys, "left")
+        .join(scales, list(series))
+        .select(
+            *keys,
+            "n_reference",
+            "n_current",
+            distance.alias("distance"),
+            (distance / F.greatest("std", F.lit(SMALLEST_SCALE))).alias("drift_score"),
+        )
     )
-    return _with_distance_verdict(sizes)
+    return _with_distance_verdict(scores)
 
 
 def chi_square_test(
@@ -113,7 +130,7 @@ def jensen_shannon_distance(
 ) -> DataFrame:
     """The distance on ``text_value`` as ``drift_score``, with ``n_new`` categories, ``drifted``."""
     p, q = F.try_divide("ref", "n_reference"), F.try_divide("cur", "n_current")
-    term = sum(F.when(share > 0, share * F.log(2 * share / (p + q))).otherwise(0) for share in (p, q))
+    term = sum(F.when(s > 0, s * F.log(2 * s / (p + q))).otherwise(0) for s in (p, q))
     unmatched = math.log(2) * F.try_divide("n_unmatched", "n_reference")
     score = F.sqrt(F.greatest((F.col("sum") + unmatched) / 2, F.lit(0.0)))
     comparable = (F.col("n_reference") > 0) & (F.col("n_current") > 0)
@@ -165,73 +182,6 @@ def with_chi_square_verdict(tests: DataFrame, dof: Column) -> DataFrame:
     return _with_verdict(tests, chi_square_tail(F.col("statistic"), dof))
 
 
-def estimate_ks(
-    reference_rows: DataFrame, rows: DataFrame, columns: Sequence[str], group: Sequence[str]
-) -> DataFrame:
-    """Each group's Kolmogorov-Smirnov ``statistic`` to within 0.002, without sorting either side.
-
-    The reference shrinks to 511 evenly spaced quantiles per column, its knots. A value is then
-    known by how many knots lie below it and how many at or below it, which keeps ties right. A
-    group has at most 1023 such places however many rows it has.
-    """
-    n_knots = 2**_KNOT_BITS - 1
-    shares = [(i + 0.5) / n_knots for i in range(n_knots)]
-    sizes, sketches = reference_rows.agg(
-        F.struct(*[F.count(name).alias(name) for name in columns]),
-        F.struct(*[approximate_quantiles(name, shares).alias(name) for name in columns]),
-    ).first()
-
-    def by_column(values: dict, value_type: str) -> Column:
-        table = F.from_json(F.lit(json.dumps(values)), f"map<string,{value_type}>")
-        return table[F.col("column_name")]
-
-    knots, value = by_column(sketches.asDict(), "array<double>"), F.col("num_value")
-
-    def bisect(is_passed) -> Column:
-        steps = F.lit([2**bit for bit in reversed(range(_KNOT_BITS))])
-        return F.aggregate(
-            steps,
-            F.lit(0),
-            lambda at, step: F.when(is_passed(F.get(knots, at + step - 1)), at + step).otherwise(at),
-        )
-
-    places = (
-        melt(as_doubles(rows, columns), group, columns)
-        .groupBy(
-            *group,
-            "column_name",
-            bisect(lambda knot: knot < value).alias("below"),
-            bisect(lambda knot: knot <= value).alias("through"),
-        )
-        .agg(F.count(value).alias("n"))
-        .groupBy(*group, "column_name")
-        .agg(
-            F.sum("n").alias("n_current"),
-            F.sort_array(F.collect_list(F.struct("below", "through", "n"))).alias("places"),
-        )
-    )
-
-    def widest(so_far: Column, place: Column) -> Column:
-        seen = so_far.seen + place.n
-        gap = F.greatest(
-            so_far.gap,
-            F.abs(so_far.seen / F.col("n_current") - place.below / n_knots),
-            F.abs(seen / F.col("n_current") - place.through / n_knots),
-        )
-        return F.struct(seen.alias("seen"), gap.alias("gap"))
-
-    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(0.0).alias("gap"))
-    n_reference = by_column(sizes.asDict(), "bigint")
-    comparable = (n_reference > 0) & (F.col("n_current") > 0)
-    return places.select(
-        *group,
-        "column_name",
-        n_reference.alias("n_reference"),
-        "n_current",
-        F.when(comparable, F.aggregate("places", start, widest).gap).alias("statistic"),
-    )
-
-
 def _merged(reference: DataFrame, current: DataFrame) -> DataFrame:
     """Both numeric histograms in one, counted in ``ref`` and ``cur``.
 
@@ -246,10 +196,9 @@ def _merged(reference: DataFrame, current: DataFrame) -> DataFrame:
     return union_by_name(sides).drop("n", "text_value")
 
 
-def _placed(merged: DataFrame, group: Sequence[str], series: Sequence[str]) -> DataFrame:
+def _placed(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The samples' values, each with its place in the reference and in its own sample."""
-    samples = merged.where(F.col("cur").isNotNull())
-    return running_totals(samples, [*group, *series], ["num_value"], ["cur"])
+    return running_totals(merged.where(F.col("cur").isNotNull()), keys, ["num_value"], ["cur"])
 
 
 def _share(side: str, extent: str) -> Column:
@@ -258,7 +207,7 @@ def _share(side: str, extent: str) -> Column:
 
 def _largest_gaps(placed: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
     """A sample's share is flat between its values, so the gap peaks at or just before one."""
-    gaps = [F.abs(_share("ref", extent) - _share("cur", extent)) for extent in ("before", "through")]
+    gaps = [F.abs(_share("ref", end) - _share("cur", end)) for end in ("before", "through")]
     return placed.groupBy(*keys).agg(
         F.max("ref_total").alias("n_reference"),
         F.max("cur_total").alias("n_current"),
@@ -267,33 +216,37 @@ def _largest_gaps(placed: DataFrame, keys: Sequence[str], *more: Column) -> Data
     )
 
 
-def _transport_areas(
-    reference: DataFrame, placed: DataFrame, group: Sequence[str], series: Sequence[str]
+def _quantile_integrals(
+    reference: DataFrame,
+    placed: DataFrame,
+    terms: Sequence[tuple[Column, int]],
+    group: Sequence[str],
+    series: Sequence[str],
 ) -> DataFrame:
-    """The ``area`` between each sample's quantile function and the reference's, Q.
+    """Each sample's ``integral``: the sum of factor * H(share) over the ``terms`` of its values.
 
-    A sample's value x fills the shares from a to b, and Q crosses x at some share c between them.
-    With T(u) the integral of Q - x from 0 to u, the value adds T(a) + T(b) - 2 T(c). Each of the
-    three shares finds the step of Q that it falls on by an as-of join.
+    H integrates the reference's quantile function. Most terms cancel against those of the next
+    value; the few that remain find the step that they fall on by an as-of join.
     """
-    start = _share("ref", "before")
-    integral = F.col("mass_before") / F.col("ref_total")
-    step = F.struct(start.alias("start"), "x", integral.alias("integral"))
-    steps = reference.select(*series, start.alias("u"), step.alias("step"))
-
-    a, b = _share("cur", "before"), _share("cur", "through")
-    c = F.least(F.greatest(_share("ref", "through"), a), b)
-    shares = [F.struct(u.alias("u"), F.lit(k).alias("factor")) for u, k in ((a, 1), (b, 1), (c, -2))]
-    comparable = placed.where((F.col("cur") > 0) & (F.col("ref_total") > 0))
-    probes = comparable.select(*group, *series, "x", F.inline(F.array(*shares)))
+    keys = [*group, *series]
+    probes = (
+        placed.where((F.col("cur") > 0) & (F.col("ref_total") > 0))
+        .select(*keys, F.inline(F.array(*[F.struct(u, F.lit(factor)) for u, factor in terms])))
+        .toDF(*keys, "share", "factor")
+        .groupBy(*keys, "share")
+        .agg(F.sum("factor").alias("factor"))
+        .where(F.col("factor") != 0)
+    )
+    start, so_far = _share("ref", "before"), F.col("mass_before") / F.col("ref_total")
+    step = F.struct(start.alias("start"), "x", so_far.alias("so_far"))
+    steps = reference.select(*series, start.alias("share"), step.alias("step"))
 
-    u = F.col("u")
-    t = F.col("step.integral") + (u - F.col("step.start")) * F.col("step.x") - u * F.col("x")
+    h = F.col("step.so_far") + (F.col("share") - F.col("step.start")) * F.col("step.x")
     return (
-        running_maximum(union_by_name([steps, probes]), series, ["u"], "step")
+        running_maximum(union_by_name([steps, probes]), series, ["share"], "step")
         .where(F.col("factor").isNotNull())
-        .groupBy(*group, *series)
-        .agg(F.sum(F.col("factor") * t).alias("area"))
+        .groupBy(*keys)
+        .agg(F.sum(F.col("factor") * h).alias("integral"))
     )
 
 
@@ -311,7 +264,8 @@ def _category_sums(
     """
     keys, present = [*group, *series], F.col("text_value").isNotNull()
     known = reference.where(present).select(*series, "text_value", F.col("n").alias("ref"))
-    seen = current.select(*keys, "text_value", F.when(present, F.col("n")).otherwise(0).alias("cur"))
+    count = F.when(present, F.col("n")).otherwise(0)
+    seen = current.select(*keys, "text_value", count.alias("cur"))
     totals = known.groupBy(*series).agg(
         F.sum("ref").alias("n_reference"), F.count("*").alias("n_known")
     )

@@ -76,9 +76,9 @@ def deployment_gate(scores: DataFrame, group: Sequence[str]) -> DataFrame:
     paired = scores.groupBy(*group).agg(
         F.max(sum(map(F.col, CONFUSION))).alias("n_rows"),
         *[
-            F.max(F.when(F.col("model") == model, F.col(f"{score}_score"))).alias(f"{model}_{score}")
+            F.max(F.when(F.col("model") == model, F.col(f"{name}_score"))).alias(f"{model}_{name}")
             for model in ("current", "new")
-            for score in ("f1", "accuracy")
+            for name in ("f1", "accuracy")
         ],
     )
     return paired.withColumn(

@@ -36,10 +36,9 @@ def monitored_names(monitored: DataFrame) -> list[str]:
 def sample_windows(customers: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
     """The ``reference`` sample of the oldest rows and the ``current`` sample of the newest."""
     order = ["load_date", "row_id"]
-    samples = union_by_name(
-        customers.orderBy(order, ascending=oldest).limit(size).withColumn("sample_name", F.lit(name))
-        for name, oldest in (("reference", True), ("current", False))
-    )
+    oldest = customers.orderBy(order).limit(size).withColumn("sample_name", F.lit("reference"))
+    newest = customers.orderBy(order, ascending=False).limit(size)
+    samples = oldest.union(newest.withColumn("sample_name", F.lit("current")))
     row_no = F.row_number().over(Window.partitionBy("sample_name").orderBy(*order))
     return samples.select("sample_name", row_no.alias("row_no"), *customers.columns)
 
@@ -155,7 +154,9 @@ def accuracy_status(monitored: DataFrame, accuracies: DataFrame) -> DataFrame:
         .otherwise("healthy")
     )
     both = accuracies.join(thresholds(monitored), "model_name", "full")
-    return both.select("model_name", _sample_count(), "accuracy", "threshold", status.alias("status"))
+    return both.select(
+        "model_name", _sample_count(), "accuracy", "threshold", status.alias("status")
+    )
 
 
 def _sample_count() -> Column:

@@ -29,9 +29,10 @@ def running_totals(
     row and its ties, and ``<weight>_total`` covers the whole group.
     """
     blocks = _in_blocks(rows, group, order)
-    piece = Window.partitionBy(_BLOCK, *group)
-    so_far = piece.orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    ties = piece.orderBy(*order).rangeBetween(Window.currentRow, Window.currentRow)
+    piece = Window.partitionBy(_BLOCK, *group).orderBy(*order)
+    so_far = piece.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    ties = piece.rangeBetween(Window.currentRow, Window.currentRow)
+    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
     carried, sums = {}, {}
     for weight in weights:
@@ -41,7 +42,7 @@ def running_totals(
         through = F.sum(weight).over(so_far) + F.coalesce(earlier, F.lit(0))
         sums[f"{weight}_before"] = through - F.sum(weight).over(ties)
         sums[f"{weight}_through"] = through
-        sums[f"{weight}_total"] = F.sum(weight).over(piece) + F.coalesce(elsewhere, F.lit(0))
+        sums[f"{weight}_total"] = F.sum(weight).over(whole) + F.coalesce(elsewhere, F.lit(0))
 
     summaries = [F.sum(weight).alias(weight) for weight in weights]
     return _with_carried(blocks, group, summaries, carried).withColumns(sums).drop(_BLOCK, *carried)
@@ -78,8 +79,8 @@ def first_per_group(
 
     Spark applies the limit in each task before it shuffles, so no group is ever gathered whole.
     """
-    numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return numbered.where(F.col(rank) <= count)
+    place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn(rank, place).where(F.col(rank) <= count)
 
 
 def exact_quantiles(
@@ -131,7 +132,11 @@ def _with_carried(
         .where(F.col("_n_blocks") > 1)
         .select(piece, *carried)
     )
-    if blocks.rdd.getNumPartitions() <= 1:
+    n_blocks = blocks.rdd.getNumPartitions()
+    if n_blocks > 1:
+        # One task per block for the windows that follow. Hashing would pile some blocks together.
+        blocks = blocks.repartitionById(n_blocks, _BLOCK)
+    else:
         spanning = spanning.limit(0)
     # Only a block's first and last group can reach into other blocks: two rows per block at most.
     return blocks.select("*", piece).join(F.broadcast(spanning), "_piece", "left").drop("_piece")

@@ -73,7 +73,7 @@ def with_latest_predictions(
 
 
 def weekly_outcome_drift(log: DataFrame) -> DataFrame:
-    """Test each model's weekly share of positive outcomes and predictions against its first week."""
+    """Test each model's weekly shares of positive outcomes and predictions against its first."""
 
     def counts(name: str) -> list[Column]:
         return [F.count(name).alias("n_current"), F.count_if(F.col(name) == 1).alias("ones")]

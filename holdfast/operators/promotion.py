@@ -38,9 +38,8 @@ def new_versions(best: DataFrame, events: DataFrame) -> DataFrame:
     """Number ranked runs as the next versions of their ``registered_name``, best first."""
     highest = events.groupBy("registered_name").agg(F.max("model_version").alias("highest"))
     version = F.coalesce("highest", F.lit(0)) + F.col("run_rank")
-    return best.join(highest, "registered_name", "left").select(
-        "registered_name", version.alias("model_version"), "run_id", "run_rank", "f1_score", "seconds"
-    )
+    numbered = best.join(highest, "registered_name", "left").withColumn("model_version", version)
+    return numbered.select(*VERSION_KEY, "run_id", "run_rank", "f1_score", "seconds")
 
 
 def deployment_decisions(registered: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:

@@ -40,9 +40,12 @@ def current_aliases(events: DataFrame) -> DataFrame:
 
 def versions_with_aliases(versions: DataFrame, aliases: DataFrame) -> DataFrame:
     """Each version's run, stage, sorted ``aliases`` and time of its last change."""
-    held = aliases.groupBy(*VERSION_KEY).agg(F.sort_array(F.collect_list("model_alias")).alias("held"))
-    return versions.join(held, list(VERSION_KEY), "left").select(
-        *VERSION_KEY, "run_id", "stage", F.coalesce("held", F.array()).alias("aliases"), "changed_at"
+    names = F.sort_array(F.collect_list("model_alias"))
+    held = aliases.groupBy(*VERSION_KEY).agg(names.alias("aliases"))
+    return (
+        versions.join(held, list(VERSION_KEY), "left")
+        .withColumn("aliases", F.coalesce("aliases", F.array()))
+        .select(*VERSION_KEY, "run_id", "stage", "aliases", "changed_at")
     )
 
 

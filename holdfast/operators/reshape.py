@@ -15,6 +15,8 @@ from pyspark.sql.types import DataType, DoubleType, StringType
 
 from holdfast.columns import numeric_columns
 
+_ROWS_PER_PIECE = 50_000
+
 
 def value_slot(data_type: DataType) -> str:
     """The column of the long form that holds values of this type."""
@@ -91,6 +93,16 @@ def of_column(name: str, field: str) -> Column:
     return F.max(F.when(F.col("column_name") == name, F.col(field)))
 
 
+def gathered_for_writing(rows: DataFrame, folder_key: str, group_rows: str) -> DataFrame:
+    """Bring together the rows that go into one output folder, so that it gets few files.
+
+    ``group_rows`` holds the size of each row's group. A large group is cut into pieces by
+    ``row_id``, to be written by many tasks.
+    """
+    piece = F.pmod(F.xxhash64("row_id"), F.ceil(F.col(group_rows) / _ROWS_PER_PIECE))
+    return rows.withColumn("_piece", piece).hint("rebalance", folder_key, "_piece").drop("_piece")
+
+
 def union_by_name(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

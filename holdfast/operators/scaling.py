@@ -15,8 +15,6 @@ from holdfast.operators.joins import attach
 from holdfast.operators.ordered import QUARTILES, exact_quantiles
 from holdfast.operators.reshape import as_doubles, widen
 
-SCALING_METHODS = ("standard", "minmax", "robust")
-
 # Computed inputs, such as means, can differ by this share although they are equal on paper.
 ROUNDING_NOISE = 1e-13
 
@@ -31,16 +29,14 @@ def fit_scalers(
     """The centre and spread of each column's non-null values in each group.
 
     ``standard`` takes the mean and the population standard deviation, ``minmax`` the minimum and
-    the range, and ``robust`` the median and the interquartile range. Values that do not vary by
-    more than the share ``noise`` get a spread of 1, so a constant column scales to 0.
+    the range, ``robust`` the median and the interquartile range, and ``none`` 0 and 1. Values that
+    vary by no more than the share ``noise`` get a spread of 1, so a constant column scales to 0.
     """
 
     def spread(low: Column, high: Column, measure: Column) -> Column:
         varies = high - low > noise * F.greatest(F.abs(low), F.abs(high))
         return F.when(varies & (measure > 0), measure).otherwise(1.0)
 
-    if method not in SCALING_METHODS:
-        raise ValueError(f"Unknown scaling method: {method!r}")
     if method == "robust":
         low, high = F.col("q25"), F.col("q75")
         scalers = exact_quantiles(rows, group, columns, QUARTILES).withColumns(
@@ -53,8 +49,12 @@ def fit_scalers(
         low, high = F.min(name), F.max(name)
         if method == "standard":
             centre, measure = bounded_mean(name), F.stddev_pop(name)
-        else:
+        elif method == "minmax":
             centre, measure = low, high - low
+        elif method == "none":
+            centre, measure = F.lit(0.0), F.lit(1.0)
+        else:
+            raise ValueError(f"Unknown scaling method: {method!r}")
         statistics.append(centre.alias(f"{name}_centre"))
         statistics.append(spread(low, high, measure).alias(f"{name}_spread"))
     return as_doubles(rows, columns).groupBy(*group).agg(*statistics)

@@ -93,14 +93,14 @@ def reconcile_loads(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_current_customers(customers: DataFrame, warehouse: Warehouse) -> None:
-    """Merge cleaned loads into the table of current customers, in any order and any number of times."""
+    """Merge cleaned loads into the current customers, in any order and any number of times."""
     warehouse.current_customers.upsert(current_customers(customers))
 
 
 def _store(
     rows: DataFrame, warehouse: Warehouse, identity: str, target: str, drop_columns: Sequence[str]
 ) -> None:
-    """Each table takes only what it lacks, so a stop between two of them loses and doubles nothing."""
+    """Each table takes only what it lacks, so a stop between two loses and doubles nothing."""
     drop_known_columns(rows, drop_columns)
     first_delivery = not warehouse.raw_customers.exists()
     warehouse.raw_customers.append_new(rows, identity)

@@ -45,7 +45,7 @@ def upload_to_predictions(
     families: str | Iterable[str] = (LINEAR, DECISION_TREE),
     recipe: Recipe = DEFAULT_RECIPE,
 ) -> DataFrame:
-    """Learn from all uploads so far, score ``batches`` with the champion, and return the predictions.
+    """Learn from all uploads so far, and return the champion's predictions for ``batches``.
 
     The study's experiment is deployed under its own name. Its preparation is fitted on the first
     call and kept, because every later version of the model must read the same inputs. The

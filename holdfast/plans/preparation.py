@@ -1,4 +1,4 @@
-"""Filling, encoding and scaling that are fitted once, stored, and applied unchanged to later data."""
+"""Filling, encoding and scaling that are fitted once, stored, and applied to later data."""
 
 from __future__ import annotations
 
@@ -42,7 +42,8 @@ class Preparation:
         if recipe.missing != "none":
             fitted = fitted._then("fills", imputing.fit_fills(rows, features.names, recipe.missing))
         if recipe.encoding != "none":
-            fitted = fitted._then("codes", _fit_codes(fitted.apply(rows), features, recipe.encoding))
+            filled = fitted.apply(rows)
+            fitted = fitted._then("codes", _fit_codes(filled, features, recipe.encoding))
         if recipe.scaling != "none":
             encoded = fitted.apply(rows)
             numeric = numeric_columns(encoded, features.names)

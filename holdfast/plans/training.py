@@ -103,7 +103,8 @@ def train_sweep(
     customers: DataFrame, warehouse: Warehouse, study: Study, c_values: Iterable[float] = C_VALUES
 ) -> DataFrame:
     """Train the default churn model on processed customers: one logistic run for each c."""
-    return train(TrainingSet(split_by_customer(customers)), sweep_trials(c_values), warehouse, study)
+    training = TrainingSet(split_by_customer(customers))
+    return train(training, sweep_trials(c_values), warehouse, study)
 
 
 def train_best(
@@ -146,7 +147,7 @@ def trial_report(runs: DataFrame, family: str) -> DataFrame:
     report = runs.select(
         F.col("tags")["trial"].cast("int").alias("trial"),
         metrics["n_rows"].cast("bigint").alias("n_rows"),
-        *[params[name].cast(_SQL_TYPES[type(value)]).alias(name) for name, value in defaults.items()],
+        *[params[name].cast(_SQL_TYPES[type(defaults[name])]).alias(name) for name in defaults],
         metrics["rounds"].cast("int").alias("rounds"),
         *[metrics[name].cast("bigint").alias(name) for name in evaluation.CONFUSION],
         *[metrics[name].alias(name) for name in evaluation.SCORES],

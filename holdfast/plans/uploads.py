@@ -12,6 +12,7 @@ from holdfast.functions.dates import utc_date
 from holdfast.operators import documents
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import first_per_group
+from holdfast.operators.reshape import gathered_for_writing
 from holdfast.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 10
@@ -23,7 +24,7 @@ _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
 def check_uploads(files: DataFrame) -> DataFrame:
-    """Add each upload's layout, its ``load_date``, and its ``status``: success or why it is refused."""
+    """Add each upload's layout, ``load_date`` and ``status``: success, or why it is refused."""
     name = F.col("file_name")
     status = (
         F.when(name.isNull() | (name == ""), "no_file")
@@ -85,14 +86,15 @@ def export_jobs(rows: DataFrame, path: str) -> None:
         F.struct(*members).alias("record"),
         _bucket(F.col("job_id")).alias("bucket"),
     )
-    lines.hint("rebalance", "bucket").write.options(**_EXPLICIT_NULLS).partitionBy("bucket").json(path)
+    writer = gathered_for_writing(lines, "bucket", "job_rows").write.partitionBy("bucket")
+    writer.options(**_EXPLICIT_NULLS).json(path)
 
 
 def read_export(spark: SparkSession, path: str, job_id: str | None = None) -> DataFrame:
     """The exported records as JSON text, of all jobs or of one. An unknown job is not found."""
     lines = spark.read.schema(_EXPORT_SCHEMA).json(path)
     if job_id is not None:
-        lines = lines.where((F.col("bucket") == _bucket(F.lit(job_id))) & (F.col("job_id") == job_id))
+        lines = lines.where((lines.bucket == _bucket(F.lit(job_id))) & (lines.job_id == job_id))
         if lines.isEmpty():
             raise LookupError(f"Job {job_id} not found")
     return lines.drop("bucket")

@@ -26,7 +26,7 @@ def upload_to_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scheduled_monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the unattended checks catch up with the log; give each model's last check and decision."""
+    """Let the unattended checks catch up with the log; give each model's check and decision."""
     warehouse = warehouse_with_history(spark, data_dir)
     if input_exists(spark, data_dir, "prediction_logs"):
         log = stream_input(spark, data_dir, "prediction_logs", files_per_batch=None)

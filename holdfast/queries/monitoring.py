@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.columns import CUSTOMER_FEATURES, LABEL, NUMERIC_FEATURES, TEXT_FEATURES
 from holdfast.operators import drift, health, load_drift, predictions
+from holdfast.operators.drift_estimate import estimate_ks
 from holdfast.operators.reshape import by_feature
 from holdfast.plans.monitoring import Watched, monitor, retrain_if_needed
 from holdfast.queries.ingestion import cleaned_customers
@@ -73,7 +74,7 @@ def drift_target_and_prediction(spark: SparkSession, data_dir: str) -> DataFrame
 def drift_uploads_ks_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap estimate of how far each upload's numeric features lie from all customers'."""
     customers, rows = cleaned_customers(spark, data_dir), read_input(spark, data_dir, "upload_rows")
-    return by_feature(drift.estimate_ks(customers, rows, NUMERIC_FEATURES, ["job_id"]))
+    return by_feature(estimate_ks(customers, rows, NUMERIC_FEATURES, ["job_id"]))
 
 
 def monitor_models(spark: SparkSession, data_dir: str) -> DataFrame:

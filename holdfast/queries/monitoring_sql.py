@@ -1,7 +1,7 @@
 """The results of :mod:`holdfast.queries.monitoring` in DuckDB SQL.
 
-The drift measures follow their textbook definitions here: each sample is pooled with its own copy of
-the reference in ``pooled``, whose rows have a ``sample`` key and say if they are ``is_reference``.
+The drift measures follow their textbook definitions here. Each sample gets its own copy of the
+reference in ``pooled``, whose rows have a ``sample`` key and say if they are ``is_reference``.
 """
 
 from holdfast.columns import NUMERIC_FEATURES, TEXT_FEATURES
@@ -17,7 +17,8 @@ _CHI_SQUARE_TAIL = """CASE WHEN statistic = 0 THEN 1 WHEN statistic > 0 THEN
         FOR j IN range(1, dof // 2 + 1)]), 0)
     + CASE WHEN dof % 2 = 0 THEN 0
         WHEN statistic < 2 THEN 1 - list_sum([
-            exp((j + 0.5) * ln(statistic / 2) - statistic / 2 - lgamma(j + 1.5)) FOR j IN range(30)])
+            exp((j + 0.5) * ln(statistic / 2) - statistic / 2 - lgamma(j + 1.5))
+            FOR j IN range(30)])
         ELSE list_avg([
             exp(-statistic / 2 / sin((j + 0.5) * pi() / 800) ** 2) FOR j IN range(400)]) END END"""
 
@@ -97,12 +98,14 @@ DRIFT_NUMERIC_WASSERSTEIN = f"{_BY_LOAD} wasserstein"
 DRIFT_CATEGORICAL_CHI_SQUARE = f"{_BY_LOAD} chi_square"
 DRIFT_CATEGORICAL_JS = f"{_BY_LOAD} jensen_shannon"
 
-_DRIFTED_COLUMNS = "coalesce(list(feature ORDER BY feature) FILTER (drifted), []) AS drifted_columns"
+_DRIFTED_COLUMNS = """
+coalesce(list(feature ORDER BY feature) FILTER (drifted), []) AS drifted_columns"""
 
 DRIFT_DATASET_BY_LOAD = f"""
 WITH {LOAD_MEASURES}, verdicts AS (
     SELECT sample, feature, drifted, 'test' AS method FROM tests UNION ALL
-    {stacked("SELECT sample, feature, drifted, 'distance' FROM @", ["wasserstein", "jensen_shannon"])})
+    SELECT sample, feature, drifted, 'distance' FROM wasserstein UNION ALL
+    SELECT sample, feature, drifted, 'distance' FROM jensen_shannon)
 SELECT sample AS load_date, n_rows, method, {_DRIFTED_COLUMNS},
     count(*) FILTER (drifted) / 8 AS drift_share, drift_share >= 0.5 AS drift_detected
 FROM verdicts JOIN later USING (sample)
@@ -173,7 +176,8 @@ checks AS (
     SELECT model_name, coalesce(n, 0) AS sample_count, accuracy,
         coalesce(accuracy_threshold, 0.75) AS threshold, drifted_columns,
         len(drifted_columns) >= 5 AS drift_detected,
-        coalesce(accuracy < threshold, false) AS low_accuracy, drift_detected OR low_accuracy AS alert
+        coalesce(accuracy < threshold, false) AS low_accuracy,
+        drift_detected OR low_accuracy AS alert
     FROM monitored_models LEFT JOIN accuracies USING (model_name) JOIN drift USING (model_name))"""
 
 MONITOR_MODELS = f"WITH {_CHECKS} FROM checks"

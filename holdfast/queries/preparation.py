@@ -173,8 +173,7 @@ def process_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process every valid request as its user chose, and return the stored cells."""
     warehouse, rows = Warehouse.scratch(spark), read_input(spark, data_dir, "upload_rows")
     requests.store_requests(read_input(spark, data_dir, "process_requests"), rows, warehouse)
-    cells = warehouse.processed_uploads.read()
-    return cells.select("request_id", "row_id", "column_name", "num_value", "text_value")
+    return warehouse.processed_uploads.read().select("request_id", "row_id", F.inline("cells"))
 
 
 def _uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

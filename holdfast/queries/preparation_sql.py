@@ -11,10 +11,12 @@ def _per_job(expression: str) -> str:
     FROM upload_rows WINDOW job AS (PARTITION BY job_id)"""
 
 
-_TASK = "CASE WHEN n = 2 THEN 'binary' WHEN n BETWEEN 3 AND 10 THEN 'multiclass' ELSE 'regression' END"
+_TASK = """
+CASE WHEN n = 2 THEN 'binary' WHEN n BETWEEN 3 AND 10 THEN 'multiclass' ELSE 'regression' END"""
 _FIRST_LOAD = "fitting AS (FROM cleaned WHERE load_date = (SELECT min(load_date) FROM cleaned))"
 
-NORMALIZE_UPLOAD_TEXT = f"WITH {UPLOADS} SELECT row_id, job_id, {each('@', UPLOAD_TEXT)} FROM uploads"
+NORMALIZE_UPLOAD_TEXT = f"""
+WITH {UPLOADS} SELECT row_id, job_id, {each("@", UPLOAD_TEXT)} FROM uploads"""
 
 PREPARE_SCORING_INPUT = f"""
 SELECT row_id, customerid, {each("replace(lower(@), ' ', '_') AS @", TEXT_FEATURES)},
@@ -43,7 +45,8 @@ SELECT row_id, job_id, {_TASK} AS task,
 FROM placed"""
 
 MISSING_DROP = f"""
-SELECT * EXCLUDE (load_date) FROM upload_rows WHERE {each("@ IS NOT NULL", DATA_COLUMNS, " AND ")}"""
+SELECT * EXCLUDE (load_date) FROM upload_rows
+WHERE {each("@ IS NOT NULL", DATA_COLUMNS, " AND ")}"""
 
 MISSING_CONSTANT = f"""
 SELECT * EXCLUDE (load_date) REPLACE (
@@ -61,7 +64,8 @@ MISSING_MODE = f"WITH {UPLOADS} SELECT row_id, job_id, {each(_MODE, DATA_COLUMNS
 
 _RANGE = "(max(@) OVER job - min(@) OVER job)"
 _IQR = "(quantile_cont(@, 0.75) OVER job - quantile_cont(@, 0.25) OVER job)"
-SCALE_STANDARD = _per_job(f"if({_RANGE} = 0, @ - @, (@ - avg(@) OVER job) / stddev_pop(@) OVER job)")
+_Z_SCORE = "(@ - avg(@) OVER job) / stddev_pop(@) OVER job"
+SCALE_STANDARD = _per_job(f"if({_RANGE} = 0, @ - @, {_Z_SCORE})")
 SCALE_MINMAX = _per_job(f"if({_RANGE} = 0, @ - @, (@ - min(@) OVER job) / {_RANGE})")
 # DuckDB's interpolation between equal values can be off in the last place.
 SCALE_ROBUST = _per_job(f"(@ - quantile_cont(@, 0.5) OVER job) / if({_IQR} < 1e-10, 1, {_IQR})")

@@ -65,7 +65,7 @@ def promote_direct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deploy_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep and register the three best runs, and promote the first as far as it beats the others."""
+    """Keep and register the three best runs, and promote the first as far as it wins."""
     return deployment.deploy_best(warehouse_with_history(spark, data_dir), "deploy")
 
 

@@ -43,7 +43,8 @@ WITH {_RUNS}
 SELECT run_id, experiment, {each("@", SCORES)}, seconds,
     coalesce(tags['model_name'], 'unknown') AS family,
     coalesce(list_sort(
-        [e.key || '=' || e.value FOR e IN map_entries(params) IF e.value IS NOT NULL]), []) AS params,
+        [e.key || '=' || e.value FOR e IN map_entries(params) IF e.value IS NOT NULL]), [])
+        AS params,
     artifact_uri
 FROM ranked"""
 
@@ -134,5 +135,6 @@ SELECT v.registered_name, v.model_version, v.run_id, v.stage AS previous_stage,
 FROM versions v LEFT JOIN decided d ON d.registered_name = v.registered_name
 UNION ALL
 SELECT r.registered_name, r.model_version, r.run_id, NULL,
-    CASE outcome WHEN 'deployed' THEN 'Production' WHEN 'staging_only' THEN 'Staging' ELSE 'None' END
+    CASE outcome WHEN 'deployed' THEN 'Production' WHEN 'staging_only' THEN 'Staging'
+        ELSE 'None' END
 FROM registered r LEFT JOIN decided d USING (registered_name, model_version)"""

@@ -24,7 +24,8 @@ CHARGES_ARE_NUMBER = r"""(
     AND coalesce(isfinite(try_cast(totalcharges AS double)), false))"""
 
 CLEANED = f"""cleaned AS (
-    SELECT row_id, customerid, {each("replace(lower(nullif(@, '')), ' ', '_') AS @", TEXT_FEATURES)},
+    SELECT row_id, customerid,
+        {each("replace(lower(nullif(@, '')), ' ', '_') AS @", TEXT_FEATURES)},
         tenure, support_calls, monthlycharges, try_cast(totalcharges AS double) AS totalcharges,
         coalesce(lower(churn) = 'yes', false)::int AS churn, load_date
     FROM (FROM raw_customers WHERE coalesce(totalcharges, '') = '' OR {CHARGES_ARE_NUMBER}))"""

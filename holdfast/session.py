@@ -14,15 +14,33 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # A long-running stream would otherwise fill the shared folder with its spent checkpoints.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+# On one machine, jobs are short and their fixed costs dominate.
+_LOCAL_SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session, or return the running one. Sizing is left to the cluster's settings."""
-    builder = SparkSession.builder.appName("holdfast").config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName("holdfast")
     if master:
         builder = builder.master(master)
-    return builder.config(map={"spark.ui.enabled": "false", **(settings or {})}).getOrCreate()
+    if master and master.startswith("local"):
+        builder = builder.config(map=_LOCAL_SETTINGS)
+    return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

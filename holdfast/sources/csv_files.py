@@ -16,7 +16,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 # With a null marker that no text holds, an absent field reads as null and "" as empty text.
-_NULL_MARKER = "￿￾"
+_NULL_MARKER = "\uffff\ufffe"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -11,7 +11,9 @@ from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
 
-def ingest_uploads(files: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def ingest_uploads(
+    files: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Append the records of arriving uploads, and a receipt for each upload, refused or not."""
 
     def handle(arrived: DataFrame, label: str) -> None:

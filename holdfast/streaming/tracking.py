@@ -21,7 +21,9 @@ from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
 
-def daily_accuracy(log: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+def daily_accuracy(
+    log: DataFrame, warehouse: Warehouse, every: str | None = None
+) -> StreamingQuery:
     """Keep each model's accuracy for each UTC day on which it predicted."""
     days = accuracy_by(log, "model_name", utc_date("logged_at").alias("log_date"))
     upsert = warehouse.daily_accuracy.upsert
@@ -57,13 +59,14 @@ def store_drift_reference(customers: DataFrame, warehouse: Warehouse) -> None:
     """Store the histograms of the first load of cleaned customers, unless some are stored."""
     if not warehouse.drift_reference.exists():
         first_load = customers.where(in_first_load(customers))
-        warehouse.drift_reference.append(load_histograms(first_load, FeatureSet.of(customers).names))
+        histograms = load_histograms(first_load, FeatureSet.of(customers).names)
+        warehouse.drift_reference.append(histograms)
 
 
 def drift_by_load(raw: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep each later load's drift tests against the stored reference.
 
-    Histograms add up. Each batch stores its own, and only the loads that it touched are tested anew.
+    Histograms add up. Each batch stores its own, and only the loads that it touched are retested.
     """
     reference = warehouse.drift_reference.read()
     reference_date = reference.agg(F.max("load_date")).first()[0]
@@ -71,7 +74,8 @@ def drift_by_load(raw: DataFrame, warehouse: Warehouse, every: str | None = None
     features, histograms = FeatureSet.of(later), warehouse.load_histograms
 
     def handle(arrived: DataFrame, label: str) -> None:
-        histograms.append(load_histograms(arrived, features.names).hint("rebalance", *BY_LOAD), label)
+        counts = load_histograms(arrived, features.names)
+        histograms.append(counts.hint("rebalance", *BY_LOAD), label)
         pieces = histograms.read_partitions_of(histograms.read_write(label))
         current = materialize(pieces.groupBy(*pieces.drop("n").columns).agg(F.sum("n").alias("n")))
         tests = drift.significance_tests(reference.drop(*BY_LOAD), current, features, BY_LOAD)

@@ -36,7 +36,10 @@ def start_checks(
     """Start both checks. The stream ``log`` only wakes them; ``watched`` gives the whole tables."""
 
     def on_schedule(name: str, job: Callable, every: str | None) -> StreamingQuery:
-        return start_stream(name, log, lambda _, label: job(watched(), warehouse, label), warehouse, every)
+        def handle(_arrived: DataFrame, label: str) -> None:
+            job(watched(), warehouse, label)
+
+        return start_stream(name, log, handle, warehouse, every)
 
     return [
         on_schedule("monitor", monitor, monitor_every),
@@ -45,7 +48,7 @@ def start_checks(
 
 
 def watch(warehouse: Warehouse, monitored: DataFrame) -> None:
-    """Wait for the warehouse's prediction log, then keep both checks running until one is stopped."""
+    """Wait for the warehouse's prediction log, then run both checks until one is stopped."""
     while not warehouse.predictions.exists():
         logger.info("Waiting for the prediction log")
         time.sleep(LOG_POLL_SECONDS)

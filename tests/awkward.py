@@ -21,8 +21,9 @@ _rng = random.Random(5)
 _pick = _rng.choice
 
 _TOWNS = [
-    *("Alder Bay", "ALDER BAY", " Alder Bay ", "\tÉlm", "Мир", "\U0001f600", "～", "a=b"),
-    *('say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "#1\\", "nan", "missing", "", " ", None),
+    *("Alder Bay", "ALDER BAY", " Alder Bay\u00a0", "\tÉlm", "Мир", "\U0001f600", "～", "a=b"),
+    *('say "hi", twice', "two\nlines", "cr\r\nlf", "lone\rcr", "#1\\"),
+    *("nan", "missing", "", " ", None),
 ]
 _CHARGES = [
     *("12.5", "12.50", "-3", "+.5", "7.", "1E3", "0", "-0", "250.75", "999", "", None),
@@ -117,7 +118,7 @@ def _process_requests() -> list[tuple]:
 
 DOCUMENTS = [
     "CustomerID,Contract,Tenure,Churn\n1,Fixed 12,3,Yes\n1,Fixed 12,3,Yes\n2,Rolling,x,1\n",
-    '﻿\r\n"Churn",Town,customerid,Agent Note\r\nno,"a,""b""\r\nc",+5,\r\n\r\nno\r\nno,,,\r\n',
+    '\ufeff\r\n"Churn",Town,customerid,Agent Note\r\nno,"a,""b""\r\nc",+5,\r\n\r\nno\r\nno,,,\r\n',
     'customerid,churn,note\n99999999999999999999,YES,a\n99999999999999999999,YES,b\n"",,"x"y"z',
     "customerid,churn,TotalCharges,Support Calls\n 1,No, ,1e2\n2,No,5,-.5",
     "customerid,churn\n",
@@ -150,7 +151,8 @@ def _prediction_logs() -> list[tuple]:
         )
         for _ in range(200)
     ]
-    rows += [(1, "Perfect", 1, actual, instant(n), day(n)) for n, actual in ((6, 1), (13, 1), (20, None))]
+    outcomes = {6: 1, 13: 1, 20: None}
+    rows += [(1, "Perfect", 1, actual, instant(n), day(n)) for n, actual in outcomes.items()]
     return rows + rows[:20] + [rows[-2]]
 
 

@@ -17,7 +17,7 @@ def parse_csv(text: str | None) -> tuple[list[str], list[dict]] | None:
     """The raw header and the records by normalized name, or None if the text is unreadable."""
     if text is None:
         return None
-    rest, lines, fields, field = text.removeprefix("﻿"), [], [], None
+    rest, lines, fields, field = text.removeprefix("\ufeff"), [], [], None
     at, quoted = 0, False
     while at < len(rest):
         char, step = rest[at], 1
@@ -137,7 +137,7 @@ def logistic_objective(rows: list[dict], weights: dict, c: float) -> float:
 
 def best_logistic_weights(rows: list[dict], c: float) -> dict:
     """The weights that minimize :func:`logistic_objective`, by many half Newton steps."""
-    found = {f"{name}={row[name]}" for row in rows for name in TEXT_FEATURES if row[name] is not None}
+    found = {f"{c}={row[c]}" for row in rows for c in TEXT_FEATURES if row[c] is not None}
     terms = ["intercept", *NUMERIC_FEATURES, *sorted(found)]
     design, churned = _design(rows, terms)
     weights, penalty = np.zeros(len(terms)), np.diag([0.0] + [1.0] * (len(terms) - 1))
@@ -220,6 +220,7 @@ def _scaled(values: list, method: str) -> list:
     elif method == "minmax":
         centre, spread = min(present), max(present) - min(present)
     else:
-        low, centre, high = statistics.quantiles(present * (1 + (len(present) == 1)), method="inclusive")
+        at_least_two = present if len(present) > 1 else present * 2
+        low, centre, high = statistics.quantiles(at_least_two, method="inclusive")
         spread = high - low
     return [None if value is None else (value - centre) / (spread or 1) for value in values]

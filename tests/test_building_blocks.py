@@ -40,7 +40,8 @@ def plan_of(frame, capsys):
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(skewed, names, how):
-    assert_same_rows(records(lookup(skewed, names, ["key"], how)), records(skewed.join(names, "key", how)))
+    salted, plain = lookup(skewed, names, ["key"], how), skewed.join(names, "key", how)
+    assert_same_rows(records(salted), records(plain))
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
@@ -58,15 +59,14 @@ def test_only_a_table_measured_as_small_is_broadcast(spark, skewed, names, capsy
 @pytest.fixture
 def grouped():
     rng = random.Random(1)
-    return [
-        {"g": rng.choice(["hot", "hot", "hot", "a", "z", None]), "x": rng.randint(0, 80), "w": i % 7}
-        for i in range(400)
-    ]
+    groups = ["hot", "hot", "hot", "a", "z", None]
+    return [{"g": rng.choice(groups), "x": rng.randint(0, 80), "w": i % 7} for i in range(400)]
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 def test_running_totals_carry_across_blocks_with_ties_and_null_groups(spark, grouped):
-    totals = running_totals(small_frame(spark, grouped, "g string, x int, w int"), ["g"], ["x"], ["w"])
+    rows = small_frame(spark, grouped, "g string, x int, w int")
+    totals = running_totals(rows, ["g"], ["x"], ["w"])
 
     def total(row, counts):
         return sum(other["w"] for other in grouped if other["g"] == row["g"] and counts(other["x"]))
@@ -127,7 +127,8 @@ def test_chi_square_tail_with_very_many_categories(spark, half):
 @pytest.mark.parametrize("x", [0.15, 0.5, 0.999, 1.0, 1.36, 3.0])
 def test_kolmogorov_tail(spark, x):
     tail = 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * x * x) for k in range(1, 500))
-    assert spark.range(1).select(kolmogorov_tail(F.lit(x))).first()[0] == pytest.approx(tail, rel=1e-12)
+    found = spark.range(1).select(kolmogorov_tail(F.lit(x))).first()[0]
+    assert found == pytest.approx(tail, rel=1e-12)
 
 
 def test_indicator_columns_are_sorted_and_bounded(spark):
@@ -139,7 +140,9 @@ def test_indicator_columns_are_sorted_and_bounded(spark):
         indicator_columns(rows, categories(rows, ["plan"]), ["plan"], max_columns=1)
 
 
-@pytest.mark.parametrize(("text", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20)])
+@pytest.mark.parametrize(
+    ("text", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20)]
+)
 def test_size_settings(spark, text, size):
     assert size_setting(spark, "holdfast.unset", text) == size
 

@@ -15,8 +15,7 @@ from holdfast.operators.splitting import split_by_customer
 from holdfast.queries import monitoring, preparation, profiles
 from holdfast.queries.ingestion import cleaned_customers
 from holdfast.queries.ingestion_sql import CLEANED_CUSTOMERS
-from holdfast.queries.monitoring_sql import DRIFT_DATASET_BY_LOAD
-from tests.comparing import assert_matches_sql, assert_same_rows, records, sql_records
+from tests.comparing import assert_same_rows, records, sql_records
 
 
 @pytest.fixture(params=["medium_dir", "awkward_dir"])
@@ -67,7 +66,8 @@ def test_a_large_distinct_estimate_ignores_repeats_and_layout(spark):
 
 def test_approximate_medians_fill_every_gap_alike(spark, data_dir):
     rows = sql_records(CLEANED_CUSTOMERS, data_dir)
-    filled = {row.row_id: row for row in preparation.missing_median_approx(spark, data_dir).collect()}
+    result = preparation.missing_median_approx(spark, data_dir)
+    filled = {row.row_id: row for row in result.collect()}
     assert len(filled) == len(rows)
     for name in NUMERIC_FEATURES:
         (fill,) = {filled[row["row_id"]][name] for row in rows if row[name] is None}
@@ -106,7 +106,8 @@ def test_a_shifted_copy_lies_exactly_that_far_even_at_a_large_offset(spark):
 def test_the_holdout_is_fair_and_keeps_customers_together(spark, medium_dir):
     sides = dict(preparation.split_holdout(spark, medium_dir).select("row_id", "side").collect())
     rows = sql_records(CLEANED_CUSTOMERS, medium_dir)
-    loads = [[row for row in rows if row["load_date"] == day] for day in {r["load_date"] for r in rows}]
+    days = {row["load_date"] for row in rows}
+    loads = [[row for row in rows if row["load_date"] == day] for day in days]
     for part in [rows, [row for row in rows if row["churn"]], *loads]:
         units = {}
         for row in part:

@@ -53,18 +53,20 @@ def test_extracts_come_through_csv_unchanged_and_only_once(
 
 
 def test_a_bare_extract_is_numbered_dated_and_relabelled(warehouse, tmp_path):
+    path = extract_file(tmp_path, EXTRACT)
     for load_date in (day(6), day(6), day(13)):
-        customers.ingest_extracts(extract_file(tmp_path, EXTRACT), warehouse, "Has Left", ["FAX"], load_date)
+        customers.ingest_extracts(path, warehouse, "Has Left", ["FAX"], load_date)
     stored = warehouse.processed_customers.read().orderBy("row_id")
     names = ["customerid", "support_calls", "totalcharges", "churn", "load_date"]
     assert sorted(stored.columns) == sorted(["row_id", *names])
     assert list(map(tuple, stored.select(*names).collect())) == [
-        (*row, load_date) for load_date in (day(6), day(13)) for row in [(1, 2, 10.5, 1), (3, 0, None, 0)]
+        (*row, day(number)) for number in (6, 13) for row in [(1, 2, 10.5, 1), (3, 0, None, 0)]
     ]
 
 
 def test_types_can_be_inferred(warehouse, tmp_path):
-    customers.ingest_extracts(extract_file(tmp_path, "Age,Churn\n30,Yes\n,No"), warehouse, schema=None)
+    path = extract_file(tmp_path, "Age,Churn\n30,Yes\n,No")
+    customers.ingest_extracts(path, warehouse, schema=None)
     assert dict(warehouse.processed_customers.read().dtypes)["age"] == "int"
 
 
@@ -86,7 +88,9 @@ def test_interrupted_loads_are_completed_and_finished_ones_skipped(
     raw, awkward_dir, warehouse, stop_before_writing
 ):
     assert customers.append_loads(raw.where(raw.load_date <= day(6)), warehouse) == [day(1), day(6)]
-    stop_before_writing(warehouse.processed_customers, lambda: customers.append_loads(raw, warehouse))
+    stop_before_writing(
+        warehouse.processed_customers, lambda: customers.append_loads(raw, warehouse)
+    )
     assert customers.append_loads(raw, warehouse) == [day(13), day(20), day(27)]
     assert customers.append_loads(raw, warehouse) == []
     assert_matches_sql(customers.reconcile_loads(warehouse), APPEND_DATED_LOADS, awkward_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from holdfast.plans.monitoring import Watched, monitor, retrain_if_needed
@@ -50,7 +49,7 @@ def test_nothing_happens_until_the_prediction_log_exists(spark, warehouse):
     assert not warehouse.root.exists()
 
 
-def test_a_failed_check_is_an_error_and_its_retry_alerts_once(spark, warehouse, stop_before_writing):
+def test_a_failed_check_is_an_error_and_a_retry_alerts_once(spark, warehouse, stop_before_writing):
     tables = watched(spark, shift=4)
     stop_before_writing(warehouse.gauges, lambda: monitor(tables, warehouse, "check"))
     (check,) = monitor(tables, warehouse, "check").collect()

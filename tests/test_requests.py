@@ -15,7 +15,8 @@ from tests import by_hand
 from tests.comparing import assert_same_rows, records, sql_records
 
 _ACCEPTED = f"""
-FROM process_requests JOIN ({VALIDATE_PROCESS_REQUESTS}) USING (request_id) WHERE status = 'accepted'"""
+FROM process_requests JOIN ({VALIDATE_PROCESS_REQUESTS}) USING (request_id)
+WHERE status = 'accepted'"""
 
 
 def processed_by_hand(data_dir):
@@ -46,7 +47,7 @@ def test_a_rerun_completes_cells_previews_and_receipts_once(
     requests.store_requests(asked, rows, warehouse)
 
     cells = processed_by_hand(awkward_dir)
-    stored = warehouse.processed_uploads.read().drop("job_id", "customerid", "load_date")
+    stored = warehouse.processed_uploads.read().selectExpr("request_id", "row_id", "inline(cells)")
     assert_same_rows(records(stored), cells)
     receipts = records(warehouse.request_receipts.read().drop("job_id"))
     assert_same_rows(receipts, sql_records(VALIDATE_PROCESS_REQUESTS, awkward_dir))

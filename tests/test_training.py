@@ -35,7 +35,8 @@ def holdout_f1(rows, label="churn"):
 def assert_near_the_minimum(rows, weights, c):
     best = by_hand.best_logistic_weights(rows, c)
     assert weights.keys() == best.keys()
-    assert by_hand.logistic_objective(rows, weights, c) <= 1.001 * by_hand.logistic_objective(rows, best, c)
+    minimum = by_hand.logistic_objective(rows, best, c)
+    assert by_hand.logistic_objective(rows, weights, c) <= 1.001 * minimum
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
@@ -52,7 +53,8 @@ def test_logistic_weights_minimize_their_objective(spark, request, tables):
 def test_weights_are_null_without_both_classes(spark, tmp_path):
     loyal = [row for row in awkward.TABLES["raw_customers"] if row[-2] == "No"]
     awkward.deliver(tmp_path, "raw_customers", loyal)
-    assert {row.weight for row in queries.fit_logistic_weights(spark, str(tmp_path)).collect()} == {None}
+    terms = queries.fit_logistic_weights(spark, str(tmp_path)).collect()
+    assert {term.weight for term in terms} == {None}
 
 
 def test_every_fit_of_the_sweep_is_optimal_saved_and_logged(spark, small_dir, warehouse):
@@ -67,7 +69,8 @@ def test_every_fit_of_the_sweep_is_optimal_saved_and_logged(spark, small_dir, wa
         weights = dict(ModelStore.of(warehouse).load(run.run_id).weights.collect())
         assert_near_the_minimum(side(rows, "train"), weights, int(run.params["c"]))
         probabilities = by_hand.logistic_probabilities(held_out, weights)
-        assert run.metrics["f1_score"] == by_hand.f1_score([r["churn"] for r in held_out], probabilities)
+        actual = [row["churn"] for row in held_out]
+        assert run.metrics["f1_score"] == by_hand.f1_score(actual, probabilities)
         assert (run.tags["developer"], run.tags["model_name"]) == ("someone", "linear")
         assert run.end_ms > run.start_ms
 
@@ -84,7 +87,8 @@ def test_a_tree_gives_each_leaf_its_training_churn_share(spark, medium_dir):
 
 
 @pytest.mark.parametrize(
-    ("query", "least_area"), [(queries.train_random_forest, 0.78), (queries.train_boosted_trees, 0.8)]
+    ("query", "least_area"),
+    [(queries.train_random_forest, 0.78), (queries.train_boosted_trees, 0.8)],
 )
 def test_ensembles_rank_held_out_churners_first(spark, medium_dir, query, least_area):
     rows = records(query(spark, medium_dir))
@@ -185,7 +189,7 @@ def test_large_uploads_and_forests_are_trained_across_the_cluster(spark, awkward
     rows = job_training.labelled_jobs(uploads.where(F.col("job_id").isin("big", "y-or-n")))
     direct, spread = (Warehouse(spark, str(tmp_path / name)) for name in ("direct", "spread"))
     job_training.train_jobs(rows, direct, "jobs", "linear,random_forest")
-    job_training.train_jobs(rows, spread, "jobs", ["linear", "random_forest"], max_small_cells=0)
+    job_training.train_jobs(rows, spread, "jobs", ["linear", "random_forest"], max_small_rows=0)
 
     fitting = records(rows.where("job_id = 'big' AND side = 'train'"))
     for warehouse in (direct, spread):
@@ -195,7 +199,8 @@ def test_large_uploads_and_forests_are_trained_across_the_cluster(spark, awkward
         for run in runs:
             model = ModelStore.of(warehouse).load(run.run_id)
             if "c" in run.params:
-                assert_near_the_minimum(fitting, dict(model.weights.collect()), int(run.params["c"]))
+                weights = dict(model.weights.collect())
+                assert_near_the_minimum(fitting, weights, int(run.params["c"]))
             else:
                 scored = records(model.score(rows.where("job_id = 'big'")))
                 assert holdout_f1(scored) == pytest.approx(run.metrics["f1_score"])
