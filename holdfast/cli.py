@@ -29,7 +29,7 @@ from holdfast.plans import (
     uploads,
 )
 from holdfast.session import build_session
-from holdfast.sources.inputs import read_input, stream_input
+from holdfast.sources.inputs import input_exists, read_input, stream_input
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import intake, serving, tracking, unattended
 
@@ -64,8 +64,8 @@ def _upload(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _process(warehouse: Warehouse, options: Options) -> DataFrame:
     """Process uploads as their users' requests say."""
-    asked, rows = (_input(warehouse, options, name) for name in ("process_requests", "upload_rows"))
-    requests.store_requests(asked, rows, warehouse)
+    asked = _input(warehouse, options, "process_requests")
+    requests.store_requests(asked, _upload_rows(warehouse, options), warehouse)
     return warehouse.request_receipts.read().groupBy("status").count()
 
 
@@ -79,7 +79,10 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _train_uploads(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train models for every upload on its own, and list the uploads that cannot be trained."""
-    rows = job_training.labelled_jobs(_input(warehouse, options, "upload_rows"))
+    if options.processed:
+        rows = job_training.labelled_requests(warehouse.processed_uploads.read())
+    else:
+        rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
     job_training.train_jobs(rows, warehouse, options.label, options.families)
     return warehouse.untrainable_jobs.read_write(options.label)
 
@@ -175,6 +178,13 @@ def _input(warehouse: Warehouse, options: Options, table: str) -> DataFrame:
     return read_input(warehouse.spark, options.inputs, table)
 
 
+def _upload_rows(warehouse: Warehouse, options: Options) -> DataFrame:
+    """The input table of upload rows, or else what the ``upload`` command has stored."""
+    if input_exists(warehouse.spark, options.inputs, "upload_rows"):
+        return _input(warehouse, options, "upload_rows")
+    return uploads.stored_upload_rows(warehouse)
+
+
 def _watched(warehouse: Warehouse, options: Options) -> monitoring.Watched:
     monitored = _input(warehouse, options, "monitored_models")
     return monitoring.Watched.from_warehouse(warehouse, monitored)
@@ -225,7 +235,8 @@ def _parser() -> argparse.ArgumentParser:
     train.add_argument("--c", nargs="+", type=float, default=families.C_VALUES, help="values of c")
     train.add_argument("--search", type=int, metavar="TRIALS", help="search the trees' settings")
 
-    command("train-uploads", _train_uploads, "inputs", "label", "families")
+    per_upload = command("train-uploads", _train_uploads, "inputs", "label", "families")
+    per_upload.add_argument("--processed", action="store_true", help="one per processed request")
 
     deploy = command("deploy", _deploy, "label", "name")
     deploy.add_argument("--keep", type=int, default=RUNS_KEPT, help="how many runs to keep")

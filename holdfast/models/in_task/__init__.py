@@ -1,0 +1,12 @@
+"""Fits for one small upload, done inside a task.
+
+A distributed fit takes dozens of Spark jobs, far too many for each of a million uploads of thirty
+rows. Spark groups those by upload instead, and each group is fitted directly, to the same ends.
+"""
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks receive this package's code, so executors need not have it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

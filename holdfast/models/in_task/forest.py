@@ -1,0 +1,149 @@
+"""A Gini random forest on binned features. All its trees grow together, a level at a time."""
+
+from __future__ import annotations
+
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+_BINS = 32
+
+
+class ForestLearner:
+    """Bins one upload's features by its training rows, and grows forests on the bins."""
+
+    def __init__(
+        self, rows: pa.Table, text: Sequence[str], numeric: Sequence[str], n_trees: int, seed: int
+    ):
+        self._training, self._n_trees, self._seed = rows["training"].to_numpy(), n_trees, seed
+        known = rows.filter(rows["training"])
+        self._churned = known["churn"].to_numpy()
+        self._binning = {
+            "codes": {name: _category_codes(known, name) for name in text},
+            "edges": {name: _bin_edges(np.nan_to_num(known[name].to_numpy())) for name in numeric},
+        }
+        self._bins = _binned(rows, self._binning)
+
+    def fit(self, params: Mapping) -> tuple[np.ndarray, dict]:
+        """Every row's probability, and the forest as JSON."""
+        rng, n_rows = np.random.default_rng(self._seed), len(self._churned)
+        samples = rng.multinomial(n_rows, np.full(n_rows, 1 / n_rows), self._n_trees)
+        n_text = len(self._binning["codes"])
+        nodes = _grow(self._bins[self._training], self._churned, n_text, samples, params, rng)
+        forest = {**self._binning, "n_trees": self._n_trees, **nodes}
+        return _probabilities(self._bins, forest), {"forest": json.dumps(forest)}
+
+
+def forest_scorer(stored: str) -> tuple[list[str], Callable[[pa.Array], pa.Array]]:
+    """The features of a stored forest, and a function from a struct of them to probabilities."""
+    forest = json.loads(stored)
+
+    def score(rows: pa.Array) -> pa.Array:
+        return pa.array(_probabilities(_binned(pa.Table.from_struct_array(rows), forest), forest))
+
+    return [*forest["codes"], *forest["edges"]], score
+
+
+def _category_codes(rows: pa.Table, name: str) -> dict[str, int]:
+    """A bin from 1 for each value. Where there are too many, similar churn rates share one."""
+    rates = rows.group_by(name, use_threads=False).aggregate([("churn", "mean")]).drop_null()
+    values = rates.sort_by("churn_mean")[name].to_pylist()
+    return {value: 1 + i * (_BINS - 1) // len(values) for i, value in enumerate(values)}
+
+
+def _bin_edges(values: np.ndarray) -> list[float]:
+    return np.unique(np.quantile(values, np.arange(1, _BINS) / _BINS)).tolist()
+
+
+def _binned(rows: pa.Table, binning: Mapping) -> np.ndarray:
+    """Rows by features, the text ones first. Null and unseen text fall into bin 0."""
+    text = [
+        [codes.get(value, 0) for value in rows[name].to_pylist()]
+        for name, codes in binning["codes"].items()
+    ]
+    numbers = [
+        np.searchsorted(edges, np.nan_to_num(rows[name].to_numpy()))
+        for name, edges in binning["edges"].items()
+    ]
+    return np.array(text + numbers, dtype=np.int64).T
+
+
+def _grow(
+    bins: np.ndarray,
+    churned: np.ndarray,
+    n_text: int,
+    samples: np.ndarray,
+    params: Mapping,
+    rng: np.random.Generator,
+) -> dict[str, list]:
+    """The nodes of a tree for each of the ``samples``, roots first, as parallel lists.
+
+    A row goes to a node's ``child`` if the bit for its bin of ``feature`` is set in ``left_bins``,
+    else to the node after that child. A leaf sends every bin back to itself.
+    """
+    node, row = np.nonzero(samples)
+    copies, n_features = samples[node, row], bins.shape[1]
+    n_tried = math.ceil(math.sqrt(n_features))
+    levels, first, width = [], 0, len(samples)
+    while width:
+        tried = rng.random((width, n_features)).argsort()[:, :n_tried]
+        cells = ((node * _BINS + bins[row, f[node]]) * 2 + churned[row] for f in tried.T)
+        counts = [np.bincount(c, copies, width * _BINS * 2).reshape(width, -1, 2) for c in cells]
+        choice, left_bins = _best_splits(np.stack(counts, axis=1), tried < n_text, params)
+        splits = (left_bins > 0) & (len(levels) < params["max_depth"])
+
+        place, child = np.arange(width), 2 * (np.cumsum(splits) - 1)
+        level = {
+            "feature": tried[place, choice],
+            "left_bins": np.where(splits, left_bins, 2**_BINS - 1),
+            "child": first + np.where(splits, width + child, place),
+            "share": counts[0][..., 1].sum(axis=1) / counts[0].sum(axis=(1, 2)),
+        }
+        levels.append(level)
+        node, row, copies = node[splits[node]], row[splits[node]], copies[splits[node]]
+        first, width = first + width, 2 * splits.sum()
+        node = _descend(level, node, bins[row, level["feature"][node]]) - first
+    return {key: np.concatenate([level[key] for level in levels]).tolist() for key in levels[0]}
+
+
+def _best_splits(
+    counts: np.ndarray, unordered: np.ndarray, params: Mapping
+) -> tuple[np.ndarray, np.ndarray]:
+    """From counts by node, feature, bin and class: each node's best feature and its left bins.
+
+    Sorted by churn rate, categories split best at one point, like numbers. No gain gives no bins.
+    """
+
+    def impurity(side: np.ndarray) -> np.ndarray:
+        return side[..., 0] * side[..., 1] / np.maximum(size(side), 1)
+
+    def size(side: np.ndarray) -> np.ndarray:
+        return side[..., 0] + side[..., 1]
+
+    rates = counts[..., 1] / np.maximum(size(counts), 1)
+    order = np.argsort(rates * unordered[..., None], kind="stable")
+    left = np.take_along_axis(counts, order[..., None], axis=2).cumsum(axis=2)
+    whole = left[:, :, -1:]
+    allowed = np.minimum(size(left), size(whole - left)) >= params["min_samples_leaf"]
+    allowed &= size(whole) >= params["min_samples_split"]
+    gains = (impurity(whole) - impurity(left) - impurity(whole - left)) * allowed
+
+    nodes = np.arange(len(counts))
+    choice, cut = np.divmod(gains.reshape(len(counts), -1).argmax(axis=1), _BINS)
+    left_bins = np.cumsum(1 << order[nodes, choice], axis=1)[nodes, cut]
+    return choice, left_bins * (gains[nodes, choice, cut] > 1e-9)
+
+
+def _descend(nodes: Mapping[str, np.ndarray], node: np.ndarray, bins: np.ndarray) -> np.ndarray:
+    return nodes["child"][node] + 1 - (nodes["left_bins"][node] >> bins & 1)
+
+
+def _probabilities(bins: np.ndarray, forest: Mapping) -> np.ndarray:
+    nodes = {key: np.array(forest[key]) for key in ("feature", "left_bins", "child", "share")}
+    rows, node = np.indices((len(bins), forest["n_trees"]))
+    while (nodes["child"][node] != node).any():
+        node = _descend(nodes, node, bins[rows, nodes["feature"][node]])
+    return nodes["share"][node].mean(axis=1)

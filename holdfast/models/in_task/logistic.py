@@ -1,0 +1,73 @@
+"""Regularized logistic regression by Newton's method."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+_MAX_STEPS = 100
+_TOLERANCE = 1e-12
+
+
+class LogisticLearner:
+    """Builds one upload's matrix of terms once, and starts each fit where the last one ended."""
+
+    def __init__(self, rows: pa.Table, text: Sequence[str], numeric: Sequence[str]):
+        training = rows["training"].to_numpy()
+        numbers = np.nan_to_num([rows[c].to_numpy() for c in numeric]).reshape(-1, len(rows)).T
+        # Centring keeps the equations well conditioned; the free intercept takes up the shift.
+        self._centre = numbers[training].mean(axis=0)
+        self._terms, blocks = list(numeric), [np.ones((len(rows), 1)), numbers - self._centre]
+        for name in text:
+            encoded = rows[name].combine_chunks().dictionary_encode()
+            codes = encoded.indices.fill_null(-1).to_numpy()
+            known = np.unique(codes[training & (codes >= 0)])
+            self._terms += [f"{name}={v}" for v in encoded.dictionary.take(known).to_pylist()]
+            blocks.append(codes[:, None] == known)
+        self._design = np.hstack(blocks)
+        self._fitting, self._churned = self._design[training], rows["churn"].to_numpy()[training]
+        self._weights = np.zeros(self._design.shape[1])
+
+    def fit(self, params: Mapping) -> tuple[np.ndarray, dict]:
+        """Every row's probability, and the model's ``intercept`` and ``weights``."""
+        self._weights = weights = _newton(self._fitting, self._churned, params["c"], self._weights)
+        stored = {
+            "intercept": weights[0] - self._centre @ weights[1 : 1 + len(self._centre)],
+            "weights": list(zip(self._terms, weights[1:].tolist())),
+        }
+        return _sigmoid(self._design @ weights), stored
+
+
+def _sigmoid(z: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(z / 2)) / 2
+
+
+def _newton(design: np.ndarray, churned: np.ndarray, c: float, weights: np.ndarray) -> np.ndarray:
+    """Minimize c * log loss + half the squared weights, the first excepted, from ``weights``."""
+    penalty = np.r_[0.0, np.ones(len(weights) - 1)]
+    against = np.where(churned, -1.0, 1.0)
+
+    def objective(w: np.ndarray) -> float:
+        return c * np.logaddexp(0, against * (design @ w)).sum() + (penalty * w) @ w / 2
+
+    value = objective(weights)
+    for _ in range(_MAX_STEPS):
+        p = _sigmoid(design @ weights)
+        gradient = c * (p - churned) @ design + penalty * weights
+        curvature = c * np.maximum(p * (1 - p), _TOLERANCE)
+        step = _solve((design.T * curvature) @ design + np.diag(penalty), gradient)
+        while gradient @ step > _TOLERANCE * value and (after := objective(weights - step)) > value:
+            step /= 2
+        if not gradient @ step > _TOLERANCE * value:
+            break
+        weights, value = weights - step, after
+    return weights
+
+
+def _solve(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve on a unit diagonal with a trace of ridge, as features differ vastly in scale."""
+    scale = 1 / np.sqrt(hessian.diagonal())
+    balanced = hessian * np.outer(scale, scale) + _TOLERANCE * np.eye(len(scale))
+    return scale * np.linalg.solve(balanced, scale * gradient)

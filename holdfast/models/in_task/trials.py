@@ -1,0 +1,61 @@
+"""Running the trials of one upload, and counting their hits on its holdout rows."""
+
+from __future__ import annotations
+
+import time
+from collections.abc import Callable, Mapping, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+FIT_SCHEMA = pa.schema(
+    {
+        "job_id": pa.string(),
+        "family": pa.string(),
+        "number": pa.int32(),
+        "params": pa.map_(pa.string(), pa.string()),
+        **dict.fromkeys(("start_ms", "end_ms", "n_rows", "tp", "fp", "fn", "tn"), pa.int64()),
+        "intercept": pa.float64(),
+        "weights": pa.map_(pa.string(), pa.float64()),
+        "forest": pa.string(),
+    }
+)
+
+
+def job_fitter(
+    text: Sequence[str],
+    numeric: Sequence[str],
+    trials: Sequence[Mapping],
+    learners: Mapping[str, Callable],
+) -> Callable[[pa.Table], pa.Table]:
+    """A function from one upload's rows to a row of ``FIT_SCHEMA`` for each of the ``trials``.
+
+    A family's learner takes the rows and the feature names. Its ``fit`` takes a trial's settings,
+    and gives every row's probability and the columns that store the model.
+    """
+
+    def fit_job(rows: pa.Table) -> pa.Table:
+        # A shuffle delivers rows in any order, which must not change the draws.
+        rows = rows.sort_by("row_id").combine_chunks()
+        held_out, churned = ~rows["training"].to_numpy(), rows["churn"].to_numpy()
+        prepared = {family: learner(rows, text, numeric) for family, learner in learners.items()}
+        job = {"job_id": rows["job_id"][0].as_py(), "n_rows": len(rows)}
+        fits = []
+        for trial in trials:
+            start_ms = time.time_ns() // 1_000_000
+            probabilities, stored = prepared[trial["family"]].fit(trial["params"])
+            outcomes = np.bincount((2 * (probabilities >= 0.5) + churned)[held_out], minlength=4)
+            fits.append(
+                {
+                    **job,
+                    **trial,
+                    "params": [(name, str(value)) for name, value in trial["params"].items()],
+                    "start_ms": start_ms,
+                    "end_ms": time.time_ns() // 1_000_000,
+                    **dict(zip(("tn", "fn", "fp", "tp"), outcomes.tolist())),
+                    **stored,
+                }
+            )
+        return pa.Table.from_pylist(fits, FIT_SCHEMA)
+
+    return fit_job

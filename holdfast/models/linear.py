@@ -38,7 +38,7 @@ class LinearModel:
     def save(self, warehouse: Warehouse, run_id: str) -> str:
         """Store the weights under their run and return their location."""
         warehouse.linear_weights.append(self.weights.withColumn("run_id", F.lit(run_id)), run_id)
-        return weights_location(warehouse) + run_id
+        return f"{warehouse.linear_weights.folder.path}#{run_id}"
 
 
 class LinearLearner:
@@ -101,11 +101,6 @@ def weights_from_maps(models: DataFrame) -> DataFrame:
     return models.select("run_id", F.inline(entries).alias("term", "weight"))
 
 
-def weights_location(warehouse: Warehouse) -> str:
-    """The start of a linear model's ``artifact_uri``, which its run id completes."""
-    return f"{warehouse.linear_weights.folder.path}#"
-
-
 def term_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
     """For every ``term``, the ``n_rows`` in which it is not 0."""
     categories = value_counts(rows, [], features.text).where(F.col("text_value").isNotNull())

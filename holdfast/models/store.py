@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 
 from holdfast.models.linear import LinearModel
 from holdfast.models.training_set import Model
-from holdfast.models.trees import TreeModel
+from holdfast.models.trees import SmallForestModel, TreeModel
 from holdfast.operators import registry
 from holdfast.session import materialize
-from holdfast.sources.folders import Folder
 from holdfast.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -33,24 +32,27 @@ class ServedModel:
 
 @dataclass(frozen=True)
 class ModelStore:
-    """Registry events, and the places where the models of their runs are kept."""
+    """Registry events and linear weights, and the ``warehouse`` that holds any tree models."""
 
     events: DataFrame
     linear_weights: DataFrame
-    tree_models: Folder | None = None
+    warehouse: Warehouse | None = None
 
     @classmethod
     def of(cls, warehouse: Warehouse) -> ModelStore:
         """The registry and the models of a warehouse, as they are now."""
-        events, weights = warehouse.registry_events.read(), warehouse.linear_weights.read()
-        return cls(events, weights, warehouse.tree_models)
+        return cls(warehouse.registry_events.read(), warehouse.linear_weights.read(), warehouse)
 
     def load(self, run_id: str | None) -> Model | None:
         """The model stored under a run, if there is one."""
-        if run_id and self.tree_models and (self.tree_models / run_id).exists():
-            return TreeModel.load(self.tree_models / run_id)
-        weights = materialize(self.linear_weights.where(F.col("run_id") == run_id).drop("run_id"))
-        return None if weights.isEmpty() else LinearModel(weights)
+        warehouse, of_run = self.warehouse, F.col("run_id") == run_id
+        if warehouse and run_id and (warehouse.tree_models / run_id).exists():
+            return TreeModel.load(warehouse.tree_models / run_id)
+        weights = materialize(self.linear_weights.where(of_run).drop("run_id"))
+        if not weights.isEmpty():
+            return LinearModel(weights)
+        stored = warehouse and warehouse.small_forests.read().where(of_run).first()
+        return SmallForestModel(stored.forest) if stored else None
 
     def champion(
         self, name: str = registry.REGISTERED_NAME, alias: str = registry.PRODUCTION_ALIAS

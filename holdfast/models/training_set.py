@@ -31,6 +31,10 @@ class Model(Protocol):
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``probability`` of churn."""
 
+
+class SavableModel(Model, Protocol):
+    """A model that is stored on its own, rather than in bulk with those of other uploads."""
+
     def save(self, warehouse: Warehouse, run_id: str) -> str:
         """Store the model under its run, unless it is there already, and return its location."""
 
@@ -39,7 +43,7 @@ class Model(Protocol):
 class Fit:
     """A model, its probabilities on the holdout rows, and figures that describe the fitting."""
 
-    model: Model
+    model: SavableModel
     holdout: DataFrame
     figures: dict[str, float] = field(default_factory=dict)
 
@@ -50,11 +54,17 @@ class TrainingSet:
     def __init__(self, rows: DataFrame, features: FeatureSet | None = None):
         self.features = features or FeatureSet.of(rows)
         self.rows = materialize(rows)
-        self.training_rows = self.rows.where(is_training())
         self.n_rows, self.n_train, self.n_churned = self.rows.agg(
             F.count("*"), F.count_if(is_training()), F.count_if(is_training() & (F.col(LABEL) == 1))
         ).first()
 
+    @property
+    def training_rows(self) -> DataFrame:
+        """The training side, which must not be empty."""
+        if self.n_train == 0:
+            raise ValueError("There are no rows to train on")
+        return self.rows.where(is_training())
+
     @property
     def has_both_classes(self) -> bool:
         """Whether the training side holds churners as well as others."""

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, FeatureSet
+from holdfast.models.in_task.forest import forest_scorer
 from holdfast.models.training_set import Fit, TrainingSet, fit_classifier, with_probability
 from holdfast.operators.joins import lookup_values
 from holdfast.operators.ordered import running_totals
@@ -97,6 +98,18 @@ class TreeModel:
         )
 
 
+@dataclass(frozen=True)
+class SmallForestModel:
+    """The forest of a small upload, given by the JSON in which its task returned it."""
+
+    forest: str
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``probability`` of churn."""
+        features, scorer = forest_scorer(self.forest)
+        return rows.withColumn("probability", F.arrow_udf(scorer, "double")(F.struct(*features)))
+
+
 class TreeLearner:
     """Fits tree models on one training set, whose category codes and vectors it builds once."""
 

@@ -14,26 +14,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
-from holdfast.session import materialize, size_setting, small_frame
+from holdfast.session import materialize, shuffle_partitions, size_setting, small_frame
 
 _SLOTS_PER_PARTITION = 16
 
 
-class Lookup:
-    """A table that has been computed and measured once, to be joined any number of times."""
-
-    def __init__(self, table: DataFrame):
-        self.table = materialize(table)
-        self._n_bytes = self.table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-
-    def onto(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-        """Join ``rows`` with the table. ``how`` is left, inner, semi or anti."""
-        return _sized_join(rows, self.table, keys, how, self._n_bytes, census=rows)
-
-
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows`` with ``table``, however large it is and however skewed the keys are."""
-    return Lookup(table).onto(rows, keys, how)
+    """A left, inner, semi or anti join, however large ``table`` is and however skewed the keys."""
+    table = materialize(table)
+    n_bytes = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+    return _sized_join(rows, table, keys, how, n_bytes, census=rows)
 
 
 def attach(rows: DataFrame, statistics: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -90,7 +80,7 @@ def _sized_join(
 def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     """The hash slots that hold more than half a task's share, and how many ways to split each."""
     counts = rows.groupBy(_slot(rows, keys)).count().collect()
-    piece = sum(count for _, count in counts) / (2 * _shuffle_partitions(rows))
+    piece = sum(count for _, count in counts) / (2 * shuffle_partitions(rows.sparkSession))
     return [{"_slot": slot, "_ways": math.ceil(n / piece)} for slot, n in counts if n > piece]
 
 
@@ -117,11 +107,8 @@ def _salted_join(
 
 def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    return F.pmod(F.xxhash64(*typed_keys), F.lit(_SLOTS_PER_PARTITION * _shuffle_partitions(rows)))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_slots = _SLOTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    return F.pmod(F.xxhash64(*typed_keys), F.lit(n_slots))
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -58,7 +58,7 @@ def append_loads(
     A load is marked complete last, so one that a stop interrupted is finished on the next call.
     """
     pending = sorted(set(load_dates(raw)) - set(load_dates(warehouse.completed_loads.read())))
-    if pending:
+    if pending or not warehouse.completed_loads.exists():
         rows = raw.where(F.col("load_date").isin(pending))
         _store(rows, warehouse, "load_date", target, drop_columns)
         marks = [{"load_date": day} for day in pending]

@@ -7,11 +7,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_COLUMNS, CUSTOMER_FEATURES, LABEL
+from holdfast.columns import CUSTOMER_FEATURES, LABEL
 from holdfast.models.families import DECISION_TREE, LINEAR, standard_trials
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet, is_training
-from holdfast.operators import documents
 from holdfast.operators.cleaning import normalize_text
 from holdfast.operators.joins import lookup
 from holdfast.operators.splitting import split_by_customer
@@ -27,14 +26,11 @@ DEFAULT_RECIPE = Recipe(missing="median", scaling="standard")
 _LABELS = {"yes": 1, "true": 1, "1": 1, "no": 0, "false": 0, "0": 0}
 
 
-def uploaded_customers(records: DataFrame) -> DataFrame:
-    """The labelled customers among stored upload records, typed and with normalized text."""
-    texts = documents.spread_cells(records, CUSTOMER_COLUMNS).drop("extras")
-    rows = normalize_text(documents.typed_customers(texts, CUSTOMER_FEATURES))
+def pooled_customers(upload_rows: DataFrame) -> DataFrame:
+    """The labelled rows of all uploads as one set, with normalized text and a 0/1 ``churn``."""
     labels = F.map_from_arrays(F.lit(list(_LABELS)), F.lit(list(_LABELS.values())))
-    return rows.withColumns(
-        {"row_id": F.xxhash64("job_id", "record_no"), LABEL: labels[F.col(LABEL)]}
-    ).dropna(subset=LABEL)
+    pooled = {"row_id": F.xxhash64("job_id", "row_id"), LABEL: labels[F.col(LABEL)]}
+    return normalize_text(upload_rows).withColumns(pooled).dropna(subset=LABEL)
 
 
 def upload_to_predictions(
@@ -52,7 +48,7 @@ def upload_to_predictions(
     predictions are also exported as CSV, into the warehouse's exports under the study's label.
     """
     uploads.store_uploads(files, warehouse)
-    customers = split_by_customer(uploaded_customers(warehouse.upload_records.read()))
+    customers = split_by_customer(pooled_customers(uploads.stored_upload_rows(warehouse)))
     preparation = stored_preparation(
         customers.where(is_training()),
         CUSTOMER_FEATURES,

@@ -28,6 +28,7 @@ MAX_PARALLEL_FITS = 8
 
 # A model is assembled in the application's main process, where a deep forest takes this much.
 _BYTES_PER_FIT = 512 * 1024**2
+_RUN_ID_LENGTH = 32
 _RESULT_SCHEMA = """
     run_id string, start_ms bigint, end_ms bigint, tp bigint, fp bigint, fn bigint, tn bigint,
     figures map<string,double>, params map<string,string>, tags map<string,string>,
@@ -51,7 +52,7 @@ class Study:
     def run_id(self, trial: Trial) -> str:
         """The id of a trial's run."""
         identity = f"{self.experiment}/{self.label}/{trial.family}/{trial.number}"
-        return hashlib.sha256(identity.encode()).hexdigest()[:32]
+        return hashlib.sha256(identity.encode()).hexdigest()[:_RUN_ID_LENGTH]
 
 
 @dataclass(frozen=True)
@@ -68,8 +69,6 @@ def train(
     training: TrainingSet, trials: Sequence[Trial], warehouse: Warehouse, study: Study
 ) -> DataFrame:
     """Run the unfinished trials, several at a time, and return the logged runs of all."""
-    if training.n_train == 0:
-        raise ValueError("There are no rows to train on")
     finished = set(warehouse.runs.labels())
     pending = [trial for trial in trials if study.run_id(trial) not in finished]
     kinds = list({FAMILIES[trial.family].learner for trial in pending})
@@ -123,6 +122,12 @@ def report_gaps(training: TrainingSet, warehouse: Warehouse, study: Study) -> No
     warehouse.training_gaps.append(gaps.withColumn("study", F.lit(study.label)), study.label)
 
 
+def run_id_column(experiment: Column, label: str) -> Column:
+    """:meth:`Study.run_id` for rows that hold a trial's ``family`` and ``number``."""
+    identity = F.concat_ws("/", experiment, F.lit(label), "family", "number")
+    return F.substring(F.sha2(identity, 256), 1, _RUN_ID_LENGTH)
+
+
 def as_runs(results: DataFrame, experiment: Column) -> DataFrame:
     """Rows of the run log from fits; scores, confusion counts and figures become its metrics."""
     names = (*evaluation.SCORES, *evaluation.CONFUSION)

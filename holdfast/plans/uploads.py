@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_COLUMNS
+from holdfast.columns import CUSTOMER_COLUMNS, CUSTOMER_FEATURES, FeatureSet
 from holdfast.functions.dates import utc_date
 from holdfast.operators import documents
 from holdfast.operators.joins import lookup
@@ -67,6 +67,13 @@ def store_uploads(files: DataFrame, warehouse: Warehouse) -> None:
     warehouse.upload_receipts.append(upload_receipts(unanswered))
 
 
+def stored_upload_rows(warehouse: Warehouse, features: FeatureSet = CUSTOMER_FEATURES) -> DataFrame:
+    """The stored records as typed rows for processing; ``row_id`` counts within each job."""
+    records = warehouse.upload_records.read().withColumnRenamed("record_no", "row_id")
+    texts = documents.spread_cells(records, documents.customer_columns(features)).drop("extras")
+    return documents.typed_customers(texts, features)
+
+
 def combine_uploads(
     files: DataFrame, warehouse: Warehouse, columns: Sequence[str] = CUSTOMER_COLUMNS
 ) -> None:

@@ -82,6 +82,13 @@ def monitor_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitor(Watched.from_inputs(spark, data_dir), Warehouse.scratch(spark), "check")
 
 
+def model_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the checks, and return the alerts that they raised, each with its reason and message."""
+    warehouse = Warehouse.scratch(spark)
+    monitor(Watched.from_inputs(spark, data_dir), warehouse, "check")
+    return warehouse.alerts.read().drop("check_id")
+
+
 def monitoring_gauges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the checks, and return the drift and accuracy gauges that they published."""
     warehouse = Warehouse.scratch(spark)

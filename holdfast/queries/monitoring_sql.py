@@ -182,6 +182,14 @@ checks AS (
 
 MONITOR_MODELS = f"WITH {_CHECKS} FROM checks"
 
+MODEL_ALERTS = f"""
+WITH {_CHECKS}
+SELECT model_name, if(low_accuracy, 'low_accuracy', 'drift') AS reason,
+    concat_ws('; ',
+        if(low_accuracy, printf('accuracy %.4f is below %.4f', accuracy, threshold), NULL),
+        if(drift_detected, 'drift in ' || array_to_string(drifted_columns, ', '), NULL)) AS message
+FROM checks WHERE alert"""
+
 MONITORING_GAUGES = f"""
 WITH {_CHECKS}
 SELECT 'data_drift' AS gauge, model_name, 'dataset' AS label, drift_detected::double AS gauge_value

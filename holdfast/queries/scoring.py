@@ -3,23 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from holdfast.columns import LABEL
-from holdfast.functions.text import outcome_flag
 from holdfast.models.linear import weights_from_maps
 from holdfast.models.store import ModelStore
-from holdfast.operators import evaluation, predictions
-from holdfast.operators.evaluation import EVALUATION_CUT, SERVING_CUT
-from holdfast.plans import scoring
+from holdfast.operators import predictions
+from holdfast.operators.evaluation import EVALUATION_CUT, SERVING_CUT, with_scores
+from holdfast.operators.registry import PRODUCTION, STAGING
+from holdfast.plans import comparison, scoring
 from holdfast.queries.ingestion import cleaned_customers
-from holdfast.session import materialize, scratch_folder
+from holdfast.session import scratch_folder, small_frame
 from holdfast.sources.inputs import read_input
 from holdfast.sources.warehouse import Warehouse
 
 ANSWER = ("probability", "predicted", "actual")
 
-_COMPARED_MODELS = {"current": "current_score", "new": "new_score"}
+_COMPARISON_SCHEMA = """
+    n_rows bigint, current_f1 double, current_accuracy double, new_f1 double, new_accuracy double,
+    deploy boolean"""
 
 
 def score_processed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,23 +56,32 @@ def export_predictions_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def eval_binary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and scores of each evaluated model, at the evaluation and serving cuts."""
-    return evaluation.with_scores(_confusion(spark, data_dir, EVALUATION_CUT, SERVING_CUT))
+    scored = read_input(spark, data_dir, "eval_scores")
+    return with_scores(comparison.confusion(scored, ["eval_id"], [EVALUATION_CUT, SERVING_CUT]))
 
 
 def compare_current_and_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write both models' scores as JSON, and deploy the new one only if F1 and accuracy rise."""
-    scores = materialize(evaluation.rounded_scores(_confusion(spark, data_dir, EVALUATION_CUT)))
-    report = scores.select("eval_id", "model", *evaluation.SCORES)
-    report.write.partitionBy("model").json(scratch_folder(spark, "model-scores"))
-    return evaluation.deployment_gate(scores, ["eval_id"])
+    scored = read_input(spark, data_dir, "eval_scores")
+    return comparison.compare(scored, ["eval_id"], scratch_folder(spark, "model-scores"))
+
+
+def compare_staging_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score today's customers with both stored models, to see if Staging's really is better.
+
+    Promotion compares the scores that two runs logged, perhaps on different data. There is no row
+    unless both stages have a stored model.
+    """
+    leaders = input_models(spark, data_dir).stage_leaders(stages=[PRODUCTION, STAGING])
+    models = {served.role: served.model for served in leaders}
+    if len(models) < 2:
+        return small_frame(spark, [], _COMPARISON_SCHEMA)
+    customers = cleaned_customers(spark, data_dir)
+    scored = comparison.score_with_both(customers, models[PRODUCTION], models[STAGING])
+    return comparison.compare(scored, [], scratch_folder(spark, "model-scores"))
 
 
 def input_models(spark: SparkSession, data_dir: str) -> ModelStore:
     """The registry and the linear models of an input folder."""
     weights = weights_from_maps(read_input(spark, data_dir, "linear_models"))
     return ModelStore(read_input(spark, data_dir, "registry_events"), weights)
-
-
-def _confusion(spark: SparkSession, data_dir: str, *cuts: float) -> DataFrame:
-    rows, actual = read_input(spark, data_dir, "eval_scores"), outcome_flag(F.col(LABEL))
-    return evaluation.confusion_by_model(rows, ["eval_id"], actual, _COMPARED_MODELS, cuts)

@@ -18,13 +18,15 @@ SCORE_PROCESSED_CUSTOMERS = f"""
 WITH {CLEANED}, {_DISTINCT}, {CHAMPION}
 SELECT row_id, customerid, 'Production' AS model_name, {ANSWER} FROM kept, champion"""
 
-SCORE_STAGE_MODELS = f"""
-WITH {CLEANED}, {_DISTINCT}, {VERSIONS}, leaders AS (
+_STAGE_MODELS = f"""{VERSIONS}, leaders AS (
     FROM versions
     WHERE registered_name = 'Churn_models' AND stage IN ('Production', 'Staging', 'Archived')
-    QUALIFY model_version = max(model_version) OVER (PARTITION BY stage))
-SELECT row_id, stage AS model_name, model_version, customerid, {ANSWER}
-FROM kept, leaders JOIN linear_models USING (run_id)"""
+    QUALIFY model_version = max(model_version) OVER (PARTITION BY stage)),
+models AS (FROM leaders JOIN linear_models USING (run_id))"""
+
+SCORE_STAGE_MODELS = f"""
+WITH {CLEANED}, {_DISTINCT}, {_STAGE_MODELS}
+SELECT row_id, stage AS model_name, model_version, customerid, {ANSWER} FROM kept, models"""
 
 EXPORT_PREDICTIONS_CSV = """
 SELECT model_name, load_date, count(*) AS n_rows, count(DISTINCT customerid) AS n_customers,
@@ -59,3 +61,12 @@ WITH {_CONFUSION}, scores AS (
 SELECT eval_id, c.n AS n_rows, c.f1 AS current_f1, c.accuracy AS current_accuracy, w.f1 AS new_f1,
     w.accuracy AS new_accuracy, w.f1 > c.f1 AND w.accuracy > c.accuracy AS deploy
 FROM scores c JOIN scores w USING (eval_id) WHERE c.model = 'current' AND w.model = 'new'"""
+
+COMPARE_STAGING_WITH_PRODUCTION = f"""
+WITH {CLEANED}, {_STAGE_MODELS}, answers AS (SELECT row_id, stage, {ANSWER} FROM cleaned, models),
+eval_scores AS (
+    SELECT 1 AS eval_id, p.actual::varchar AS churn, p.probability AS current_score,
+        s.probability AS new_score
+    FROM answers p JOIN answers s USING (row_id)
+    WHERE p.stage = 'Production' AND s.stage = 'Staging')
+SELECT * EXCLUDE (eval_id) FROM ({COMPARE_CURRENT_AND_NEW})"""

@@ -75,6 +75,11 @@ def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) ->
     return spark.createDataFrame(table, struct)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def size_setting(spark: SparkSession, key: str, default: str) -> int:
     """A size such as ``64m`` from the session's settings, in bytes."""
     value = spark.conf.get(key, default)

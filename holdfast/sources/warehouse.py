@@ -24,6 +24,7 @@ _DEPLOYMENT_SCHEMA = """
 _CHECK_SCHEMA = """
     check_id string, model_name string, sample_count bigint, accuracy double, threshold double,
     drifted_columns array<string>, drift_detected boolean, low_accuracy boolean, alert boolean"""
+_ALERT_SCHEMA = "check_id string, model_name string, reason string, message string"
 _GAUGE_SCHEMA = "gauge string, model_name string, label string, gauge_value double"
 _DECISION_SCHEMA = "check_id string, model_name string, retrained boolean, reason string"
 
@@ -56,6 +57,7 @@ class Warehouse:
         # Training
         self.runs = KeyedTable(at / "runs", ["run_id"], schema=SCHEMAS["model_runs"])
         self.linear_weights = Table(at / "linear_weights", schema=_WEIGHT_SCHEMA)
+        self.small_forests = Table(at / "small_forests", schema="run_id string, forest string")
         self.tree_models = at / "tree_models"
         self.preparations = at / "preparations"
         self.vocabularies = Table(at / "vocabularies")
@@ -83,7 +85,7 @@ class Warehouse:
 
         # Monitoring
         self.model_checks = Table(at / "model_checks", schema=_CHECK_SCHEMA)
-        self.alerts = Table(at / "alerts")
+        self.alerts = Table(at / "alerts", schema=_ALERT_SCHEMA)
         self.gauges = KeyedTable(
             at / "gauges", ["gauge", "model_name", "label"], schema=_GAUGE_SCHEMA
         )

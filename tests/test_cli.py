@@ -7,6 +7,7 @@ import pytest
 from holdfast import cli
 from holdfast.sources.csv_files import write_csv
 from holdfast.sources.inputs import read_input
+from tests import awkward
 
 
 @pytest.fixture
@@ -33,7 +34,15 @@ def test_from_extracts_to_monitoring(spark, holdfast, small_dir, tmp_path):
     assert list((tmp_path / "download").glob("*.csv"))
 
 
-def test_uploads_and_streams(holdfast, warehouse, awkward_dir):
-    assert "invalid_format" in holdfast("upload", "--inputs", awkward_dir)
+def test_an_uploaded_file_can_be_processed(holdfast, warehouse, tmp_path):
+    request = (1, "job-0", "Churn", "constant", "onehot", "minmax", None, awkward.instant(9))
+    awkward.deliver(tmp_path, "upload_files", awkward.TABLES["upload_files"])
+    awkward.deliver(tmp_path, "process_requests", [request])
+    assert "invalid_format" in holdfast("upload", "--inputs", tmp_path)
+    assert "accepted" in holdfast("process", "--inputs", tmp_path)
+    assert '"contract_fixed_12":1.0' in warehouse.request_previews.read().first().preview
+
+
+def test_a_stream_catches_up_and_ends(holdfast, warehouse, awkward_dir):
     holdfast("stream", "retrain-signal", "--inputs", awkward_dir)
     assert not warehouse.model_status.read().where("status = 'retrain'").isEmpty()

@@ -184,7 +184,7 @@ def test_each_upload_gets_its_own_best_model(spark, small_dir):
         assert [row["probability"] for row in found] == pytest.approx(expected, abs=1e-4)
 
 
-def test_large_uploads_and_forests_are_trained_across_the_cluster(spark, awkward_dir, tmp_path):
+def test_both_routes_log_and_save_the_same_runs(spark, awkward_dir, tmp_path):
     uploads = read_input(spark, awkward_dir, "upload_rows")
     rows = job_training.labelled_jobs(uploads.where(F.col("job_id").isin("big", "y-or-n")))
     direct, spread = (Warehouse(spark, str(tmp_path / name)) for name in ("direct", "spread"))
@@ -205,3 +205,36 @@ def test_large_uploads_and_forests_are_trained_across_the_cluster(spark, awkward
                 scored = records(model.score(rows.where("job_id = 'big'")))
                 assert holdout_f1(scored) == pytest.approx(run.metrics["f1_score"])
     assert {run.run_id for run in direct.runs.read().collect()} == {run.run_id for run in runs}
+
+
+def test_a_small_uploads_forest_ranks_held_out_churners_first(spark, medium_dir, tmp_path):
+    customers = split_by_customer(cleaned_customers(spark, medium_dir))
+    rows = customers.withColumn("job_id", F.lit("all"))
+    stores = [Warehouse(spark, str(tmp_path / name)) for name in ("once", "reordered")]
+    for warehouse, layout in zip(stores, (rows, rows.repartition(5))):
+        job_training.train_jobs(layout, warehouse, "jobs", "random_forest")
+    once, reordered = (ModelStore.of(w).load(w.runs.read().first().run_id) for w in stores)
+
+    assert once == reordered
+    scored = records(once.score(rows))
+    assert by_hand.roc_area(side(scored, "holdout")) >= 0.83
+    assert holdout_f1(scored) == pytest.approx(stores[0].runs.read().first().metrics["f1_score"])
+
+
+def test_processed_requests_train_like_the_rows_that_they_came_from(spark, small_dir, tmp_path):
+    uploads = read_input(spark, small_dir, "upload_rows").withColumn("job_id", F.lit("all"))
+    uploads = uploads.where(F.col("churn").isin("Yes", "No"))
+    choices = [("churn", "none"), ("churn", "onehot"), ("churn", "target"), ("tenure", "none")]
+    asked = [
+        (i, "all", target, "drop", encoding, "none", None, awkward.instant(7))
+        for i, (target, encoding) in enumerate(choices)
+    ]
+    awkward.deliver(tmp_path, "upload_rows", uploads.collect())
+    awkward.deliver(tmp_path, "process_requests", asked)
+    direct = Warehouse(spark, str(tmp_path / "direct"))
+    job_training.train_jobs(job_training.labelled_jobs(uploads), direct, "jobs")
+
+    best = queries.train_processed_requests(spark, str(tmp_path)).orderBy("request_id")
+    plain, one_hot, by_target = best.drop("request_id").collect()
+    assert plain == one_hot == job_training.best_job_runs(direct, "jobs").first()[2:]
+    assert by_target.n_rows == plain.n_rows and by_target.f1_score > 0.4
