@@ -22,7 +22,10 @@ from holdfast.sources.warehouse import Warehouse
 INTERCEPT = "intercept"
 
 _MAX_ITERATIONS = 1000
-_TOLERANCE = 1e-6
+# At the default of 1e-6, one extreme value in a feature makes the fit stop 1% short of the minimum.
+_TOLERANCE = 1e-10
+# A feature whose squared deviations sum to s can lower the objective by at most c * s / 4 of it.
+_LEAST_VARIATION = 1e-4
 
 
 @dataclass(frozen=True)
@@ -47,7 +50,7 @@ class LinearLearner:
     def __init__(self, training: TrainingSet):
         self._training = training
         self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
-        encoded = vectorize(training.rows, self._vocabulary, training.features)
+        encoded = vectorize(_without_flat_features(training), self._vocabulary, training.features)
         self._vectors = training.laid_out(encoded, sparse_vector().alias("features"))
 
     def logistic(self, params: Mapping) -> Fit:
@@ -111,3 +114,19 @@ def term_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
         lambda name: [F.count_if(F.col(name) != 0).alias("n")],
     )
     return categories.select(term_name(), "n").union(numbers).toDF("term", "n_rows")
+
+
+def _without_flat_features(training: TrainingSet) -> DataFrame:
+    """The rows with 0 for each numeric feature that hardly varies, which gives it a weight of 0.
+
+    MLlib divides a feature by its standard deviation, and its penalty by the square of that. For
+    a nearly constant feature the penalty becomes so steep that the solver stalls far from the end.
+    """
+    variation = [F.var_pop(F.coalesce(name, F.lit(0))) for name in training.features.numeric]
+    variances = training.training_rows.agg(F.array(*variation)).first()[0]
+    flat = [
+        name
+        for name, variance in zip(training.features.numeric, variances)
+        if variance * training.n_train < _LEAST_VARIATION
+    ]
+    return training.rows.withColumns(dict.fromkeys(flat, F.lit(0.0)))

@@ -6,7 +6,7 @@ column name to text, in header order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,11 @@ from holdfast.functions.text import name_value_pairs, to_integer, to_number, und
 SUCCESS = "success"
 UNREADABLE = "unreadable"
 
+# Adds the layout and a ``status`` to documents. Those whose status is SUCCESS are accepted.
+Check = Callable[[DataFrame], DataFrame]
+
+_LARGE_DOCUMENT_BYTES = 512 * 1024
+
 
 def with_layout(documents: DataFrame) -> DataFrame:
     """Add the ``raw_header`` and normalized ``header`` of ``csv_data``, and if it is ``readable``.
@@ -40,9 +45,9 @@ def record_count() -> Column:
     return F.size(csv_text.records(F.col("csv_data"))).cast("bigint") - 1
 
 
-def read_records(readable: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record of the documents: ``keep``, ``record_no`` from 1, and ``cells``."""
-    records = _fields(readable, keep).where(F.col("record_no") > 0)
+def read_records(documents: DataFrame, check: Check, keep: Sequence[str]) -> DataFrame:
+    """One row per record of the accepted documents: ``keep``, ``record_no`` from 1, ``cells``."""
+    records = _fields(documents, check, keep).where(F.col("record_no") > 0)
     return records.select(*keep, "record_no", F.map_from_arrays("header", "fields").alias("cells"))
 
 
@@ -71,12 +76,12 @@ def customer_columns(features: FeatureSet) -> tuple[str, ...]:
     return ("customerid", *features.names, LABEL)
 
 
-def infer_column_types(readable: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each document and column: its names, its counts, and the narrowest type that fits.
+def infer_column_types(documents: DataFrame, check: Check, keys: Sequence[str]) -> DataFrame:
+    """For each accepted document and column: its names, its counts, and the narrowest type.
 
     The type is bigint, double or string, judged by every value. A column without any is double.
     """
-    cells = _fields(readable, keys).select(
+    cells = _fields(documents, check, keys).select(
         *keys, "record_no", F.posexplode("fields").alias("place", "text")
     )
     text, in_body = F.col("text"), F.col("record_no") > 0
@@ -100,12 +105,26 @@ def infer_column_types(readable: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _fields(readable: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record with its ``fields`` at full width. The header is record 0."""
-    records = F.posexplode(csv_text.records(F.col("csv_data"))).alias("record_no", "record")
-    return readable.select(*keep, "header", records).select(
-        *keep,
-        "header",
-        F.col("record_no").cast("bigint"),
-        csv_text.padded(csv_text.fields(F.col("record")), F.size("header")).alias("fields"),
+def _fields(documents: DataFrame, check: Check, keep: Sequence[str]) -> DataFrame:
+    """One row per record of the accepted documents, with its ``fields``. The header is record 0.
+
+    Only the task that holds a document can cut it into records. Those of a large one are then
+    spread over the cluster for the rest of the work; all others never shuffle.
+    """
+
+    def cut(some: DataFrame) -> DataFrame:
+        texts = F.posexplode(csv_text.records(F.col("csv_data"))).alias("record_no", "record")
+        return check(some).where(F.col("status") == SUCCESS).select(*keep, "header", texts)
+
+    is_large = F.octet_length("csv_data") > _LARGE_DOCUMENT_BYTES
+    spread = cut(documents.where(is_large)).repartition(*keep, "record_no")
+    return (
+        cut(documents.where(~is_large))
+        .union(spread)
+        .select(
+            *keep,
+            "header",
+            F.col("record_no").cast("bigint"),
+            csv_text.padded(csv_text.fields(F.col("record")), F.size("header")).alias("fields"),
+        )
     )

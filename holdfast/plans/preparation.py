@@ -20,7 +20,8 @@ class Recipe:
     """The choices of a preparation; ``none`` skips a stage.
 
     ``missing`` is a strategy of :func:`~holdfast.operators.imputing.fit_fills`, ``encoding`` is
-    ``label`` or ``target``, and ``scaling`` is ``standard``, ``minmax`` or ``robust``.
+    ``label`` or ``target``, and ``scaling`` is ``standard``, ``minmax`` or ``robust``. One-hot
+    encoding needs no stage: every model turns text that is left unencoded into categories itself.
     """
 
     missing: str = "none"

@@ -82,10 +82,9 @@ def batch_customers(batches: DataFrame, features: FeatureSet = CUSTOMER_FEATURES
 
     A retry of a batch repeats its records under the same numbers, so it adds none.
     """
-    valid = check_batches(batches).where(F.col("status") == documents.SUCCESS)
     columns = documents.customer_columns(features)
     firsts = (
-        documents.read_records(valid, ["batch_id"])
+        documents.read_records(batches, check_batches, ["batch_id"])
         .groupBy(
             "batch_id",
             *[F.col("cells")[name].alias(name) for name in columns],

@@ -36,14 +36,9 @@ def check_uploads(files: DataFrame) -> DataFrame:
     return laid_out.withColumns({"status": status, "load_date": utc_date("uploaded_at")})
 
 
-def accepted_uploads(files: DataFrame) -> DataFrame:
-    """The uploads that pass :func:`check_uploads`."""
-    return check_uploads(files).where(F.col("status") == documents.SUCCESS)
-
-
 def upload_records(files: DataFrame) -> DataFrame:
     """Every record of the accepted uploads, tagged with its job and date."""
-    return documents.read_records(accepted_uploads(files), ["job_id", "load_date"])
+    return documents.read_records(files, check_uploads, ["job_id", "load_date"])
 
 
 def upload_receipts(files: DataFrame) -> DataFrame:

@@ -52,8 +52,8 @@ def upload_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column names and types of each valid upload, judged from its whole content."""
-    accepted = uploads.accepted_uploads(read_input(spark, data_dir, "upload_files"))
-    return documents.infer_column_types(accepted, ["job_id"])
+    files = read_input(spark, data_dir, "upload_files")
+    return documents.infer_column_types(files, uploads.check_uploads, ["job_id"])
 
 
 def csv_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ new is logged, and their checkpoints make an interrupted run resume under its ol
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -51,7 +51,7 @@ def watch(warehouse: Warehouse, monitored: DataFrame) -> None:
     """Wait for the warehouse's prediction log, then run both checks until one is stopped."""
     while not warehouse.predictions.exists():
         logger.info("Waiting for the prediction log")
-        time.sleep(LOG_POLL_SECONDS)
+        sleep(LOG_POLL_SECONDS)
 
     streams = warehouse.spark.streams
     while True:
@@ -66,4 +66,4 @@ def watch(warehouse: Warehouse, monitored: DataFrame) -> None:
         finally:
             for check in checks:
                 check.stop()
-        time.sleep(RESTART_SECONDS)
+        sleep(RESTART_SECONDS)

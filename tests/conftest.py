@@ -48,17 +48,21 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
-@pytest.fixture
-def as_on_a_cluster(spark):
-    """Take the routes that large data takes: nothing fits a broadcast, and groups span blocks."""
-    settings = {
+@pytest.fixture(scope="session")
+def large_data_settings():
+    """These force the routes of large data: nothing fits a broadcast, and groups span blocks."""
+    return {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
-    for key, value in settings.items():
+
+
+@pytest.fixture
+def as_on_a_cluster(spark, large_data_settings):
+    for key, value in large_data_settings.items():
         spark.conf.set(key, value)
     yield
-    for key in settings:
+    for key in large_data_settings:
         spark.conf.unset(key)
 
 

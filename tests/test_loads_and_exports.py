@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import random
 
 import pytest
 
@@ -14,7 +15,8 @@ from holdfast.queries.ingestion_sql import (
     CLEANED_CUSTOMERS,
     UPSERT_LATEST_CUSTOMERS,
 )
-from holdfast.sources.csv_files import write_csv
+from holdfast.session import small_frame
+from holdfast.sources.csv_files import read_csv, write_csv
 from holdfast.sources.inputs import read_input
 from tests.awkward import day
 from tests.comparing import assert_matches_sql, assert_same_rows, records, sql_records
@@ -128,3 +130,14 @@ def test_previews_are_written_in_order(spark, awkward_dir, tmp_path):
     written = {line["job_id"]: line["records"] for line in (json.loads(row.value) for row in lines)}
     assert [record["row_id"] for record in written["big"]] == list(range(10))
     assert len(written["single"]) == 1
+
+
+def test_any_text_survives_a_csv_file(spark, tmp_path):
+    # Made-up values: random runs of the characters that trouble CSV readers.
+    rng = random.Random(2)
+    pieces = ["a", "é", " ", "\t", ",", '"', "'", "\\", "#", "\n", "\r", "\0", "\x1a", "\x85"]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(0, 5))) for _ in range(4000)] + [None]
+    rows = [{"first": text, "number": i, "last": text} for i, text in enumerate(texts)]
+    schema = "first string, number int, last string"
+    write_csv(small_frame(spark, rows, schema), str(tmp_path / "texts"))
+    assert_same_rows(records(read_csv(spark, str(tmp_path / "texts"), schema)), rows)

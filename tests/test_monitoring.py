@@ -2,14 +2,22 @@
 
 from __future__ import annotations
 
+import time
+from concurrent.futures import ThreadPoolExecutor, wait
+
 from pyspark.sql import functions as F
 
 from holdfast.plans.monitoring import Watched, monitor, retrain_if_needed
+from holdfast.plans.scoring import score_customers
 from holdfast.queries import flows
 from holdfast.queries import monitoring as queries
-from holdfast.queries.monitoring_sql import MONITOR_MODELS
+from holdfast.queries.ingestion import cleaned_customers
+from holdfast.queries.monitoring_sql import DRIFT_DATASET_BY_LOAD, MONITOR_MODELS
 from holdfast.queries.registry_sql import DEPLOY_BEST_MODEL
+from holdfast.queries.scoring import input_models
 from holdfast.session import small_frame
+from holdfast.sources.inputs import read_input
+from holdfast.streaming import unattended
 from tests import by_hand
 from tests.awkward import day, instant
 from tests.comparing import assert_matches_sql, records, sql_records
@@ -100,3 +108,38 @@ def test_the_guided_flow_predicts_batches_that_it_never_saw(spark, medium_dir):
     predictions = records(flows.upload_to_predictions(spark, medium_dir))
     assert len({(row["batch_id"], row["record_no"]) for row in predictions}) == len(predictions)
     assert by_hand.roc_area(predictions, "actual") >= 0.8
+
+
+def test_watching_waits_for_the_log_and_resumes_after_a_crash(
+    spark, awkward_dir, warehouse, monkeypatch
+):
+    customers, calls = cleaned_customers(spark, awkward_dir), []
+    warehouse.processed_customers.append(customers)
+
+    def log_appears(_seconds):
+        champion = input_models(spark, awkward_dir).champion()
+        score_customers(customers, [champion], warehouse, "scored")
+
+    def crash_once(tables, _warehouse, label):
+        calls.append((label, tables.log.count()))
+        if len(calls) == 1:
+            raise RuntimeError("lost the cluster")
+
+    monkeypatch.setattr(unattended, "sleep", log_appears)
+    monkeypatch.setattr(unattended, "monitor", crash_once)
+    monkeypatch.setattr(unattended, "retrain_if_needed", lambda *_: None)
+    with ThreadPoolExecutor(1) as background:
+        monitored = read_input(spark, awkward_dir, "monitored_models")
+        watching = background.submit(unattended.watch, warehouse, monitored)
+        deadline = time.monotonic() + 120
+        while not wait([watching], timeout=0.5).done:
+            if len(calls) == 2 or time.monotonic() > deadline:
+                for stream in spark.streams.active:
+                    stream.stop()
+        watching.result()
+    assert calls == [("monitor-0", warehouse.predictions.read().count())] * 2
+
+
+def test_a_large_first_load_is_compared_by_distances(spark, medium_dir):
+    verdicts = queries.drift_dataset_by_load(spark, medium_dir)
+    assert_matches_sql(verdicts.where("method = 'distance'"), DRIFT_DATASET_BY_LOAD, medium_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import FEATURES
 from holdfast.models import families
+from holdfast.models.linear import LinearLearner
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet
 from holdfast.operators.splitting import split_by_customer
@@ -50,6 +51,17 @@ def test_logistic_weights_minimize_their_objective(spark, request, tables):
     assert terms["segment=home"].n_rows == sum(row["segment"] == "home" for row in rows)
 
 
+@pytest.mark.parametrize(
+    "charges", ["0.1 + monthlycharges * 1e-9", "if(row_id = {churner}, 1e9, monthlycharges)"]
+)
+def test_a_flat_feature_or_an_extreme_value_does_not_stall_the_fit(spark, small_dir, charges):
+    customers = cleaned_customers(spark, small_dir).withColumn("side", F.lit("train"))
+    churner = customers.where("churn = 1").first().row_id
+    rows = customers.withColumn("monthlycharges", F.expr(charges.format(churner=churner)))
+    model = LinearLearner(TrainingSet(rows)).logistic({"c": 13}).model
+    assert_near_the_minimum(records(rows), dict(model.weights.collect()), c=13)
+
+
 def test_weights_are_null_without_both_classes(spark, tmp_path):
     loyal = [row for row in awkward.TABLES["raw_customers"] if row[-2] == "No"]
     awkward.deliver(tmp_path, "raw_customers", loyal)
