@@ -22,7 +22,7 @@ from holdfast.sources.warehouse import Warehouse
 INTERCEPT = "intercept"
 
 _MAX_ITERATIONS = 1000
-# At the default of 1e-6, one extreme value in a feature makes the fit stop 1% short of the minimum.
+# The default of 1e-6 ends a fit early if a feature has an extreme value or separates the classes.
 _TOLERANCE = 1e-10
 # A feature whose squared deviations sum to s can lower the objective by at most c * s / 4 of it.
 _LEAST_VARIATION = 1e-4

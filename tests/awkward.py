@@ -104,6 +104,7 @@ def _process_requests() -> list[tuple]:
         for choice in options * 2
     ]
     rows += [
+        ("Big", "churn", "mean", "none", "none", None),
         (None, "churn", "drop", "none", "none", None),
         ("big", "", "drop", "none", "none", None),
         ("unknown", "churn", None, "none", "none", None),

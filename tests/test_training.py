@@ -21,7 +21,7 @@ from holdfast.queries.ingestion import cleaned_customers
 from holdfast.sources.inputs import read_input
 from holdfast.sources.warehouse import Warehouse
 from tests import awkward, by_hand
-from tests.comparing import records
+from tests.comparing import records, sql_records
 
 
 def side(rows, name):
@@ -52,12 +52,17 @@ def test_logistic_weights_minimize_their_objective(spark, request, tables):
 
 
 @pytest.mark.parametrize(
-    "charges", ["0.1 + monthlycharges * 1e-9", "if(row_id = {churner}, 1e9, monthlycharges)"]
+    ("column", "value"),
+    [
+        pytest.param("monthlycharges", "0.1 + monthlycharges * 1e-9", id="flat"),
+        pytest.param("monthlycharges", "if(row_id = {churner}, 1e9, monthlycharges)", id="extreme"),
+        pytest.param("churn", "if(tenure > 20, 0, 1)", id="separable"),
+    ],
 )
-def test_a_flat_feature_or_an_extreme_value_does_not_stall_the_fit(spark, small_dir, charges):
+def test_hard_data_does_not_stall_the_logistic_fit(spark, small_dir, column, value):
     customers = cleaned_customers(spark, small_dir).withColumn("side", F.lit("train"))
     churner = customers.where("churn = 1").first().row_id
-    rows = customers.withColumn("monthlycharges", F.expr(charges.format(churner=churner)))
+    rows = customers.withColumn(column, F.expr(value.format(churner=churner)))
     model = LinearLearner(TrainingSet(rows)).logistic({"c": 13}).model
     assert_near_the_minimum(records(rows), dict(model.weights.collect()), c=13)
 
@@ -250,3 +255,14 @@ def test_processed_requests_train_like_the_rows_that_they_came_from(spark, small
     plain, one_hot, by_target = best.drop("request_id").collect()
     assert plain == one_hot == job_training.best_job_runs(direct, "jobs").first()[2:]
     assert by_target.n_rows == plain.n_rows and by_target.f1_score > 0.4
+
+
+def test_processed_rows_without_a_label_are_not_trained_on(spark, awkward_dir):
+    labelled = """
+        SELECT request_id, count(churn) AS n_rows
+        FROM process_requests r JOIN upload_rows u ON lower(u.job_id) = lower(r.job_id)
+        WHERE r.job_id = 'Big' AND lower(target_column) = 'churn' AND handling_missing = 'mean'
+        GROUP BY request_id"""
+    expected = {row["request_id"]: row["n_rows"] for row in sql_records(labelled, awkward_dir)}
+    trained = queries.train_processed_requests(spark, awkward_dir).select("request_id", "n_rows")
+    assert expected and expected.items() <= dict(trained.collect()).items()
