@@ -84,7 +84,7 @@ def _train_uploads(warehouse: Warehouse, options: Options) -> DataFrame:
     else:
         rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
     job_training.train_jobs(rows, warehouse, options.label, options.families)
-    return warehouse.untrainable_jobs.read_write(options.label)
+    return warehouse.untrainable_jobs.read_commit(options.label)
 
 
 def _deploy(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -106,7 +106,7 @@ def _score(warehouse: Warehouse, options: Options) -> DataFrame:
     else:
         models = [_champion(warehouse, options)]
     scoring.score_customers(warehouse.processed_customers.read(), models, warehouse, options.label)
-    logged = warehouse.predictions.read_write(options.label)
+    logged = warehouse.predictions.read_commit(options.label)
     return logged.groupBy("model_name", "predicted").count()
 
 

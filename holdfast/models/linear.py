@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
-from holdfast.models.training_set import Fit, TrainingSet, fit_classifier
+from holdfast.models.training_set import Fit, TrainingSet, fit_classifier, scored_holdout
 from holdfast.operators.joins import attach, lookup_values
 from holdfast.operators.reshape import per_column, value_counts, widen
 from holdfast.operators.vectorizing import fit_vocabulary, sparse_vector, term_name, vectorize
 from holdfast.session import materialize, small_frame
 from holdfast.sources.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 INTERCEPT = "intercept"
 
 _MAX_ITERATIONS = 1000
@@ -63,9 +66,13 @@ class LinearLearner:
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        classifier, holdout = fit_classifier(estimator, self._vectors)
+        classifier = fit_classifier(estimator, self._vectors)
+        iterations = classifier.summary.totalIterations
+        if iterations >= _MAX_ITERATIONS:
+            logger.warning("No convergence with %s; does a feature give the label away?", params)
         weights = self._named_weights(classifier.coefficients.toArray(), classifier.intercept)
-        return Fit(LinearModel(weights), holdout)
+        holdout = scored_holdout(classifier, self._vectors)
+        return Fit(LinearModel(weights), holdout, {"iterations": iterations})
 
     def _named_weights(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
         spark = self._vectors.sparkSession

@@ -91,13 +91,17 @@ def is_training() -> Column:
     return F.col("side") == TRAIN
 
 
-def fit_classifier(estimator: Estimator, vectors: DataFrame) -> tuple[Transformer, DataFrame]:
-    """Fit on the training side of ``vectors``; return the model and the scored holdout side."""
-    classifier = estimator.setLabelCol(LABEL).fit(vectors.where(is_training()))
+def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Transformer:
+    """Fit on the training side of ``vectors``."""
+    return estimator.setLabelCol(LABEL).fit(vectors.where(is_training()))
+
+
+def scored_holdout(classifier: Transformer, vectors: DataFrame) -> DataFrame:
+    """The holdout side of ``vectors`` with a freshly fitted classifier's ``probability``."""
     if getattr(classifier, "hasSummary", False):
         # The summary holds the whole session, which would travel with every scoring task.
         classifier._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
-    return classifier, with_probability(classifier, vectors.where(F.col("side") == HOLDOUT))
+    return with_probability(classifier, vectors.where(F.col("side") == HOLDOUT))
 
 
 def with_probability(classifier: Transformer, vectors: DataFrame) -> DataFrame:

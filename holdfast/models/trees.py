@@ -20,7 +20,13 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, FeatureSet
 from holdfast.models.in_task.forest import forest_scorer
-from holdfast.models.training_set import Fit, TrainingSet, fit_classifier, with_probability
+from holdfast.models.training_set import (
+    Fit,
+    TrainingSet,
+    fit_classifier,
+    scored_holdout,
+    with_probability,
+)
 from holdfast.operators.joins import lookup_values
 from holdfast.operators.ordered import running_totals
 from holdfast.operators.reshape import melt
@@ -160,8 +166,9 @@ class TreeLearner:
 
     def _fit(self, estimator: Estimator) -> Fit:
         estimator.setMaxBins(_BINS).setSeed(SEED)
-        classifier, holdout = fit_classifier(estimator, self._vectors)
-        return Fit(TreeModel(classifier, self._codes, self._features), holdout)
+        classifier = fit_classifier(estimator, self._vectors)
+        model = TreeModel(classifier, self._codes, self._features)
+        return Fit(model, scored_holdout(classifier, self._vectors))
 
 
 def _growth_limits(params: Mapping) -> dict:

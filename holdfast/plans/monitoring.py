@@ -69,7 +69,7 @@ def monitor(watched: Watched, warehouse: Warehouse, label: str) -> DataFrame:
             warehouse.monitoring_runs.append(_run_record(warehouse, label, started_at, error))
             raise
         warehouse.monitoring_runs.append(_run_record(warehouse, label, started_at), label)
-    return warehouse.model_checks.read_write(label).drop("check_id")
+    return warehouse.model_checks.read_commit(label).drop("check_id")
 
 
 def retrain_if_needed(
@@ -83,7 +83,7 @@ def retrain_if_needed(
     if watched.log is not None and label not in warehouse.retrain_decisions.labels():
         decided = health.retrain_decisions(_check(watched)[0])
         warehouse.retrain_decisions.append(decided.withColumn("check_id", F.lit(label)), label)
-    decisions = warehouse.retrain_decisions.read_write(label).drop("check_id")
+    decisions = warehouse.retrain_decisions.read_commit(label).drop("check_id")
 
     new_f1 = best_f1 = outcome = None
     if not decisions.where("retrained").isEmpty():
@@ -109,7 +109,7 @@ def _check(watched: Watched) -> tuple[DataFrame, DataFrame]:
 def _check_and_publish(watched: Watched, warehouse: Warehouse, label: str) -> None:
     checks, tests = _check(watched)
     warehouse.model_checks.append(checks.withColumn("check_id", F.lit(label)), label)
-    checks = warehouse.model_checks.read_write(label)
+    checks = warehouse.model_checks.read_commit(label)
     warehouse.alerts.append(health.alerts(checks).withColumn("check_id", F.lit(label)), label)
     warehouse.gauges.upsert(health.gauges(checks, tests), label)
 

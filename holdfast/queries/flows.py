@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from holdfast.plans import guided
 from holdfast.plans.monitoring import Watched
@@ -34,7 +35,11 @@ def scheduled_monitor_and_retrain(spark: SparkSession, data_dir: str) -> DataFra
         for check in start_checks(log, lambda: watched, warehouse, None, None):
             check.awaitTermination()
 
-    outcomes = warehouse.deployments.read().selectExpr("deployment AS check_id", "outcome")
-    decisions = warehouse.retrain_decisions.read_last().join(outcomes, "check_id", "left")
-    checks = warehouse.model_checks.read_last().drop("check_id")
-    return checks.join(decisions.drop("check_id"), "model_name")
+    deployed = warehouse.deployments.read_last().first()
+    outcome = F.lit(deployed.outcome if deployed else None).cast("string")
+    return (
+        warehouse.model_checks.read_last()
+        .join(warehouse.retrain_decisions.read_last(), "model_name")
+        .drop("check_id")
+        .withColumn("outcome", F.when(F.col("retrained"), outcome))
+    )

@@ -73,7 +73,7 @@ def deploy_per_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deploy every experiment at once, and give each version's stage before and after."""
     warehouse = warehouse_with_history(spark, data_dir)
     deployment.deploy_experiments(warehouse, "deploy")
-    before = registry.current_versions(warehouse.registry_events.read(before="deploy"))
+    before = registry.current_versions(_events(spark, data_dir))
     previous = before.select(*registry.VERSION_KEY, F.col("stage").alias("previous_stage"))
     return (
         registry.current_versions(warehouse.registry_events.read())

@@ -49,7 +49,7 @@ class Table:
         """The table as it is now, or as it was before the write labelled ``before``, if any."""
         return self._scan(self._commits(before)).drop(_COMMIT)
 
-    def read_write(self, label: str) -> DataFrame:
+    def read_commit(self, label: str) -> DataFrame:
         """The rows of one write; none if it has not happened."""
         return self._scan([c for c in self._commits() if _label_of(c) == label]).drop(_COMMIT)
 

@@ -76,7 +76,7 @@ def drift_by_load(raw: DataFrame, warehouse: Warehouse, every: str | None = None
     def handle(arrived: DataFrame, label: str) -> None:
         counts = load_histograms(arrived, features.names)
         histograms.append(counts.hint("rebalance", *BY_LOAD), label)
-        pieces = histograms.read_partitions_of(histograms.read_write(label))
+        pieces = histograms.read_partitions_of(histograms.read_commit(label))
         current = materialize(pieces.groupBy(*pieces.drop("n").columns).agg(F.sum("n").alias("n")))
         tests = drift.significance_tests(reference.drop(*BY_LOAD), current, features, BY_LOAD)
         warehouse.load_drift.upsert(tests.withColumnRenamed("column_name", "feature"), label)

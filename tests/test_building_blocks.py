@@ -153,7 +153,7 @@ def test_a_label_is_written_once_and_history_stays_readable(spark, tmp_path):
     assert table.append(spark.range(3, 5), "second-half")
     assert not table.append(spark.range(100), "first")
     assert (table.read().count(), table.read(before="second-half").count()) == (5, 3)
-    assert table.read_write("second-half").count() == table.read_last().count() == 2
+    assert table.read_commit("second-half").count() == table.read_last().count() == 2
 
 
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
