@@ -83,8 +83,10 @@ def _train_uploads(warehouse: Warehouse, options: Options) -> DataFrame:
         rows = job_training.labelled_requests(warehouse.processed_uploads.read())
     else:
         rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
-    job_training.train_jobs(rows, warehouse, options.label, options.families)
-    return warehouse.untrainable_jobs.read_commit(options.label)
+    # A perfect F1 on the three holdout rows of a tiny upload must not compete for Production.
+    own = Warehouse(warehouse.spark, (warehouse.root / "upload_models").path)
+    job_training.train_jobs(rows, own, options.label, options.families)
+    return own.untrainable_jobs.read_commit(options.label)
 
 
 def _deploy(warehouse: Warehouse, options: Options) -> DataFrame:

@@ -24,6 +24,7 @@ logger = logging.getLogger(__name__)
 
 INTERCEPT = "intercept"
 
+_LEAST_TASK_ROWS = 200_000
 _MAX_ITERATIONS = 1000
 # The default of 1e-6 ends a fit early if a feature has an extreme value or separates the classes.
 _TOLERANCE = 1e-10
@@ -54,7 +55,9 @@ class LinearLearner:
         self._training = training
         self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
         encoded = vectorize(_without_flat_features(training), self._vocabulary, training.features)
-        self._vectors = training.laid_out(encoded, sparse_vector().alias("features"))
+        self._vectors = training.laid_out(
+            encoded, sparse_vector().alias("features"), least_task_rows=_LEAST_TASK_ROWS
+        )
 
     def logistic(self, params: Mapping) -> Fit:
         """Minimize ``c`` times the summed log loss plus half the summed squared weights."""

@@ -6,12 +6,18 @@ import json
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, FeatureSet, numeric_columns
+from holdfast.models.training_set import Model
 from holdfast.operators import encoding, imputing, scaling
+from holdfast.operators.cleaning import normalize_text
 from holdfast.session import materialize
 from holdfast.sources.folders import Folder
 
+# A run with this tag learned from the output of the stored preparation that the tag names.
+PREPARATION_TAG = "preparation"
+
 _MANIFEST = "preparation.json"
 
 
@@ -87,6 +93,20 @@ class Preparation:
         return Preparation(self.features, {**self.stages, stage: materialize(statistics)})
 
 
+@dataclass(frozen=True)
+class PreparedModel:
+    """A model that learned from normalized and prepared rows, and so does the same to its input."""
+
+    preparation: Preparation
+    model: Model
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        """``rows``, as they came, with their ``probability`` of churn."""
+        inputs = rows.select(F.struct("*").alias("_row"), *self.preparation.features.names)
+        scored = self.model.score(self.preparation.apply(normalize_text(inputs)))
+        return scored.select("_row.*", "probability")
+
+
 def stored_preparation(
     rows: DataFrame, features: FeatureSet, recipe: Recipe, folder: Folder
 ) -> Preparation:

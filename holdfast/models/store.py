@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.models.linear import LinearModel
+from holdfast.models.preparation import PREPARATION_TAG, Preparation, PreparedModel
 from holdfast.models.training_set import Model
 from holdfast.models.trees import SmallForestModel, TreeModel
 from holdfast.operators import registry
@@ -44,15 +45,15 @@ class ModelStore:
         return cls(warehouse.registry_events.read(), warehouse.linear_weights.read(), warehouse)
 
     def load(self, run_id: str | None) -> Model | None:
-        """The model stored under a run, if there is one."""
-        warehouse, of_run = self.warehouse, F.col("run_id") == run_id
-        if warehouse and run_id and (warehouse.tree_models / run_id).exists():
-            return TreeModel.load(warehouse.tree_models / run_id)
-        weights = materialize(self.linear_weights.where(of_run).drop("run_id"))
-        if not weights.isEmpty():
-            return LinearModel(weights)
-        stored = warehouse and warehouse.small_forests.read().where(of_run).first()
-        return SmallForestModel(stored.forest) if stored else None
+        """The model stored under a run, if there is one, with any preparation that it needs."""
+        model = self._classifier(run_id)
+        if model is None or self.warehouse is None or not self.warehouse.preparations.exists():
+            return model
+        run = self.warehouse.runs.read().where(F.col("run_id") == run_id)
+        name = run.agg(F.max(F.col("tags")[PREPARATION_TAG])).first()[0]
+        if name is None:
+            return model
+        return PreparedModel(Preparation.load(self.warehouse.preparations / name), model)
 
     def champion(
         self, name: str = registry.REGISTERED_NAME, alias: str = registry.PRODUCTION_ALIAS
@@ -73,6 +74,16 @@ class ModelStore:
         wanted = leaders.where(F.col("stage").isin(list(stages))).take(len(stages))
         return [served for leader in wanted if (served := self._serve(leader.stage, leader))]
 
+    def _classifier(self, run_id: str | None) -> Model | None:
+        warehouse, of_run = self.warehouse, F.col("run_id") == run_id
+        if warehouse and run_id and (warehouse.tree_models / run_id).exists():
+            return TreeModel.load(warehouse.tree_models / run_id)
+        weights = materialize(self.linear_weights.where(of_run).drop("run_id"))
+        if not weights.isEmpty():
+            return LinearModel(weights)
+        stored = warehouse and warehouse.small_forests.read().where(of_run).first()
+        return SmallForestModel(stored.forest) if stored else None
+
     def _events_of(self, name: str) -> DataFrame:
         return self.events.where(F.col("registered_name") == name)
 

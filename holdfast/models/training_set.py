@@ -17,9 +17,8 @@ from holdfast.session import materialize
 from holdfast.sources.warehouse import Warehouse
 
 # A fit makes many passes, and each task has a fixed price per pass. Up to a handful of tasks may
-# be small; beyond that, tasks are added only as they fill up.
+# be as small as the learner finds worthwhile; beyond that, tasks are added only as they fill up.
 _SMALL_TASKS = 8
-_ROWS_PER_SMALL_TASK = 15_000
 _ROWS_PER_FULL_TASK = 500_000
 
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
@@ -70,14 +69,14 @@ class TrainingSet:
         """Whether the training side holds churners as well as others."""
         return 0 < self.n_churned < self.n_train
 
-    def laid_out(self, encoded: DataFrame, *columns: Column) -> DataFrame:
+    def laid_out(self, encoded: DataFrame, *columns: Column, least_task_rows: int) -> DataFrame:
         """Store ``columns`` of the encoded rows with ``side`` and the label, ready for MLlib.
 
         The layout depends on the rows alone. MLlib seeds its draws by partition, so this is what
         makes a fit repeatable however the input was stored.
         """
         tasks = max(
-            min(math.ceil(self.n_rows / _ROWS_PER_SMALL_TASK), _SMALL_TASKS),
+            min(math.ceil(self.n_rows / least_task_rows), _SMALL_TASKS),
             math.ceil(self.n_rows / _ROWS_PER_FULL_TASK),
             1,
         )

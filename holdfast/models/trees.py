@@ -40,6 +40,7 @@ MAX_BOOSTING_ROUNDS = 1000
 VALIDATION_PERCENT = 20
 
 _BINS = 32
+_LEAST_TASK_ROWS = 30_000
 # A value's churn rate is drawn towards the overall rate as if by this many average rows.
 _SMOOTHING_ROWS = 20
 # A boosting round counts as a gain if it takes this share off the validation loss.
@@ -133,6 +134,7 @@ class TreeLearner:
             lookup_values(training.rows, self._codes, features.text, "code"),
             _vector(features).alias("features", metadata=metadata),
             validates.alias("validates"),
+            least_task_rows=_LEAST_TASK_ROWS,
         )
 
     def decision_tree(self, params: Mapping) -> Fit:

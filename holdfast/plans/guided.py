@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_FEATURES, LABEL
 from holdfast.models.families import DECISION_TREE, LINEAR, standard_trials
+from holdfast.models.preparation import PREPARATION_TAG, Recipe, stored_preparation
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet, is_training
 from holdfast.operators.cleaning import normalize_text
 from holdfast.operators.joins import lookup
 from holdfast.operators.splitting import split_by_customer
 from holdfast.plans import deployment, scoring, uploads
-from holdfast.plans.preparation import Recipe, stored_preparation
 from holdfast.plans.training import Study, train
 from holdfast.sources.warehouse import Warehouse
 
@@ -43,26 +44,20 @@ def upload_to_predictions(
 ) -> DataFrame:
     """Learn from all uploads so far, and return the champion's predictions for ``batches``.
 
-    The study's experiment is deployed under its own name. Its preparation is fitted on the first
-    call and kept, because every later version of the model must read the same inputs. The
-    predictions are also exported as CSV, into the warehouse's exports under the study's label.
+    The study's experiment is deployed under its own name. The predictions are also exported as CSV,
+    into the warehouse's exports under the study's label.
     """
     uploads.store_uploads(files, warehouse)
     customers = split_by_customer(pooled_customers(uploads.stored_upload_rows(warehouse)))
+    name = f"{study.experiment}.{study.label}"
     preparation = stored_preparation(
-        customers.where(is_training()),
-        CUSTOMER_FEATURES,
-        recipe,
-        warehouse.preparations / study.experiment,
+        customers.where(is_training()), CUSTOMER_FEATURES, recipe, warehouse.preparations / name
     )
-    training = TrainingSet(preparation.apply(customers))
-    train(training, standard_trials(families), warehouse, study)
+    study = replace(study, tags={**study.tags, PREPARATION_TAG: name})
+    train(TrainingSet(preparation.apply(customers)), standard_trials(families), warehouse, study)
     deployment.deploy_experiments(warehouse, study.label, [study.experiment])
 
-    champion = ModelStore.of(warehouse).champion(study.experiment)
-    scoring.score_batches(
-        batches, champion, warehouse, lambda records: preparation.apply(normalize_text(records))
-    )
+    scoring.score_batches(batches, ModelStore.of(warehouse).champion(study.experiment), warehouse)
     logged = warehouse.predictions.read_near(batches, "batch_id")
     predictions = lookup(logged, batches.select("batch_id").distinct(), ["batch_id"], "semi")
     export = warehouse.exports / study.label

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,13 +99,11 @@ def score_batches(
     batches: DataFrame,
     served: ServedModel | None,
     warehouse: Warehouse,
-    prepare: Callable[[DataFrame], DataFrame] = underscore_text,
     features: FeatureSet = CUSTOMER_FEATURES,
 ) -> None:
     """Log the predictions and a receipt for each batch that has not been answered before.
 
     Receipts are written last; a run that finds predictions without one only adds the receipt.
-    ``prepare`` brings the records into the form that the model was trained on.
     """
     log, receipts = warehouse.predictions, warehouse.batch_receipts
     unanswered = receipts.missing(batches, "batch_id")
@@ -114,7 +112,7 @@ def score_batches(
         checked = checked.withColumn("status", F.lit(NO_MODEL))
     else:
         customers = batch_customers(log.missing(unanswered, "batch_id"), features)
-        log.append(predict(prepare(customers), [served]))
+        log.append(predict(underscore_text(customers), [served]))
 
     n_records = F.when(F.col("status") == documents.SUCCESS, documents.record_count())
     answers = checked.select("batch_id", "status", n_records.alias("n_records")).distinct()

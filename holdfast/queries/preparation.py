@@ -15,11 +15,11 @@ from holdfast.columns import (
     TEXT_FEATURES,
 )
 from holdfast.functions.text import flag, normalized, target_flag
+from holdfast.models.preparation import Recipe, stored_preparation
 from holdfast.operators import cleaning, encoding, imputing, scaling, targets, vectorizing
 from holdfast.operators.load_drift import in_first_load
 from holdfast.operators.splitting import split_by_customer
 from holdfast.plans import requests
-from holdfast.plans.preparation import Recipe, stored_preparation
 from holdfast.queries.ingestion import cleaned_customers
 from holdfast.sources.inputs import read_input
 from holdfast.sources.warehouse import Warehouse

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -175,6 +176,38 @@ def test_a_restarted_search_keeps_its_finished_trials(spark, small_dir, warehous
     assert {row.tp + row.fp + row.fn + row.tn for row in report} == {rows.n_rows - rows.n_train}
 
 
+@pytest.fixture
+def four_trials(monkeypatch):
+    """Searches make only the first four of their trials, which are drawn like the others."""
+    monkeypatch.setattr(families, "search_trials", partial(families.search_trials, count=4))
+
+
+@pytest.mark.usefixtures("four_trials")
+@pytest.mark.parametrize(
+    "search",
+    [queries.search_decision_tree, queries.search_random_forest, queries.search_boosted_trees],
+)
+def test_a_search_counts_every_holdout_row_and_marks_its_best(spark, small_dir, search):
+    rows = records(split_by_customer(cleaned_customers(spark, small_dir)))
+    churn = [row["churn"] for row in side(rows, "holdout")]
+    trials = search(spark, small_dir).orderBy("trial").collect()
+    assert [trial.trial for trial in trials] == [1, 2, 3, 4]
+    for trial in trials:
+        assert trial.n_rows == len(rows)
+        assert (trial.tp + trial.fn, trial.fp + trial.tn) == (churn.count(1), churn.count(0))
+        assert trial.f1_score == 2 * trial.tp / (2 * trial.tp + trial.fp + trial.fn)
+    (best,) = [trial for trial in trials if trial.is_best]
+    assert best == max(trials, key=lambda trial: trial.f1_score) and best.f1_score > 0.3
+
+
+@pytest.mark.usefixtures("four_trials")
+def test_the_experiment_keeps_its_five_best_runs(spark, awkward_dir):
+    kept = queries.search_and_keep_top_five(spark, awkward_dir).orderBy("run_rank").collect()
+    assert [run.run_rank for run in kept] == [1, 2, 3, 4, 5]
+    assert kept == sorted(kept, key=lambda run: (-run.f1_score, run.seconds, run.run_id))
+    assert {(run.runs_logged, run.runs_deleted) for run in kept} == {(8, 3)}
+
+
 def test_each_upload_gets_its_own_best_model(spark, small_dir):
     result = {row["row_id"]: row for row in records(queries.train_upload_jobs(spark, small_dir))}
     jobs = defaultdict(list)
