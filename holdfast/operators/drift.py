@@ -62,12 +62,7 @@ def wasserstein_distance(
     The score is the distance in standard deviations of the reference.
     """
     keys = [*group, *series]
-    merged = _merged(reference, current)
-    mean = F.try_divide(F.sum(F.col("ref") * F.col("num_value")), F.sum("ref"))
-    means = merged.groupBy(*series).agg(mean.alias("mean"))
-    # Sums of values measured from the reference's mean stay small, and so keep their precision.
-    centred = lookup(merged, means, series).withColumn("x", F.col("num_value") - F.col("mean"))
-    weighted = centred.withColumn("mass", F.coalesce(F.col("ref") * F.col("x"), F.lit(0.0)))
+    weighted = _centred(_merged(reference, current), series)
     totals = running_totals(weighted, series, ["num_value"], ["ref", "mass"])
     merged = materialize(totals.select(*keys, *_PLACE, "x", "mass_before"))
     placed = materialize(_placed(merged, keys))
@@ -196,6 +191,18 @@ def _merged(reference: DataFrame, current: DataFrame) -> DataFrame:
     return union_by_name(sides).drop("n", "text_value")
 
 
+def _centred(merged: DataFrame, series: Sequence[str]) -> DataFrame:
+    """Add ``x``, the value less the reference's mean, and ``mass``, the reference's sum of it.
+
+    Measured from the mean, sums stay small and so keep their precision.
+    """
+    mean = F.try_divide(F.sum(F.col("ref") * F.col("num_value")), F.sum("ref"))
+    means = merged.groupBy(*series).agg(mean.alias("mean"))
+    x = F.col("num_value") - F.col("mean")
+    mass = F.coalesce(F.col("ref") * x, F.lit(0.0))
+    return lookup(merged, means, series).withColumns({"x": x, "mass": mass}).drop("mean")
+
+
 def _placed(merged: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The samples' values, each with its place in the reference and in its own sample."""
     return running_totals(merged.where(F.col("cur").isNotNull()), keys, ["num_value"], ["cur"])

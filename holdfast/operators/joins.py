@@ -87,8 +87,9 @@ def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
 def _salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, hot_slots: list[dict]
 ) -> DataFrame:
+    """A sort-merge join, by hint: Spark's own estimate of the table's size may be far too low."""
     if not hot_slots:
-        return rows.join(table, list(keys), how)
+        return rows.join(table.hint("merge"), list(keys), how)
     # At most two slots per shuffle partition can be hot, which bounds this broadcast.
     splits = F.broadcast(small_frame(rows.sparkSession, hot_slots, "_slot bigint, _ways bigint"))
     ways = F.coalesce("_ways", F.lit(1))
@@ -102,7 +103,8 @@ def _salted_join(
     content = [f.name for f in rows.schema if isinstance(f.dataType, AtomicType)]
     one_salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), ways)
     every_salt = F.explode(F.sequence(F.lit(0), ways - 1))
-    return salted(rows, one_salt).join(salted(table, every_salt), [*keys, "_salt"], how)
+    copies = salted(table, every_salt).hint("merge")
+    return salted(rows, one_salt).join(copies, [*keys, "_salt"], how)
 
 
 def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:

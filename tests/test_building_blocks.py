@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import numpy as np
 import pytest
@@ -53,7 +54,7 @@ def test_a_hot_key_is_spread_over_tasks(skewed, names):
 def test_only_a_table_measured_as_small_is_broadcast(spark, skewed, names, capsys):
     assert "SortMergeJoin" not in plan_of(lookup(skewed, names, ["key"]), capsys)
     long_names = names.withColumn("name", F.repeat("name", 20_000))
-    assert "_salt" in plan_of(lookup(skewed, long_names, ["key"]), capsys)
+    assert re.search("SortMergeJoin.*_salt", plan_of(lookup(skewed, long_names, ["key"]), capsys))
 
 
 @pytest.fixture
