@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType
+from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 from holdfast.session import materialize, shuffle_partitions, size_setting, small_frame
 
@@ -21,9 +21,26 @@ _SLOTS_PER_PARTITION = 16
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """A left, inner, semi or anti join, however large ``table`` is and however skewed the keys."""
-    table = materialize(table)
+    return lookup_stored(rows, materialize(table), keys, how)
+
+
+def lookup_stored(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", allowance: int = 0
+) -> DataFrame:
+    """:func:`lookup` for a ``table`` that is already on disk, and so is cheap to measure.
+
+    Where ``rows`` are costly to shuffle, ``allowance`` raises the bytes that may be broadcast. It
+    has no effect in a session that switches broadcasts off.
+    """
     n_bytes = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-    return _sized_join(rows, table, keys, how, n_bytes, census=rows)
+    return _sized_join(rows, table, keys, how, n_bytes, rows, allowance)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, census: DataFrame
+) -> DataFrame:
+    """A shuffle join that splits the hot keys of ``rows``, which it counts in ``census``."""
+    return _salted_join(rows, table, keys, how, _hot_slots(census, keys)).drop("_salt")
 
 
 def attach(rows: DataFrame, statistics: DataFrame, group: Sequence[str]) -> DataFrame:
@@ -67,12 +84,14 @@ def _sized_join(
     how: str,
     n_bytes: int,
     census: DataFrame,
+    allowance: int = 0,
 ) -> DataFrame:
     """Join by the table's size. ``census`` has the keys of ``rows`` and may be cheaper to scan."""
-    if n_bytes <= size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m"):
+    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    if threshold >= 0 and n_bytes <= max(threshold, allowance):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
-        joined = _salted_join(rows, table, keys, how, _hot_slots(census, keys))
+        joined = salted_join(rows, table, keys, how, census)
     added = [] if how in ("semi", "anti") else [c for c in table.columns if c not in keys]
     return joined.select(*rows.columns, *added)
 
@@ -115,10 +134,15 @@ def _slot(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 def _row_bytes(table: DataFrame) -> Column:
     """About the memory that a row takes: a word per field, plus its variable-length content."""
-    size = F.lit(8 * (len(table.columns) + 1)).cast("bigint")
-    for field in table.schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+    return _content_bytes(F.struct("*"), table.schema)
+
+
+def _content_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        fields = (_content_bytes(value[field.name], field.dataType) for field in kind)
+        return sum(fields, F.lit(8 * (len(kind) + 1)).cast("bigint"))
+    if isinstance(kind, (StringType, BinaryType)):
+        return F.coalesce(F.octet_length(value), F.lit(0))
+    if isinstance(kind, AtomicType):
+        return F.lit(0)
+    return F.coalesce(F.octet_length(F.to_json(value)), F.lit(0))

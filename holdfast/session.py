@@ -2,18 +2,28 @@
 
 from __future__ import annotations
 
+import io
 import re
 import tempfile
+import threading
 import uuid
-from collections.abc import Mapping, Sequence
+import zipfile
+from collections.abc import Iterator, Mapping, Sequence
+from importlib import resources
+from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdfast.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_LIBRARY_ARCHIVE = "holdfast-library.zip"
+_SHIPPING = threading.Lock()
+
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
@@ -68,6 +78,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers, once per application."""
+    context = spark.sparkContext
+    with _SHIPPING:
+        if any(path.endswith(_LIBRARY_ARCHIVE) for path in context.listFiles):
+            return
+        package, content = resources.files(__package__), io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for name, source in _sources(package, package.name):
+                archive.writestr(name, source)
+        folder = Folder(spark, scratch_folder(spark, "library"))
+        folder.write_bytes(_LIBRARY_ARCHIVE, content.getvalue())
+        context.addPyFile((folder / _LIBRARY_ARCHIVE).path)
+
+
+def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
+    for entry in folder.iterdir():
+        if entry.is_dir():
+            yield from _sources(entry, f"{prefix}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{prefix}/{entry.name}", entry.read_bytes()
+
+
 def small_frame(spark: SparkSession, records: Sequence[Mapping], schema: str) -> DataFrame:
     """A DataFrame of a few literal records, handed over as Arrow so that it needs no workers."""
     struct = StructType.fromDDL(schema)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that may not exist yet. Nothing here overwrites or removes anything."""
+    """A folder that may not exist yet. Nothing that it already holds is overwritten or removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -18,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The absolute path, with its file system."""
+        file_system, path = self._locate(self.path)
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         file_system, path = self._locate(self.path)
@@ -46,12 +52,27 @@ class Folder:
             raise OSError(f"Could not rename {staging} to {self.path}")
         return True
 
+    @contextmanager
+    def temporary_child(self, purpose: str) -> Iterator[Folder]:
+        """Make a new folder inside this one, and remove that new folder again afterwards."""
+        child = self / f"{purpose}-{uuid.uuid4().hex}"
+        file_system, path = self._locate(child.path)
+        file_system.mkdirs(path)
+        try:
+            yield child
+        finally:
+            file_system.delete(path, True)
+
     def write_text(self, name: str, text: str) -> None:
         """Create a small text file in the folder."""
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file in the folder."""
         file_system, path = self._locate(f"{self.path}/{name}")
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
