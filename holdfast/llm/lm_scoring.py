@@ -16,6 +16,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,15 +28,19 @@ from holdfast.llm.tasks import (
     PIECE_BYTES,
     Batches,
     Columns,
+    hash_range,
     lists,
     map_batches,
+    map_buckets,
     offsets,
+    pack,
     per_text,
     pieces,
     sum_vectors,
     utf8,
 )
-from holdfast.llm.words import Words, scramble
+from holdfast.llm.words import Words, run_lengths, scramble
+from holdfast.session import shuffle_partitions
 
 TABLE_BITS = 22
 COMMON_WORDS = 1 << 18
@@ -42,7 +48,8 @@ COMMON_WORDS = 1 << 18
 # A task hands on tables of a fixed size, so it should have enough events to be worth that.
 _EVENTS_PER_TASK = 2_000_000
 _EVENTS_AT_ONCE = 4096
-_CACHE_BITS = 22
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_CACHE_BITS = 21
 
 
 @dataclass(frozen=True)
@@ -76,8 +83,7 @@ def fit_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> Languag
         return learner.summary()
 
     with staging(docs.sparkSession) as stage:
-        partial_counts = map_batches(docs.select(utf8()), _count_events, "event bigint, n bigint")
-        counted = stage(partial_counts.groupBy("event").agg(F.sum("n").alias("n")))
+        counted = stage(_count_events(docs.select(utf8())))
         n_tasks = max(1, math.ceil(counted.count() / _EVENTS_PER_TASK))
         tables = sum_vectors(counted.coalesce(n_tasks), fill_tables, blank.n_counts, np.float32)
         predictors = docs.sparkSession.sparkContext.broadcast(Predictors(table_bits, tables))
@@ -204,10 +210,24 @@ class _Coder:
         return (scramble(events) >> 64 - _CACHE_BITS).view(np.int64)
 
 
-def _count_events(batches: Batches) -> Iterator[Columns]:
-    for piece in pieces(batches, 4 * PIECE_BYTES):
-        events, counts = np.unique(text_events(piece["text"].to_pylist())[0], return_counts=True)
-        yield {"event": events.view(np.int64), "n": counts}
+def _count_events(texts: DataFrame) -> DataFrame:
+    """Every ``event`` with its count ``n``. A piece sends an event once, however common it is."""
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    n_buckets = max(shuffle_partitions(texts.sparkSession), n_bytes // _TEXT_BYTES_PER_BUCKET)
+
+    def count(batches: Batches) -> Iterator[Columns]:
+        for piece in pieces(batches, 3 * PIECE_BYTES):
+            events, n = np.unique(text_events(piece["text"].to_pylist())[0], return_counts=True)
+            buckets = hash_range(scramble(events), n_buckets)
+            yield pack(buckets, events=events.view(np.int64), counts=n.astype(np.int32))
+
+    def add(events: np.ndarray, counts: np.ndarray) -> Columns:
+        order, starts, _ = run_lengths(events)
+        totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
+        return {"event": events[order[starts]], "n": totals}
+
+    packed = map_batches(texts, count, "bucket bigint, events array<bigint>, counts array<int>")
+    return map_buckets(packed, add, "event bigint, n bigint")
 
 
 def _event_batches(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -231,7 +251,7 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
         }
 
 
-def _most_frequent(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:
+def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The training counts of at most ``limit`` words: all from some power of two in frequency."""
     magnitude = F.floor(F.log2("n"))
     least, taken = 64, 0
@@ -240,17 +260,19 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> dict[bytes, int]:
         if taken > limit:
             break
         least = power
-    table = vocabulary.where(magnitude >= least).select("word", "c").toArrow()
-    return dict(zip(table["word"].to_pylist(), table["c"].to_pylist()))
+    return vocabulary.where(magnitude >= least).select("word", "c").toArrow().combine_chunks()
 
 
-def _look_up_words(texts: list[bytes], common: dict[bytes, int]) -> Columns:
+def _look_up_words(texts: list[bytes], common: pa.Table) -> Columns:
     """Each text's sums over its common words, and its rare words for the join."""
     words = Words(texts)
     coded = words.values().dictionary_encode()
     codes = coded.indices.to_numpy()
-    distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-    counts = np.array([common.get(word, -1) for word in distinct], np.int64)[codes]
+    # The common words that this piece lacks all land in one spare place at the end.
+    places = pc.index_in(common["word"], coded.dictionary).fill_null(-1).to_numpy()
+    count_of_code = np.full(len(coded.dictionary) + 1, -1)
+    count_of_code[places] = common["c"].to_numpy()
+    counts = count_of_code[codes]
     is_rare, n_texts = counts < 0, len(texts)
     n_rare = np.bincount(words.text_of[is_rare], minlength=n_texts)
     return {

@@ -21,6 +21,7 @@ from holdfast.llm.tasks import (
     PIECE_BYTES,
     Batches,
     Columns,
+    hash_range,
     lists,
     map_batches,
     map_buckets,
@@ -69,13 +70,13 @@ def private_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame
             owners[order[starts[lengths > 1]]] = _SEVERAL_OWNERS
             sent = np.sort(order[starts])
             hashes, owners = hashes[sent], owners[sent]
-            yield pack(_fragment(hashes, n_fragments), keys=hashes.astype(np.int32), owners=owners)
+            yield pack(hash_range(hashes, n_fragments), keys=hashes.astype(np.int32), owners=owners)
 
     def count(keys: np.ndarray, owners: np.ndarray) -> Columns:
         order, starts, lengths = run_lengths(keys)
         alone = owners[order[starts[lengths == 1]]]
         owners, counts = np.unique(alone[alone != _SEVERAL_OWNERS], return_counts=True)
-        buckets = _fragment(scramble(owners.view(np.uint64)), n_fragments)
+        buckets = hash_range(scramble(owners.view(np.uint64)), n_fragments)
         return pack(buckets, owners=owners, counts=counts.astype(np.int32))
 
     def add(owners: np.ndarray, counts: np.ndarray) -> Columns:
@@ -130,17 +131,12 @@ def _sets(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes[is_new], np.diff(offsets(is_new)[bounds])
 
 
-def _fragment(hashes: np.ndarray, n_fragments: int) -> np.ndarray:
-    """Which of so many equal ranges each hash lies in, in the narrowest type: it sorts fastest."""
-    return ((hashes >> 32) * np.uint64(n_fragments) >> 32).astype(np.min_scalar_type(n_fragments))
-
-
 def _segments(texts: list[bytes], width: int, n_fragments: int) -> Columns:
     hashes, sizes = _sets(texts, width)
     text_of = np.repeat(np.arange(len(texts)), sizes)
 
     def segment_sizes(n_ranges: int) -> np.ndarray:
-        cells = text_of * n_ranges + _fragment(hashes, n_ranges)
+        cells = text_of * n_ranges + hash_range(hashes, n_ranges)
         return np.bincount(cells, minlength=len(texts) * n_ranges)
 
     segments = lists(hashes.view(np.int64), segment_sizes(n_fragments))

@@ -87,6 +87,11 @@ def map_buckets(rows: DataFrame, function: Callable[..., Columns], schema: str)
     return rows.groupBy("bucket").applyInArrow(unpack, schema)
 
 
+def hash_range(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    """Which of so many equal ranges each hash lies in, in the narrowest type: it sorts fastest."""
+    return ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.min_scalar_type(n_ranges))
+
+
 def pack(buckets: np.ndarray, **arrays: np.ndarray) -> Columns:
     """One row per ``bucket`` with its items as lists, which shuffles far cheaper than rows."""
     order = np.argsort(buckets, kind="stable")
