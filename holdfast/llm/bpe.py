@@ -28,8 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import Split
 
-from holdfast.llm.tasks import Columns, lists, per_text
-from holdfast.session import ship_library
+from holdfast.llm.tasks import Columns, lists, per_text, prepare_workers
 
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 # The pattern that goes with the default ranks. Merges never cross the borders of its matches.
@@ -39,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _LETTERS = "".join(chr(0x100 + byte) for byte in range(256))
 _BYTE_OF_LETTER = {ord(letter): byte for byte, letter in enumerate(_LETTERS)}
 _BEYOND_LATIN = regex.compile(r"[^\x00-\u036f]")
-_CACHED_PRE_TOKENS = 400_000
+_CACHED_PRE_TOKENS = 170_000
 _LONGEST_CACHED = 64
 
 
@@ -89,7 +88,7 @@ def decode(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     The bytes are null if the list is null, or holds a null or an id that the vocabulary lacks.
     """
-    ship_library(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     tokens = encoded.sparkSession.sparkContext.broadcast(_Codec(tokenizer).tokens)
     decoder = F.arrow_udf(lambda ids: _join_tokens(ids, tokens.value), "binary")
     return encoded.select("doc_id", decoder("token_ids").alias("decoded"))

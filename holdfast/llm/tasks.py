@@ -21,6 +21,19 @@ Columns = Mapping[str, object]
 PIECE_BYTES = 1 << 20
 
 _VECTOR_BLOCK = 1 << 16
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session has chosen their size.
+
+    Spark's default lets a batch of texts reach 64 MB, for which the JVM and the Python worker both
+    keep several buffers outside the heap.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
 def utf8(column: str = "text") -> Column:
@@ -53,7 +66,7 @@ def per_text(
     Each task calls ``prepare`` once. The function that it returns gets a piece of texts at a time,
     and gives one array for each field of ``schema``.
     """
-    ship_library(spark)
+    prepare_workers(spark)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
 
@@ -69,14 +82,14 @@ def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function that yields plain arrays by column name."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in function(batches)), schema)
 
 
 def map_buckets(rows: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
     """Shuffle rows made by :func:`pack`, and call ``function`` with each bucket's arrays."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
     names = rows.drop("bucket").columns
 
