@@ -8,11 +8,11 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Callable, Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from holdfast.models.linear import LinearLearner
 from holdfast.models.training_set import Fit
-from holdfast.models.trees import TreeLearner
+from holdfast.models.trees import PATIENCE, TreeLearner
 from holdfast.operators.splitting import SEED
 
 LINEAR = "linear"
@@ -23,6 +23,11 @@ BOOSTED_TREES = "boostedtrees"
 # The inverse regularization strengths of the logistic sweep.
 C_VALUES = (1, 3, 5, 7, 9, 11, 13)
 SEARCH_TRIALS = 50
+# What a search of trees or forests draws from; the bounds are inclusive.
+TREE_RANGES = {"max_depth": (1, 14), "min_samples_split": (2, 14), "min_samples_leaf": (1, 14)}
+CRITERIA = ("gini", "entropy")
+# Every level of every boosted tree is a Spark job, so by default a search's trials do not wait.
+SEARCH_PATIENCE = 1
 
 
 @dataclass(frozen=True)
@@ -49,9 +54,8 @@ def _draw_logistic(rng: random.Random) -> dict:
 
 
 def _draw_tree(rng: random.Random) -> dict:
-    return _tree_params(
-        rng.randint(1, 14), rng.randint(1, 14), rng.randint(2, 14), rng.choice(("gini", "entropy"))
-    )
+    limits = {name: rng.randint(*bounds) for name, bounds in TREE_RANGES.items()}
+    return limits | {"criterion": rng.choice(CRITERIA)}
 
 
 def _draw_boosting(rng: random.Random) -> dict:
@@ -59,6 +63,7 @@ def _draw_boosting(rng: random.Random) -> dict:
         "max_depth": rng.choice((3, 6, 9, 12, 15)),
         "learning_rate": math.exp(rng.uniform(-3, 0)),
         "min_child_weight": math.exp(rng.uniform(1, 3)),
+        "patience": SEARCH_PATIENCE,
     }
 
 
@@ -82,7 +87,7 @@ FAMILIES = {
     BOOSTED_TREES: Family(
         TreeLearner,
         TreeLearner.boosted_trees,
-        {"max_depth": 3, "learning_rate": 0.3, "min_child_weight": 1.0},
+        {"max_depth": 3, "learning_rate": 0.3, "min_child_weight": 1.0, "patience": PATIENCE},
         _draw_boosting,
     ),
 }
@@ -127,3 +132,8 @@ def standard_trials(
         else:
             trials += search_trials(name, search) if search else default_trials([name])
     return trials
+
+
+def with_setting(trials: Iterable[Trial], name: str, value: object) -> list[Trial]:
+    """The trials, with a fixed value for one setting in those that have it."""
+    return [replace(t, params={**t.params, name: value}) if name in t.params else t for t in trials]

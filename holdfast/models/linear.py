@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
-from holdfast.models.training_set import Fit, TrainingSet, fit_classifier, scored_holdout
+from holdfast.models.newton import INTERCEPT, fit_logistic
+from holdfast.models.training_set import Fit, TrainingSet, as_examples, fit_classifier, is_training
 from holdfast.operators.joins import attach, lookup_values
 from holdfast.operators.reshape import per_column, value_counts, widen
-from holdfast.operators.vectorizing import fit_vocabulary, sparse_vector, term_name, vectorize
+from holdfast.operators.vectorizing import (
+    fit_vocabulary,
+    per_term,
+    sparse_vector,
+    term_name,
+    vectorize,
+)
 from holdfast.session import materialize, small_frame
 from holdfast.sources.warehouse import Warehouse
 
-logger = logging.getLogger(__name__)
-
-INTERCEPT = "intercept"
-
 _LEAST_TASK_ROWS = 200_000
-_MAX_ITERATIONS = 1000
+_MAX_ITERATIONS = 500
 # The default of 1e-6 ends a fit early if a feature has an extreme value or separates the classes.
 _TOLERANCE = 1e-10
-# A feature whose squared deviations sum to s can lower the objective by at most c * s / 4 of it.
+# MLlib stalls on a feature whose squared deviations sum to less than this, but not to 0.
 _LEAST_VARIATION = 1e-4
 
 
@@ -52,38 +52,51 @@ class LinearLearner:
     """Fits logistic models on one training set, whose vocabulary and vectors it builds once."""
 
     def __init__(self, training: TrainingSet):
-        self._training = training
+        self._training, self._would_stall = training, _has_flat_feature(training)
         self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
-        encoded = vectorize(_without_flat_features(training), self._vocabulary, training.features)
+        encoded = vectorize(training.rows, self._vocabulary, training.features)
         self._vectors = training.laid_out(
             encoded, sparse_vector().alias("features"), least_task_rows=_LEAST_TASK_ROWS
         )
 
     def logistic(self, params: Mapping) -> Fit:
-        """Minimize ``c`` times the summed log loss plus half the summed squared weights."""
+        """Minimize ``c`` times the summed log loss plus half the summed squared weights.
+
+        MLlib's passes are cheap, and reach the minimum on ordinary data. Where they do not, as when
+        a feature gives the label away, Newton's method finds it. A fit that still fails raises.
+        """
+        weights, iterations = self._by_mllib(params["c"]) or self._by_newton(params["c"])
+        weights, held_out = materialize(weights), self._training.rows.where(~is_training())
+        holdout = linear_probability(held_out, weights, self._training.features)
+        return Fit(LinearModel(weights), holdout, {"iterations": iterations})
+
+    def _by_mllib(self, c: float) -> tuple[DataFrame, int] | None:
+        if self._would_stall:
+            return None
         # MLlib minimizes the mean loss, so its penalty is this one divided by c and by the rows.
         estimator = LogisticRegression(
-            regParam=1 / (params["c"] * self._training.n_train),
+            regParam=1 / (c * self._training.n_train),
             standardization=False,
             family="binomial",
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
         classifier = fit_classifier(estimator, self._vectors)
-        iterations = classifier.summary.totalIterations
-        if iterations >= _MAX_ITERATIONS:
-            logger.warning("No convergence with %s; does a feature give the label away?", params)
-        weights = self._named_weights(classifier.coefficients.toArray(), classifier.intercept)
-        holdout = scored_holdout(classifier, self._vectors)
-        return Fit(LinearModel(weights), holdout, {"iterations": iterations})
-
-    def _named_weights(self, coefficients: np.ndarray, intercept: float) -> DataFrame:
-        spark = self._vectors.sparkSession
-        indexes = np.arange(len(coefficients), dtype=np.int32)
-        numbered = spark.createDataFrame(pa.table({"index": indexes, "weight": coefficients}))
-        named = self._vocabulary.join(numbered, "index").select("term", "weight")
-        constant = [{"term": INTERCEPT, "weight": intercept}]
-        return named.union(small_frame(spark, constant, "term string, weight double"))
+        if (iterations := classifier.summary.totalIterations) >= _MAX_ITERATIONS:
+            return None
+        named = per_term(self._vocabulary, classifier.coefficients.toArray(), "weight")
+        constant = [{"term": INTERCEPT, "weight": classifier.intercept}]
+        intercept = small_frame(named.sparkSession, constant, "term string, weight double")
+        return named.select("term", "weight").union(intercept), iterations
+
+    def _by_newton(self, c: float) -> tuple[DataFrame, int]:
+        rows = self._training.rows.withColumn("job_id", F.lit(""))
+        wanted = small_frame(rows.sparkSession, [{"job_id": "", "c": c}], "job_id string, c double")
+        fit = fit_logistic(as_examples(rows, self._training.features), wanted)
+        converged, passes = fit.select("converged", "passes").first()
+        if not converged:
+            raise ArithmeticError(f"The logistic fit with c = {c} did not converge")
+        return fit.select(F.explode("weights").alias("term", "weight")), passes
 
 
 def linear_probability(
@@ -126,17 +139,12 @@ def term_counts(rows: DataFrame, features: FeatureSet) -> DataFrame:
     return categories.select(term_name(), "n").union(numbers).toDF("term", "n_rows")
 
 
-def _without_flat_features(training: TrainingSet) -> DataFrame:
-    """The rows with 0 for each numeric feature that hardly varies, which gives it a weight of 0.
+def _has_flat_feature(training: TrainingSet) -> bool:
+    """Whether a numeric feature varies, but hardly.
 
     MLlib divides a feature by its standard deviation, and its penalty by the square of that. For
     a nearly constant feature the penalty becomes so steep that the solver stalls far from the end.
     """
     variation = [F.var_pop(F.coalesce(name, F.lit(0))) for name in training.features.numeric]
     variances = training.training_rows.agg(F.array(*variation)).first()[0]
-    flat = [
-        name
-        for name, variance in zip(training.features.numeric, variances)
-        if variance * training.n_train < _LEAST_VARIATION
-    ]
-    return training.rows.withColumns(dict.fromkeys(flat, F.lit(0.0)))
+    return any(0 < variance * training.n_train < _LEAST_VARIATION for variance in variances)

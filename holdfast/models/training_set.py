@@ -90,6 +90,20 @@ def is_training() -> Column:
     return F.col("side") == TRAIN
 
 
+def as_examples(rows: DataFrame, features: FeatureSet) -> DataFrame:
+    """Replace the features by the maps ``numbers`` and ``texts``, which any job's columns fit."""
+
+    def gathered(names: tuple[str, ...], kind: str) -> Column:
+        entries = [part for name in names for part in (F.lit(name), F.col(name).cast(kind))]
+        return F.create_map(*entries).cast(f"map<string, {kind}>")
+
+    return rows.select(
+        *rows.drop(*features.names).columns,
+        gathered(features.numeric, "double").alias("numbers"),
+        gathered(features.text, "string").alias("texts"),
+    )
+
+
 def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Transformer:
     """Fit on the training side of ``vectors``."""
     return estimator.setLabelCol(LABEL).fit(vectors.where(is_training()))
@@ -97,9 +111,6 @@ def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Transformer:
 
 def scored_holdout(classifier: Transformer, vectors: DataFrame) -> DataFrame:
     """The holdout side of ``vectors`` with a freshly fitted classifier's ``probability``."""
-    if getattr(classifier, "hasSummary", False):
-        # The summary holds the whole session, which would travel with every scoring task.
-        classifier._java_obj.setSummary(vectors.sparkSession._jvm.scala.Option.empty())
     return with_probability(classifier, vectors.where(F.col("side") == HOLDOUT))
 
 

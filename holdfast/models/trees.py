@@ -1,51 +1,46 @@
 """Decision trees, random forests and boosted trees, fitted by MLlib.
 
-Text features enter as unordered categories. A tree weighs every category at every node, so a
-feature with more than 31 values, such as a town, has them gathered into 31 categories of similar
-churn rate. Every value still counts, and their number has no limit. Null and unseen text form one
-more category.
+Every training value of a text feature is an indicator of its own, however many there are. Null and
+unseen text set none, and null numbers count as 0.
 """
 
 from __future__ import annotations
 
 import json
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml import Estimator, Transformer, classification
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import LABEL, FeatureSet
-from holdfast.models.in_task.forest import forest_scorer
+from holdfast.columns import FeatureSet
 from holdfast.models.training_set import (
     Fit,
     TrainingSet,
     fit_classifier,
+    is_training,
     scored_holdout,
     with_probability,
 )
-from holdfast.operators.joins import lookup_values
-from holdfast.operators.ordered import running_totals
-from holdfast.operators.reshape import melt
 from holdfast.operators.splitting import SEED, customer_draw
-from holdfast.session import materialize, small_frame
+from holdfast.operators.vectorizing import fit_vocabulary, per_term, sparse_vector, vectorize
+from holdfast.session import materialize, scratch_folder, small_frame
 from holdfast.sources.folders import Folder
 from holdfast.sources.warehouse import Warehouse
 
 FOREST_SIZE = 100
 MAX_BOOSTING_ROUNDS = 1000
+PATIENCE = 50
 VALIDATION_PERCENT = 20
+# The deepest tree that MLlib grows.
+MAX_DEPTH = 30
 
-_BINS = 32
-_LEAST_TASK_ROWS = 30_000
-# A value's churn rate is drawn towards the overall rate as if by this many average rows.
-_SMOOTHING_ROWS = 20
+_LEAST_TASK_ROWS = 15_000
 # A boosting round counts as a gain if it takes this share off the validation loss.
 _LEAST_GAIN = 1e-4
-_CODE_SCHEMA = "column_name string, text_value string, code bigint"
+_VOCABULARY_SCHEMA = "index int, term string, column_name string, text_value string"
 _MANIFEST = "model.json"
 _CLASSIFIERS = {
     kind.__name__: kind
@@ -59,24 +54,27 @@ _CLASSIFIERS = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An MLlib ``classifier`` with the category ``codes`` that it was fitted on."""
+    """An MLlib ``classifier`` with the ``vocabulary`` that it was fitted on."""
 
     classifier: Transformer
-    codes: DataFrame
+    vocabulary: DataFrame
     features: FeatureSet
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``probability`` of churn."""
-        coded = lookup_values(rows, self.codes, self.features.text, "code")
-        vectors = coded.select(*rows.columns, _vector(self.features).alias("features"))
+        whole = rows.select(F.struct("*").alias("_row"), *self.features.names)
+        encoded = vectorize(whole, self.vocabulary, self.features)
+        vectors = encoded.select("_row.*", sparse_vector().alias("features"))
         return with_probability(self.classifier, vectors)
 
     def importances(self) -> DataFrame:
         """Each ``feature``'s share of the impurity decrease, and its ``feature_rank`` from 1."""
-        shares = zip(self.features.names, self.classifier.featureImportances.toArray().tolist())
+        terms = per_term(self.vocabulary, self.classifier.featureImportances.toArray(), "share")
+        summed = dict(terms.groupBy("column_name").agg(F.sum("share")).collect())
+        shares = [(name, summed.get(name, 0.0)) for name in self.features.names]
         ranked = enumerate(sorted(shares, key=lambda pair: (-pair[1], pair[0])), start=1)
         return small_frame(
-            self.codes.sparkSession,
+            self.vocabulary.sparkSession,
             [{"feature": f, "importance": share, "feature_rank": i} for i, (f, share) in ranked],
             "feature string, importance double, feature_rank int",
         )
@@ -86,7 +84,7 @@ class TreeModel:
 
         def write(path: str) -> None:
             self.classifier.save(f"{path}/classifier")
-            self.codes.write.parquet(f"{path}/codes")
+            self.vocabulary.write.parquet(f"{path}/vocabulary")
             manifest = {"classifier": type(self.classifier).__name__, **asdict(self.features)}
             Folder(warehouse.spark, path).write_text(_MANIFEST, json.dumps(manifest))
 
@@ -100,125 +98,113 @@ class TreeModel:
         manifest = json.loads(folder.read_text(_MANIFEST))
         return cls(
             _CLASSIFIERS[manifest["classifier"]].load((folder / "classifier").path),
-            folder.spark.read.schema(_CODE_SCHEMA).parquet((folder / "codes").path),
+            folder.spark.read.schema(_VOCABULARY_SCHEMA).parquet((folder / "vocabulary").path),
             FeatureSet(tuple(manifest["text"]), tuple(manifest["numeric"])),
         )
 
 
-@dataclass(frozen=True)
-class SmallForestModel:
-    """The forest of a small upload, given by the JSON in which its task returned it."""
-
-    forest: str
-
-    def score(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with their ``probability`` of churn."""
-        features, scorer = forest_scorer(self.forest)
-        return rows.withColumn("probability", F.arrow_udf(scorer, "double")(F.struct(*features)))
-
-
 class TreeLearner:
-    """Fits tree models on one training set, whose category codes and vectors it builds once."""
+    """Fits tree models on one training set, whose vocabulary and vectors it builds once."""
 
     def __init__(self, training: TrainingSet):
-        self._features = features = training.features
-        validates = customer_draw(SEED, "validation") < VALIDATION_PERCENT
-        n_validation = training.training_rows.where(validates).count()
-        self._can_validate = 0 < n_validation < training.n_train
-        n_fitted = training.n_train - n_validation if self._can_validate else training.n_train
-
-        # MLlib refuses a feature that has more categories than there are rows.
-        self._codes = materialize(_category_codes(training, min(_BINS, n_fitted) - 1))
-        metadata = _attribute_metadata(self._codes, features)
+        self._features = training.features
+        self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
         self._vectors = training.laid_out(
-            lookup_values(training.rows, self._codes, features.text, "code"),
-            _vector(features).alias("features", metadata=metadata),
-            validates.alias("validates"),
+            vectorize(training.rows, self._vocabulary, training.features),
+            sparse_vector().alias("features"),
+            (customer_draw(SEED, "validation") < VALIDATION_PERCENT).alias("validates"),
             least_task_rows=_LEAST_TASK_ROWS,
         )
 
     def decision_tree(self, params: Mapping) -> Fit:
         """One tree; a row's probability is the churn share of its leaf."""
-        return self._fit(classification.DecisionTreeClassifier(**_growth_limits(params)))
+        return self._grow(classification.DecisionTreeClassifier(), params)
 
     def random_forest(self, params: Mapping) -> Fit:
         """Trees on bootstrap samples; a row's probability is the mean over its leaves."""
+        # A node sees the square root of the features. Taken of the indicators instead, it would
+        # mostly see rare values of the feature that has the most.
+        share = max(len(self._features.names), 1) ** -0.5
         # Without cached node ids, each level would walk every row down every tree from its root.
         estimator = classification.RandomForestClassifier(
-            numTrees=FOREST_SIZE, cacheNodeIds=True, **_growth_limits(params)
+            numTrees=FOREST_SIZE, featureSubsetStrategy=str(share), cacheNodeIds=True
         )
-        return self._fit(estimator)
+        return self._grow(estimator, params)
 
     def boosted_trees(self, params: Mapping) -> Fit:
-        """Boosting on log loss, until a round brings no gain on a fifth of the training customers.
+        """Boosting on log loss, judged on a fifth of the training customers.
 
-        With too few customers to set any aside, nothing could justify a second tree.
+        It keeps the trees up to the first round after which ``patience`` rounds bring no gain. With
+        too few customers to set any aside, no round after the first can show a gain.
         """
+        training = self._vectors.where(is_training())
+        fitting, validation = training.where("NOT validates"), training.where("validates")
         estimator = classification.GBTClassifier(
-            maxIter=MAX_BOOSTING_ROUNDS if self._can_validate else 1,
+            maxIter=MAX_BOOSTING_ROUNDS,
             maxDepth=params["max_depth"],
             stepSize=params["learning_rate"],
             minInstancesPerNode=math.ceil(params["min_child_weight"]),
             validationTol=_LEAST_GAIN,
+            seed=SEED,
         )
-        if self._can_validate:
-            estimator.setValidationIndicatorCol("validates")
-        fit = self._fit(estimator)
-        return Fit(fit.model, fit.holdout, {"rounds": fit.model.classifier.getNumTrees})
-
-    def _fit(self, estimator: Estimator) -> Fit:
-        estimator.setMaxBins(_BINS).setSeed(SEED)
-        classifier = fit_classifier(estimator, self._vectors)
-        model = TreeModel(classifier, self._codes, self._features)
-        return Fit(model, scored_holdout(classifier, self._vectors))
-
-
-def _growth_limits(params: Mapping) -> dict:
-    """MLlib limits only a node's children: with half each, no smaller node can be split."""
-    leaf = max(params["min_samples_leaf"], math.ceil(params["min_samples_split"] / 2))
-    return {
-        "maxDepth": params["max_depth"],
-        "minInstancesPerNode": leaf,
-        "impurity": params["criterion"],
-    }
-
-
-def _category_codes(training: TrainingSet, n_codes: int) -> DataFrame:
-    """A ``code`` from 1 to ``n_codes`` for each training value of each text feature.
-
-    Where there are too many values for one each, they are sorted by churn rate and cut into runs
-    that hold equally many rows.
-    """
-    prior = _SMOOTHING_ROWS * training.n_churned / training.n_train
-    values = (
-        melt(training.training_rows, [LABEL], training.features.text)
-        .where(F.col("text_value").isNotNull())
-        .groupBy("column_name", "text_value")
-        .agg(
-            F.count("*").alias("rows"),
-            F.lit(1).alias("values"),
-            ((F.sum(LABEL) + prior) / (F.count("*") + _SMOOTHING_ROWS)).alias("rate"),
+        if fitting.isEmpty() or validation.isEmpty():
+            return self._fit_of(fit_classifier(estimator.setMaxIter(1), training), rounds=1)
+        hasty = estimator.copy().setValidationIndicatorCol("validates")
+        classifier = fit_classifier(hasty, fitting.union(validation))
+
+        # MLlib itself stops at the first round without gain, and cannot resume. To wait longer, a
+        # fit is run further, and then repeated up to its best round.
+        best, patience = classifier.getNumTrees, params["patience"]
+        rounds = best + 1
+        while rounds < min(best + patience, MAX_BOOSTING_ROUNDS):
+            rounds = min(2 * best + patience, MAX_BOOSTING_ROUNDS)
+            longer = fit_classifier(estimator.setMaxIter(rounds), fitting)
+            best = best_round(longer.evaluateEachIteration(validation), patience)
+        if best != classifier.getNumTrees:
+            classifier = fit_classifier(estimator.setMaxIter(best), fitting)
+        return self._fit_of(classifier, rounds=best)
+
+    def _grow(self, estimator: Estimator, params: Mapping) -> Fit:
+        estimator.setParams(
+            maxDepth=min(params["max_depth"], MAX_DEPTH),
+            minInstancesPerNode=params["min_samples_leaf"],
+            impurity=params["criterion"],
+            seed=SEED,
         )
-    )
-    shared_code = F.floor(F.col("rows_before") * n_codes / F.col("rows_total")) + 1
-    code = F.when(F.col("values_total") <= n_codes, F.col("values_through")).otherwise(shared_code)
-    totals = running_totals(values, ["column_name"], ["rate", "text_value"], ["rows", "values"])
-    return totals.select("column_name", "text_value", F.least(code, F.lit(n_codes)).alias("code"))
-
-
-def _vector(features: FeatureSet) -> Column:
-    slots = [*(f"{name}_code" for name in features.text), *features.numeric]
-    values = [F.coalesce(F.col(slot).cast("double"), F.lit(0.0)) for slot in slots]
-    return array_to_vector(F.array(*values))
-
-
-def _attribute_metadata(codes: DataFrame, features: FeatureSet) -> dict:
-    """The column metadata that tells MLlib which slots are categories, and of how many values."""
-    highest = dict(codes.groupBy("column_name").agg(F.max("code")).collect())
-    slots = list(enumerate(features.names))
-    nominal = [
-        {"idx": i, "name": name, "num_vals": highest.get(name, 0) + 1}
-        for i, name in slots[: len(features.text)]
-    ]
-    numeric = [{"idx": i, "name": name} for i, name in slots[len(features.text) :]]
-    return {"ml_attr": {"num_attrs": len(slots), "attrs": {"nominal": nominal, "numeric": numeric}}}
+        classifier = fit_classifier(estimator, self._vectors)
+        if params["min_samples_split"] > 2 * params["min_samples_leaf"]:
+            classifier = self._unsplit(classifier, params["min_samples_split"])
+        return self._fit_of(classifier)
+
+    def _unsplit(self, classifier: Transformer, least_rows: int) -> Transformer:
+        """Make leaves of smaller nodes. MLlib has no such limit, but saves its nodes as a table."""
+        spark = self._vectors.sparkSession
+        grown, pruned = (Folder(spark, scratch_folder(spark, "trees")) for _ in range(2))
+        classifier.save(grown.path)
+        spark.read.text((grown / "metadata").path).write.text((pruned / "metadata").path)
+        nodes = spark.read.parquet((grown / "data").path)
+        is_forest = "nodeData" in nodes.columns
+        node = F.col("nodeData") if is_forest else F.struct(*nodes.columns)
+        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
+        node = F.when(node.rawCount < least_rows, leaf).otherwise(node)
+        nodes = nodes.withColumn("nodeData", node)
+        (nodes if is_forest else nodes.select("nodeData.*")).write.parquet((pruned / "data").path)
+        if is_forest:
+            trees = spark.read.parquet((grown / "treesMetadata").path)
+            trees.write.parquet((pruned / "treesMetadata").path)
+        return type(classifier).load(pruned.path)
+
+    def _fit_of(self, classifier: Transformer, **figures: float) -> Fit:
+        model = TreeModel(classifier, self._vocabulary, self._features)
+        return Fit(model, scored_holdout(classifier, self._vectors), figures)
+
+
+def best_round(losses: Sequence[float], patience: int) -> int:
+    """The last round, from 1, that brought a gain before ``patience`` rounds brought none."""
+    best = 0
+    for index, loss in enumerate(losses):
+        if index - best > patience:
+            break
+        if losses[best] - loss >= _LEAST_GAIN * max(loss, 0.01):
+            best = index
+    return best + 1

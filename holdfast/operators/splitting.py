@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import with_position
 
 TRAIN = "train"
@@ -22,8 +23,8 @@ SEED = 11
 def customer_draw(seed: int, purpose: str) -> Column:
     """A number from 0 to 99 that a customer's rows share. A row without one draws on its own."""
     anonymous = F.col("customerid").isNull()
-    unit = F.coalesce("customerid", "row_id")
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), anonymous, unit), F.lit(100))
+    unit = (F.col("customerid"), F.when(anonymous, F.col("row_id")))
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(purpose), anonymous, *unit), F.lit(100))
 
 
 def split_by_customer(
@@ -34,13 +35,23 @@ def split_by_customer(
 
 
 def split_each_group(
-    rows: DataFrame, group: Sequence[str], holdout_percent: int = HOLDOUT_PERCENT, seed: int = SEED
+    rows: DataFrame,
+    group: Sequence[str],
+    holdout_percent: int | Column = HOLDOUT_PERCENT,
+    seed: int = SEED,
+    spare_each: str | None = None,
 ) -> DataFrame:
-    """Add ``side``, holding out exactly the share of each group's rows, rounded up."""
-    drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "row_id"))
+    """Add ``side``, holding out exactly the share of each group's rows, rounded up.
+
+    One row for each value of the column ``spare_each`` is drawn last, and so is left for training.
+    """
+    drawn, order = rows.withColumn("_draw", F.xxhash64(F.lit(seed), "row_id")), ["_draw", "row_id"]
+    if spare_each:
+        last = drawn.groupBy(*group, spare_each).agg(F.max("_draw").alias("_last"))
+        drawn = lookup(drawn, last, [*group, spare_each])
+        drawn, order = drawn.withColumn("_spared", F.expr("_draw = _last")), ["_spared", *order]
     held_out = F.col("position") * 100 < F.col("group_size") * holdout_percent
-    shuffled = with_position(drawn, group, ["_draw", "row_id"])
-    return shuffled.select(*rows.columns, _side(held_out).alias("side"))
+    return with_position(drawn, group, order).select(*rows.columns, _side(held_out).alias("side"))
 
 
 def _side(held_out: Column) -> Column:

@@ -6,6 +6,8 @@ that gives each ``term`` an ``index``, along with the ``column_name`` and ``text
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,12 @@ def fit_vocabulary(rows: DataFrame, features: FeatureSet) -> DataFrame:
     return numbered.select(index, "term", "column_name", "text_value")
 
 
+def per_term(vocabulary: DataFrame, values: np.ndarray, name: str) -> DataFrame:
+    """The vocabulary with a fitted model's value for each term, in the column ``name``."""
+    numbered = pa.table({"index": np.arange(len(values), dtype=np.int32), name: values})
+    return vocabulary.join(vocabulary.sparkSession.createDataFrame(numbered), "index")
+
+
 def vectorize(rows: DataFrame, vocabulary: DataFrame, features: FeatureSet) -> DataFrame:
     """Replace the features by ``n_terms``, and the row's ``term_indexes`` and ``term_values``.
 
@@ -66,11 +74,11 @@ def sparse_vector() -> Column:
     """The columns that :func:`vectorize` adds, as an MLlib vector.
 
     Spark has no function that builds a sparse vector from arrays, but it reads one from JSON,
-    which keeps the rows inside the JVM.
+    which keeps the rows inside the JVM. MLlib refuses vectors of size 0, so the least is 1.
     """
     vector = F.struct(
         F.lit(0).alias("type"),
-        F.col("n_terms").alias("size"),
+        F.greatest("n_terms", F.lit(1)).alias("size"),
         F.col("term_indexes").alias("indices"),
         F.col("term_values").alias("values"),
     )

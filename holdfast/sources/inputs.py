@@ -37,9 +37,22 @@ SCHEMAS = {
         stage string, model_alias string, changed_at timestamp""",
     "linear_models": "run_id string, intercept double, weights map<string,double>",
     "monitored_models": "model_name string, accuracy_threshold double",
+    "guided_sessions": """
+        session_id bigint, uploaded_at timestamp, file_name string, target_column string,
+        handling_missing string, encoding_method string, scaling_method string,
+        families array<string>, holdout_percent int, c_values array<double>, forest_trials int,
+        forest_ranges struct<
+            min_depth int, max_depth int, min_split int, max_split int, min_leaf int, max_leaf int>,
+        csv_data string""",
+    "guided_batches": "batch_id bigint, session_id bigint, sent_at timestamp, csv_data string",
 }
 
 
+def with_ids(schema: str, id_type: str) -> str:
+    """A declared schema, with customer ids of the given type."""
+    return schema.replace("customerid bigint", f"customerid {id_type}")
+
+
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """An input table with its declared schema."""
     return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")

@@ -9,7 +9,7 @@ from holdfast.operators.cleaning import current_customers
 from holdfast.operators.predictions import latest_predictions
 from holdfast.session import scratch_folder
 from holdfast.sources.folders import Folder
-from holdfast.sources.inputs import SCHEMAS
+from holdfast.sources.inputs import SCHEMAS, with_ids
 from holdfast.sources.tables import KeyedTable, Table
 
 # A prediction comes from a customer row (row_id) or from a record of a batch (batch_id, record_no).
@@ -30,10 +30,13 @@ _DECISION_SCHEMA = "check_id string, model_name string, retrained boolean, reaso
 
 
 class Warehouse:
-    """Names the tables under ``root``. Nothing is created until a job writes to it."""
+    """Names the tables under ``root``. Nothing is created until a job writes to it.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    ``id_type`` is the type of its customer ids, ``bigint`` or ``string``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, id_type: str = "bigint"):
+        self.spark, self.id_type = spark, id_type
         self.root = at = Folder(spark, root)
 
         # Customer loads
@@ -54,10 +57,18 @@ class Warehouse:
         self.request_previews = Table(at / "request_previews")
         self.request_receipts = Table(at / "request_receipts")
 
+        # Uploads with their own columns
+        self.session_records = Table(at / "session_records")
+        self.processed_sessions = Table(at / "processed_sessions")
+        self.session_previews = Table(at / "session_previews")
+        self.session_receipts = Table(at / "session_receipts")
+        self.fitted_columns = Table(at / "fitted_columns")
+        self.fitted_codes = Table(at / "fitted_codes")
+        self.session_predictions = Table(at / "session_predictions")
+
         # Training
         self.runs = KeyedTable(at / "runs", ["run_id"], schema=SCHEMAS["model_runs"])
         self.linear_weights = Table(at / "linear_weights", schema=_WEIGHT_SCHEMA)
-        self.small_forests = Table(at / "small_forests", schema="run_id string, forest string")
         self.tree_models = at / "tree_models"
         self.preparations = at / "preparations"
         self.vocabularies = Table(at / "vocabularies")
@@ -76,7 +87,7 @@ class Warehouse:
         self.deployments = Table(at / "deployments", schema=_DEPLOYMENT_SCHEMA)
 
         # Scoring
-        self.predictions = Table(at / "predictions", schema=PREDICTION_SCHEMA)
+        self.predictions = Table(at / "predictions", schema=with_ids(PREDICTION_SCHEMA, id_type))
         self.batch_receipts = Table(at / "batch_receipts")
         self.unscored_customers = Table(at / "unscored_customers")
         self.latest_predictions = KeyedTable(
