@@ -65,10 +65,12 @@ def other_cells(columns: Sequence[str]) -> Column:
     return F.map_filter("cells", lambda name, _: ~name.isin(list(columns)))
 
 
-def typed_customers(texts: DataFrame, features: FeatureSet) -> DataFrame:
-    """Read the customer id and the numeric features from their text; junk becomes null."""
+def typed_customers(texts: DataFrame, features: FeatureSet, id_type: str = "bigint") -> DataFrame:
+    """Read a numeric customer id and the numeric features from their text; junk becomes null."""
     numbers = {name: to_number(F.col(name)) for name in features.numeric}
-    return texts.withColumns({"customerid": to_integer(F.col("customerid")), **numbers})
+    if id_type != "string":
+        numbers["customerid"] = to_integer(F.col("customerid"))
+    return texts.withColumns(numbers)
 
 
 def customer_columns(features: FeatureSet) -> tuple[str, ...]:

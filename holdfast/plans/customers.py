@@ -18,12 +18,15 @@ from holdfast.operators.cleaning import (
     normalize_column_names,
     rejected_customers,
 )
+from holdfast.operators.joins import lookup
 from holdfast.operators.reshape import union_by_name
-from holdfast.session import small_frame
+from holdfast.session import small_frame, stored
 from holdfast.sources.csv_files import read_csv
-from holdfast.sources.inputs import SCHEMAS
+from holdfast.sources.inputs import SCHEMAS, with_ids
 from holdfast.sources.warehouse import Warehouse
 
+_DELIVERY = "_delivery"
+
 
 def ingest_extracts(
     paths: str | Sequence[str],
@@ -32,22 +35,25 @@ def ingest_extracts(
     drop_columns: Sequence[str] = (),
     load_date: datetime.date | None = None,
     schema: str | None = SCHEMAS["raw_customers"],
+    multi_line: bool = True,
 ) -> None:
     """Append CSV extracts to the raw table, and clean them into the processed table.
 
-    Extracts without a ``load_date`` column form the load of that date, by default today's. A rerun
-    adds no row twice: rows are recognized by their ``row_id``, or, where the extracts have none and
-    the rows are numbered here, by their load.
+    Extracts without a ``load_date`` column belong to the load of that date, by default today's. A
+    rerun adds no row twice. Rows are recognized by their ``row_id``; where the extracts have none,
+    a file is recognized by its name and content, so a load may arrive in any number of files.
     """
-    rows = normalize_column_names(read_csv(warehouse.spark, paths, schema))
+    schema = schema and with_ids(schema, warehouse.id_type)
+    rows = normalize_column_names(read_csv(warehouse.spark, paths, schema, multi_line))
     if "load_date" not in rows.columns:
         today = datetime.datetime.now(datetime.UTC).date()
         rows = rows.withColumn("load_date", F.lit(load_date or today))
-    identity = "row_id" if "row_id" in rows.columns else "load_date"
-    if identity != "row_id":
-        row_id = _next_row_id(warehouse) + F.monotonically_increasing_id()
-        rows = rows.select(row_id.alias("row_id"), "*")
-    _store(rows, warehouse, identity, target, drop_columns)
+    if "row_id" not in rows.columns:
+        rows = _with_deliveries(rows, _next_row_id(warehouse))
+    elif warehouse.raw_customers.exists():
+        # Finding out what is new takes several passes, which should not each parse the CSV.
+        rows = stored(rows)
+    _store(rows, warehouse, "row_id", target, drop_columns)
 
 
 def append_loads(
@@ -103,14 +109,24 @@ def _store(
     """Each table takes only what it lacks, so a stop between two loses and doubles nothing."""
     drop_known_columns(rows, drop_columns)
     first_delivery = not warehouse.raw_customers.exists()
-    warehouse.raw_customers.append_new(rows, identity)
     raw = warehouse.raw_customers
-    stored = raw.read() if first_delivery else raw.read_partitions_of(rows)
-    cleaned = clean_customers(stored, target, drop_columns)
-    warehouse.rejected_customers.append_new(rejected_customers(stored, drop_columns), identity)
+    raw.append_new(rows, _DELIVERY if _DELIVERY in rows.columns else identity)
+    held = (raw.read() if first_delivery else raw.read_partitions_of(rows)).drop(_DELIVERY)
+    cleaned = clean_customers(held, target, drop_columns)
+    warehouse.rejected_customers.append_new(rejected_customers(held, drop_columns), identity)
     warehouse.processed_customers.append_new(cleaned, identity)
 
 
+def _with_deliveries(rows: DataFrame, first_row_id: int) -> DataFrame:
+    """Number the rows of CSV files, and mark each with a digest of its file's name and content."""
+    row_id = (first_row_id + F.monotonically_increasing_id()).alias("row_id")
+    numbered = stored(rows.select(row_id, "*", F.input_file_name().alias("_file")))
+    content = F.sum(F.xxhash64(F.to_json(F.struct(*rows.columns))).cast("decimal(38, 0)"))
+    digest = F.md5(F.concat_ws("/", F.substring_index("_file", "/", -1), F.count("*"), content))
+    deliveries = numbered.groupBy("_file").agg(digest.alias(_DELIVERY))
+    return lookup(numbered, deliveries, ["_file"]).drop("_file")
+
+
 def _next_row_id(warehouse: Warehouse) -> int:
     if not warehouse.raw_customers.exists():
         return 1

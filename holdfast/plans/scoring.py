@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.columns import CUSTOMER_FEATURES, LABEL, FeatureSet
+from holdfast.columns import CUSTOMER_FEATURES, LABEL, FeatureSet, text_columns
 from holdfast.functions.dates import utc_date
 from holdfast.functions.text import outcome_flag
 from holdfast.models.store import ServedModel
@@ -16,6 +16,7 @@ from holdfast.operators import documents
 from holdfast.operators.cleaning import drop_copies, underscore_text
 from holdfast.operators.evaluation import SERVING_CUT, predicted_from
 from holdfast.sources.csv_files import read_csv, write_csv
+from holdfast.sources.inputs import with_ids
 from holdfast.sources.warehouse import PREDICTION_SCHEMA, Warehouse
 
 NO_MODEL = "no_model"
@@ -52,7 +53,8 @@ def predict(
             "load_date": utc_date(now) if load_date is None else load_date,
         }
     )
-    return logged.to(StructType.fromDDL(PREDICTION_SCHEMA))
+    id_type = "string" if text_columns(rows, ["customerid"]) else "bigint"
+    return logged.to(StructType.fromDDL(with_ids(PREDICTION_SCHEMA, id_type)))
 
 
 def score_customers(
@@ -77,7 +79,9 @@ def check_batches(batches: DataFrame) -> DataFrame:
     return documents.with_layout(batches).withColumn("status", status)
 
 
-def batch_customers(batches: DataFrame, features: FeatureSet = CUSTOMER_FEATURES) -> DataFrame:
+def batch_customers(
+    batches: DataFrame, features: FeatureSet = CUSTOMER_FEATURES, id_type: str = "bigint"
+) -> DataFrame:
     """The typed records of the valid batches; of those equal in every field, only the first.
 
     A retry of a batch repeats its records under the same numbers, so it adds none.
@@ -92,7 +96,7 @@ def batch_customers(batches: DataFrame, features: FeatureSet = CUSTOMER_FEATURES
         )
         .agg(F.min("record_no").alias("record_no"))
     )
-    return documents.typed_customers(firsts.drop("_others"), features)
+    return documents.typed_customers(firsts.drop("_others"), features, id_type)
 
 
 def score_batches(
@@ -111,7 +115,8 @@ def score_batches(
     if served is None:
         checked = checked.withColumn("status", F.lit(NO_MODEL))
     else:
-        customers = batch_customers(log.missing(unanswered, "batch_id"), features)
+        unlogged = log.missing(unanswered, "batch_id")
+        customers = batch_customers(unlogged, features, warehouse.id_type)
         log.append(predict(underscore_text(customers), [served]))
 
     n_records = F.when(F.col("status") == documents.SUCCESS, documents.record_count())

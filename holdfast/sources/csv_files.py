@@ -25,15 +25,19 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: str | Sequence[str], schema: str | None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, paths: str | Sequence[str], schema: str | None, multi_line: bool = True
+) -> DataFrame:
     """Read CSV files that share a header.
 
     ``schema`` declares types by normalized column name, in any order; other columns are text.
     Without it the types are inferred, at the cost of one more pass. A file with another header, or
     a value that does not fit its type, fails the read.
+
+    Only if no field holds a line break can ``multi_line`` be off, which lets tasks share a file.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    options = {**_DIALECT, "multiLine": True, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
+    options = {**_DIALECT, "multiLine": multi_line, "nullValue": _NULL_MARKER, "mode": "FAILFAST"}
     reader = spark.read.options(**options, enforceSchema=False)
     if schema is None:
         return reader.csv(paths, inferSchema=True)

@@ -66,6 +66,16 @@ def test_a_bare_extract_is_numbered_dated_and_relabelled(warehouse, tmp_path):
     ]
 
 
+def test_two_files_of_one_day_are_both_stored_and_a_replay_adds_nothing(warehouse, tmp_path):
+    first = extract_file(tmp_path, "CustomerID,Churn\n1,Yes\n2,No", "a.csv")
+    second = extract_file(tmp_path, "CustomerID,Churn\n3,No\n3,No\n1,Yes", "b.csv")
+    for paths in (first, second, [first, second]):
+        customers.ingest_extracts(paths, warehouse, load_date=day(6))
+    stored = warehouse.processed_customers.read().collect()
+    assert sorted(row.customerid for row in stored) == [1, 1, 2, 3, 3]
+    assert len({row.row_id for row in stored}) == 5
+
+
 def test_types_can_be_inferred(warehouse, tmp_path):
     path = extract_file(tmp_path, "Age,Churn\n30,Yes\n,No")
     customers.ingest_extracts(path, warehouse, schema=None)
