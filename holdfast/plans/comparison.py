@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,11 +10,17 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL
 from holdfast.functions.text import outcome_flag
+from holdfast.models.store import ModelStore
 from holdfast.models.training_set import Model
-from holdfast.operators import evaluation
-from holdfast.session import materialize
+from holdfast.operators import evaluation, registry
+from holdfast.plans.deployment import promote_version
+from holdfast.session import materialize, scratch_folder, small_frame
+from holdfast.sources.warehouse import Warehouse
 
 _SCORE_COLUMNS = {"current": "current_score", "new": "new_score"}
+_CHALLENGE_SCHEMA = """
+    load_date date, n_rows bigint, current_f1 double, current_accuracy double, new_f1 double,
+    new_accuracy double, deploy boolean, production_version bigint"""
 
 
 def score_with_both(rows: DataFrame, current: Model, new: Model) -> DataFrame:
@@ -38,3 +45,32 @@ def compare(scored: DataFrame, group: Sequence[str], report_path: str) -> DataFr
     scores = materialize(evaluation.rounded_scores(counts))
     scores.select(*group, "model", *evaluation.SCORES).write.partitionBy("model").json(report_path)
     return evaluation.deployment_gate(scores, group)
+
+
+def challenge_production(
+    customers: DataFrame,
+    models: ModelStore,
+    warehouse: Warehouse,
+    label: str,
+    load_date: datetime.date | None = None,
+    name: str = registry.REGISTERED_NAME,
+) -> DataFrame:
+    """Score one load, by default the latest, with Production and Staging, and promote if both rise.
+
+    Returns the comparison with the ``production_version`` afterwards. There is no row unless both
+    stages have a stored model and the load has customers.
+    """
+    leaders = models.stage_leaders(name, [registry.PRODUCTION, registry.STAGING])
+    served = {leader.role: leader for leader in leaders}
+    if len(served) < 2:
+        return small_frame(warehouse.spark, [], _CHALLENGE_SCHEMA)
+    champion, challenger = served[registry.PRODUCTION], served[registry.STAGING]
+    load_date = load_date or customers.agg(F.max("load_date")).first()[0]
+    load = customers.where(F.col("load_date") == F.lit(load_date))
+    scored = score_with_both(load, champion.model, challenger.model)
+    decision = compare(scored, [], scratch_folder(warehouse.spark, "model-scores")).first()
+    if decision.deploy:
+        promote_version(warehouse, label, name, challenger.version)
+    serving = challenger if decision.deploy else champion
+    outcome = decision.asDict() | {"load_date": load_date, "production_version": serving.version}
+    return small_frame(warehouse.spark, [outcome] if decision.n_rows else [], _CHALLENGE_SCHEMA)

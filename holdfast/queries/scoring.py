@@ -8,19 +8,15 @@ from holdfast.models.linear import weights_from_maps
 from holdfast.models.store import ModelStore
 from holdfast.operators import predictions
 from holdfast.operators.evaluation import EVALUATION_CUT, SERVING_CUT, with_scores
-from holdfast.operators.registry import PRODUCTION, STAGING
 from holdfast.plans import comparison, scoring
+from holdfast.plans.deployment import import_history
 from holdfast.queries.ingestion import cleaned_customers
-from holdfast.session import scratch_folder, small_frame
+from holdfast.session import scratch_folder
 from holdfast.sources.inputs import read_input
 from holdfast.sources.warehouse import Warehouse
 
 ANSWER = ("probability", "predicted", "actual")
 
-_COMPARISON_SCHEMA = """
-    n_rows bigint, current_f1 double, current_accuracy double, new_f1 double, new_accuracy double,
-    deploy boolean"""
-
 
 def score_processed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log the Production model's prediction for every distinct cleaned customer row."""
@@ -67,18 +63,14 @@ def compare_current_and_new(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compare_staging_with_production(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score today's customers with both stored models, to see if Staging's really is better.
+    """Score the latest load with both stored models, and promote Staging's if it really is better.
 
-    Promotion compares the scores that two runs logged, perhaps on different data. There is no row
-    unless both stages have a stored model.
+    The usual promotion compares the scores that two runs logged, perhaps on different data.
     """
-    leaders = input_models(spark, data_dir).stage_leaders(stages=[PRODUCTION, STAGING])
-    models = {served.role: served.model for served in leaders}
-    if len(models) < 2:
-        return small_frame(spark, [], _COMPARISON_SCHEMA)
-    customers = cleaned_customers(spark, data_dir)
-    scored = comparison.score_with_both(customers, models[PRODUCTION], models[STAGING])
-    return comparison.compare(scored, [], scratch_folder(spark, "model-scores"))
+    warehouse, customers = Warehouse.scratch(spark), cleaned_customers(spark, data_dir)
+    import_history(warehouse, events=read_input(spark, data_dir, "registry_events"))
+    models = input_models(spark, data_dir)
+    return comparison.challenge_production(customers, models, warehouse, "challenge")
 
 
 def input_models(spark: SparkSession, data_dir: str) -> ModelStore:

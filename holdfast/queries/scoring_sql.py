@@ -63,10 +63,13 @@ SELECT eval_id, c.n AS n_rows, c.f1 AS current_f1, c.accuracy AS current_accurac
 FROM scores c JOIN scores w USING (eval_id) WHERE c.model = 'current' AND w.model = 'new'"""
 
 COMPARE_STAGING_WITH_PRODUCTION = f"""
-WITH {CLEANED}, {_STAGE_MODELS}, answers AS (SELECT row_id, stage, {ANSWER} FROM cleaned, models),
+WITH {CLEANED}, {_STAGE_MODELS}, latest AS (SELECT max(load_date) AS day FROM cleaned),
+answers AS (SELECT row_id, stage, {ANSWER} FROM cleaned, models, latest WHERE load_date = day),
 eval_scores AS (
     SELECT 1 AS eval_id, p.actual::varchar AS churn, p.probability AS current_score,
         s.probability AS new_score
     FROM answers p JOIN answers s USING (row_id)
     WHERE p.stage = 'Production' AND s.stage = 'Staging')
-SELECT * EXCLUDE (eval_id) FROM ({COMPARE_CURRENT_AND_NEW})"""
+SELECT day AS load_date, decision.* EXCLUDE (eval_id), model_version AS production_version
+FROM ({COMPARE_CURRENT_AND_NEW}) decision, latest, models
+WHERE stage = if(deploy, 'Staging', 'Production')"""
