@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.aggregates import bounded_mean
-from holdfast.functions.text import flag
 from holdfast.operators.joins import lookup, lookup_values
 from holdfast.operators.ordered import with_position
 from holdfast.operators.reshape import melt
@@ -74,22 +73,3 @@ def one_hot(rows: DataFrame, columns: Sequence[str], group: Sequence[str]) -> Da
         F.array_compact(names).alias("hot_names"),
         F.array_compact(indexes).alias("hot_indexes"),
     )
-
-
-def indicator_columns(
-    rows: DataFrame, found: DataFrame, columns: Sequence[str], max_columns: int = 1000
-) -> DataFrame:
-    """Replace ``columns`` by a 0/1 column for each of the categories ``found``.
-
-    A schema cannot grow without limit: beyond ``max_columns`` this refuses, and :func:`one_hot` is
-    the way to go.
-    """
-    wanted = found.where(F.col("column_name").isin(list(columns)))
-    pairs = wanted.select("column_name", "text_value").take(max_columns + 1)
-    if len(pairs) > max_columns:
-        raise ValueError(f"More than {max_columns} categories; use one_hot instead")
-    pairs.sort(key=lambda pair: (columns.index(pair.column_name), pair.text_value))
-    return rows.select(
-        *[name for name in rows.columns if name not in columns],
-        *[flag(F.col(name) == value).alias(f"{name}_{value}") for name, value in pairs],
-    )

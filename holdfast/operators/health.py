@@ -14,7 +14,6 @@ from holdfast.session import materialize
 
 DEFAULT_THRESHOLD = 0.75
 SAMPLE_ROWS = 1000
-MAX_MONITORED_MODELS = 1000
 
 _OUTCOME_COLUMNS = ("actual", "predicted")
 
@@ -26,11 +25,8 @@ def thresholds(monitored: DataFrame) -> DataFrame:
 
 
 def monitored_names(monitored: DataFrame) -> list[str]:
-    """The names in the monitoring configuration, which is written by hand and must stay short."""
-    names = [row.model_name for row in monitored.take(MAX_MONITORED_MODELS + 1)]
-    if len(names) > MAX_MONITORED_MODELS:
-        raise ValueError(f"At most {MAX_MONITORED_MODELS} models can be monitored in one run")
-    return sorted(names)
+    """The names in the monitoring configuration, which does not grow with the data."""
+    return sorted(name for (name,) in monitored.select("model_name").collect())
 
 
 def sample_windows(customers: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:

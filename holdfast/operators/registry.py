@@ -61,28 +61,32 @@ def latest_by_stage(versions: DataFrame) -> DataFrame:
 def with_run_metrics(versions: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the four scores and ``seconds``; null if the run is unknown or unfinished."""
     metrics = (*SCORES, "seconds")
-    joined = versions.join(finished_runs(runs).select("run_id", *metrics), "run_id", "left")
+    joined = _with_run(versions, finished_runs(runs).select("run_id", *metrics))
     return joined.select(*versions.columns, *metrics)
 
 
 def resolve_aliases(events: DataFrame, runs: DataFrame, stored_models: DataFrame) -> DataFrame:
     """Follow every alias to its version and run, and tell whether a stored model awaits there."""
     stored = stored_models.select("run_id", F.lit(True).alias("has_weights"))
-    return (
-        current_aliases(events)
-        .join(runs.select("run_id", "artifact_uri", "lifecycle"), "run_id", "left")
-        .join(stored, "run_id", "left")
-        .select(
-            *ALIAS_KEY,
-            "model_version",
-            "run_id",
-            "artifact_uri",
-            F.col("lifecycle").eqNullSafe(ACTIVE).alias("run_active"),
-            F.col("has_weights").isNotNull().alias("has_weights"),
-        )
+    located = _with_run(current_aliases(events), runs.select("run_id", "artifact_uri", "lifecycle"))
+    return _with_run(located, stored).select(
+        *ALIAS_KEY,
+        "model_version",
+        "run_id",
+        "artifact_uri",
+        F.col("lifecycle").eqNullSafe(ACTIVE).alias("run_active"),
+        F.col("has_weights").isNotNull().alias("has_weights"),
     )
 
 
+def _with_run(versions: DataFrame, details: DataFrame) -> DataFrame:
+    """Left-join ``details`` by run. Versions without one are spread over the tasks."""
+    spread = F.when(F.col("run_id").isNull(), F.xxhash64(*VERSION_KEY)).otherwise(0)
+    left = versions.withColumn("_run", F.struct("run_id", spread.alias("spread")))
+    key = F.struct("run_id", F.lit(0).cast("bigint").alias("spread"))
+    return left.join(details.withColumn("_run", key).drop("run_id"), "_run", "left").drop("_run")
+
+
 def _latest(events: DataFrame, keys: Sequence[str]) -> DataFrame:
     latest = F.max_by(F.struct(*events.columns), "event_id")
     return events.groupBy(*keys).agg(latest.alias("latest")).select("latest.*")

@@ -34,7 +34,11 @@ class Folder:
         file_system, path = self._locate(self.path)
         if not file_system.exists(path):
             return []
-        return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+        # As one text, since a call into the JVM for each entry takes seconds on a long history.
+        files = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil")
+        paths = files.stat2Paths(file_system.listStatus(path))
+        listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+        return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
     def publish(self, write: Callable[[str], None]) -> bool:
         """Create the folder all at once, unless it exists. Return whether it was created.

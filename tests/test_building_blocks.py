@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.functions.distributions import chi_square_tail, kolmogorov_tail
-from holdfast.operators.encoding import categories, indicator_columns
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import QUARTILES, exact_quantiles, running_maximum, running_totals
 from holdfast.session import size_setting, small_frame
@@ -132,15 +131,6 @@ def test_kolmogorov_tail(spark, x):
     assert found == pytest.approx(tail, rel=1e-12)
 
 
-def test_indicator_columns_are_sorted_and_bounded(spark):
-    rows = small_frame(spark, [{"plan": "b"}, {"plan": "a.1"}, {"plan": None}], "plan string")
-    wide = indicator_columns(rows, categories(rows, ["plan"]), ["plan"])
-    assert wide.columns == ["plan_a.1", "plan_b"]
-    assert list(map(tuple, wide.collect())) == [(0, 1), (1, 0), (0, 0)]
-    with pytest.raises(ValueError, match="one_hot"):
-        indicator_columns(rows, categories(rows, ["plan"]), ["plan"], max_columns=1)
-
-
 @pytest.mark.parametrize(
     ("text", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20)]
 )
