@@ -8,15 +8,17 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL
 from holdfast.models import families
 from holdfast.models.store import ModelStore, ServedModel
 from holdfast.models.training_set import TrainingSet
+from holdfast.operators.choices import OPTIONS
 from holdfast.operators.cleaning import clean_customers
 from holdfast.operators.registry import PRODUCTION_ALIAS, REGISTERED_NAME
 from holdfast.operators.runs import RUNS_KEPT, finished_runs
-from holdfast.operators.splitting import split_by_customer
+from holdfast.operators.splitting import HOLDOUT_PERCENT, split_by_customer
 from holdfast.plans import (
     customers,
     deployment,
@@ -25,11 +27,13 @@ from holdfast.plans import (
     monitoring,
     requests,
     scoring,
+    session_models,
+    sessions,
     training,
     uploads,
 )
 from holdfast.session import build_session
-from holdfast.sources.inputs import input_exists, read_input, stream_input
+from holdfast.sources.inputs import SCHEMAS, input_exists, read_input, stream_input
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import intake, serving, tracking, unattended
 
@@ -43,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
     logging.basicConfig()
     logging.getLogger("holdfast").setLevel(logging.INFO)
-    result = options.run(Warehouse(build_session(), options.warehouse), options)
+    result = options.run(Warehouse(build_session(), options.warehouse, options.id_type), options)
     if result is not None:
         result.show(_ROWS_SHOWN, truncate=False)
 
@@ -51,7 +55,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _ingest(warehouse: Warehouse, options: Options) -> DataFrame:
     """Load CSV extracts into the raw table and clean them into the processed table."""
     customers.ingest_extracts(
-        options.paths, warehouse, options.target, options.drop, options.load_date
+        options.paths,
+        warehouse,
+        options.target,
+        options.drop,
+        options.load_date,
+        options.schema,
+        multi_line=not options.single_line,
     )
     return customers.reconcile_loads(warehouse).orderBy("load_date", ascending=False)
 
@@ -72,23 +82,59 @@ def _process(warehouse: Warehouse, options: Options) -> DataFrame:
 def _train(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train models on the processed customers and log them as runs."""
     trials = families.standard_trials(options.families, options.c, options.search)
-    rows = TrainingSet(split_by_customer(warehouse.processed_customers.read()))
+    if options.patience:
+        trials = families.with_setting(trials, "patience", options.patience)
+    rows = TrainingSet(split_by_customer(warehouse.processed_customers.read(), options.holdout))
     runs = training.train(rows, trials, warehouse, _study(options))
     return finished_runs(runs).drop("artifact_uri").orderBy("f1_score", ascending=False)
 
 
 def _train_uploads(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train models for every upload on its own, and list the uploads that cannot be trained."""
-    if options.processed:
-        rows = job_training.labelled_requests(warehouse.processed_uploads.read())
-    else:
-        rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
-    # A perfect F1 on the three holdout rows of a tiny upload must not compete for Production.
-    own = Warehouse(warehouse.spark, (warehouse.root / "upload_models").path)
-    job_training.train_jobs(rows, own, options.label, options.families)
+    rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
+    own = _uploads_own(warehouse)
+    job_training.train_jobs(rows, own, options.label, options.families, options.search)
     return own.untrainable_jobs.read_commit(options.label)
 
 
+def _records(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Write one upload's processed rows into a new folder of JSON records."""
+    rows = warehouse.processed_uploads.read().where(F.col("job_id") == options.job)
+    requests.export_processed(rows, options.folder)
+    return requests.read_processed_export(warehouse.spark, options.folder, options.job)
+
+
+def _process_file(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Process one CSV file by its own columns."""
+    own = _uploads_own(warehouse)
+    sessions.process_sessions(_session(warehouse, options), own)
+    return sessions.processed_cells(own, options.session).orderBy("record_no", "column_name")
+
+
+def _train_file(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Train on one CSV file by its own columns, and deploy its best model."""
+    session = _session(
+        warehouse,
+        options,
+        families=options.families.split(","),
+        holdout_percent=options.holdout,
+        c_values=list(options.c),
+        forest_trials=options.search,
+        forest_ranges=F.struct(*map(F.lit, [*options.depth, *options.split, *options.leaf])),
+    )
+    own, experiment = _uploads_own(warehouse), f"{job_training.EXPERIMENT_PREFIX}{options.session}"
+    fits = session_models.train_sessions(session, own, options.label)
+    deployment.deploy_experiments(own, options.label, [experiment])
+    return fits.orderBy("run_no")
+
+
+def _score_file(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Score a CSV file with the model that was deployed for a session."""
+    file = sessions.session_of_file(warehouse.spark, options.path, options.session)
+    batch = file.withColumn("batch_id", F.lit(options.batch).cast("bigint"))
+    return session_models.score_session_batches(batch, _uploads_own(warehouse)).orderBy("record_no")
+
+
 def _deploy(warehouse: Warehouse, options: Options) -> DataFrame:
     """Keep and register the best runs, and promote the first if it beats the incumbents."""
     if options.per_experiment:
@@ -187,6 +233,16 @@ def _upload_rows(warehouse: Warehouse, options: Options) -> DataFrame:
     return uploads.stored_upload_rows(warehouse)
 
 
+def _uploads_own(warehouse: Warehouse) -> Warehouse:
+    """A perfect F1 on the three holdout rows of a tiny upload must not compete for Production."""
+    return Warehouse(warehouse.spark, (warehouse.root / "upload_models").path)
+
+
+def _session(warehouse: Warehouse, options: Options, **settings) -> DataFrame:
+    settings |= {name: getattr(options, name) for name in ("target_column", *OPTIONS)}
+    return sessions.session_of_file(warehouse.spark, options.path, options.session, **settings)
+
+
 def _watched(warehouse: Warehouse, options: Options) -> monitoring.Watched:
     monitored = _input(warehouse, options, "monitored_models")
     return monitoring.Watched.from_warehouse(warehouse, monitored)
@@ -214,11 +270,18 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"default": REGISTERED_NAME, "help": "experiment and registered model"},
         "families": {"default": families.LINEAR, "help": ",".join(families.FAMILIES)},
         "developer": {"help": "recorded as a tag on every run"},
+        "c": {"nargs": "+", "type": float, "default": families.C_VALUES, "help": "values of c"},
+        "search": {"type": int, "metavar": "TRIALS", "help": "search the trees' settings"},
+        "holdout": {"type": int, "default": HOLDOUT_PERCENT, "help": "percent held out"},
+        "session": {"type": int, "required": True, "help": "the number that names the upload"},
     }
 
     def command(name: str, run: Callable, *options: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         added.add_argument("--warehouse", required=True, help="folder of the maintained tables")
+        added.add_argument(
+            "--id-type", choices=("bigint", "string"), default="bigint", help="of customer ids"
+        )
         for option in options:
             added.add_argument(f"--{option}", **shared[option])
         added.set_defaults(run=run)
@@ -229,16 +292,34 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--target", default=LABEL, help="the column that says who left")
     ingest.add_argument("--drop", action="append", default=[], help="a column to leave out")
     ingest.add_argument("--load-date", type=datetime.date.fromisoformat, help="default: today")
+    ingest.add_argument("--schema", default=SCHEMAS["raw_customers"], help="such as 'age int'")
+    ingest.add_argument("--single-line", action="store_true", help="no field holds a line break")
 
     command("upload", _upload, "inputs")
     command("process", _process, "inputs")
 
-    train = command("train", _train, "label", "name", "families", "developer")
-    train.add_argument("--c", nargs="+", type=float, default=families.C_VALUES, help="values of c")
-    train.add_argument("--search", type=int, metavar="TRIALS", help="search the trees' settings")
-
-    per_upload = command("train-uploads", _train_uploads, "inputs", "label", "families")
-    per_upload.add_argument("--processed", action="store_true", help="one per processed request")
+    records = command("records", _records)
+    records.add_argument("job")
+    records.add_argument("folder")
+
+    fitting = ("label", "families", "c", "search", "holdout")
+    train = command("train", _train, "name", "developer", *fitting)
+    train.add_argument("--patience", type=int, help="rounds that boosting waits for a gain")
+    command("train-uploads", _train_uploads, "inputs", "label", "families", "search")
+
+    process_file = command("process-file", _process_file, "session")
+    train_file = command("train-file", _train_file, "session", *fitting)
+    for own_columns in (process_file, train_file):
+        own_columns.add_argument("path")
+        own_columns.add_argument("--target", dest="target_column", default=LABEL)
+        for name, ways in OPTIONS.items():
+            own_columns.add_argument(f"--{name.replace('_', '-')}", choices=ways, default=ways[0])
+    for name, bounds in families.TREE_RANGES.items():
+        flag = f"--{name.rpartition('_')[2]}"
+        train_file.add_argument(flag, nargs=2, type=int, default=bounds, help=f"range of {name}")
+    score_file = command("score-file", _score_file, "session")
+    score_file.add_argument("path")
+    score_file.add_argument("--batch", type=int, required=True, help="answered only once")
 
     deploy = command("deploy", _deploy, "label", "name")
     deploy.add_argument("--keep", type=int, default=RUNS_KEPT, help="how many runs to keep")

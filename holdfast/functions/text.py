@@ -33,11 +33,12 @@ def underscored(text: Column | str) -> Column:
     return F.replace(F.lower(text), F.lit(" "), F.lit("_"))
 
 
-def normalized(name: str) -> Column:
+def normalized(text: Column | str) -> Column:
     """A column as :func:`underscored` spells it, without Unicode white space at either end."""
+    text = F.col(text) if isinstance(text, str) else text
     # Most text starts and ends in visible ASCII, and can skip the far slower pattern.
-    first, last = (F.substring(name, place, 1).between("!", "~") for place in (1, -1))
-    stripped = F.when(first & last, F.col(name)).otherwise(F.regexp_replace(name, _OUTER_WHITE, ""))
+    first, last = (F.substring(text, place, 1).between("!", "~") for place in (1, -1))
+    stripped = F.when(first & last, text).otherwise(F.regexp_replace(text, _OUTER_WHITE, ""))
     return underscored(stripped)
 
 

@@ -13,13 +13,14 @@ from holdfast.operators import documents
 from holdfast.operators.joins import lookup
 from holdfast.operators.ordered import first_per_group
 from holdfast.operators.reshape import gathered_for_writing
+from holdfast.sources.folders import Folder
 from holdfast.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 10
 
 # Exports are filed by a hash of the job. A folder for each job would mean millions of tiny files.
-_EXPORT_BUCKETS = 32
-_EXPORT_SCHEMA = "row_id bigint, job_id string, job_rows bigint, record string, bucket int"
+_ROWS_PER_BUCKET = 250_000
+_BUCKET_COUNT_FILE = "_buckets"
 _EXPLICIT_NULLS = {"ignoreNullFields": "false"}
 
 
@@ -63,7 +64,10 @@ def store_uploads(files: DataFrame, warehouse: Warehouse) -> None:
 
 
 def stored_upload_rows(warehouse: Warehouse, features: FeatureSet = CUSTOMER_FEATURES) -> DataFrame:
-    """The stored records as typed rows for processing; ``row_id`` counts within each job."""
+    """The stored records as rows of the customer columns; ``row_id`` counts within each job.
+
+    This is the view in which uploads can be pooled. ``plans.sessions`` uses each one's own columns.
+    """
     records = warehouse.upload_records.read().withColumnRenamed("record_no", "row_id")
     texts = documents.spread_cells(records, documents.customer_columns(features)).drop("extras")
     return documents.typed_customers(texts, features)
@@ -82,24 +86,37 @@ def export_jobs(rows: DataFrame, path: str) -> None:
     members = [name for name in rows.columns if name not in ("row_id", "job_id")]
     sizes = rows.groupBy("job_id").agg(F.count("*").alias("job_rows"))
     lines = lookup(rows, sizes, ["job_id"]).select(
-        "row_id",
-        "job_id",
-        "job_rows",
-        F.struct(*members).alias("record"),
-        _bucket(F.col("job_id")).alias("bucket"),
+        "row_id", "job_id", "job_rows", F.struct(*members).alias("record")
     )
-    writer = gathered_for_writing(lines, "bucket", "job_rows").write.partitionBy("bucket")
-    writer.options(**_EXPLICIT_NULLS).json(path)
+    write_by_job(lines, "job_rows", path)
 
 
 def read_export(spark: SparkSession, path: str, job_id: str | None = None) -> DataFrame:
     """The exported records as JSON text, of all jobs or of one. An unknown job is not found."""
-    lines = spark.read.schema(_EXPORT_SCHEMA).json(path)
-    if job_id is not None:
-        lines = lines.where((lines.bucket == _bucket(F.lit(job_id))) & (lines.job_id == job_id))
-        if lines.isEmpty():
-            raise LookupError(f"Job {job_id} not found")
-    return lines.drop("bucket")
+    columns = "row_id bigint, job_id string, job_rows bigint, record string"
+    return read_by_job(spark, path, columns, job_id)
+
+
+def write_by_job(lines: DataFrame, group_rows: str, path: str) -> None:
+    """Write JSON lines into so many buckets that fetching a job costs the same at any size."""
+    n_buckets = lines.count() // _ROWS_PER_BUCKET + 1
+    filed = lines.withColumn("bucket", _bucket(F.col("job_id"), n_buckets))
+    writer = gathered_for_writing(filed, "bucket", group_rows).write.partitionBy("bucket")
+    writer.options(**_EXPLICIT_NULLS).json(path)
+    Folder(lines.sparkSession, path).write_text(_BUCKET_COUNT_FILE, str(n_buckets))
+
+
+def read_by_job(spark: SparkSession, path: str, columns: str, job_id: str | None) -> DataFrame:
+    """Read what :func:`write_by_job` wrote: all of it, or one job from its bucket alone."""
+    reader, folder = spark.read.schema(columns), Folder(spark, path)
+    if job_id is None:
+        return reader.json(path, recursiveFileLookup=True)
+    bucket = _bucket(F.lit(job_id), int(folder.read_text(_BUCKET_COUNT_FILE)))
+    folder /= f"bucket={spark.range(1).select(bucket).first()[0]}"
+    lines = reader.json(folder.path).where(F.col("job_id") == job_id) if folder.exists() else None
+    if lines is None or lines.isEmpty():
+        raise LookupError(f"Job {job_id} not found")
+    return lines
 
 
 def preview_jobs(rows: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
@@ -114,5 +131,5 @@ def write_previews(previews: DataFrame, path: str) -> None:
     previews.groupBy("job_id").agg(records).write.options(**_EXPLICIT_NULLS).json(path)
 
 
-def _bucket(job_id: Column) -> Column:
-    return F.pmod(F.hash(job_id), F.lit(_EXPORT_BUCKETS))
+def _bucket(job_id: Column, n_buckets: int) -> Column:
+    return F.pmod(F.hash(job_id), F.lit(n_buckets))

@@ -176,6 +176,15 @@ def process_upload_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.processed_uploads.read().select("request_id", "row_id", F.inline("cells"))
 
 
+def export_processed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export every request's processed rows as JSON records, and return what the files hold."""
+    warehouse, rows = Warehouse.scratch(spark), read_input(spark, data_dir, "upload_rows")
+    requests.store_requests(read_input(spark, data_dir, "process_requests"), rows, warehouse)
+    folder = (warehouse.exports / "processed").path
+    requests.export_processed(warehouse.processed_uploads.read(), folder)
+    return requests.read_processed_export(spark, folder)
+
+
 def _uploads(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return read_input(spark, data_dir, "upload_rows").select("row_id", "job_id", *columns)
 

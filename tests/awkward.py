@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from holdfast.columns import DATA_COLUMNS
-from holdfast.plans.requests import ENCODING_OPTIONS, MISSING_OPTIONS, SCALING_OPTIONS
+from holdfast.operators.choices import OPTIONS
 from holdfast.sources.inputs import SCHEMAS
 
 _rng = random.Random(5)
@@ -98,7 +98,7 @@ def _upload_rows() -> list[tuple]:
 def _process_requests() -> list[tuple]:
     jobs = ["Big", "y-or-n", "three", "many", "single", "flat"]
     drops = [None, [], ["town"], ["contract", "support_calls", None, "nope", "contract"], ["Town"]]
-    options = list(itertools.product(MISSING_OPTIONS, ENCODING_OPTIONS, SCALING_OPTIONS))
+    options = list(itertools.product(*OPTIONS.values()))
     rows = [
         (_pick(jobs), _pick(["Churn"] * 8 + list(DATA_COLUMNS)), *choice, _pick(drops))
         for choice in options * 2

@@ -11,6 +11,7 @@ from fractions import Fraction
 import numpy as np
 
 from holdfast.columns import DATA_COLUMNS, NUMERIC_FEATURES, TEXT_FEATURES
+from holdfast.operators.choices import OPTIONS
 
 
 def parse_csv(text: str | None) -> tuple[list[str], list[dict]] | None:
@@ -90,21 +91,66 @@ def process_request(request: dict, upload_rows: list[dict]) -> list[dict]:
     """The processed cells of one valid request, worked out in exact fractions."""
     names = [name for name in DATA_COLUMNS if name not in (request["drop_cols"] or [])]
     rows = [row for row in upload_rows if row["job_id"].lower() == request["job_id"].lower()]
-    if request["handling_missing"] == "drop":
+    return [
+        {
+            "request_id": request["request_id"],
+            "row_id": row["row_id"],
+            "column_name": name if category is None else f"{name}_{category}",
+            "num_value": None if isinstance(value, str) else float(value),
+            "text_value": value if isinstance(value, str) else None,
+        }
+        for row, name, category, value in _processed(rows, names, NUMERIC_FEATURES, request)
+    ]
+
+
+def process_session(session: dict) -> list[dict]:
+    """The processed cells of one uploaded file, or the one row that says why it is refused."""
+
+    def result(status, record_no=0, name="", customer=None, value=None, category=None) -> dict:
+        return {
+            "session_id": session["session_id"],
+            "record_no": record_no,
+            "column_name": name,
+            "status": status,
+            "customerid": customer,
+            "num_value": None if isinstance(value, str | None) else float(value),
+            "text_value": value if isinstance(value, str) else category,
+        }
+
+    parsed = (session["file_name"] or "").endswith(".csv") and parse_csv(session["csv_data"])
+    if not parsed:
+        return [result("bad_file")]
+    if any(session[option] not in ways for option, ways in OPTIONS.items()):
+        return [result("bad_option")]
+    header, texts = parsed
+    names = {name.lower().replace(" ", "_") for name in header} - {"customerid"}
+    if (session["target_column"] or "").lower() not in names:
+        return [result("bad_target")]
+    numeric = [c for c in names if all(t[c] is None or number(t[c]) is not None for t in texts)]
+    rows = [t | {c: number(t[c]) for c in numeric} | {"No": n} for n, t in enumerate(texts, 1)]
+    return [
+        result("processed", row["No"], name, row.get("customerid"), value, category)
+        for row, name, category, value in _processed(rows, names, numeric, session)
+    ] or [result("no_data")]
+
+
+def _processed(rows: list[dict], names, numeric, choices: dict) -> list[tuple]:
+    """Each non-null cell's row, column, category if it is an indicator, and value."""
+    if choices["handling_missing"] == "drop":
         rows = [row for row in rows if all(row[name] is not None for name in names)]
     table = {
-        name: _filled([_exact(row[name]) for row in rows], name, request["handling_missing"])
-        for name in names
+        c: _filled([_exact(row[c]) for row in rows], c in numeric, choices["handling_missing"])
+        for c in names
     }
-    target_name = request["target_column"].lower()
+    target_name = choices["target_column"].lower()
     target = _converted(table.pop(target_name))
 
-    result = {target_name: target}
+    result = {(target_name, None): target}
     for name, values in table.items():
-        method = "none" if name in NUMERIC_FEATURES else request["encoding_method"]
+        method = "none" if name in numeric else choices["encoding_method"]
         found = sorted(set(_present(values)))
         if method == "onehot":
-            result |= {f"{name}_{v}": [1 if x == v else None for x in values] for v in found}
+            result |= {(name, v): [1 if x == v else None for x in values] for v in found}
             continue
         if method == "label":
             values = [None if x is None else Fraction(found.index(x)) for x in values]
@@ -112,16 +158,10 @@ def process_request(request: dict, upload_rows: list[dict]) -> list[dict]:
             seen = {v: _present(t for x, t in zip(values, target) if x == v) for v in found}
             means = {v: statistics.mean(t) for v, t in seen.items() if t and not _is_text(t)}
             values = [means.get(x) for x in values]
-        result[name] = _scaled(values, request["scaling_method"])
+        result[name, None] = _scaled(values, choices["scaling_method"])
     return [
-        {
-            "request_id": request["request_id"],
-            "row_id": row["row_id"],
-            "column_name": name,
-            "num_value": None if isinstance(value, str) else float(value),
-            "text_value": value if isinstance(value, str) else None,
-        }
-        for name, values in result.items()
+        (row, *column, value)
+        for column, values in result.items()
         for row, value in zip(rows, values)
         if value is not None
     ]
@@ -192,13 +232,13 @@ def _is_text(values: list) -> bool:
     return any(isinstance(value, str) for value in values)
 
 
-def _filled(values: list, name: str, strategy: str) -> list:
+def _filled(values: list, is_numeric: bool, strategy: str) -> list:
     present, fill = _present(values), None
     if strategy == "constant":
-        fill = Fraction(0) if name in NUMERIC_FEATURES else "missing"
+        fill = Fraction(0) if is_numeric else "missing"
     elif strategy == "mode" and present:
         fill = min(Counter(present).items(), key=lambda pair: (-pair[1], pair[0]))[0]
-    elif strategy in ("mean", "median") and present and name in NUMERIC_FEATURES:
+    elif strategy in ("mean", "median") and present and is_numeric:
         fill = getattr(statistics, strategy)(present)
     return [fill if value is None else value for value in values]
 

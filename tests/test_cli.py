@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from holdfast import cli
@@ -46,3 +48,31 @@ def test_an_uploaded_file_can_be_processed(holdfast, warehouse, tmp_path):
 def test_a_stream_catches_up_and_ends(holdfast, warehouse, awkward_dir):
     holdfast("stream", "retrain-signal", "--inputs", awkward_dir)
     assert not warehouse.model_status.read().where("status = 'retrain'").isEmpty()
+
+
+@pytest.fixture
+def members(tmp_path):
+    """A made-up file with text ids and columns of its own. The young leave."""
+    ages = enumerate([*range(20, 70)] * 4)
+    lines = [f"{n}-VHV,{'FM'[n % 2]},{age},{'Yes' if age < 40 else 'No'}" for n, age in ages]
+    (tmp_path / "members.csv").write_text("\n".join(["CustomerID,Gender,Age,Churn", *lines]))
+    return tmp_path / "members.csv"
+
+
+def test_text_ids_reach_the_prediction_log(spark, holdfast, warehouse, members):
+    ingest = ("ingest", members, "--schema", "age int", "--single-line")
+    for command in (ingest, ("train", "--c", 1, "--holdout", 20), ("deploy",), ("score",)):
+        holdfast(*command, "--id-type", "string")
+    logged = spark.read.parquet(warehouse.predictions.folder.path)
+    predicted = dict(logged.select("customerid", "predicted").collect())
+    assert (len(predicted), predicted["0-VHV"], predicted["49-VHV"]) == (200, 1, 0)
+
+
+@pytest.mark.parametrize("family", ["linear", "random_forest"])
+def test_one_file_is_trained_deployed_and_scored_by_its_own_columns(holdfast, members, family):
+    batch = members.with_name("batch.csv")
+    batch.write_text("age,extra,customerid,gender\n22,x,young,other\n65,y,old,F")
+    settings = ("--families", family, "--search", 1, "--depth", 4, 6, "--scaling-method", "robust")
+    assert "trained" in holdfast("train-file", members, "--session", 7, *settings)
+    table = holdfast("score-file", batch, "--session", 7, "--batch", 1).replace(" ", "")
+    assert re.findall(r"scored\|(\w+)\|.*\|(\d)\|", table) == [("young", "1"), ("old", "0")]

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from holdfast.columns import DATA_COLUMNS, NUMERIC_FEATURES
 from holdfast.plans import requests
-from holdfast.queries.preparation import process_upload_requests
+from holdfast.queries.preparation import export_processed_records, process_upload_requests
 from holdfast.queries.preparation_sql import VALIDATE_PROCESS_REQUESTS
 from holdfast.sources.inputs import read_input
 from tests import by_hand
@@ -61,3 +62,27 @@ def test_a_rerun_completes_cells_previews_and_receipts_once(
     for request_id, preview in previews:
         first_rows = [row for _, row in sorted(tables[request_id].items())[:10]]
         assert json.loads(preview) == [pytest.approx(row, abs=1e-9) for row in first_rows]
+
+
+def test_exported_records_hold_every_cell_and_explicit_nulls(spark, awkward_dir):
+    asked = {request["request_id"]: request for request in sql_records(_ACCEPTED, awkward_dir)}
+    rows = {row["row_id"]: row for row in sql_records("FROM upload_rows", awkward_dir)}
+    cells = defaultdict(dict)
+    for cell in processed_by_hand(awkward_dir):
+        value = cell["text_value"] if cell["num_value"] is None else cell["num_value"]
+        cells[cell["request_id"], cell["row_id"]][cell["column_name"]] = value
+
+    lines = export_processed_records(spark, awkward_dir).collect()
+
+    sizes = Counter(line.request_id for line in lines)
+    assert cells.keys() <= {(line.request_id, line.row_id) for line in lines}
+    for line in lines:
+        request, row, record = asked[line.request_id], rows[line.row_id], json.loads(line.record)
+        names = set(DATA_COLUMNS) - set(request["drop_cols"] or [])
+        if request["encoding_method"] == "onehot":
+            names &= {*NUMERIC_FEATURES, request["target_column"].lower()}
+        assert (line.job_id, line.request_rows) == (row["job_id"], sizes[line.request_id])
+        assert record.pop("customerid") == row["customerid"]
+        assert record.pop("load_date") == str(row["load_date"])
+        expected = dict.fromkeys(names) | cells[line.request_id, line.row_id]
+        assert record == pytest.approx(expected, abs=1e-9)

@@ -14,6 +14,7 @@ from holdfast.models import families
 from holdfast.models.linear import LinearLearner
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet
+from holdfast.models.trees import TreeLearner, best_round
 from holdfast.operators.splitting import split_by_customer
 from holdfast.plans import job_training, training
 from holdfast.plans.training import Study
@@ -60,8 +61,8 @@ def test_logistic_weights_minimize_their_objective(spark, request, tables):
         pytest.param("churn", "if(tenure > 20, 0, 1)", id="separable"),
     ],
 )
-def test_hard_data_does_not_stall_the_logistic_fit(spark, small_dir, column, value):
-    customers = cleaned_customers(spark, small_dir).withColumn("side", F.lit("train"))
+def test_hard_data_does_not_stall_the_logistic_fit(spark, medium_dir, column, value):
+    customers = cleaned_customers(spark, medium_dir).withColumn("side", F.lit("train"))
     churner = customers.where("churn = 1").first().row_id
     rows = customers.withColumn(column, F.expr(value.format(churner=churner)))
     model = LinearLearner(TrainingSet(rows)).logistic({"c": 13}).model
@@ -93,6 +94,39 @@ def test_every_fit_of_the_sweep_is_optimal_saved_and_logged(spark, small_dir, wa
         assert run.end_ms > run.start_ms
 
 
+def test_every_model_of_the_sweep_finds_churners(spark, medium_dir):
+    report = queries.train_logistic_sweep(spark, medium_dir).collect()
+    assert sorted(run.c for run in report) == list(families.C_VALUES)
+    assert min(run.f1_score for run in report) >= 0.45
+
+
+def test_thousands_of_meaningless_towns_do_not_mislead_the_trees(spark, medium_dir):
+    noise = F.pmod(F.xxhash64("row_id"), F.lit(5000)).cast("string")
+    customers = cleaned_customers(spark, medium_dir).withColumn("town", noise)
+    learner = TreeLearner(TrainingSet(split_by_customer(customers)))
+    for name, least_area in (("decisiontree", 0.75), ("randomforest", 0.78)):
+        family = families.FAMILIES[name]
+        fit = family.fit(learner, family.defaults)
+        assert by_hand.roc_area(records(fit.holdout)) >= least_area
+        assert fit.model.importances().orderBy("feature_rank").first().feature != "town"
+
+
+def test_a_tree_obeys_both_its_leaf_and_its_split_size(spark):
+    # Only the first of 40 customers leaves, so the one useful split is as lopsided as can be.
+    columns = ("id AS row_id", "id AS customerid", "'train' AS side", "int(id = 0) AS churn")
+    rows = TrainingSet(spark.range(40).selectExpr(*columns, "sign(id) AS tenure"))
+    learner = TreeLearner(rows)
+    for least_split, shares in ((40, {0, 1}), (41, {1 / 40})):
+        params = {"max_depth": 3, "min_samples_leaf": 1, "criterion": "gini"}
+        model = learner.decision_tree(params | {"min_samples_split": least_split}).model
+        assert {row.probability for row in model.score(rows.rows).collect()} == shares
+
+
+def test_boosting_waits_for_a_gain_as_long_as_its_patience_lasts():
+    losses = [0.9, 0.8, 0.81, 0.82, 0.7, 0.7, 0.71]
+    assert [best_round(losses, patience) for patience in (1, 2, 3, 50)] == [2, 2, 5, 5]
+
+
 def test_a_tree_gives_each_leaf_its_training_churn_share(spark, medium_dir):
     rows = records(queries.train_decision_tree(spark, medium_dir))
     leaves = defaultdict(list)
@@ -234,14 +268,16 @@ def test_each_upload_gets_its_own_best_model(spark, small_dir):
         assert [row["probability"] for row in found] == pytest.approx(expected, abs=1e-4)
 
 
-def test_both_routes_log_and_save_the_same_runs(spark, awkward_dir, tmp_path):
+def test_an_upload_gets_the_same_models_in_one_block_or_many(spark, awkward_dir, tmp_path):
     uploads = read_input(spark, awkward_dir, "upload_rows")
     rows = job_training.labelled_jobs(uploads.where(F.col("job_id").isin("big", "y-or-n")))
     direct, spread = (Warehouse(spark, str(tmp_path / name)) for name in ("direct", "spread"))
-    job_training.train_jobs(rows, direct, "jobs", "linear,random_forest")
-    job_training.train_jobs(rows, spread, "jobs", ["linear", "random_forest"], max_small_rows=0)
+    job_training.train_jobs(rows, direct, "jobs", "linear,random_forest", search=1)
+    both = ["linear", "random_forest"]
+    job_training.train_jobs(rows.repartition(5), spread, "jobs", both, search=1, block_cost=1500)
 
-    fitting = records(rows.where("job_id = 'big' AND side = 'train'"))
+    big, probabilities = rows.where("job_id = 'big'"), defaultdict(list)
+    fitting = side(records(big), "train")
     for warehouse in (direct, spread):
         assert [row.job_id for row in warehouse.untrainable_jobs.read().collect()] == ["y-or-n"]
         runs = warehouse.runs.read().collect()
@@ -251,24 +287,21 @@ def test_both_routes_log_and_save_the_same_runs(spark, awkward_dir, tmp_path):
             if "c" in run.params:
                 weights = dict(model.weights.collect())
                 assert_near_the_minimum(fitting, weights, int(run.params["c"]))
-            else:
-                scored = records(model.score(rows.where("job_id = 'big'")))
-                assert holdout_f1(scored) == pytest.approx(run.metrics["f1_score"])
-    assert {run.run_id for run in direct.runs.read().collect()} == {run.run_id for run in runs}
-
+            scored = records(model.score(big).orderBy("row_id"))
+            assert holdout_f1(scored) == pytest.approx(run.metrics["f1_score"])
+            probabilities[run.run_id].append([row["probability"] for row in scored])
+    for in_one, in_many in probabilities.values():
+        assert in_one == pytest.approx(in_many, abs=1e-4)
 
-def test_a_small_uploads_forest_ranks_held_out_churners_first(spark, medium_dir, tmp_path):
-    customers = split_by_customer(cleaned_customers(spark, medium_dir))
-    rows = customers.withColumn("job_id", F.lit("all"))
-    stores = [Warehouse(spark, str(tmp_path / name)) for name in ("once", "reordered")]
-    for warehouse, layout in zip(stores, (rows, rows.repartition(5))):
-        job_training.train_jobs(layout, warehouse, "jobs", "random_forest")
-    once, reordered = (ModelStore.of(w).load(w.runs.read().first().run_id) for w in stores)
 
-    assert once == reordered
-    scored = records(once.score(rows))
-    assert by_hand.roc_area(side(scored, "holdout")) >= 0.83
-    assert holdout_f1(scored) == pytest.approx(stores[0].runs.read().first().metrics["f1_score"])
+def test_an_upload_with_an_id_like_column_reaches_the_minimum(spark, small_dir, warehouse):
+    rows = split_by_customer(cleaned_customers(spark, small_dir)).withColumns(
+        {"job_id": F.lit("all"), "town": F.col("row_id").cast("string")}
+    )
+    job_training.train_jobs(rows, warehouse, "jobs")
+    run = warehouse.runs.read().where("params.c = 13").first()
+    weights = dict(ModelStore.of(warehouse).load(run.run_id).weights.collect())
+    assert_near_the_minimum(side(records(rows), "train"), weights, c=13)
 
 
 def test_processed_requests_train_like_the_rows_that_they_came_from(spark, small_dir, tmp_path):
@@ -285,8 +318,9 @@ def test_processed_requests_train_like_the_rows_that_they_came_from(spark, small
     job_training.train_jobs(job_training.labelled_jobs(uploads), direct, "jobs")
 
     best = queries.train_processed_requests(spark, str(tmp_path)).orderBy("request_id")
-    plain, one_hot, by_target = best.drop("request_id").collect()
-    assert plain == one_hot == job_training.best_job_runs(direct, "jobs").first()[2:]
+    plain, one_hot, by_target, numeric = best.drop("request_id").collect()
+    assert plain == one_hot == ("trained", *job_training.best_job_runs(direct, "jobs").first()[2:])
+    assert (numeric.status, numeric.f1_score) == ("untrainable", None)
     assert by_target.n_rows == plain.n_rows and by_target.f1_score > 0.4
 
 
