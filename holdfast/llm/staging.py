@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.operators.joins import lookup_stored
-from holdfast.session import scratch_folder, shared_folder
+from holdfast.session import shared_folder, stored
 from holdfast.sources.folders import Folder
 
 Stage = Callable[[DataFrame], DataFrame]
@@ -28,7 +28,7 @@ _DRAWS = 1 << 62
 
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to a new table that stays in the shared folder, and read them from there."""
-    return _written(rows, scratch_folder(rows.sparkSession, "table"))
+    return _written(rows)
 
 
 @contextmanager
@@ -64,13 +64,12 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw <= int(share * _DRAWS)).orderBy(draw, *rows.columns).limit(size)
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Once the table is written its shuffle files are of no use, so Spark is told to free them."""
     spark = rows.sparkSession
     before = spark.conf.get(_RELEASE_SHUFFLES, "false")
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        return stored(rows, path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
