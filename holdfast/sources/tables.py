@@ -24,7 +24,7 @@ from holdfast.sources.folders import Folder
 
 _COMMIT = "commit"
 _SCHEMA_FILE = "_schema.json"
-_COMPACTED = "compacted."
+_COMPACTED = re.compile(r"compacted\.(?P<level>\d+)\.(?P<first>\d+)\.")
 
 
 class Table:
@@ -140,6 +140,9 @@ class KeyedTable(Table):
 
     By default the latest write of a key wins. ``merge`` replaces that rule; it reduces rows to one
     per key and must accept its own output again.
+
+    Writes are compacted by level: many new ones into one, and many of those into one again. A
+    large table is thus seldom rewritten, however many small upserts it gets.
     """
 
     COMPACT_AFTER = 64
@@ -159,18 +162,21 @@ class KeyedTable(Table):
         """Insert or update ``rows``, which hold each key once, unless ``label`` was written."""
         with self._write_lock:
             written = self.append(rows, label)
-            if len(self._live_commits()) > self.COMPACT_AFTER:
-                self.compact()
+            while len(newest := self._newest_level()) > self.COMPACT_AFTER:
+                self._compact(newest)
             return written
 
     def compact(self) -> None:
         """Write the merged rows, so that later reads skip all earlier writes."""
         with self._write_lock:
-            self.append(self.read(), f"{_COMPACTED}{uuid.uuid4().hex}")
+            if live := self._live_commits():
+                self._compact(live)
 
     def read(self, before: str | None = None) -> DataFrame:
         """The current row of every key, now or before the write labelled ``before``."""
-        commits = self._live_commits(before)
+        return self._merged(self._live_commits(before))
+
+    def _merged(self, commits: Sequence[str]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) <= 1:
             return rows.drop(_COMMIT)
@@ -179,11 +185,33 @@ class KeyedTable(Table):
         latest = F.max_by(F.struct(*rows.drop(_COMMIT).columns), _COMMIT)
         return rows.groupBy(*self._keys).agg(latest.alias("latest")).select("latest.*")
 
+    def _compact(self, commits: Sequence[str]) -> None:
+        """Replace the newest live ``commits`` by one, whose label says where they began."""
+        level = max(map(_level_of, commits)) + 1
+        label = f"compacted.{level}.{_number_of(commits[0])}.{uuid.uuid4().hex}"
+        self.append(self._merged(commits), label)
+
+    def _newest_level(self) -> list[str]:
+        live = self._live_commits()
+        return [commit for commit in live if _level_of(commit) == _level_of(live[-1])]
+
     def _live_commits(self, before: str | None = None) -> list[str]:
-        commits = self._commits(before)
-        compacted = [i for i, c in enumerate(commits) if _label_of(c).startswith(_COMPACTED)]
-        return commits[max(compacted, default=0) :]
+        live = []
+        for commit in self._commits(before):
+            if compacted := _COMPACTED.match(_label_of(commit)):
+                live = [older for older in live if _number_of(older) < int(compacted["first"])]
+            live.append(commit)
+        return live
 
 
 def _label_of(commit: str) -> str:
     return commit.partition("-")[2]
+
+
+def _number_of(commit: str) -> int:
+    return int(commit.partition("-")[0].partition("=")[2])
+
+
+def _level_of(commit: str) -> int:
+    compacted = _COMPACTED.match(_label_of(commit))
+    return int(compacted["level"]) if compacted else 0
