@@ -66,7 +66,7 @@ def sample_drift(
     return complete.select(*series, "p_value", "drifted")
 
 
-def model_checks(monitored: DataFrame, log: DataFrame, column_tests: DataFrame) -> DataFrame:
+def model_checks(monitored: DataFrame, accuracies: DataFrame, column_tests: DataFrame) -> DataFrame:
     """One row per monitored model with its accuracy, its drift, and whether to ``alert``."""
     drifted_share = F.count_if("drifted") / F.count("*")
     dataset_drift = column_tests.groupBy("model_name").agg(
@@ -75,7 +75,7 @@ def model_checks(monitored: DataFrame, log: DataFrame, column_tests: DataFrame)
     )
     return (
         thresholds(monitored)
-        .join(accuracy_by(log, "model_name"), "model_name", "left")
+        .join(accuracies, "model_name", "left")
         .join(dataset_drift, "model_name")
         .select(
             "model_name",

@@ -26,6 +26,13 @@ def accuracy_by(log: DataFrame, *keys: Column | str) -> DataFrame:
     return counts.withColumn("accuracy", F.col("n_correct") / F.col("sample_count"))
 
 
+def summed_accuracy(parts: DataFrame) -> DataFrame:
+    """Add up each model's results of :func:`accuracy_by` over several parts of the log."""
+    sums = [F.sum(name).alias(name) for name in ("sample_count", "n_correct")]
+    counts = parts.groupBy("model_name").agg(*sums)
+    return counts.withColumn("accuracy", F.col("n_correct") / F.col("sample_count"))
+
+
 def performance(log: DataFrame) -> DataFrame:
     """Each model's accuracy, confusion counts, precision and recall."""
     counts = log.groupBy("model_name").agg(

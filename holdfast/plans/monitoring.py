@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from holdfast.operators import health
 from holdfast.operators.cleaning import clean_customers
+from holdfast.operators.predictions import accuracy_by
 from holdfast.operators.registry import REGISTERED_NAME
 from holdfast.plans.deployment import deploy_best
 from holdfast.plans.training import Study, train_sweep
@@ -30,11 +31,16 @@ _RUN_SCHEMA = """
 
 @dataclass(frozen=True)
 class Watched:
-    """What monitoring looks at. ``log`` is ``None`` while no prediction log exists."""
+    """What monitoring looks at. ``log`` is ``None`` while no prediction log exists.
+
+    Where the log's ``latest`` predictions and ``accuracies`` are at hand, it is not read itself.
+    """
 
     monitored: DataFrame
     log: DataFrame | None
     customers: DataFrame
+    latest: DataFrame | None = None
+    accuracies: DataFrame | None = None
 
     @classmethod
     def from_inputs(cls, spark: SparkSession, data_dir: str) -> Watched:
@@ -102,8 +108,11 @@ def retrain_if_needed(
 
 def _check(watched: Watched) -> tuple[DataFrame, DataFrame]:
     """The checks of the models, and the tests of single columns behind them."""
-    tests = materialize(health.sample_drift(watched.monitored, watched.log, watched.customers))
-    return health.model_checks(watched.monitored, watched.log, tests), tests
+    log, latest, accuracies = watched.log, watched.latest, watched.accuracies
+    if latest is None or accuracies is None:
+        latest, accuracies = log, accuracy_by(log, "model_name")
+    tests = materialize(health.sample_drift(watched.monitored, latest, watched.customers))
+    return health.model_checks(watched.monitored, accuracies, tests), tests
 
 
 def _check_and_publish(watched: Watched, warehouse: Warehouse, label: str) -> None:

@@ -107,6 +107,7 @@ class Warehouse:
         self.drift_reference = Table(at / "drift_reference")
         self.load_histograms = Table(at / "load_histograms", partition_by="load_date")
         self.load_drift = KeyedTable(at / "load_drift", ["load_date", "feature"])
+        self.log_summaries = at / "log_summaries"
 
         self.exports = at / "exports"
         self.stream_checkpoints = at / "stream_checkpoints"

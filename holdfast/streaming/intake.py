@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from holdfast.operators.cleaning import unseen_rows
+from holdfast.operators.joins import lookup
 from holdfast.plans.uploads import upload_receipts, upload_records
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
@@ -30,13 +32,16 @@ def deduplicate_customers(
 
     With no limit on lateness, a state store would have to hold every row forever, and would take
     all copies of a row in one task. Instead each batch is reduced before it shuffles, and is then
-    checked against the stored rows of just the loads that it touches.
+    checked against just those stored rows that share a load and a hash with one of its own.
     """
     table = warehouse.distinct_customers
 
     def handle(arrived: DataFrame, label: str) -> None:
         stored = table.read_partitions_of(arrived) if table.exists() else arrived.limit(0)
-        fresh = unseen_rows(arrived, stored)
+        digest = F.xxhash64(*arrived.columns).alias("_digest")
+        digests = arrived.select(digest).distinct()
+        alike = lookup(stored.select("*", digest), digests, ["_digest"], "semi")
+        fresh = unseen_rows(arrived, alike.drop("_digest"))
         table.append(fresh.hint("rebalance", "load_date"), label)
 
     return start_stream("deduplicate-customers", raw.drop("row_id"), handle, warehouse, every)

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from holdfast.operators.predictions import accuracy_by, latest_predictions, summed_accuracy
 from holdfast.plans.monitoring import Watched, monitor, retrain_if_needed
+from holdfast.sources.tables import KeyedTable
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming.runner import start_stream
 
@@ -33,11 +36,21 @@ def start_checks(
     monitor_every: str | None = MONITOR_EVERY,
     retrain_every: str | None = RETRAIN_EVERY,
 ) -> list[StreamingQuery]:
-    """Start both checks. The stream ``log`` only wakes them; ``watched`` gives the whole tables."""
+    """Start both checks on the stream ``log``; ``watched`` gives the other tables.
+
+    Each adds only the new log rows to its own summaries, since the two run at different paces.
+    """
 
     def on_schedule(name: str, job: Callable, every: str | None) -> StreamingQuery:
-        def handle(_arrived: DataFrame, label: str) -> None:
-            job(watched(), warehouse, label)
+        own = warehouse.log_summaries / name
+        latest = KeyedTable(own / "latest", ["customerid", "model_name"], latest_predictions)
+        accuracies = KeyedTable(own / "accuracies", ["model_name"], summed_accuracy)
+
+        def handle(arrived: DataFrame, label: str) -> None:
+            latest.upsert(latest_predictions(arrived), label)
+            accuracies.upsert(accuracy_by(arrived, "model_name"), label)
+            tables = replace(watched(), latest=latest.read(), accuracies=accuracies.read())
+            job(tables, warehouse, label)
 
         return start_stream(name, log, handle, warehouse, every)
 
