@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from holdfast.columns import LABEL
 from holdfast.functions.text import normalized, to_number
 from holdfast.operators import cells, documents
 from holdfast.operators.choices import OPTIONS
@@ -38,6 +39,13 @@ def session_of_file(spark: SparkSession, path: str, session_id: int, **settings)
     return file.select(*[F.lit(given.get(f.name)).cast(f.dataType).alias(f.name) for f in fields])
 
 
+def sessions_of_uploads(files: DataFrame, target: str = LABEL, **options: str) -> DataFrame:
+    """Plain uploads as sessions named by their job ids. Each option defaults to its first value."""
+    chosen = {name: F.lit(options.get(name, ways[0])) for name, ways in OPTIONS.items()}
+    named = files.withColumnRenamed("job_id", _KEY)
+    return named.withColumns({"target_column": F.lit(target), **chosen})
+
+
 def check_sessions(sessions: DataFrame) -> DataFrame:
     """Add each session's layout, ``load_date`` and ``status``: success, or its first fault."""
     target = F.lower("target_column")

@@ -16,6 +16,14 @@ def process_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return sessions.processed_cells(warehouse)
 
 
+def process_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take every plain upload through processing with inferred types, filling gaps by the mode."""
+    warehouse, files = Warehouse.scratch(spark), read_input(spark, data_dir, "upload_files")
+    uploads = sessions.sessions_of_uploads(files, handling_missing="mode")
+    sessions.process_sessions(uploads, warehouse)
+    return sessions.processed_cells(warehouse).withColumnRenamed("session_id", "job_id")
+
+
 def train_own_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train each file with its user's families, holdout share and ranges, and give every fit."""
     uploads = read_input(spark, data_dir, "guided_sessions")

@@ -51,6 +51,15 @@ def test_sample_files(spark, medium_dir):
     assert_same_rows(found, processed_by_hand(medium_dir))
 
 
+def test_plain_uploads_keep_all_their_columns(spark, awkward_dir):
+    uploads = """
+        SELECT *, job_id AS session_id, 'churn' AS target_column, 'mode' AS handling_missing,
+        'none' AS encoding_method, 'none' AS scaling_method FROM upload_files"""
+    expected = [c for u in sql_records(uploads, awkward_dir) for c in by_hand.process_session(u)]
+    found = own_columns.process_uploaded_files(spark, awkward_dir)
+    assert_same_rows(records(found.withColumnRenamed("job_id", "session_id")), expected)
+
+
 def test_all_options_on_odd_files_stored_once(spark, tmp_path, warehouse, stop_before_writing):
     cases = list(product([ODD_FILE], ["LEFT", "fee_(eur)"], product(*OPTIONS.values())))
     cases += [(None,), ("left\n",), ("left\nyes",), (ODD_FILE, "customerid"), (ODD_FILE, None)]
