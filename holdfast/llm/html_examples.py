@@ -11,8 +11,9 @@ import html
 import random
 import string
 from collections.abc import Sequence
+from itertools import compress
 
-from holdfast.llm.html_blocks import ALL_CUES, CUES, Block, cue_bit, leaf_blocks, tag_bit
+from holdfast.llm.html_blocks import ALL_CUES, CUES, Block, Element, cue_bit, leaf_blocks, tag_bit
 
 Example = tuple[list[Block], list[bool]]
 
@@ -29,7 +30,10 @@ _SEMANTIC_TAGS = {
 
 
 def label_by_markup(blocks: list[Block]) -> Example | None:
-    """Label the blocks of a page's ``article`` that no cue speaks against; None without any."""
+    """Label the blocks of a page's ``article`` that no cue speaks against.
+
+    Teasers and comments may be articles too, so it is None unless all such blocks are in one.
+    """
     against, headline = ALL_CUES & ~cue_bit("content"), tag_bit("h1")
 
     def is_content(path: int) -> bool:
@@ -37,7 +41,14 @@ def label_by_markup(blocks: list[Block]) -> Example | None:
         return bool(path & tag_bit("article")) and not path & against & ~excused
 
     labels = [is_content(block.element.path) for block in blocks]
-    return (blocks, labels) if any(labels) else None
+    articles = {_article_around(block.element) for block in compress(blocks, labels)}
+    return (blocks, labels) if len(articles) == 1 else None
+
+
+def _article_around(element: Element) -> Element:
+    while element.tag != "article":
+        element = element.parent
+    return element
 
 
 def composed_examples(prose: Sequence[str], count: int, seed: int) -> list[Example]:

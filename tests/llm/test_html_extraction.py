@@ -10,7 +10,7 @@ import pytest
 
 from holdfast.llm import bilstm, html_extraction, html_features, queries
 from holdfast.llm.html_blocks import leaf_blocks
-from holdfast.llm.html_examples import composed_examples
+from holdfast.llm.html_examples import composed_examples, label_by_markup
 from holdfast.llm.inputs import read_table
 from holdfast.session import small_frame
 from tests.llm.corpus import stored_rows
@@ -73,6 +73,14 @@ def test_visible_blocks(source, texts):
     assert [block.text for block in leaf_blocks(source)] == texts
 
 
+def test_only_pages_with_one_clear_article_label_themselves():
+    _, labels = label_by_markup(leaf_blocks(f"<article>{ARTICLE}</article>{REMARK}"))
+
+    assert labels == [True] * 4 + [False]
+    assert label_by_markup(leaf_blocks(f"<article>{ARTICLE}</article><article>{REMARK}")) is None
+    assert label_by_markup(leaf_blocks(ARTICLE)) is None
+
+
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(1)
     weights = {name: w.astype(float) for name, w in bilstm.initial_weights(5, 4, 3, 1).items()}
