@@ -11,6 +11,7 @@ before it, and 24 bits of the word's hash. Equal events cost the same, so they a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -82,14 +83,21 @@ class Predictors:
     def __init__(self, table_bits: int, counts: np.ndarray | None = None):
         self._sizes = [1 << max(table_bits - less, 8) for less in _SMALLER_BY]
         self.n_counts = 2 * sum(self._sizes)
-        self.counts = counts
-
-    def add(self, counts: np.ndarray, events: np.ndarray, occurrences: np.ndarray) -> None:
-        """Enter ``events`` into a vector of counts."""
-        nodes, bits = _decisions(events)
-        weights = np.repeat(occurrences.astype(np.float64), 8)
-        for slots in self._slots(events, nodes):
-            np.add.at(counts, 2 * slots + bits, weights)
+        if counts is not None:
+            # A count keeps the upper half of its float32: exact up to 256, and to 1% beyond.
+            self._pairs = counts.view("<u2")[1::2].copy().view("<u4")
+
+    def count(self, batches: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
+        """The counts of one table after another, in one buffer, from events and their numbers."""
+        buffer = np.empty(2 * max(self._sizes))
+        for context, size in zip(_CONTEXTS, self._sizes):
+            counts = buffer[: 2 * size]
+            counts.fill(0)
+            for events, occurrences in batches:
+                nodes, bits = _decisions(events)
+                weights = np.repeat(occurrences.astype(np.float64), 8)
+                np.add.at(counts, 2 * _slots(events, nodes, context, size) + bits, weights)
+            yield counts
 
     def predict(self, events: np.ndarray, leave_out: bool) -> Predictions:
         """All predictors' views of the events' bits. ``leave_out`` hides each bit from itself."""
@@ -97,19 +105,15 @@ class Predictors:
         own_one = bits.astype(np.float32) if leave_out else 0
         own_zero = 1 - own_one if leave_out else 0
         logits, evidence = np.empty((_INPUTS, len(bits)), np.float32), []
-        for row, slots in zip(logits, self._slots(events, nodes)):
-            pairs = self.counts.reshape(-1, 2).take(slots, axis=0)
-            zeros, ones = pairs[:, 0] - own_zero, pairs[:, 1] - own_one
+        for row, context, size, first in zip(logits, _CONTEXTS, self._sizes, offsets(self._sizes)):
+            pairs = self._pairs[first:].take(_slots(events, nodes, context, size))
+            zeros = (pairs << 16).view(np.float32) - own_zero
+            ones = (pairs & 0xFFFF0000).view(np.float32) - own_one
             np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT), out=row)
             evidence.append(zeros + ones)
         gates = _level(evidence[-1]) * _EVIDENCE_LEVELS + _level(evidence[-2])
         return Predictions(logits, gates, nodes, bits)
 
-    def _slots(self, events: np.ndarray, nodes: np.ndarray):
-        for context, size, first in zip(_CONTEXTS, self._sizes, offsets(self._sizes)):
-            home = (scramble(events & np.uint64(context)) >> 1).view(np.int64)
-            yield ((home[:, None] + nodes.reshape(-1, 8) & size - 1) + first).ravel()
-
 
 @dataclass(frozen=True)
 class Predictions:
@@ -197,6 +201,12 @@ def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through >> 1, (through & 1).astype(bool)
 
 
+def _slots(events: np.ndarray, nodes: np.ndarray, context: int, size: int) -> np.ndarray:
+    """Each decision's place in the table of one context."""
+    home = (scramble(events & np.uint64(context)) >> 1).view(np.int64)
+    return ((home[:, None] + nodes.reshape(-1, 8)) & (size - 1)).ravel()
+
+
 def _level(evidence: np.ndarray) -> np.ndarray:
     """0 for an unseen context, then one level more for each fourfold count."""
     return np.minimum(np.log2(3 * evidence + 1.5) / 2, _EVIDENCE_LEVELS - 1).astype(np.uint8)

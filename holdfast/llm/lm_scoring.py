@@ -5,7 +5,7 @@ predictors' tables, and then learn the mixer online, each along its share of the
 model is frozen, so a text's score depends on neither its partition nor its neighbours, and nothing
 is learnt from held-out texts. An add-one unigram model of the words is given as a yardstick.
 
-What is broadcast is bounded by parameters: the tables by ``table_bits`` (72 MB by default), and
+What is broadcast is bounded by parameters: the tables by ``table_bits`` (36 MB by default), and
 the most frequent words by ``common_words``. All other words are looked up by a shuffle join.
 """
 
@@ -70,17 +70,14 @@ def fit_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> Languag
     """Learn from all of ``docs``. Without any, every byte is equally likely."""
     blank = Predictors(table_bits)
 
-    def fill_tables(batches: Batches) -> np.ndarray:
-        counts = np.zeros(blank.n_counts)
-        for events, occurrences in _event_batches(batches):
-            blank.add(counts, events, occurrences)
-        return counts
+    def fill_tables(batches: Batches) -> Iterator[np.ndarray]:
+        return blank.count(list(_event_batches(batches)))
 
-    def learn_mixer(batches: Batches) -> np.ndarray:
+    def learn_mixer(batches: Batches) -> Iterator[np.ndarray]:
         learner = OnlineMixer()
         for events, occurrences in _event_batches(batches):
             learner.learn(predictors.value.predict(events, leave_out=True), occurrences)
-        return learner.summary()
+        yield learner.summary()
 
     with staging(docs.sparkSession) as stage:
         counted = stage(_count_events(docs.select(utf8())))
@@ -239,7 +236,7 @@ def _event_batches(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
     """Per piece, each word's occurrences in all texts (``n``) and in training texts (``c``)."""
-    for piece in pieces(batches, 4 * PIECE_BYTES):
+    for piece in pieces(batches, 2 * PIECE_BYTES):
         words = Words(piece["text"].to_pylist())
         coded = words.values().dictionary_encode()
         codes, size = coded.indices.to_numpy(), len(coded.dictionary)

@@ -84,7 +84,13 @@ def map_batches(
     """``mapInArrow`` for a function that yields plain arrays by column name."""
     prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: (_batch(c, fields) for c in function(batches)), schema)
+
+    def run(batches: Batches) -> Batches:
+        yield from (_batch(columns, fields) for columns in function(batches))
+        # The worker lives on, and would otherwise carry its freed buffers into its next task.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def map_buckets(rows: DataFrame, function: Callable[..., Columns], schema: str) -> DataFrame:
@@ -129,18 +135,21 @@ def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def sum_vectors(
-    rows: DataFrame, function: Callable[[Batches], np.ndarray], length: int, dtype: type
+    rows: DataFrame, function: Callable[[Batches], Iterable[np.ndarray]], length: int, dtype: type
 ) -> np.ndarray:
     """Add up one vector of doubles per partition, and return the sum as ``dtype``.
 
-    Executors add the vectors block by block, so only the sum itself is collected.
+    ``function`` yields its vector in consecutive parts, so it need never hold all of it. Executors
+    add the vectors block by block, and only the sum itself is collected.
     """
 
     def cut(batches: Batches) -> Iterator[Columns]:
-        vector = function(batches)
-        for start in range(0, length, _VECTOR_BLOCK):
-            if (block := vector[start : start + _VECTOR_BLOCK]).any():
-                yield {"start": [start], "block": [block.tobytes()]}
+        origin = 0
+        for part in function(batches):
+            for start in range(0, len(part), _VECTOR_BLOCK):
+                if (block := part[start : start + _VECTOR_BLOCK]).any():
+                    yield {"start": [origin + start], "block": [block.tobytes()]}
+            origin += len(part)
 
     def add(batches: Batches) -> Iterator[Columns]:
         sums: dict[int, np.ndarray] = {}
@@ -154,7 +163,8 @@ def sum_vectors(
     blocks = map_batches(map_batches(rows, cut, schema).repartition("start"), add, schema)
     total = np.zeros(length, dtype)
     for start, block in blocks.collect():
-        total[start : start + _VECTOR_BLOCK] = np.frombuffer(block, dtype)
+        values = np.frombuffer(block, dtype)
+        total[start : start + len(values)] = values
     return total
 
 
