@@ -6,8 +6,6 @@ import random
 from collections import defaultdict
 from itertools import product
 
-import pytest
-
 from holdfast.operators.choices import OPTIONS
 from holdfast.plans import sessions
 from holdfast.queries import own_columns
