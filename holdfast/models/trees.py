@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
+from holdfast.models import pruning
 from holdfast.models.training_set import (
     Fit,
     TrainingSet,
@@ -26,7 +27,7 @@ from holdfast.models.training_set import (
 )
 from holdfast.operators.splitting import SEED, customer_draw
 from holdfast.operators.vectorizing import fit_vocabulary, per_term, sparse_vector, vectorize
-from holdfast.session import materialize, scratch_folder, small_frame
+from holdfast.session import materialize, small_frame
 from holdfast.sources.folders import Folder
 from holdfast.sources.warehouse import Warehouse
 
@@ -153,15 +154,15 @@ class TreeLearner:
         classifier = fit_classifier(hasty, fitting.union(validation))
 
         # MLlib itself stops at the first round without gain, and cannot resume. To wait longer, a
-        # fit is run further, and then repeated up to its best round.
+        # fit is run further, and then cut back to its best round.
         best, patience = classifier.getNumTrees, params["patience"]
         rounds = best + 1
         while rounds < min(best + patience, MAX_BOOSTING_ROUNDS):
             rounds = min(2 * best + patience, MAX_BOOSTING_ROUNDS)
-            longer = fit_classifier(estimator.setMaxIter(rounds), fitting)
-            best = best_round(longer.evaluateEachIteration(validation), patience)
-        if best != classifier.getNumTrees:
-            classifier = fit_classifier(estimator.setMaxIter(best), fitting)
+            classifier = fit_classifier(estimator.setMaxIter(rounds), fitting)
+            best = best_round(classifier.evaluateEachIteration(validation), patience)
+        if best < classifier.getNumTrees:
+            classifier = pruning.first_trees(self._vectors.sparkSession, classifier, best)
         return self._fit_of(classifier, rounds=best)
 
     def _grow(self, estimator: Estimator, params: Mapping) -> Fit:
@@ -173,27 +174,10 @@ class TreeLearner:
         )
         classifier = fit_classifier(estimator, self._vectors)
         if params["min_samples_split"] > 2 * params["min_samples_leaf"]:
-            classifier = self._unsplit(classifier, params["min_samples_split"])
+            spark = self._vectors.sparkSession
+            classifier = pruning.unsplit_small_nodes(spark, classifier, params["min_samples_split"])
         return self._fit_of(classifier)
 
-    def _unsplit(self, classifier: Transformer, least_rows: int) -> Transformer:
-        """Make leaves of smaller nodes. MLlib has no such limit, but saves its nodes as a table."""
-        spark = self._vectors.sparkSession
-        grown, pruned = (Folder(spark, scratch_folder(spark, "trees")) for _ in range(2))
-        classifier.save(grown.path)
-        spark.read.text((grown / "metadata").path).write.text((pruned / "metadata").path)
-        nodes = spark.read.parquet((grown / "data").path)
-        is_forest = "nodeData" in nodes.columns
-        node = F.col("nodeData") if is_forest else F.struct(*nodes.columns)
-        leaf = node.withField("leftChild", F.lit(-1)).withField("rightChild", F.lit(-1))
-        node = F.when(node.rawCount < least_rows, leaf).otherwise(node)
-        nodes = nodes.withColumn("nodeData", node)
-        (nodes if is_forest else nodes.select("nodeData.*")).write.parquet((pruned / "data").path)
-        if is_forest:
-            trees = spark.read.parquet((grown / "treesMetadata").path)
-            trees.write.parquet((pruned / "treesMetadata").path)
-        return type(classifier).load(pruned.path)
-
     def _fit_of(self, classifier: Transformer, **figures: float) -> Fit:
         model = TreeModel(classifier, self._vocabulary, self._features)
         return Fit(model, scored_holdout(classifier, self._vectors), figures)

@@ -7,10 +7,12 @@ from collections import defaultdict
 from functools import partial
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from holdfast.columns import FEATURES
-from holdfast.models import families
+from holdfast.models import families, pruning
 from holdfast.models.linear import LinearLearner
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet
@@ -127,6 +129,24 @@ def test_boosting_waits_for_a_gain_as_long_as_its_patience_lasts():
     assert [best_round(losses, patience) for patience in (1, 2, 3, 50)] == [2, 2, 5, 5]
 
 
+def test_boosted_trees_that_are_cut_back_equal_a_shorter_fit(spark):
+    features = array_to_vector(F.array(F.col("id") % 7, F.col("id") % 11)).alias("features")
+    rows = spark.range(300, numPartitions=1).select(features, F.expr("int(id % 77 < 30) AS label"))
+    longer, shorter = (GBTClassifier(maxIter=n, maxDepth=2, seed=1).fit(rows) for n in (5, 3))
+    cut = pruning.first_trees(spark, longer, 3)
+    assert cut.transform(rows).collect() == shorter.transform(rows).collect()
+
+
+def test_a_study_records_the_nulls_of_every_column_once(spark, awkward_dir, warehouse):
+    rows = TrainingSet(split_by_customer(cleaned_customers(spark, awkward_dir)))
+    for _ in range(2):
+        training.report_gaps(rows, warehouse, Study("gaps"))
+    customers = records(rows.rows.drop("side"))
+    expected = [(name, sum(row[name] is None for row in customers)) for name in customers[0]]
+    report = warehouse.training_gaps.read().select("column_name", "n_nulls")
+    assert sorted(report.collect()) == sorted(expected)
+
+
 def test_a_tree_gives_each_leaf_its_training_churn_share(spark, medium_dir):
     rows = records(queries.train_decision_tree(spark, medium_dir))
     leaves = defaultdict(list)
