@@ -60,7 +60,9 @@ def fit_logistic(examples: DataFrame, wanted: DataFrame, block_cost: int = BLOCK
     while not fits.where(is_open).isEmpty():
         if shared_blocks is None:
             shared_blocks = stored(blocks.where(F.col("n_blocks") > 1))
-        states = fits.where(is_open).select("job_id", "unfinished")
+        # One row per job, with a state for each c, so that a block goes to Python only once.
+        listed = F.collect_list("unfinished").alias("unfinished")
+        states = fits.where(is_open).groupBy("job_id").agg(listed)
         sums = lookup_stored(shared_blocks, states, ["job_id"], "inner").mapInArrow(
             _block_sums, "job_id string, c double, part binary"
         )
@@ -248,13 +250,12 @@ def _fit_in_place(block: _Block, fits: Iterator[_Fit]) -> Iterator[_Fit]:
 def _block_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each fit's sums, added up over the consecutive blocks of its job before they are shuffled."""
     for job_id, of_job in groupby(_each_block(batches), lambda item: item["job_id"]):
-        parts, number = {}, None
+        parts = {}
         for item in of_job:
-            if item["block"] != number:
-                block, number = _Block(item["rows"]), item["block"]
-            fit = pickle.loads(item["unfinished"])
-            sums = block.sums(fit)
-            parts[fit.c] = fit, (parts[fit.c][1] + sums if fit.c in parts else sums)
+            block = _Block(item["rows"])
+            for fit in map(pickle.loads, item["unfinished"]):
+                sums = block.sums(fit)
+                parts[fit.c] = fit, (parts[fit.c][1] + sums if fit.c in parts else sums)
         records = [{"job_id": job_id, "c": c, "part": pickle.dumps(p)} for c, p in parts.items()]
         yield pa.RecordBatch.from_pylist(records)
 
