@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL
 from holdfast.models import families
+from holdfast.models.preparation import Recipe
 from holdfast.models.store import ModelStore, ServedModel
 from holdfast.models.training_set import TrainingSet
 from holdfast.operators.choices import OPTIONS
@@ -25,6 +26,7 @@ from holdfast.plans import (
     guided,
     job_training,
     monitoring,
+    pooling,
     requests,
     scoring,
     session_models,
@@ -190,8 +192,8 @@ def _guided(warehouse: Warehouse, options: Options) -> DataFrame:
     """Go from uploaded files to exported predictions in one run."""
     files = _input(warehouse, options, "upload_files")
     batches = _input(warehouse, options, "score_batches")
-    study = _study(options)
-    return guided.upload_to_predictions(files, batches, warehouse, study, options.families)
+    study, recipe = _study(options), Recipe(options.missing, options.encoding, options.scaling)
+    return guided.upload_to_predictions(files, batches, warehouse, study, options.families, recipe)
 
 
 def _stream(warehouse: Warehouse, options: Options) -> None:
@@ -230,7 +232,10 @@ def _upload_rows(warehouse: Warehouse, options: Options) -> DataFrame:
     """The input table of upload rows, or else what the ``upload`` command has stored."""
     if input_exists(warehouse.spark, options.inputs, "upload_rows"):
         return _input(warehouse, options, "upload_rows")
-    return uploads.stored_upload_rows(warehouse)
+    records = warehouse.upload_records.read()
+    features = pooling.common_features(records)
+    logging.getLogger("holdfast").info("Uploads are read by the columns %s", features.names)
+    return pooling.upload_rows(records, features)
 
 
 def _uploads_own(warehouse: Warehouse) -> Warehouse:
@@ -339,7 +344,10 @@ def _parser() -> argparse.ArgumentParser:
     command("watch", _watch, "inputs")
 
     flow = command("guided", _guided, "inputs", "label", "name", "families", "developer")
-    flow.set_defaults(name=guided.EXPERIMENT)
+    flow.add_argument("--missing", choices=("none", "mean", "median", "mode", "constant"))
+    flow.add_argument("--encoding", choices=("none", "label", "target"))
+    flow.add_argument("--scaling", choices=OPTIONS["scaling_method"])
+    flow.set_defaults(name=guided.EXPERIMENT, **vars(guided.DEFAULT_RECIPE))
 
     stream = command("stream", _stream, "inputs", "name")
     stream.add_argument("job", choices=_STREAMS)

@@ -44,17 +44,19 @@ class Preparation:
 
     @classmethod
     def fit(cls, rows: DataFrame, features: FeatureSet, recipe: Recipe) -> Preparation:
-        """Fit each stage on ``rows`` as the stages before it leave them."""
+        """Fit each stage that has columns to work on, as the stages before it leave ``rows``."""
         fitted = cls(features)
-        if recipe.missing != "none":
+        fillable = features.names if recipe.missing in ("mode", "constant") else features.numeric
+        if recipe.missing != "none" and fillable:
             fitted = fitted._then("fills", imputing.fit_fills(rows, features.names, recipe.missing))
         if recipe.encoding != "none":
             filled = fitted.apply(rows)
             fitted = fitted._then("codes", _fit_codes(filled, features, recipe.encoding))
         if recipe.scaling != "none":
             encoded = fitted.apply(rows)
-            numeric = numeric_columns(encoded, features.names)
-            fitted = fitted._then("scalers", scaling.fit_scalers(encoded, numeric, recipe.scaling))
+            if numeric := numeric_columns(encoded, features.names):
+                scalers = scaling.fit_scalers(encoded, numeric, recipe.scaling)
+                fitted = fitted._then("scalers", scalers)
         return fitted
 
     def apply(self, rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from holdfast.columns import CUSTOMER_FEATURES, FeatureSet
 from holdfast.models.linear import LinearModel
 from holdfast.models.preparation import PREPARATION_TAG, Preparation, PreparedModel
 from holdfast.models.training_set import Model
@@ -30,6 +31,12 @@ class ServedModel:
     version: int
     model: Model
 
+    @property
+    def features(self) -> FeatureSet:
+        """The columns to be read for it: those of its preparation, or else a customer record's."""
+        is_prepared = isinstance(self.model, PreparedModel)
+        return self.model.preparation.features if is_prepared else CUSTOMER_FEATURES
+
 
 @dataclass(frozen=True)
 class ModelStore:

@@ -8,31 +8,20 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import CUSTOMER_FEATURES, LABEL
+from holdfast.columns import FeatureSet
 from holdfast.models.families import DECISION_TREE, LINEAR, standard_trials
-from holdfast.models.preparation import PREPARATION_TAG, Recipe, stored_preparation
+from holdfast.models.preparation import PREPARATION_TAG, Preparation, Recipe
 from holdfast.models.store import ModelStore
 from holdfast.models.training_set import TrainingSet, is_training
-from holdfast.operators.cleaning import normalize_text
 from holdfast.operators.joins import lookup
 from holdfast.operators.splitting import split_by_customer
-from holdfast.plans import deployment, scoring, uploads
+from holdfast.plans import deployment, pooling, scoring, uploads
 from holdfast.plans.training import Study, train
 from holdfast.sources.warehouse import Warehouse
 
 EXPERIMENT = "Uploaded_churn"
 DEFAULT_RECIPE = Recipe(missing="median", scaling="standard")
 
-# Uploads come from many hands. These are the spellings of the label that can be trusted.
-_LABELS = {"yes": 1, "true": 1, "1": 1, "no": 0, "false": 0, "0": 0}
-
-
-def pooled_customers(upload_rows: DataFrame) -> DataFrame:
-    """The labelled rows of all uploads as one set, with normalized text and a 0/1 ``churn``."""
-    labels = F.map_from_arrays(F.lit(list(_LABELS)), F.lit(list(_LABELS.values())))
-    pooled = {"row_id": F.xxhash64("job_id", "row_id"), LABEL: labels[F.col(LABEL)]}
-    return normalize_text(upload_rows).withColumns(pooled).dropna(subset=LABEL)
-
 
 def upload_to_predictions(
     files: DataFrame,
@@ -44,15 +33,21 @@ def upload_to_predictions(
 ) -> DataFrame:
     """Learn from all uploads so far, and return the champion's predictions for ``batches``.
 
-    The study's experiment is deployed under its own name. The predictions are also exported as CSV,
-    into the warehouse's exports under the study's label.
+    The model reads the columns that the uploads have in common; the table ``pooling_reports`` gets
+    what was left out of each. The study's experiment is deployed under its own name. The
+    predictions are also exported as CSV, into the warehouse's exports under the study's label.
     """
     uploads.store_uploads(files, warehouse)
-    customers = split_by_customer(pooled_customers(uploads.stored_upload_rows(warehouse)))
-    name = f"{study.experiment}.{study.label}"
-    preparation = stored_preparation(
-        customers.where(is_training()), CUSTOMER_FEATURES, recipe, warehouse.preparations / name
-    )
+    records, name = warehouse.upload_records.read(), f"{study.experiment}.{study.label}"
+    folder = warehouse.preparations / name
+    if not folder.exists():
+        common = pooling.common_features(records)
+        Preparation.fit(_split(records, common).where(is_training()), common, recipe).save(folder)
+    preparation = Preparation.load(folder)
+    report = pooling.left_out(records, preparation.features)
+    warehouse.pooling_reports.append(report.withColumn("study", F.lit(study.label)), study.label)
+
+    customers = _split(records, preparation.features)
     study = replace(study, tags={**study.tags, PREPARATION_TAG: name})
     train(TrainingSet(preparation.apply(customers)), standard_trials(families), warehouse, study)
     deployment.deploy_experiments(warehouse, study.label, [study.experiment])
@@ -63,3 +58,7 @@ def upload_to_predictions(
     export = warehouse.exports / study.label
     export.publish(lambda path: scoring.export_predictions(predictions, path))
     return predictions
+
+
+def _split(records: DataFrame, features: FeatureSet) -> DataFrame:
+    return split_by_customer(pooling.labelled_customers(pooling.upload_rows(records, features)))

@@ -103,7 +103,7 @@ def score_batches(
     batches: DataFrame,
     served: ServedModel | None,
     warehouse: Warehouse,
-    features: FeatureSet = CUSTOMER_FEATURES,
+    features: FeatureSet | None = None,
 ) -> None:
     """Log the predictions and a receipt for each batch that has not been answered before.
 
@@ -116,7 +116,7 @@ def score_batches(
         checked = checked.withColumn("status", F.lit(NO_MODEL))
     else:
         unlogged = log.missing(unanswered, "batch_id")
-        customers = batch_customers(unlogged, features, warehouse.id_type)
+        customers = batch_customers(unlogged, features or served.features, warehouse.id_type)
         log.append(predict(underscore_text(customers), [served]))
 
     n_records = F.when(F.col("status") == documents.SUCCESS, documents.record_count())

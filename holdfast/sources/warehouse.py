@@ -53,6 +53,7 @@ class Warehouse:
         self.upload_records = Table(at / "upload_records")
         self.upload_receipts = Table(at / "upload_receipts")
         self.combined_uploads = Table(at / "combined_uploads")
+        self.pooling_reports = Table(at / "pooling_reports")
         self.processed_uploads = Table(at / "processed_uploads")
         self.request_previews = Table(at / "request_previews")
         self.request_receipts = Table(at / "request_receipts")
