@@ -84,7 +84,7 @@ class ModelStore:
     def _classifier(self, run_id: str | None) -> Model | None:
         warehouse, of_run = self.warehouse, F.col("run_id") == run_id
         if warehouse and run_id and (warehouse.tree_models / run_id).exists():
-            return TreeModel.load(warehouse.tree_models / run_id)
+            return TreeModel.load(warehouse, run_id)
         weights = materialize(self.linear_weights.where(of_run).drop("run_id"))
         return None if weights.isEmpty() else LinearModel(weights)
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import json
 import math
+import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
@@ -43,6 +45,7 @@ _LEAST_TASK_ROWS = 15_000
 _LEAST_GAIN = 1e-4
 _VOCABULARY_SCHEMA = "index int, term string, column_name string, text_value string"
 _MANIFEST = "model.json"
+_SHARING = threading.Lock()
 _CLASSIFIERS = {
     kind.__name__: kind
     for kind in (
@@ -55,11 +58,15 @@ _CLASSIFIERS = {
 
 @dataclass(frozen=True)
 class TreeModel:
-    """An MLlib ``classifier`` with the ``vocabulary`` that it was fitted on."""
+    """An MLlib ``classifier`` with the ``vocabulary`` that it was fitted on.
+
+    The models of a search share their vocabulary, which is stored once, as ``vocabulary_name``.
+    """
 
     classifier: Transformer
     vocabulary: DataFrame
     features: FeatureSet
+    vocabulary_name: str
 
     def score(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``probability`` of churn."""
@@ -85,22 +92,31 @@ class TreeModel:
 
         def write(path: str) -> None:
             self.classifier.save(f"{path}/classifier")
-            self.vocabulary.write.parquet(f"{path}/vocabulary")
-            manifest = {"classifier": type(self.classifier).__name__, **asdict(self.features)}
+            manifest = {
+                "classifier": type(self.classifier).__name__,
+                "vocabulary": self.vocabulary_name,
+                **asdict(self.features),
+            }
             Folder(warehouse.spark, path).write_text(_MANIFEST, json.dumps(manifest))
 
+        with _SHARING:
+            shared = warehouse.tree_vocabularies / self.vocabulary_name
+            shared.publish(self.vocabulary.write.parquet)
         folder = warehouse.tree_models / run_id
         folder.publish(write)
         return folder.path
 
     @classmethod
-    def load(cls, folder: Folder) -> TreeModel:
+    def load(cls, warehouse: Warehouse, run_id: str) -> TreeModel:
         """Read a model that :meth:`save` stored."""
+        folder = warehouse.tree_models / run_id
         manifest = json.loads(folder.read_text(_MANIFEST))
+        shared = warehouse.tree_vocabularies / manifest["vocabulary"]
         return cls(
             _CLASSIFIERS[manifest["classifier"]].load((folder / "classifier").path),
-            folder.spark.read.schema(_VOCABULARY_SCHEMA).parquet((folder / "vocabulary").path),
+            folder.spark.read.schema(_VOCABULARY_SCHEMA).parquet(shared.path),
             FeatureSet(tuple(manifest["text"]), tuple(manifest["numeric"])),
+            manifest["vocabulary"],
         )
 
 
@@ -108,7 +124,7 @@ class TreeLearner:
     """Fits tree models on one training set, whose vocabulary and vectors it builds once."""
 
     def __init__(self, training: TrainingSet):
-        self._features = training.features
+        self._features, self._vocabulary_name = training.features, uuid.uuid4().hex
         self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
         self._vectors = training.laid_out(
             vectorize(training.rows, self._vocabulary, training.features),
@@ -179,7 +195,7 @@ class TreeLearner:
         return self._fit_of(classifier)
 
     def _fit_of(self, classifier: Transformer, **figures: float) -> Fit:
-        model = TreeModel(classifier, self._vocabulary, self._features)
+        model = TreeModel(classifier, self._vocabulary, self._features, self._vocabulary_name)
         return Fit(model, scored_holdout(classifier, self._vectors), figures)
 
 

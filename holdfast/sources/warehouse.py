@@ -71,6 +71,7 @@ class Warehouse:
         self.runs = KeyedTable(at / "runs", ["run_id"], schema=SCHEMAS["model_runs"])
         self.linear_weights = Table(at / "linear_weights", schema=_WEIGHT_SCHEMA)
         self.tree_models = at / "tree_models"
+        self.tree_vocabularies = at / "tree_vocabularies"
         self.preparations = at / "preparations"
         self.vocabularies = Table(at / "vocabularies")
         self.training_gaps = Table(at / "training_gaps")

@@ -221,6 +221,7 @@ def test_a_restarted_search_keeps_its_finished_trials(spark, small_dir, warehous
     before = training.train(rows, trials[:2], warehouse, Study("search")).collect()
     runs = training.train(rows, trials, warehouse, Study("search"))
     assert all(run in runs.collect() for run in before)
+    assert (len(warehouse.tree_models.names()), len(warehouse.tree_vocabularies.names())) == (5, 2)
 
     report = training.trial_report(runs, "decisiontree").orderBy("trial").collect()
     assert [{name: row[name] for name in t.params} for row, t in zip(report, trials)] == [
