@@ -45,6 +45,14 @@ def test_an_uploaded_file_can_be_processed(holdfast, warehouse, tmp_path):
     assert '"contract_fixed_12":1.0' in warehouse.request_previews.read().first().preview
 
 
+def test_the_guided_flow_follows_its_recipe_on_awkward_uploads(holdfast, warehouse, awkward_dir):
+    recipe = ("--missing", "mode", "--encoding", "label", "--scaling", "none")
+    study = ("--families", "decision_tree", "--name", "pool", "--label", "first")
+    assert "Production" in holdfast("guided", "--inputs", awkward_dir, *study, *recipe)
+    stages = (warehouse.preparations / "pool.first").names()
+    assert {"fills", "codes"} <= set(stages) and "scalers" not in stages
+
+
 def test_a_stream_catches_up_and_ends(holdfast, warehouse, awkward_dir):
     holdfast("stream", "retrain-signal", "--inputs", awkward_dir)
     assert not warehouse.model_status.read().where("status = 'retrain'").isEmpty()
