@@ -7,7 +7,7 @@ block. What a group carries over from its other blocks is worked out from one su
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -95,18 +95,25 @@ def exact_quantiles(
     series = [*group, "column_name"]
     steps = running_totals(counts.dropna(subset="num_value"), series, ["num_value"], ["n"])
 
-    def value_at(index: Column) -> Column:
-        covers = (F.col("n_before") <= index) & (index < F.col("n_through"))
-        return F.max(F.when(covers, F.col("num_value")))
-
     def quantile(share: float) -> Column:
-        position = (F.col("n_total") - 1) * share
-        low, high = value_at(F.floor(position)), value_at(F.ceil(position))
-        return low + (high - low) * F.max(position - F.floor(position))
+        return interpolated(lambda index: value_at("num_value", index), F.col("n_total"), share)
 
     return steps.groupBy(*series).agg(*[quantile(q).alias(name) for name, q in shares.items()])
 
 
+def value_at(column: str, index: Column) -> Column:
+    """Aggregate over running totals of ``n``: the value at a sorted ``index``, or null outside."""
+    covers = (F.col("n_before") <= index) & (index < F.col("n_through"))
+    return F.max(F.when(covers, F.col(column)))
+
+
+def interpolated(sorted_value: Callable[[Column], Column], size: Column, share: float) -> Column:
+    """Aggregate for a quantile of ``size`` values, given the aggregate for the one at an index."""
+    position = (size - 1) * share
+    low, high = sorted_value(F.floor(position)), sorted_value(F.ceil(position))
+    return low + (high - low) * F.max(position - F.floor(position))
+
+
 def _in_blocks(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Number the range partitions. Their bounds come from a sample, so they must be pinned."""
     ranged = rows.repartitionByRange(*group, *order)

@@ -32,15 +32,10 @@ def fit_scalers(
     the range, ``robust`` the median and the interquartile range, and ``none`` 0 and 1. Values that
     vary by no more than the share ``noise`` get a spread of 1, so a constant column scales to 0.
     """
-
-    def spread(low: Column, high: Column, measure: Column) -> Column:
-        varies = high - low > noise * F.greatest(F.abs(low), F.abs(high))
-        return F.when(varies & (measure > 0), measure).otherwise(1.0)
-
     if method == "robust":
         low, high = F.col("q25"), F.col("q75")
         scalers = exact_quantiles(rows, group, columns, QUARTILES).withColumns(
-            {"centre": F.col("q50"), "spread": spread(low, high, high - low)}
+            {"centre": F.col("q50"), "spread": usable_spread(low, high, high - low, noise)}
         )
         return widen(scalers, group, columns, ["centre", "spread"])
 
@@ -56,10 +51,16 @@ def fit_scalers(
         else:
             raise ValueError(f"Unknown scaling method: {method!r}")
         statistics.append(centre.alias(f"{name}_centre"))
-        statistics.append(spread(low, high, measure).alias(f"{name}_spread"))
+        statistics.append(usable_spread(low, high, measure, noise).alias(f"{name}_spread"))
     return as_doubles(rows, columns).groupBy(*group).agg(*statistics)
 
 
+def usable_spread(low: Column, high: Column, measure: Column, noise: float) -> Column:
+    """``measure``, or 1 where ``low`` and ``high`` differ by no more than the share ``noise``."""
+    varies = high - low > noise * F.greatest(F.abs(low), F.abs(high))
+    return F.when(varies & (measure > 0), measure).otherwise(1.0)
+
+
 def apply_scalers(rows: DataFrame, scalers: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Scale the columns that ``scalers`` covers. Without fitted values a column becomes null."""
     names = [c.removesuffix("_centre") for c in scalers.columns if c.endswith("_centre")]
