@@ -40,6 +40,11 @@ class Folder:
         listing = getattr(self.spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
         return sorted(entry.rpartition("/")[2] for entry in listing.split("\0") if entry)
 
+    def size(self) -> int:
+        """The bytes of all files in the folder and below it."""
+        file_system, path = self._locate(self.path)
+        return file_system.getContentSummary(path).getLength()
+
     def publish(self, write: Callable[[str], None]) -> bool:
         """Create the folder all at once, unless it exists. Return whether it was created.
 

@@ -25,16 +25,27 @@ from holdfast.sources.folders import Folder
 _COMMIT = "commit"
 _SCHEMA_FILE = "_schema.json"
 _COMPACTED = re.compile(r"compacted\.(?P<level>\d+)\.(?P<first>\d+)\.")
+_PACK = re.compile(rf"{_COMMIT}=(?P<start>\d+)-(?P<stop>\d+)")
+_LISTED_KEYS = 256
 
 
 class Table:
-    """An append-only table. With a declared ``schema`` it reads as empty before the first write."""
+    """An append-only table. With a declared ``schema`` it reads as empty before the first write.
+
+    Every ``PACK_AFTER`` writes are copied into one *pack*, and so many packs into one again, unless
+    they average ``SMALL_BYTES`` or more. A read takes the largest packs, so it opens few files
+    however long a stream has run. The writes stay, for streams and for reads of earlier states.
+    """
+
+    PACK_AFTER = 32
+    SMALL_BYTES = 16 << 20
 
     def __init__(self, folder: Folder, partition_by: str | None = None, schema: str | None = None):
         self.folder = folder
         self.spark = folder.spark
         self._partition_by = [partition_by] if partition_by else []
         self._declared_schema = schema
+        self._packs = folder / "_packs"
         self._write_lock = threading.RLock()
 
     def exists(self) -> bool:
@@ -47,7 +58,7 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write labelled ``before``, if any."""
-        return self._scan(self._commits(before)).drop(_COMMIT)
+        return self._read_parts(*self._parts(self._commits(before)))
 
     def read_commit(self, label: str) -> DataFrame:
         """The rows of one write; none if it has not happened."""
@@ -69,10 +80,15 @@ class Table:
         """The stored rows that could share a ``key`` with ``rows``; a key lives in one partition.
 
         Keys that rise over time fall into a narrow range, which lets the scan skip older files.
+        Text keys may be random, so a few of them are listed, for Parquet's dictionaries to refuse.
         """
         stored = self.read_partitions_of(rows)
         if key in self._partition_by:
             return stored
+        if isinstance(rows.schema[key].dataType, StringType):
+            keys = [value for (value,) in rows.select(key).distinct().take(_LISTED_KEYS + 1)]
+            if len(keys) <= _LISTED_KEYS:
+                return stored.where(F.col(key).isin(keys))
         return stored.where(F.col(key).between(*rows.agg(F.min(key), F.max(key)).first()))
 
     def read_stream(self) -> DataFrame:
@@ -92,7 +108,9 @@ class Table:
             if labels or self._declared_schema:
                 rows = self._conformed(rows)
             commit = self.folder / f"{_COMMIT}={len(labels):09d}-{label}"
-            return commit.publish(lambda path: self._write(rows, path))
+            written = commit.publish(lambda path: self._write(rows, path))
+            self._tidy(len(labels) + 1)
+            return written
 
     def append_new(self, rows: DataFrame, key: str) -> None:
         """Append the rows whose ``key`` is not stored yet."""
@@ -108,6 +126,39 @@ class Table:
         rows.write.partitionBy(self._partition_by).parquet(path)
         Folder(self.spark, path).write_text(_SCHEMA_FILE, rows.schema.json())
 
+    def _tidy(self, n_commits: int) -> None:
+        """Write the packs that end here. One that a stop leaves out only costs reads some files."""
+        span = self.PACK_AFTER
+        while n_commits % span == 0:
+            self._pack(n_commits - span, n_commits)
+            span *= self.PACK_AFTER
+
+    def _pack(self, start: int, stop: int) -> None:
+        packs, loose = self._parts(self._commits()[:stop], start)
+        parts = [self._packs / name for name in packs] + [self.folder / name for name in loose]
+        if sum(part.size() for part in parts) < self.PACK_AFTER * self.SMALL_BYTES:
+            rows = self._read_parts(packs, loose).hint("rebalance", *self._partition_by)
+            pack = self._packs / f"{_COMMIT}={start:09d}-{stop:09d}"
+            pack.publish(lambda path: self._write(rows, path))
+
+    def _parts(self, commits: Sequence[str], start: int = 0) -> tuple[list[str], list[str]]:
+        """The fewest packs and single commits that hold each of ``commits[start:]`` once."""
+        found = filter(None, map(_PACK.fullmatch, self._packs.names()))
+        longest = {int(pack["start"]): pack for pack in found if int(pack["stop"]) <= len(commits)}
+        packs, loose = [], []
+        while start < len(commits):
+            if pack := longest.get(start):
+                packs.append(pack.group())
+                start = int(pack["stop"])
+            else:
+                loose.append(commits[start])
+                start += 1
+        return packs, loose
+
+    def _read_parts(self, packs: Sequence[str], loose: Sequence[str]) -> DataFrame:
+        rows = self._scan(loose)
+        return (self._scan(packs, self._packs).union(rows) if packs else rows).drop(_COMMIT)
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         expected = {field.name: field.dataType.simpleString() for field in self._schema()}
         if dict(rows.dtypes) != expected:
@@ -127,12 +178,12 @@ class Table:
             raise FileNotFoundError(f"Nothing has been written to {self.folder.path}")
         return StructType.fromJson(json.loads((self.folder / commits[0]).read_text(_SCHEMA_FILE)))
 
-    def _scan(self, commits: Sequence[str]) -> DataFrame:
-        schema = self._schema().add(_COMMIT, StringType())
+    def _scan(self, commits: Sequence[str], folder: Folder | None = None) -> DataFrame:
+        schema, folder = self._schema().add(_COMMIT, StringType()), folder or self.folder
         if not commits:
             return small_frame(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*[(self.folder / c).path for c in commits]).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", folder.path)
+        return reader.parquet(*[(folder / c).path for c in commits]).select(*schema.names)
 
 
 class KeyedTable(Table):
@@ -160,11 +211,7 @@ class KeyedTable(Table):
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> bool:
         """Insert or update ``rows``, which hold each key once, unless ``label`` was written."""
-        with self._write_lock:
-            written = self.append(rows, label)
-            while len(newest := self._newest_level()) > self.COMPACT_AFTER:
-                self._compact(newest)
-            return written
+        return self.append(rows, label)
 
     def compact(self) -> None:
         """Write the merged rows, so that later reads skip all earlier writes."""
@@ -176,6 +223,11 @@ class KeyedTable(Table):
         """The current row of every key, now or before the write labelled ``before``."""
         return self._merged(self._live_commits(before))
 
+    def _tidy(self, n_commits: int) -> None:
+        """Compact a full level. That is a write too, which in turn looks at the next level."""
+        if len(newest := self._newest_level()) > self.COMPACT_AFTER:
+            self._compact(newest)
+
     def _merged(self, commits: Sequence[str]) -> DataFrame:
         rows = self._scan(commits)
         if len(commits) <= 1:

@@ -174,3 +174,46 @@ def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     assert dict(table.read().collect()) == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
     assert dict(table.read(before="step-2").collect()) == {0: 0, 1: 1, 2: 1, 3: 1, 4: 1}
     assert not any("step-0" in file for file in table.read().inputFiles())
+
+
+@pytest.mark.parametrize("partition_by", [None, "day"])
+def test_small_appends_are_read_from_few_packs(spark, tmp_path, monkeypatch, partition_by):
+    monkeypatch.setattr(Table, "PACK_AFTER", 2)
+    table = Table(Folder(spark, tmp_path / "table"), partition_by)
+    for step in [0, 1, 2, 3, 4, 1]:
+        row = spark.range(step, step + 1, 1, 1).withColumn("day", F.lit(step // 4))
+        table.append(row, f"step-{step}")
+
+    def ids(rows):
+        return sorted(row.id for row in rows.collect())
+
+    assert ids(table.read()) == ids(spark.read.parquet(table.folder.path)) == [0, 1, 2, 3, 4]
+    assert len(table.read().inputFiles()) == 2
+    assert ids(table.read(before="step-3")) == [0, 1, 2]
+    assert ids(table.read_commit("step-1")) == [1]
+
+    streamed = []
+    stream = table.read_stream().writeStream.option("checkpointLocation", str(tmp_path / "stream"))
+    stream = stream.foreachBatch(lambda rows, _: streamed.extend(ids(rows)))
+    stream.trigger(availableNow=True).start().awaitTermination()
+    assert streamed == [0, 1, 2, 3, 4]
+
+
+def test_large_appends_are_not_copied(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Table, "PACK_AFTER", 2)
+    monkeypatch.setattr(Table, "SMALL_BYTES", 100)
+    table = Table(Folder(spark, tmp_path / "table"))
+    for label in ("load-1", "load-2"):
+        table.append(spark.range(0, 100, 1, 1), label)
+    assert ["load-" in file for file in table.read().inputFiles()] == [True, True]
+
+
+@pytest.mark.parametrize("n_asked", [0, 4, 600])
+def test_missing_text_keys_are_found_among_few_or_many(spark, tmp_path, n_asked):
+    def keyed(ids):
+        return ids.select("id", F.md5(F.col("id").cast("string")).alias("key"))
+
+    table = Table(Folder(spark, tmp_path / "table"))
+    table.append(keyed(spark.range(0, 1000, 2)))
+    missing = table.missing(keyed(spark.range(n_asked)), "key")
+    assert sorted(row.id for row in missing.collect()) == list(range(1, n_asked, 2))
