@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -32,8 +32,12 @@ def lookup_stored(
     Where ``rows`` are costly to shuffle, ``allowance`` raises the bytes that may be broadcast. It
     has no effect in a session that switches broadcasts off.
     """
-    n_bytes = table.agg(F.sum(_row_bytes(table))).first()[0] or 0
-    return _sized_join(rows, table, keys, how, n_bytes, rows, allowance)
+    return _sized_join(rows, table, keys, how, _table_bytes(table), rows, allowance)
+
+
+def fits_broadcast(table: DataFrame, allowance: int = 0) -> bool:
+    """Measure a stored table, and say whether :func:`lookup_stored` would broadcast it."""
+    return _may_broadcast(table.sparkSession, _table_bytes(table), allowance)
 
 
 def salted_join(
@@ -87,8 +91,7 @@ def _sized_join(
     allowance: int = 0,
 ) -> DataFrame:
     """Join by the table's size. ``census`` has the keys of ``rows`` and may be cheaper to scan."""
-    threshold = size_setting(rows.sparkSession, "spark.sql.autoBroadcastJoinThreshold", "10m")
-    if threshold >= 0 and n_bytes <= max(threshold, allowance):
+    if _may_broadcast(rows.sparkSession, n_bytes, allowance):
         joined = rows.join(F.broadcast(table), list(keys), how)
     else:
         joined = salted_join(rows, table, keys, how, census)
@@ -96,6 +99,15 @@ def _sized_join(
     return joined.select(*rows.columns, *added)
 
 
+def _may_broadcast(spark: SparkSession, n_bytes: int, allowance: int) -> bool:
+    threshold = size_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10m")
+    return threshold >= 0 and n_bytes <= max(threshold, allowance)
+
+
+def _table_bytes(table: DataFrame) -> int:
+    return table.agg(F.sum(_row_bytes(table))).first()[0] or 0
+
+
 def _hot_slots(rows: DataFrame, keys: Sequence[str]) -> list[dict]:
     """The hash slots that hold more than half a task's share, and how many ways to split each."""
     counts = rows.groupBy(_slot(rows, keys)).count().collect()
