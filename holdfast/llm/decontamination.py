@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.staging import Stage, doc_key, join_stored, keyed, staging, store
+from holdfast.llm.staging import Stage, doc_key, join_documents, join_stored, keyed, staging, store
 from holdfast.llm.tasks import Batches, Columns, lists, map_batches, per_text, pieces, utf8
 from holdfast.llm.words import NON_ALPHANUMERIC, Words, alphanumeric_words
 
@@ -85,7 +85,7 @@ def drop_contaminated(
     with staging(docs.sparkSession) as stage:
         _, passages = _search(docs, benchmark, overlap, stage)
         contaminated = store(passages.select("doc_key").distinct())
-    return join_stored(keyed(docs), contaminated, "doc_key", "anti").select("row.*")
+    return join_documents(keyed(docs), contaminated, "anti").select("row.*")
 
 
 def _search(

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from holdfast.llm import candidate_pairs, shingle_sets
 from holdfast.llm.components import connected_components
-from holdfast.llm.staging import Stage, doc_key, join_stored, keyed, staging, store
+from holdfast.llm.staging import Stage, doc_key, join_documents, join_stored, keyed, staging, store
 
 
 @dataclass(frozen=True)
@@ -86,10 +86,10 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     is_head = (F.col("doc_key") == F.col("head")).alias("is_head")
     counts = rows.groupBy("doc_key", is_head).count()
     surplus = store(counts.where("count > 1 OR NOT is_head").drop("count"))
-    kept = join_stored(keyed(docs), surplus, "doc_key", "anti")
+    kept = join_documents(keyed(docs), surplus, "anti")
     repeated_heads = surplus.where("is_head")
     if not repeated_heads.isEmpty():
-        repeats = join_stored(keyed(docs), repeated_heads, "doc_key", "semi")
+        repeats = join_documents(keyed(docs), repeated_heads, "semi")
         kept = kept.union(repeats.dropDuplicates(["doc_key"]))
     return kept.select("row.*")
 
@@ -135,7 +135,7 @@ class _Corpus:
 
         def texts_of(classes: DataFrame) -> DataFrame:
             ids = classes.select("doc_key", "set_id")
-            return join_stored(docs.select(doc_key(), "text"), ids, "doc_key").drop("doc_key")
+            return join_documents(docs.select(doc_key(), "text"), ids).drop("doc_key")
 
         total = self.classes.agg(F.sum("n_shingles")).first()[0] or 0
         private = shingle_sets.private_shingles(texts_of(self.classes), similarity.width, total)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.line_runs import LineRuns
-from holdfast.llm.staging import Stage, doc_key, join_stored, keyed, staging, store
+from holdfast.llm.staging import Stage, doc_key, join_documents, join_stored, keyed, staging, store
 from holdfast.llm.words import WHITE_SPACE, ascii_lower
 from holdfast.session import shared_folder
 from holdfast.sources.folders import Folder
@@ -42,7 +42,7 @@ class Deduplicated:
         shortened = F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
         self._columns = docs.columns
         self._rows = (
-            join_stored(keyed(docs), dropped, "doc_key", "left")
+            join_documents(keyed(docs), dropped, "left")
             .withColumn("lines", F.split(F.coalesce("row.text", F.lit("")), "\n"))
             .select(
                 "row",

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.operators.joins import lookup_stored
+from holdfast.operators.joins import fits_broadcast, lookup_stored, salted_join
 from holdfast.session import shared_folder, stored
 from holdfast.sources.folders import Folder
 
@@ -24,6 +24,9 @@ BROADCAST_BYTES = 32 << 20
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DRAWS = 1 << 62
+_BITS_PER_KEY = 64
+# The size of the bitmaps that ``bitmap_construct_agg`` builds.
+_PAGE_BITS = 1 << 15
 
 
 def store(rows: DataFrame) -> DataFrame:
@@ -43,6 +46,23 @@ def join_stored(rows: DataFrame, table: DataFrame, key: str, how: str = "inner")
     return lookup_stored(rows, table, [key], how, BROADCAST_BYTES)
 
 
+def join_documents(rows: DataFrame, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Join rows that carry texts with a stored table by ``doc_key``, moving few of the texts.
+
+    A table that is too large to broadcast sends a bitmap of its keys instead, of at most
+    ``BROADCAST_BYTES``. Only the rows that pass it can have a match, and only they are shuffled.
+    If the keys would fill the bitmap, all rows are. The result is the same in every case.
+    """
+    if fits_broadcast(table, BROADCAST_BYTES):
+        return rows.join(F.broadcast(table), "doc_key", how)
+    n_keys, most_bits = table.count(), 8 * BROADCAST_BYTES
+    if n_keys > most_bits // 2:
+        return salted_join(rows, table, ["doc_key"], how, census=rows)
+    passing, others = _sifted(rows, table, min(_BITS_PER_KEY * max(n_keys, 1), most_bits))
+    joined = salted_join(passing, table, ["doc_key"], how, census=passing)
+    return joined.unionByName(others, True) if how in ("left", "anti") else joined
+
+
 def doc_key() -> Column:
     """What tells documents apart even where ids are null or repeated. Sorts by id, nulls last."""
     doc_id = F.col("doc_id").cast("bigint")
@@ -64,6 +84,17 @@ def bounded_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
     return rows.where(draw <= int(share * _DRAWS)).orderBy(draw, *rows.columns).limit(size)
 
 
+def _sifted(rows: DataFrame, table: DataFrame, n_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``doc_key`` may be in ``table``, and those whose key is certainly not."""
+    bit = F.pmod(F.xxhash64("doc_key"), F.lit(n_bits)).cast("int")
+    page, place = F.floor(bit / _PAGE_BITS).alias("page"), bit % _PAGE_BITS
+    pages = table.groupBy(page).agg(F.bitmap_construct_agg(place).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.shiftright(place, 3) + 1, 1)), 16, 10)
+    passes = F.getbit(byte.cast("int"), place % 8).eqNullSafe(1)
+    marked = rows.select("*", page).join(F.broadcast(pages), "page", "left")
+    return marked.where(passes).select(rows.columns), marked.where(~passes).select(rows.columns)
+
+
 def _written(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Once the table is written its shuffle files are of no use, so Spark is told to free them."""
     spark = rows.sparkSession
