@@ -1,12 +1,16 @@
 """The arithmetic of a bitwise context-mixing model; ``lm_scoring`` runs it over a corpus.
 
 A byte is coded as eight binary decisions. Six predictors estimate each from the bit counts of
-their own hashed context: the last 0 to 4 bytes, and the word so far. A logistic mixer combines
+their own context: the last 0 to 4 bytes, and the word so far. A logistic mixer combines
 their logits, with a weight set that is gated by how much evidence the two longest contexts have.
 An adaptive probability map then corrects the result.
 
 A byte and all its contexts fit in one 64-bit *event*: from the low end, the byte, the four bytes
 before it, and 24 bits of the word's hash. Equal events cost the same, so they are handled once.
+
+Counts are kept under their whole context. A word is told apart by its hash and its last four bytes.
+*Short* contexts, of up to two bytes, are bounded by the alphabet. The others grow with the corpus,
+but all contain the event's :func:`stem`, so events with different stems can be handled apart.
 """
 
 from __future__ import annotations
@@ -17,16 +21,16 @@ from dataclasses import dataclass
 import numpy as np
 
 from holdfast.llm.tasks import offsets
-from holdfast.llm.words import scramble
+from holdfast.llm.words import run_lengths, scramble
 
 ORDER = 4
 END = b"\n"
 
-# For each predictor, the bits of an event that are its context, and its table's size as a power
-# of two below the largest.
-_CONTEXTS = [(1 << 8 * order) - 1 << 8 for order in range(ORDER + 1)] + [(1 << 24) - 1 << 40]
-_SMALLER_BY = [14, 5, 3, 1, 1, 0]
-_INPUTS = len(_CONTEXTS)
+# The bits of an event that hold its byte and the 0 to 4 bytes before it.
+_ORDER_MASKS = np.array([(256 << 8 * order) - 1 for order in range(ORDER + 1)], np.uint64)
+_HASH_MASK = ~_ORDER_MASKS[ORDER]
+_STEM_BYTES = 3
+_INPUTS = len(_ORDER_MASKS) + 1
 _EVIDENCE_LEVELS = 8
 _GATES = _EVIDENCE_LEVELS**2
 _MAX_LOGIT = 12
@@ -77,27 +81,66 @@ def _span_events(span: np.ndarray) -> np.ndarray:
     return word << 40 | last_eight & (1 << 40) - 1
 
 
+def stem(events: np.ndarray) -> np.ndarray:
+    """The three bytes before each event's own."""
+    return (events & _ORDER_MASKS[_STEM_BYTES]) >> 8
+
+
+def shortened(events: np.ndarray) -> np.ndarray:
+    """The events with only what their short contexts need, so that few distinct ones are left."""
+    lengths = _word_lengths(events)
+    # A short word keeps the separator before it, which is what shows its length.
+    with_word = _HASH_MASK | _ORDER_MASKS[np.clip(lengths + 1, _STEM_BYTES - 1, _STEM_BYTES)]
+    return events & np.where(lengths < _STEM_BYTES, with_word, _ORDER_MASKS[_STEM_BYTES - 1])
+
+
+def add_up(keys: np.ndarray, occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` in ascending order, and the total occurrences of each."""
+    order, starts, _ = run_lengths(keys)
+    return keys[order[starts]], np.add.reduceat(occurrences[order], starts, dtype=np.int64)
+
+
+class _Counts:
+    """The exact counts of keys, each of which is a context above a byte."""
+
+    def __init__(self, keys: np.ndarray, occurrences: np.ndarray):
+        self._keys, totals = add_up(keys, occurrences)
+        self._before = offsets(totals)
+
+    def of_decisions(self, keys: np.ndarray) -> np.ndarray:
+        """The zeros and the ones seen at each key's eight decisions, shaped ``(2, keys, 8)``.
+
+        The bytes that share their first bits are a range of keys, which each decision halves.
+        """
+        keys, which = np.unique(keys, return_inverse=True)
+        low = self._before[self._keys.searchsorted(keys >> 8 << 8)]
+        high = self._before[self._keys.searchsorted(keys | 0xFF, "right")]
+        counts = np.empty((2, len(keys), 8), np.float32)
+        for step, place in enumerate(_BIT_PLACES.tolist()):
+            middle = self._before[self._keys.searchsorted((keys >> place | 1) << place)]
+            counts[0, :, step], counts[1, :, step] = middle - low, high - middle
+            is_one = (keys >> place & 1).astype(bool)
+            low, high = np.where(is_one, middle, low), np.where(is_one, high, middle)
+        return counts.take(which, axis=1)
+
+
+class ShortContexts:
+    """The counts of all short contexts, from all training events, which may be shortened."""
+
+    def __init__(self, events: np.ndarray, occurrences: np.ndarray):
+        self.orders = [_Counts(events & mask, occurrences) for mask in _ORDER_MASKS[:_STEM_BYTES]]
+        keys, is_long = _word_keys(events)
+        self.words = _Counts(keys[~is_long], occurrences[~is_long])
+
+
 class Predictors:
-    """The hashed tables of zero and one ``counts``, the largest with ``2**table_bits`` slots."""
-
-    def __init__(self, table_bits: int, counts: np.ndarray | None = None):
-        self._sizes = [1 << max(table_bits - less, 8) for less in _SMALLER_BY]
-        self.n_counts = 2 * sum(self._sizes)
-        if counts is not None:
-            # A count keeps the upper half of its float32: exact up to 256, and to 1% beyond.
-            self._pairs = counts.view("<u2")[1::2].copy().view("<u4")
-
-    def count(self, batches: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[np.ndarray]:
-        """The counts of one table after another, in one buffer, from events and their numbers."""
-        buffer = np.empty(2 * max(self._sizes))
-        for context, size in zip(_CONTEXTS, self._sizes):
-            counts = buffer[: 2 * size]
-            counts.fill(0)
-            for events, occurrences in batches:
-                nodes, bits = _decisions(events)
-                weights = np.repeat(occurrences.astype(np.float64), 8)
-                np.add.at(counts, 2 * _slots(events, nodes, context, size) + bits, weights)
-            yield counts
+    """Predicts the events of some stems, given all training ``events`` that have these stems."""
+
+    def __init__(self, short: ShortContexts, events: np.ndarray, occurrences: np.ndarray):
+        longer = [_Counts(events & mask, occurrences) for mask in _ORDER_MASKS[_STEM_BYTES:]]
+        keys, is_long = _word_keys(events)
+        self._orders, self._short_words = short.orders + longer, short.words
+        self._long_words = _Counts(keys[is_long], occurrences[is_long])
 
     def predict(self, events: np.ndarray, leave_out: bool) -> Predictions:
         """All predictors' views of the events' bits. ``leave_out`` hides each bit from itself."""
@@ -105,15 +148,22 @@ class Predictors:
         own_one = bits.astype(np.float32) if leave_out else 0
         own_zero = 1 - own_one if leave_out else 0
         logits, evidence = np.empty((_INPUTS, len(bits)), np.float32), []
-        for row, context, size, first in zip(logits, _CONTEXTS, self._sizes, offsets(self._sizes)):
-            pairs = self._pairs[first:].take(_slots(events, nodes, context, size))
-            zeros = (pairs << 16).view(np.float32) - own_zero
-            ones = (pairs & 0xFFFF0000).view(np.float32) - own_one
+        for row, counts in zip(logits, self._counts(events)):
+            zeros, ones = counts[0].ravel() - own_zero, counts[1].ravel() - own_one
             np.log((ones + _PSEUDO_COUNT) / (zeros + _PSEUDO_COUNT), out=row)
             evidence.append(zeros + ones)
         gates = _level(evidence[-1]) * _EVIDENCE_LEVELS + _level(evidence[-2])
         return Predictions(logits, gates, nodes, bits)
 
+    def _counts(self, events: np.ndarray) -> Iterator[np.ndarray]:
+        for table, mask in zip(self._orders, _ORDER_MASKS):
+            yield table.of_decisions(events & mask)
+        keys, is_long = _word_keys(events)
+        counts = np.empty((2, len(events), 8), np.float32)
+        counts[:, is_long] = self._long_words.of_decisions(keys[is_long])
+        counts[:, ~is_long] = self._short_words.of_decisions(keys[~is_long])
+        yield counts
+
 
 @dataclass(frozen=True)
 class Predictions:
@@ -201,10 +251,20 @@ def _decisions(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through >> 1, (through & 1).astype(bool)
 
 
-def _slots(events: np.ndarray, nodes: np.ndarray, context: int, size: int) -> np.ndarray:
-    """Each decision's place in the table of one context."""
-    home = (scramble(events & np.uint64(context)) >> 1).view(np.int64)
-    return ((home[:, None] + nodes.reshape(-1, 8)) & (size - 1)).ravel()
+def _word_lengths(events: np.ndarray) -> np.ndarray:
+    """How many of the four bytes before each event's own belong to the word so far."""
+    lengths, inside = np.zeros(len(events), np.uint8), np.ones(len(events), bool)
+    for back in range(1, ORDER + 1):
+        byte = (events >> 8 * back).astype(np.uint8)
+        inside &= (byte != ord(" ")) & (byte != END[0])
+        lengths += inside
+    return lengths
+
+
+def _word_keys(events: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The events without the bytes before their word, and whether the word covers the stem."""
+    lengths = _word_lengths(events)
+    return events & (_HASH_MASK | _ORDER_MASKS[lengths]), lengths >= _STEM_BYTES
 
 
 def _level(evidence: np.ndarray) -> np.ndarray:

@@ -1,19 +1,22 @@
 """Score documents with a context-mixing language model that is learnt from the corpus.
 
-Spark counts every byte of every training text in its context. Tasks hash these counts into the
-predictors' tables, and then learn the mixer online, each along its share of them. For scoring the
-model is frozen, so a text's score depends on neither its partition nor its neighbours, and nothing
-is learnt from held-out texts. An add-one unigram model of the words is given as a yardstick.
-
-What is broadcast is bounded by parameters: the tables by ``table_bits`` (36 MB by default), and
-the most frequent words by ``common_words``. All other words are looked up by a shuffle join.
+Spark counts every byte of every training text in its context, and these exact counts are the model.
+They are dealt into buckets by stem, as many as their number calls for. Tasks learn the mixer
+online, each along its buckets. For scoring the model is frozen, so a text's score depends on
+neither its partition nor its neighbours, and nothing is learnt from held-out texts. An add-one
+unigram model of the words is given as a yardstick.
+
+What is broadcast is bounded: the short contexts by the alphabet, the costs of the most frequent
+events by ``table_bits`` (50 MB by default), and the most frequent words by ``common_words``. All
+other events and words are looked up by shuffle joins, so neither parameter changes a score.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +25,17 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.llm.context_mixing import Mixer, OnlineMixer, Predictors, text_events
-from holdfast.llm.staging import staging, store
+from holdfast.llm.context_mixing import (
+    Mixer,
+    OnlineMixer,
+    Predictors,
+    ShortContexts,
+    add_up,
+    shortened,
+    stem,
+    text_events,
+)
+from holdfast.llm.staging import Stage, staging, store
 from holdfast.llm.tasks import (
     PIECE_BYTES,
     Batches,
@@ -39,25 +51,44 @@ from holdfast.llm.tasks import (
     sum_vectors,
     utf8,
 )
-from holdfast.llm.words import Words, run_lengths, scramble
+from holdfast.llm.words import Words, scramble
 from holdfast.session import shuffle_partitions
 
 TABLE_BITS = 22
 COMMON_WORDS = 1 << 18
 
-# A task hands on tables of a fixed size, so it should have enough events to be worth that.
 _EVENTS_PER_TASK = 2_000_000
+_BUCKETS_PER_TASK = 8
 _EVENTS_AT_ONCE = 4096
+_EVENTS_PER_PACKING = 1 << 19
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_CACHE_BITS = 21
+_CODED_FIELDS = "common_bits double, n_bytes bigint, rare_events binary"
+
+# Events, and a number for each: its occurrences, or the row that asks for its cost.
+_Numbered = tuple[np.ndarray, np.ndarray]
+
+
+@dataclass(frozen=True)
+class EventCounts:
+    """The ``table`` of each training ``event`` and its ``n``, and the broadcast short contexts."""
+
+    table: DataFrame
+    n_events: int
+    short: Broadcast
+
+    @property
+    def n_tasks(self) -> int:
+        """How many tasks it takes to hold the events."""
+        return max(1, math.ceil(self.n_events / _EVENTS_PER_TASK))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The broadcast :class:`Predictors`, and the mixer that combines them."""
+    """The counts, the mixer of their predictions, and the broadcast costs of common events."""
 
-    predictors: Broadcast
+    counts: EventCounts
     mixer: Mixer
+    common_costs: Broadcast
 
 
 def in_fold(fold: int, folds: int) -> Column:
@@ -66,37 +97,40 @@ def in_fold(fold: int, folds: int) -> Column:
     return F.coalesce(checksum % folds == fold, F.lit(False))
 
 
-def fit_language_model(docs: DataFrame, table_bits: int = TABLE_BITS) -> LanguageModel:
-    """Learn from all of ``docs``. Without any, every byte is equally likely."""
-    blank = Predictors(table_bits)
+def fit_language_model(
+    docs: DataFrame, table_bits: int = TABLE_BITS, keep: Stage = store
+) -> LanguageModel:
+    """Learn from all of ``docs``. Without any, every byte is equally likely.
 
-    def fill_tables(batches: Batches) -> Iterator[np.ndarray]:
-        return blank.count(list(_event_batches(batches)))
+    ``keep`` stores the counts, which are read whenever the model is applied.
+    """
+    table = keep(_count_events(docs.select(utf8())))
+    broadcast = docs.sparkSession.sparkContext.broadcast
+    short = broadcast(_short_contexts(table))
+    counts = EventCounts(table, table.count(), short)
 
     def learn_mixer(batches: Batches) -> Iterator[np.ndarray]:
         learner = OnlineMixer()
-        for events, occurrences in _event_batches(batches):
-            learner.learn(predictors.value.predict(events, leave_out=True), occurrences)
+        for (events, occurrences), _ in _each_bucket(batches):
+            predictors = Predictors(short.value, events, occurrences)
+            # The up to 256 events of a context stay together, so their errors offset each other.
+            for part in _parts(np.lexsort((events, scramble(events >> 8)))):
+                learner.learn(predictors.predict(events[part], leave_out=True), occurrences[part])
         yield learner.summary()
 
-    with staging(docs.sparkSession) as stage:
-        counted = stage(_count_events(docs.select(utf8())))
-        n_tasks = max(1, math.ceil(counted.count() / _EVENTS_PER_TASK))
-        tables = sum_vectors(counted.coalesce(n_tasks), fill_tables, blank.n_counts, np.float32)
-        predictors = docs.sparkSession.sparkContext.broadcast(Predictors(table_bits, tables))
-
-        # The up to 256 events of a context stay together, so that their errors offset each other.
-        context = F.xxhash64(F.shiftright("event", 8))
-        stream = counted.repartition(n_tasks, context).sortWithinPartitions(context, "event")
-        summary = sum_vectors(stream, learn_mixer, OnlineMixer.SUMMARY_LENGTH, np.float64)
-    return LanguageModel(predictors, OnlineMixer.merged(summary))
+    stream = _in_buckets(table, counts.n_tasks)
+    summary = sum_vectors(stream, learn_mixer, OnlineMixer.SUMMARY_LENGTH, np.float64)
+    mixer = OnlineMixer.merged(summary)
+    return LanguageModel(counts, mixer, broadcast(_common_costs(counts, mixer, table_bits)))
 
 
 def apply_language_model(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id``, ``score`` (log10 probability), ``n_bytes`` and ``bits_per_byte`` of each row."""
-    coded = per_text(docs.sparkSession, lambda: _Coder(model), "bits double, n_bytes bigint")
-    rows = docs.select("doc_id", coded.alias("coded")).select("doc_id", "coded.*")
-    return rows.select("doc_id", *_model_scores())
+    costs = model.common_costs
+    coded = per_text(docs.sparkSession, lambda: costs.value.code, _CODED_FIELDS)
+    rows = docs.select("doc_id", coded.alias("coded"))
+    rows = store(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "coded.*"))
+    return rows.join(_rare_bits(rows, model), "row", "left").select("doc_id", *_model_scores())
 
 
 def score_corpus(
@@ -117,9 +151,10 @@ def score_corpus(
     spark = docs.sparkSession
     rows = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), utf8())
     training = rows.where(~F.col("held_out"))
-    model = fit_language_model(training, table_bits)
 
     with staging(spark) as stage:
+        model = fit_language_model(training, table_bits, stage)
+        costs = model.common_costs
         schema = "word binary, n bigint, c bigint"
         counts = map_batches(rows.drop("doc_id"), _count_words, schema).groupBy("word")
         vocabulary = stage(counts.agg(F.sum("n").alias("n"), F.sum("c").alias("c")))
@@ -130,10 +165,9 @@ def score_corpus(
         common = spark.sparkContext.broadcast(_most_frequent(vocabulary, common_words))
 
         def prepare():
-            coder = _Coder(model)
-            return lambda texts: coder(texts) | _look_up_words(texts, common.value)
+            return lambda texts: costs.value.code(texts) | _look_up_words(texts, common.value)
 
-        fields = """bits double, n_bytes bigint, n_words bigint, common_known bigint,
+        fields = f"""{_CODED_FIELDS}, n_words bigint, common_known bigint,
             common_sum double, rare array<binary>"""
         scanned = rows.select("doc_id", "held_out", per_text(spark, prepare, fields).alias("sums"))
         row_number = F.monotonically_increasing_id().alias("row")
@@ -147,7 +181,8 @@ def score_corpus(
         )
         n_tokens = F.col("n_words") + 1
         log_counts = F.col("common_sum") + F.zeroifnull("rare_sum") + math.log10(n_ends + 1)
-        scores = scanned.join(rare, "row", "left").select(
+        joined = scanned.join(rare, "row", "left").join(_rare_bits(scanned, model), "row", "left")
+        scores = joined.select(
             "doc_id",
             "held_out",
             n_tokens.alias("n_tokens"),
@@ -157,54 +192,95 @@ def score_corpus(
             *_model_scores(),
         )
         scores = store(scores)
-    common.destroy()
-    model.predictors.destroy()
+    for broadcast in (common, costs, model.counts.short):
+        broadcast.destroy()
     return scores
 
 
 def _model_scores() -> list[Column]:
+    bits = F.col("common_bits") + F.zeroifnull("rare_bits")
     return [
-        (F.col("bits") * -math.log10(2)).alias("score"),
+        (bits * -math.log10(2)).alias("score"),
         F.col("n_bytes"),
-        (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
+        (bits / F.col("n_bytes")).alias("bits_per_byte"),
     ]
 
 
-class _Coder:
-    """Adds up the bits of texts, remembering the costs of recent events in a hash table."""
+class _CommonCosts:
+    """A hash table of whole events and their costs. Of those that want a slot, the first has it."""
 
-    def __init__(self, model: LanguageModel):
-        self._predictors, self._mixer = model.predictors.value, model.mixer
-        self._events = np.zeros(1 << _CACHE_BITS, np.uint64)
-        self._costs = np.zeros(1 << _CACHE_BITS, np.float32)
-        # Empty slots look as if they held event 0, so its own slot must really do so.
-        self._costs[:1] = self._compute(self._events[:1])
+    def __init__(self, events: np.ndarray, costs: np.ndarray, table_bits: int):
+        self._bits = max(1, min(table_bits, len(events).bit_length() + 2))
+        # An empty slot holds an event that belongs elsewhere, so nothing is ever found in it.
+        self._events = np.zeros(1 << self._bits, np.uint64)
+        self._events[0] = 2
+        self._costs = np.zeros(1 << self._bits, np.float32)
+        taken, winner = np.unique(self._slots(events), return_index=True)
+        self._events[taken], self._costs[taken] = events[winner], costs[winner]
 
-    def __call__(self, texts: list[bytes]) -> Columns:
+    def code(self, texts: list[bytes]) -> Columns:
+        """Each text's bits for its common events, and its rare events for the join."""
         events, sizes = text_events(texts)
-        parts = np.array_split(events, math.ceil(len(events) / (32 * _EVENTS_AT_ONCE)))
-        costs = np.concatenate([self._cached(part) for part in parts])
-        return {"bits": np.add.reduceat(costs, offsets(sizes)[:-1], dtype=float), "n_bytes": sizes}
-
-    def _cached(self, events: np.ndarray) -> np.ndarray:
-        slots = self._slots(events)
-        costs, missing = self._costs[slots], np.flatnonzero(self._events[slots] != events)
-        if len(missing):
-            new, which = np.unique(events[missing], return_inverse=True)
-            new_costs = self._compute(new)
-            costs[missing] = new_costs[which]
-            taken, winner = np.unique(self._slots(new), return_index=True)
-            self._events[taken], self._costs[taken] = new[winner], new_costs[winner]
-        return costs
-
-    def _compute(self, events: np.ndarray) -> np.ndarray:
-        parts = np.array_split(events, math.ceil(len(events) / _EVENTS_AT_ONCE))
-        predictions = (self._predictors.predict(part, leave_out=False) for part in parts)
-        return np.concatenate([self._mixer.cost(part) for part in predictions])
-
-    @staticmethod
-    def _slots(events: np.ndarray) -> np.ndarray:
-        return (scramble(events) >> 64 - _CACHE_BITS).view(np.int64)
+        slots, bounds = self._slots(events), offsets(sizes)
+        costs, rare = self._costs[slots], np.flatnonzero(self._events[slots] != events)
+        costs[rare] = 0
+        content, cuts = events[rare].tobytes(), events.itemsize * rare.searchsorted(bounds)
+        return {
+            "common_bits": np.add.reduceat(costs, bounds[:-1], dtype=float),
+            "n_bytes": sizes,
+            "rare_events": [content[start:stop] for start, stop in pairwise(cuts.tolist())],
+        }
+
+    def _slots(self, events: np.ndarray) -> np.ndarray:
+        return (scramble(events) >> 64 - self._bits).view(np.int64)
+
+
+def _common_costs(counts: EventCounts, mixer: Mixer, table_bits: int) -> _CommonCosts:
+    """The costs of at most ``2**table_bits`` events, the more frequent before the others."""
+    short, least = counts.short, _least_magnitude(counts.table, 1 << table_bits)
+
+    def compute(batches: Batches) -> Iterator[Columns]:
+        for (events, occurrences), _ in _each_bucket(batches):
+            if len(common := np.flatnonzero(occurrences >= 2.0**least)):
+                predictors = Predictors(short.value, events, occurrences)
+                yield {
+                    "event": events[common].view(np.int64),
+                    "cost": _costs(predictors, mixer, events[common]),
+                    "magnitude": np.log2(occurrences[common]).astype(np.int8),
+                }
+
+    buckets = _in_buckets(counts.table, counts.n_tasks)
+    found = map_batches(buckets, compute, "event bigint, cost float, magnitude tinyint").toArrow()
+    order = np.argsort(-found["magnitude"].to_numpy(), kind="stable")
+    events, costs = (found[name].to_numpy()[order] for name in ("event", "cost"))
+    return _CommonCosts(events.view(np.uint64), costs, table_bits)
+
+
+def _rare_bits(coded: DataFrame, model: LanguageModel) -> DataFrame:
+    """The ``rare_bits`` of each ``row``, whose ``rare_events`` travel to their stems' counts."""
+    counts, short, mixer = model.counts, model.counts.short, model.mixer
+
+    def compute(batches: Batches) -> Iterator[Columns]:
+        for counted, asked in _each_bucket(batches):
+            predictors = Predictors(short.value, *counted)
+            for events, rows in _gathered(asked):
+                rows, which = np.unique(rows, return_inverse=True)
+                yield {"row": rows, "bits": np.bincount(which, _costs(predictors, mixer, events))}
+
+    n_tasks = max(counts.n_tasks, shuffle_partitions(coded.sparkSession))
+    buckets = _in_buckets(counts.table, n_tasks, coded.select("row", "rare_events"))
+    sums = map_batches(buckets, compute, "row bigint, bits double")
+    return sums.groupBy("row").agg(F.sum("bits").alias("rare_bits"))
+
+
+def _costs(predictors: Predictors, mixer: Mixer, events: np.ndarray) -> np.ndarray:
+    distinct, which = np.unique(events, return_inverse=True)
+    predictions = (predictors.predict(part, leave_out=False) for part in _parts(distinct))
+    return np.concatenate([mixer.cost(part) for part in predictions])[which]
+
+
+def _parts(items: np.ndarray) -> list[np.ndarray]:
+    return np.array_split(items, math.ceil(len(items) / _EVENTS_AT_ONCE))
 
 
 def _count_events(texts: DataFrame) -> DataFrame:
@@ -219,19 +295,90 @@ def _count_events(texts: DataFrame) -> DataFrame:
             yield pack(buckets, events=events.view(np.int64), counts=n.astype(np.int32))
 
     def add(events: np.ndarray, counts: np.ndarray) -> Columns:
-        order, starts, _ = run_lengths(events)
-        totals = np.add.reduceat(counts[order], starts, dtype=np.int64)
-        return {"event": events[order[starts]], "n": totals}
+        distinct, totals = add_up(events, counts)
+        return {"event": distinct, "n": totals}
 
     packed = map_batches(texts, count, "bucket bigint, events array<bigint>, counts array<int>")
     return map_buckets(packed, add, "event bigint, n bigint")
 
 
-def _event_batches(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _short_contexts(table: DataFrame) -> ShortContexts:
+    def shorten(batches: Batches) -> Iterator[Columns]:
+        for events, occurrences in _gathered(_counted_events(batches)):
+            distinct, totals = add_up(shortened(events), occurrences)
+            yield {"event": distinct.view(np.int64), "n": totals}
+
+    sums = map_batches(table, shorten, "event bigint, n bigint").groupBy("event")
+    batches = sums.agg(F.sum("n").alias("n")).toArrow().to_batches()
+    return ShortContexts(*_concatenated(_counted_events(batches)))
+
+
+def _in_buckets(table: DataFrame, n_tasks: int, coded: DataFrame | None = None) -> DataFrame:
+    """The counted events packed by stem, each bucket followed by its rare events in ``coded``."""
+
+    def packed(rows: DataFrame, read: Callable[[Batches], Iterator[_Numbered]]) -> DataFrame:
+        def deal(batches: Batches) -> Iterator[Columns]:
+            for events, numbers in _gathered(read(batches)):
+                buckets = hash_range(scramble(stem(events)), n_tasks * _BUCKETS_PER_TASK)
+                yield pack(buckets, events=events.view(np.int64), numbers=numbers)
+
+        return map_batches(rows, deal, "bucket bigint, events array<bigint>, numbers array<bigint>")
+
+    rows = packed(table, _counted_events).withColumn("asked", F.lit(False))
+    if coded is not None:
+        rows = rows.union(packed(coded, _asked_events).withColumn("asked", F.lit(True)))
+    return rows.repartition(n_tasks, "bucket").sortWithinPartitions("bucket", "asked")
+
+
+def _each_bucket(batches: Batches) -> Iterator[tuple[_Numbered, Iterator[_Numbered]]]:
+    """Per bucket of :func:`_in_buckets`: its counted events, and a stream of those asked for."""
+
+    def runs() -> Iterator[tuple[int, int, _Numbered]]:
+        for batch in batches:
+            keys = 2 * batch["bucket"].to_numpy() + batch["asked"].to_numpy(zero_copy_only=False)
+            for start, stop in pairwise([*np.flatnonzero(np.diff(keys, prepend=-1)), len(keys)]):
+                run = batch[start:stop]
+                events, numbers = (run[name].flatten().to_numpy() for name in ("events", "numbers"))
+                yield *divmod(keys[start], 2), (events.view(np.uint64), numbers)
+
+    for _, own in groupby(runs(), lambda run: run[0]):
+        counted, asked = [], iter(())
+        for _, is_asked, part in own:
+            if is_asked:
+                asked = chain([part], (run[2] for run in own))
+                break
+            counted.append(part)
+        yield _concatenated(counted), asked
+
+
+def _counted_events(batches: Iterable[pa.RecordBatch]) -> Iterator[_Numbered]:
+    for batch in batches:
+        yield batch["event"].to_numpy().view(np.uint64), batch["n"].to_numpy()
+
+
+def _asked_events(batches: Batches) -> Iterator[_Numbered]:
     for batch in batches:
-        for start in range(0, len(batch), _EVENTS_AT_ONCE):
-            part = batch.slice(start, _EVENTS_AT_ONCE)
-            yield part["event"].to_numpy().view(np.uint64), part["n"].to_numpy()
+        events = np.frombuffer(b"".join(batch["rare_events"].to_pylist()), np.uint64)
+        sizes = pc.binary_length(batch["rare_events"]).to_numpy() // events.itemsize
+        yield events, np.repeat(batch["row"].to_numpy(), sizes)
+
+
+def _gathered(parts: Iterable[_Numbered]) -> Iterator[_Numbered]:
+    """Consecutive parts put together until they are worth packing; none of them is empty."""
+    waiting, size = [], 0
+    for part in parts:
+        waiting.append(part)
+        size += len(part[0])
+        if size >= _EVENTS_PER_PACKING:
+            yield _concatenated(waiting)
+            waiting, size = [], 0
+    if size:
+        yield _concatenated(waiting)
+
+
+def _concatenated(parts: Iterable[_Numbered]) -> _Numbered:
+    events, numbers = zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *parts)
+    return np.concatenate(events), np.concatenate(numbers)
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
@@ -250,14 +397,20 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> pa.Table:
     """The training counts of at most ``limit`` words: all from some power of two in frequency."""
-    magnitude = F.floor(F.log2("n"))
+    is_common = F.floor(F.log2("n")) >= _least_magnitude(vocabulary, limit)
+    return vocabulary.where(is_common).select("word", "c").toArrow().combine_chunks()
+
+
+def _least_magnitude(counts: DataFrame, limit: int) -> int:
+    """The least power of two that ``n`` reaches in at most ``limit`` rows."""
     least, taken = 64, 0
-    for power, n_words in sorted(vocabulary.groupBy(magnitude).count().collect(), reverse=True):
-        taken += n_words
+    sizes = counts.groupBy(F.floor(F.log2("n"))).count().collect()
+    for power, n_rows in sorted(sizes, reverse=True):
+        taken += n_rows
         if taken > limit:
             break
         least = power
-    return vocabulary.where(magnitude >= least).select("word", "c").toArrow().combine_chunks()
+    return least
 
 
 def _look_up_words(texts: list[bytes], common: pa.Table) -> Columns:

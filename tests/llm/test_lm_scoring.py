@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.llm import lm_scoring, queries
-from holdfast.llm.context_mixing import OnlineMixer, text_events
+from holdfast.llm.context_mixing import OnlineMixer, Predictors, ShortContexts, text_events
 from tests.llm.corpus import ODD_ROWS, documents, lower, prose, spaced_words, stored_rows
 
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 7 = 2"
@@ -47,6 +47,16 @@ def model(spark, texts):
     return lm_scoring.fit_language_model(documents(spark, enumerate(texts[100:])), table_bits=20)
 
 
+@pytest.fixture(scope="module")
+def predictors(texts):
+    return predictors_in_one_piece([text.encode() for text in texts[100:]])
+
+
+def predictors_in_one_piece(texts):
+    counted = np.unique(text_events(texts)[0], return_counts=True)
+    return Predictors(ShortContexts(*counted), *counted)
+
+
 def test_common_and_rare_words_add_up_to_the_unigram_score(spark):
     rows = ODD_ROWS + [(n, prose(n, 40, vocabulary=30 * n + 1).upper()) for n in range(40)]
 
@@ -74,30 +84,59 @@ def test_an_empty_corpus(spark):
 
 
 @pytest.mark.parametrize("context", [b"", b"the th", b"never seen \xff"])
-def test_the_probabilities_of_the_next_byte_add_up_to_one(model, context):
+def test_the_probabilities_of_the_next_byte_add_up_to_one(model, predictors, context):
     events = text_events([context])[0][-1] >> 8 << 8 | np.arange(256, dtype=np.uint64)
 
-    bits = model.mixer.cost(model.predictors.value.predict(events, leave_out=False))
+    bits = model.mixer.cost(predictors.predict(events, leave_out=False))
 
     assert np.exp2(-bits).sum() == pytest.approx(1, abs=1e-4)
 
 
-def test_the_learnt_mixer_beats_equal_weights_on_unseen_text(model, texts):
+def test_the_learnt_mixer_beats_equal_weights_on_unseen_text(model, predictors, texts):
     events, _ = text_events([text.encode() for text in texts[:100]])
-    predictions = model.predictors.value.predict(events, leave_out=False)
+    predictions = predictors.predict(events, leave_out=False)
     untrained = OnlineMixer.merged(OnlineMixer().summary())
 
     assert model.mixer.cost(predictions).mean() < 0.95 * untrained.cost(predictions).mean()
 
 
-def test_a_score_is_the_texts_own_wherever_it_stands(spark, model, texts):
+def test_a_score_is_the_texts_own_wherever_it_stands(spark, model, predictors, texts):
     long = " ".join(texts[:100])
     scrambled = "".join(random.Random(1).sample(long, len(long)))
     rows = [(0, long), (1, scrambled), (2, None), (3, long)]
 
     scores = lm_scoring.apply_language_model(documents(spark, rows, 1), model).collect()
 
-    alone = model.predictors.value.predict(text_events([long.encode()])[0], leave_out=False)
+    alone = predictors.predict(text_events([long.encode()])[0], leave_out=False)
     assert scores[0].bits_per_byte == pytest.approx(model.mixer.cost(alone).mean(), rel=1e-5)
     assert scores[3].score == pytest.approx(scores[0].score, rel=1e-9)
     assert scores[1].bits_per_byte > 2 * scores[0].bits_per_byte
+
+
+def test_scores_do_not_depend_on_how_much_is_broadcast(spark, texts):
+    docs = documents(spark, enumerate(texts[:150]))
+
+    def scores(table_bits):
+        scored = lm_scoring.score_corpus(docs, F.expr(HELD_OUT), table_bits)
+        return dict(scored.select("doc_id", "score").collect())
+
+    assert scores(8) == pytest.approx(scores(22), rel=1e-6)
+
+
+def test_every_context_has_only_its_own_counts(texts):
+    def decisions(text):
+        line = b"\n" * 4 + b" ".join(text.lower().split()) + b"\n"
+        for i in range(4, len(line)):
+            word = line[max(i - 32, 4) : i].rpartition(b" ")[2]
+            contexts = [*(line[i - order : i] for order in range(5)), word]
+            for place in range(7, -1, -1):
+                node, bit = divmod((256 + line[i]) >> place, 2)
+                yield [(*context, node) for context in enumerate(contexts)], bit
+
+    *seen, unseen = [text.encode() for text in texts[:11]]
+    n = Counter((key, bit) for text in seen for keys, bit in decisions(text) for key in keys)
+    odds = [[(n[k, 1] + 0.2) / (n[k, 0] + 0.2) for k in keys] for keys, _ in decisions(unseen)]
+
+    found = predictors_in_one_piece(seen).predict(text_events([unseen])[0], leave_out=False)
+
+    np.testing.assert_allclose(found.logits.T, np.log(odds), atol=1e-5)
