@@ -10,13 +10,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import LABEL
+from holdfast.columns import LABEL, FeatureSet
 from holdfast.models import families
 from holdfast.models.preparation import Recipe
 from holdfast.models.store import ModelStore, ServedModel
-from holdfast.models.training_set import TrainingSet
+from holdfast.models.training_set import TrainingSet, as_examples
 from holdfast.operators.choices import OPTIONS
 from holdfast.operators.cleaning import clean_customers
+from holdfast.operators.documents import SUCCESS
 from holdfast.operators.registry import PRODUCTION_ALIAS, REGISTERED_NAME
 from holdfast.operators.runs import RUNS_KEPT, finished_runs
 from holdfast.operators.splitting import HOLDOUT_PERCENT, split_by_customer
@@ -34,7 +35,7 @@ from holdfast.plans import (
     training,
     uploads,
 )
-from holdfast.session import build_session
+from holdfast.session import build_session, stored
 from holdfast.sources.inputs import SCHEMAS, input_exists, read_input, stream_input
 from holdfast.sources.warehouse import Warehouse
 from holdfast.streaming import intake, serving, tracking, unattended
@@ -77,7 +78,10 @@ def _upload(warehouse: Warehouse, options: Options) -> DataFrame:
 def _process(warehouse: Warehouse, options: Options) -> DataFrame:
     """Process uploads as their users' requests say."""
     asked = _input(warehouse, options, "process_requests")
-    requests.store_requests(asked, _upload_rows(warehouse, options), warehouse)
+    if _has_upload_rows(warehouse, options):
+        requests.store_requests(asked, _input(warehouse, options, "upload_rows"), warehouse)
+    else:
+        requests.store_own_requests(asked, _stored_uploads(warehouse), warehouse)
     return warehouse.request_receipts.read().groupBy("status").count()
 
 
@@ -93,9 +97,16 @@ def _train(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _train_uploads(warehouse: Warehouse, options: Options) -> DataFrame:
     """Train models for every upload on its own, and list the uploads that cannot be trained."""
-    rows = job_training.labelled_jobs(_upload_rows(warehouse, options))
+    if _has_upload_rows(warehouse, options):
+        expected = _input(warehouse, options, "upload_rows")
+        examples = as_examples(job_training.labelled_jobs(expected), FeatureSet.of(expected))
+    else:
+        expected = warehouse.upload_receipts.read().where(F.col("status") == SUCCESS)
+        examples = job_training.own_examples(_stored_uploads(warehouse))
     own = _uploads_own(warehouse)
-    job_training.train_jobs(rows, own, options.label, options.families, options.search)
+    job_training.train_uploads(
+        examples, own, options.label, options.families, options.search, expected=expected
+    )
     return own.untrainable_jobs.read_commit(options.label)
 
 
@@ -228,14 +239,13 @@ def _input(warehouse: Warehouse, options: Options, table: str) -> DataFrame:
     return read_input(warehouse.spark, options.inputs, table)
 
 
-def _upload_rows(warehouse: Warehouse, options: Options) -> DataFrame:
-    """The input table of upload rows, or else what the ``upload`` command has stored."""
-    if input_exists(warehouse.spark, options.inputs, "upload_rows"):
-        return _input(warehouse, options, "upload_rows")
-    records = warehouse.upload_records.read()
-    features = pooling.common_features(records)
-    logging.getLogger("holdfast").info("Uploads are read by the columns %s", features.names)
-    return pooling.upload_rows(records, features)
+def _has_upload_rows(warehouse: Warehouse, options: Options) -> bool:
+    """An input table of upload rows is read in place of what the ``upload`` command has stored."""
+    return input_exists(warehouse.spark, options.inputs, "upload_rows")
+
+
+def _stored_uploads(warehouse: Warehouse) -> DataFrame:
+    return stored(pooling.own_records(warehouse.upload_records.read()))
 
 
 def _uploads_own(warehouse: Warehouse) -> Warehouse:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -18,6 +19,22 @@ CUSTOMER_COLUMNS = ("customerid", *DATA_COLUMNS)
 # These identify or date a row. They are never filled, encoded, scaled or learned from.
 BOOKKEEPING = ("row_id", "customerid", "job_id", "batch_id", "record_no", "load_date", "side")
 
+_OWN = "own__"
+
+
+def feature_name(column: str) -> str:
+    """What a model calls an uploaded column: a plain name that clashes with no other column."""
+    if column in FEATURES:
+        return column
+    return _OWN + re.sub("[^a-z0-9]", lambda found: f"_{ord(found[0]):x}_", column)
+
+
+def uploaded_name(feature: str) -> str:
+    """The column of a document that ``feature`` is read from; undoes :func:`feature_name`."""
+    if not feature.startswith(_OWN):
+        return feature
+    return re.sub("_([0-9a-f]+)_", lambda found: chr(int(found[1], 16)), feature[len(_OWN) :])
+
 
 def text_columns(rows: DataFrame, among: Iterable[str] | None = None) -> tuple[str, ...]:
     """The string columns of ``rows``, or those of them named in ``among``."""

@@ -33,7 +33,7 @@ def upload_to_predictions(
 ) -> DataFrame:
     """Learn from all uploads so far, and return the champion's predictions for ``batches``.
 
-    The model reads the columns that the uploads have in common; the table ``pooling_reports`` gets
+    The model reads every column that any of the uploads fills; the table ``pooling_reports`` gets
     what was left out of each. The study's experiment is deployed under its own name. The
     predictions are also exported as CSV, into the warehouse's exports under the study's label.
     """
@@ -41,8 +41,8 @@ def upload_to_predictions(
     records, name = warehouse.upload_records.read(), f"{study.experiment}.{study.label}"
     folder = warehouse.preparations / name
     if not folder.exists():
-        common = pooling.common_features(records)
-        Preparation.fit(_split(records, common).where(is_training()), common, recipe).save(folder)
+        pooled = pooling.pooled_features(records)
+        Preparation.fit(_split(records, pooled).where(is_training()), pooled, recipe).save(folder)
     preparation = Preparation.load(folder)
     report = pooling.left_out(records, preparation.features)
     warehouse.pooling_reports.append(report.withColumn("study", F.lit(study.label)), study.label)

@@ -1,55 +1,72 @@
-"""The stored uploads as one table, by the columns that they have in common.
+"""The stored uploads with all of their columns: each by its own, or pooled into one table.
 
-Uploads come from many hands, so their columns and the spelling of their labels differ. What cannot
-be pooled is listed by :func:`left_out`; ``plans.sessions`` takes one file with all of its columns.
+Uploads come from many hands, so their columns and the spelling of their labels differ. In
+:func:`own_records` no upload has any influence on another. The pooled table, which one model learns
+from, has every column that any upload fills; :func:`left_out` lists what it cannot use.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdfast.columns import BOOKKEEPING, CUSTOMER_FEATURES, LABEL, FeatureSet
-from holdfast.functions.text import normalized, to_number
+from holdfast.columns import (
+    CUSTOMER_COLUMNS,
+    CUSTOMER_FEATURES,
+    LABEL,
+    FeatureSet,
+    feature_name,
+    uploaded_name,
+)
+from holdfast.functions.text import normalized, to_integer, to_number
 from holdfast.operators import documents
-from holdfast.operators.choices import OPTIONS
+from holdfast.operators.cells import cell
 from holdfast.operators.cleaning import normalize_text
-
-LEAST_SHARE = 0.25
+from holdfast.operators.joins import lookup
 
 # The spellings of the label that can be trusted.
 _LABELS = {"yes": 1, "y": 1, "true": 1, "1": 1, "no": 0, "n": 0, "false": 0, "0": 0}
-# The columns that processing, training and scoring put beside the features.
-_TAKEN_NAMES = {
-    *(LABEL, *BOOKKEEPING, *OPTIONS),
-    *("cells", "extras", "request_id", "job_key", "drop_cols"),
-    *("label", "task", "target", "target_column", "target_code", "target_text"),
-    *("features", "numbers", "texts", "intercept", "n_terms", "term_indexes", "term_values"),
-    *("model_name", "model_version", "probability", "predicted", "actual", "logged_at"),
-}
-_TAKEN_ENDINGS = ("fill", "code", "centre", "spread", "index", "weight")
-
-
-def common_features(records: DataFrame, least_share: float = LEAST_SHARE) -> FeatureSet:
-    """The customer features that any upload has, and the other columns that many have.
-
-    Another column needs a plain name and a value in ``least_share`` of all records, which bounds
-    the number of columns by the records' mean width. It is numeric if all its values are numbers.
+
+
+def own_records(records: DataFrame) -> DataFrame:
+    """The records with a typed cell, as in ``operators.cells``, for each column of their header.
+
+    The customer columns have their usual types. Any other is numeric if all its values in that
+    upload are numbers. ``row_id`` counts within each job.
+    """
+    known, value = CUSTOMER_FEATURES, F.col("value")
+    others = F.explode(documents.other_cells(CUSTOMER_COLUMNS)).alias("field", "value")
+    wordy = records.select("job_id", others).where(value.isNotNull() & to_number(value).isNull())
+    text_fields = wordy.groupBy("job_id").agg(F.collect_set("field").alias("text_fields"))
+
+    def typed(entry: Column) -> Column:
+        has_words = F.array_contains("text_fields", entry.key).eqNullSafe(True)
+        is_text = entry.key.isin(*known.text, LABEL) | has_words
+        return cell(entry.key, ~is_text, to_number(entry.value), normalized(entry.value))
+
+    return lookup(records, text_fields, ["job_id"]).select(
+        "job_id",
+        F.col("record_no").alias("row_id"),
+        to_integer(F.col("cells")["customerid"]).alias("customerid"),
+        "load_date",
+        F.transform(F.map_entries(documents.other_cells(["customerid"])), typed).alias("cells"),
+    )
+
+
+def pooled_features(records: DataFrame) -> FeatureSet:
+    """Every column in which any upload has a value, under its ``feature_name``.
+
+    One that is not a customer feature is numeric if all its values are numbers.
     """
     value, known = F.col("value"), CUSTOMER_FEATURES
     census = (
         records.select(F.explode("cells").alias("name", "value"))
-        .where(value.isNotNull())
+        .where(value.isNotNull() & ~F.col("name").isin("customerid", LABEL))
         .groupBy("name")
-        .agg(F.count("*").alias("n"), F.every(to_number(value).isNotNull()).alias("is_numeric"))
+        .agg(F.every(to_number(value).isNotNull()))
     )
-    is_common = F.col("name").isin(*known.names) | (F.col("n") >= least_share * records.count())
-    is_numeric = dict(census.where(is_common).drop("n").collect())
-    taken = _TAKEN_NAMES | {f"{name}_{end}" for name in is_numeric for end in _TAKEN_ENDINGS}
-    free = sorted(is_numeric.keys() - taken - set(known.names))
-    others = [name for name in free if re.fullmatch(r"[^\W_]\w*", name)]
+    is_numeric = {feature_name(name): numeric for name, numeric in census.collect()}
+    others = sorted(is_numeric.keys() - set(known.names))
     return FeatureSet(
         (*(n for n in known.text if n in is_numeric), *(n for n in others if not is_numeric[n])),
         (*(n for n in known.numeric if n in is_numeric), *(n for n in others if is_numeric[n])),
@@ -58,9 +75,9 @@ def common_features(records: DataFrame, least_share: float = LEAST_SHARE) -> Fea
 
 def upload_rows(records: DataFrame, features: FeatureSet) -> DataFrame:
     """The records with a typed column for each feature; ``row_id`` counts within each job."""
-    numbered = records.withColumnRenamed("record_no", "row_id")
-    texts = documents.spread_cells(numbered, documents.customer_columns(features))
-    return documents.typed_customers(texts.drop("extras"), features)
+    numbered, cells = records.withColumnRenamed("record_no", "row_id"), F.col("cells")
+    texts = {name: cells[uploaded_name(name)] for name in documents.customer_columns(features)}
+    return documents.typed_customers(numbered.withColumns(texts).drop("cells"), features)
 
 
 def labelled_customers(rows: DataFrame) -> DataFrame:
@@ -71,7 +88,7 @@ def labelled_customers(rows: DataFrame) -> DataFrame:
 
 def left_out(records: DataFrame, features: FeatureSet) -> DataFrame:
     """For each upload: its ``unused_columns``, its ``n_rows``, and of these ``n_unlabelled``."""
-    used = F.lit(list(documents.customer_columns(features)))
+    used = F.lit([uploaded_name(name) for name in documents.customer_columns(features)])
     unused = F.array_except(F.map_keys("cells"), used).alias("unused_columns")
     unlabelled = _label(normalized(F.col("cells")[LABEL])).isNull()
     return records.groupBy("job_id", unused).agg(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from holdfast.columns import CUSTOMER_FEATURES, LABEL, FeatureSet, text_columns
+from holdfast.columns import CUSTOMER_FEATURES, LABEL, FeatureSet, text_columns, uploaded_name
 from holdfast.functions.dates import utc_date
 from holdfast.functions.text import outcome_flag
 from holdfast.models.store import ServedModel
@@ -86,13 +86,13 @@ def batch_customers(
 
     A retry of a batch repeats its records under the same numbers, so it adds none.
     """
-    columns = documents.customer_columns(features)
+    columns = {uploaded_name(name): name for name in documents.customer_columns(features)}
     firsts = (
         documents.read_records(batches, check_batches, ["batch_id"])
         .groupBy(
             "batch_id",
-            *[F.col("cells")[name].alias(name) for name in columns],
-            F.map_values(documents.other_cells(columns)).alias("_others"),
+            *[F.col("cells")[source].alias(name) for source, name in columns.items()],
+            F.map_values(documents.other_cells(list(columns))).alias("_others"),
         )
         .agg(F.min("record_no").alias("record_no"))
     )

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 
-from holdfast.columns import FeatureSet
+from holdfast import cli
+from holdfast.columns import FeatureSet, uploaded_name
 from holdfast.models.preparation import Preparation, Recipe
 from holdfast.plans import guided, pooling, requests, uploads
 from holdfast.plans.training import Study
 from holdfast.sources.inputs import read_input
+from holdfast.sources.warehouse import Warehouse
 from tests import awkward
 
 MEMBERS = "customerid,Gender,age,age_index,label,fee (eur),churn\n" + "".join(
@@ -40,23 +44,24 @@ def test_the_guided_flow_learns_from_uploaded_columns_and_reports_the_rest(files
 
     assert dict(found.select("customerid", "predicted").collect()) == {1: 1, 2: 0}
     assert sorted(warehouse.pooling_reports.read().collect()) == [
-        ("gym", ["age_index", "label", "fee_(eur)"], 100, 0, "gym"),
-        ("stray", ["pet"], 2, 1, "gym"),
+        ("gym", [], 100, 0, "gym"),
+        ("stray", [], 2, 1, "gym"),
     ]
 
 
 def test_a_request_processes_the_uploaded_columns(files, table):
     records = uploads.upload_records(files.where("job_id = 'gym'"))
-    features = pooling.common_features(records)
     request = (1, "gym", "churn", "drop", "label", "minmax", None, awkward.instant(7))
 
-    processed = requests.process_requests(
-        table("process_requests", request), pooling.upload_rows(records, features)
+    processed = requests.process_own_requests(
+        table("process_requests", request), pooling.own_records(records)
     )
 
-    assert features == FeatureSet(("gender",), ("age",))
-    cells = processed.where("customerid = 99").first().cells
-    assert {c.column_name: c.num_value for c in cells} == {"churn": 0, "age": 1, "gender": 1}
+    features = pooling.pooled_features(records)
+    assert list(map(uploaded_name, features.text)) == ["gender", "label"]
+    assert list(map(uploaded_name, features.numeric)) == ["age", "age_index", "fee_(eur)"]
+    cells = {c.column_name: c.num_value for c in processed.where("customerid = 99").first().cells}
+    assert cells == {"churn": 0, "age": 1, "gender": 1, "age_index": 0, "label": 0, "fee_(eur)": 0}
 
 
 def test_uploads_without_a_numeric_column_can_be_prepared(files):
@@ -64,3 +69,48 @@ def test_uploads_without_a_numeric_column_can_be_prepared(files):
     rows = pooling.upload_rows(uploads.upload_records(files), features)
 
     assert Preparation.fit(rows, features, Recipe("median", "none", "robust")).stages == {}
+
+
+@pytest.fixture
+def uneven_files(table):
+    ages = "".join(f"{n},{n},{'Yes' if n < 30 else 'No'}\n" for n in range(60))
+    plans = "".join(f"{n},{'ab'[n % 2]},{('No', 'Yes')[n % 2]}\n" for n in range(100, 400))
+    texts = {
+        "small": "customerid,age (y),churn\n" + ages,
+        "hot": "customerid,plan,churn\n" + plans,
+        "gappy": "customerid,height,churn\n500,170,\n",
+    }
+    return table("upload_files", *[(j, "a.csv", awkward.instant(7), t) for j, t in texts.items()])
+
+
+def test_the_guided_flow_learns_from_a_small_uploads_column(uneven_files, table, warehouse):
+    asked = "customerid,age (y),churn\n1,2,\n2,58,\n"
+    batches = table("score_batches", (1, awkward.instant(8), asked))
+
+    found = guided.upload_to_predictions(uneven_files, batches, warehouse, Study("all"))
+
+    assert dict(found.select("customerid", "predicted").collect()) == {1: 1, 2: 0}
+
+
+def test_gaps_are_judged_by_each_uploads_own_header(
+    spark, uneven_files, table, warehouse, tmp_path, monkeypatch
+):
+    choices = ("churn", "drop", "onehot", "none", None, awkward.instant(7))
+    jobs = ("small", "hot", "gappy")
+    table("process_requests", *[(n, job, *choices) for n, job in enumerate(jobs)])
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+
+    for command in ("upload", "process", "train-uploads"):
+        cli.main([command, "--inputs", str(tmp_path), "--warehouse", warehouse.root.path])
+
+    sizes = warehouse.processed_uploads.read().groupBy("job_id").count()
+    assert dict(sizes.collect()) == {"small": 60, "hot": 300}
+    firsts = {n: json.loads(text)[0] for n, text in warehouse.request_previews.read().collect()}
+    assert firsts == {0: {"age_(y)": 0, "churn": 1}, 1: {"plan_a": 1, "churn": 0}}
+    statuses = dict(warehouse.request_receipts.read().select("job_id", "status").collect())
+    assert statuses == {"small": "accepted", "hot": "accepted", "gappy": "no_rows_left"}
+    own = Warehouse(spark, (warehouse.root / "upload_models").path)
+    trained = own.runs.read().select("tags.job_id", "metrics.n_rows")
+    assert dict(trained.collect()) == {"small": 60, "hot": 300}
+    refused = own.untrainable_jobs.read().select("job_id", "problem")
+    assert refused.collect() == [("gappy", "no_rows_left")]
