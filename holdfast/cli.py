@@ -255,7 +255,7 @@ def _uploads_own(warehouse: Warehouse) -> Warehouse:
 
 def _session(warehouse: Warehouse, options: Options, **settings) -> DataFrame:
     settings |= {name: getattr(options, name) for name in ("target_column", *OPTIONS)}
-    return sessions.session_of_file(warehouse.spark, options.path, options.session, **settings)
+    return sessions.upload_file(_uploads_own(warehouse), options.path, options.session, **settings)
 
 
 def _watched(warehouse: Warehouse, options: Options) -> monitoring.Watched:

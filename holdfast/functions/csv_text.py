@@ -56,6 +56,11 @@ def is_well_formed(document: Column, width: Column) -> Column:
     return F.regexp_like(document, pattern)
 
 
+def ends_in_quotes(line: Column) -> Column:
+    """Whether a line that begins a record leaves a quote open, so that the record goes on."""
+    return line.contains('"') & ~line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+
+
 def _unquoted(field: Column) -> Column:
     inside = F.regexp_extract(field, rf'\A"({_INSIDE_QUOTES})"', 1)
     after_quotes = F.substr(field, F.length(inside) + 3)

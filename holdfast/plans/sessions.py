@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ from holdfast.operators.joins import lookup
 from holdfast.plans.requests import previews
 from holdfast.plans.uploads import check_uploads
 from holdfast.session import stored
+from holdfast.sources import csv_records
 from holdfast.sources.inputs import SCHEMAS
 from holdfast.sources.warehouse import Warehouse
 
@@ -33,10 +35,28 @@ _CUSTOMER = "customerid"
 def session_of_file(spark: SparkSession, path: str, session_id: int, **settings) -> DataFrame:
     """One CSV file as a session. ``settings`` are values for the session table's other columns."""
     file = spark.read.text(path, wholetext=True)
-    given = {_KEY: session_id, "uploaded_at": datetime.datetime.now(datetime.UTC), **settings}
-    given |= {"file_name": file.metadataColumn("_metadata").file_name, "csv_data": file.value}
-    fields = StructType.fromDDL(SCHEMAS["guided_sessions"])
-    return file.select(*[F.lit(given.get(f.name)).cast(f.dataType).alias(f.name) for f in fields])
+    content = {"file_name": file.metadataColumn("_metadata").file_name, "csv_data": file.value}
+    return _as_session(file, session_id, settings | content)
+
+
+def upload_file(warehouse: Warehouse, path: str, session_id: int, **settings) -> DataFrame:
+    """Like :func:`session_of_file`, for a file of any size that is to be received by ``warehouse``.
+
+    The session's ``csv_data`` is only the header. If it is accepted, its records are stored here.
+    """
+    spark, table = warehouse.spark, warehouse.session_records
+    files = spark.read.text(path).inputFiles()
+    if len(files) != 1:
+        raise ValueError(f"A session is one file, but {path} holds {len(files)}")
+    header, records = csv_records.read_file(spark, path)
+    content = {"file_name": unquote(files[0].rpartition("/")[2]), "csv_data": header}
+    session = stored(_as_session(spark.range(1), session_id, settings | content))
+    fresh = check_sessions(table.missing(session, _KEY))
+    if accepted := fresh.where(F.col("status") == documents.SUCCESS).select("load_date").first():
+        key, day = F.lit(session_id).cast("bigint"), F.lit(accepted.load_date).cast("date")
+        records = csv_records.with_cells(records, header)
+        table.append(records.select(key.alias(_KEY), day.alias("load_date"), "record_no", "cells"))
+    return session
 
 
 def sessions_of_uploads(files: DataFrame, target: str = LABEL, **options: str) -> DataFrame:
@@ -109,6 +129,12 @@ def processed_cells(warehouse: Warehouse, session_id: int | None = None) -> Data
     return rows if session_id is None else rows.where(F.col(_KEY) == session_id)
 
 
+def _as_session(row: DataFrame, session_id: int, values: dict) -> DataFrame:
+    given = {_KEY: session_id, "uploaded_at": datetime.datetime.now(datetime.UTC), **values}
+    fields = StructType.fromDDL(SCHEMAS["guided_sessions"])
+    return row.select(*[F.lit(given.get(f.name)).cast(f.dataType).alias(f.name) for f in fields])
+
+
 def _typed(raw: DataFrame, accepted: DataFrame) -> DataFrame:
     """Records with typed ``cells``. A column is text if any of its values is not a number."""
     values = raw.select(_KEY, F.explode("cells").alias("field", "value"))
