@@ -7,12 +7,12 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from holdfast.models.linear import LinearLearner
 from holdfast.models.training_set import Fit
-from holdfast.models.trees import PATIENCE, TreeLearner
+from holdfast.models.trees import CRITERIA, PATIENCE, TreeLearner, split_choice
 from holdfast.operators.splitting import SEED
 
 LINEAR = "linear"
@@ -25,19 +25,30 @@ C_VALUES = (1, 3, 5, 7, 9, 11, 13)
 SEARCH_TRIALS = 50
 # What a search of trees or forests draws from; the bounds are inclusive.
 TREE_RANGES = {"max_depth": (1, 14), "min_samples_split": (2, 14), "min_samples_leaf": (1, 14)}
-CRITERIA = ("gini", "entropy")
 # Every level of every boosted tree is a Spark job, so by default a search's trials do not wait.
 SEARCH_PATIENCE = 1
 
 
 @dataclass(frozen=True)
 class Family:
-    """``learner`` prepares a training set, and ``fit`` is its method that takes the settings."""
+    """``learner`` prepares a training set, and ``fit`` is its method that takes the settings.
+
+    ``fit_many`` is a method for many settings at once. Trials go to it together if their settings
+    have the same ``batch`` key.
+    """
 
     learner: type
     fit: Callable[..., Fit]
     defaults: Mapping
     draw: Callable[[random.Random], dict]
+    fit_many: Callable[..., Iterator[dict[int, Fit]]] | None = None
+    batch: Callable[[Mapping], Hashable] = lambda _: None
+
+    def fits(self, learner: object, settings: Sequence[Mapping]) -> Iterator[dict[int, Fit]]:
+        """The fits as they finish, by the place of their settings."""
+        if self.fit_many:
+            return self.fit_many(learner, settings)
+        return ({place: self.fit(learner, params)} for place, params in enumerate(settings))
 
 
 @dataclass(frozen=True)
@@ -79,16 +90,26 @@ def _tree_params(depth: int, leaf: int, split: int = 2, criterion: str = "gini")
 FAMILIES = {
     LINEAR: Family(LinearLearner, LinearLearner.logistic, {"c": 1}, _draw_logistic),
     DECISION_TREE: Family(
-        TreeLearner, TreeLearner.decision_tree, _tree_params(depth=6, leaf=10), _draw_tree
+        TreeLearner,
+        TreeLearner.decision_tree,
+        _tree_params(depth=6, leaf=10),
+        _draw_tree,
+        TreeLearner.decision_trees,
     ),
     RANDOM_FOREST: Family(
-        TreeLearner, TreeLearner.random_forest, _tree_params(depth=8, leaf=5), _draw_tree
+        TreeLearner,
+        TreeLearner.random_forest,
+        _tree_params(depth=8, leaf=5),
+        _draw_tree,
+        TreeLearner.random_forests,
+        split_choice,
     ),
     BOOSTED_TREES: Family(
         TreeLearner,
         TreeLearner.boosted_trees,
         {"max_depth": 3, "learning_rate": 0.3, "min_child_weight": 1.0, "patience": PATIENCE},
         _draw_boosting,
+        TreeLearner.boosted_models,
     ),
 }
 
@@ -134,6 +155,16 @@ def standard_trials(
     return trials
 
 
+def in_batches(trials: Iterable[Trial]) -> list[list[Trial]]:
+    """The trials, grouped into those that are fitted in the same passes over the rows."""
+    batches = {}
+    for trial in trials:
+        family = FAMILIES[trial.family]
+        key = family.batch(trial.params) if family.fit_many else trial.number
+        batches.setdefault((trial.family, key), []).append(trial)
+    return list(batches.values())
+
+
 def with_setting(trials: Iterable[Trial], name: str, value: object) -> list[Trial]:
     """The trials, with a fixed value for one setting in those that have it."""
     return [replace(t, params={**t.params, name: value}) if name in t.params else t for t in trials]

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import LABEL, FeatureSet
-from holdfast.operators.splitting import HOLDOUT, TRAIN
+from holdfast.operators.splitting import TRAIN
 from holdfast.session import materialize
 from holdfast.sources.warehouse import Warehouse
 
@@ -109,11 +109,6 @@ def fit_classifier(estimator: Estimator, vectors: DataFrame) -> Transformer:
     return estimator.setLabelCol(LABEL).fit(vectors.where(is_training()))
 
 
-def scored_holdout(classifier: Transformer, vectors: DataFrame) -> DataFrame:
-    """The holdout side of ``vectors`` with a freshly fitted classifier's ``probability``."""
-    return with_probability(classifier, vectors.where(F.col("side") == HOLDOUT))
-
-
 def with_probability(classifier: Transformer, vectors: DataFrame) -> DataFrame:
     """Replace ``features`` by the classifier's ``probability`` of class 1."""
     probability = vector_to_array(F.col("probability"))[1].alias("probability")

@@ -13,9 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from holdfast.columns import LABEL
-from holdfast.models.families import C_VALUES, FAMILIES, Trial, default_trials, sweep_trials
+from holdfast.models.families import (
+    C_VALUES,
+    FAMILIES,
+    Trial,
+    default_trials,
+    in_batches,
+    sweep_trials,
+)
 from holdfast.models.store import ModelStore
-from holdfast.models.training_set import Model, TrainingSet
+from holdfast.models.training_set import Fit, Model, TrainingSet
 from holdfast.operators import evaluation
 from holdfast.operators.profiling import count_gaps
 from holdfast.operators.registry import REGISTERED_NAME
@@ -74,10 +81,14 @@ def train(
     kinds = list({FAMILIES[trial.family].learner for trial in pending})
     learners = dict(zip(kinds, side_by_side(warehouse.spark, lambda kind: kind(training), kinds)))
 
-    def run(trial: Trial) -> None:
-        run_id, family = study.run_id(trial), FAMILIES[trial.family]
-        start_ms = _now_ms()
-        fit = family.fit(learners[family.learner], trial.params)
+    def run(batch: Sequence[Trial]) -> None:
+        family, start_ms = FAMILIES[batch[0].family], _now_ms()
+        for fits in family.fits(learners[family.learner], [trial.params for trial in batch]):
+            ready = [(batch[place], fit, start_ms) for place, fit in fits.items()]
+            side_by_side(warehouse.spark, lambda fitted: log(*fitted), ready)
+
+    def log(trial: Trial, fit: Fit, start_ms: int) -> None:
+        run_id = study.run_id(trial)
         predicted = evaluation.predicted_from("probability", evaluation.EVALUATION_CUT)
         counts = fit.holdout.agg(*evaluation.confusion_counts(predicted, F.col(LABEL))).first()
         result = {
@@ -94,7 +105,8 @@ def train(
         warehouse.runs.upsert(as_runs(results, F.lit(study.experiment)), run_id)
 
     # The deepest trees take longest; started last, they would finish on an idle cluster.
-    side_by_side(warehouse.spark, run, sorted(pending, key=lambda t: -t.params.get("max_depth", 0)))
+    pending.sort(key=lambda trial: -trial.params.get("max_depth", 0))
+    side_by_side(warehouse.spark, run, in_batches(pending))
     return warehouse.runs.read().where(F.col("run_id").isin([study.run_id(t) for t in trials]))
 
 

@@ -87,10 +87,14 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small text file in the folder."""
+        return self.read_bytes(name).decode()
+
+    def read_bytes(self, name: str) -> bytes:
+        """The content of a small file in the folder."""
         file_system, path = self._locate(f"{self.path}/{name}")
         stream = file_system.open(path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
