@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from holdfast.columns import CUSTOMER_FEATURES, FeatureSet
+from holdfast.models import job_forests
 from holdfast.models.linear import LinearModel
 from holdfast.models.preparation import PREPARATION_TAG, Preparation, PreparedModel
 from holdfast.models.training_set import Model
@@ -85,6 +86,9 @@ class ModelStore:
         warehouse, of_run = self.warehouse, F.col("run_id") == run_id
         if warehouse and run_id and (warehouse.tree_models / run_id).exists():
             return TreeModel.load(warehouse, run_id)
+        if warehouse and warehouse.job_forests.exists():
+            if forest := warehouse.job_forests.read().where(of_run).first():
+                return job_forests.as_model(warehouse.spark, forest)
         weights = materialize(self.linear_weights.where(of_run).drop("run_id"))
         return None if weights.isEmpty() else LinearModel(weights)
 
