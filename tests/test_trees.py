@@ -87,3 +87,10 @@ def test_a_search_grows_the_trees_of_mllib_in_shared_passes(spark, learner, vect
         )
         expected = held_out(with_probability(fit_classifier(estimator, vectors), vectors))
         assert held_out(fits[place].holdout) == pytest.approx(expected)
+
+
+def test_an_experiment_fits_every_trial_once_in_few_batches():
+    trials = families.search_trials("randomforest") + families.search_trials("boostedtrees")
+    batches = families.in_batches(trials)
+    assert sorted(trials.index(trial) for batch in batches for trial in batch) == list(range(100))
+    assert len(batches) <= 29 and all(len({t.family for t in batch}) == 1 for batch in batches)
