@@ -94,3 +94,17 @@ def test_an_experiment_fits_every_trial_once_in_few_batches():
     batches = families.in_batches(trials)
     assert sorted(trials.index(trial) for batch in batches for trial in batch) == list(range(100))
     assert len(batches) <= 29 and all(len({t.family for t in batch}) == 1 for batch in batches)
+
+
+def test_boosted_trials_advance_together_and_stop_on_their_own(spark, learner, monkeypatch):
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
+    settings = [
+        {"max_depth": depth, "learning_rate": rate, "min_child_weight": 5, "patience": 1}
+        for depth, rate in ((9, 1.0), (2, 0.4), (3, 0.6))
+    ]
+    alone = learner.boosted_trees(settings[1])
+    with counted_jobs(spark) as jobs:
+        fits = {i: fit for done in learner.boosted_models(settings) for i, fit in done.items()}
+    rounds = [fits[place].figures["rounds"] for place in range(3)]
+    assert shape(fits[1]) == shape(alone) and rounds[0] < rounds[1]
+    assert len(jobs) <= 3 * (max(rounds) + 1)
