@@ -89,6 +89,15 @@ def test_a_search_grows_the_trees_of_mllib_in_shared_passes(spark, learner, vect
         assert held_out(fits[place].holdout) == pytest.approx(expected)
 
 
+def test_a_forest_that_is_cut_from_a_deeper_one_equals_its_own_fit(spark, learner):
+    shallow, deep = tree_params(3, 12, 2), tree_params(7, 2, 2)
+    alone = learner.random_forest(shallow)
+    with counted_jobs(spark) as jobs:
+        (fits,) = learner.random_forests([shallow, deep])
+    assert len(jobs) <= 1 and shape(fits[0]) == shape(alone) != shape(fits[1])
+    assert sum(depth == 0 for _, depth, *_ in shape(alone)) == 100
+
+
 def test_an_experiment_fits_every_trial_once_in_few_batches():
     trials = families.search_trials("randomforest") + families.search_trials("boostedtrees")
     batches = families.in_batches(trials)
