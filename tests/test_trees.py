@@ -105,6 +105,17 @@ def test_an_experiment_fits_every_trial_once_in_few_batches():
     assert len(batches) <= 29 and all(len({t.family for t in batch}) == 1 for batch in batches)
 
 
+def test_boosting_gives_the_model_of_mllib_without_fitting_twice(spark, learner, vectors):
+    params = {"max_depth": 2, "learning_rate": 0.3, "min_child_weight": 9.5, "patience": 2}
+    fit = learner.boosted_trees(params)
+    estimator = GBTClassifier(
+        maxIter=fit.figures["rounds"], maxDepth=2, stepSize=0.3, minInstancesPerNode=10
+    )
+    expected = with_probability(fit_classifier(estimator, vectors.where("NOT validates")), vectors)
+    assert fit.figures["rounds"] == sum(depth == 0 for _, depth, *_ in shape(fit)) > 1
+    assert held_out(fit.holdout) == pytest.approx(held_out(expected))
+
+
 def test_boosted_trials_advance_together_and_stop_on_their_own(spark, learner, monkeypatch):
     monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 2)
     settings = [
