@@ -128,3 +128,12 @@ def test_boosted_trials_advance_together_and_stop_on_their_own(spark, learner, m
     rounds = [fits[place].figures["rounds"] for place in range(3)]
     assert shape(fits[1]) == shape(alone) and rounds[0] < rounds[1]
     assert len(jobs) <= 3 * (max(rounds) + 1)
+
+
+def test_importances_are_those_of_mllib_by_feature(learner, vectors):
+    model = learner.decision_tree(tree_params(5, 2, 10)).model
+    estimator = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=10)
+    *contracts, fee, tenure = fit_classifier(estimator, vectors).featureImportances.toArray()
+    assert model.classifier.importances() == pytest.approx([sum(contracts), tenure, fee])
+    found = {row.feature: row.importance for row in model.importances().collect()}
+    assert found == pytest.approx({"contract": sum(contracts), "fee": fee, "tenure": tenure})
