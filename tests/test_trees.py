@@ -137,3 +137,10 @@ def test_importances_are_those_of_mllib_by_feature(learner, vectors):
     assert model.classifier.importances() == pytest.approx([sum(contracts), tenure, fee])
     found = {row.feature: row.importance for row in model.importances().collect()}
     assert found == pytest.approx({"contract": sum(contracts), "fee": fee, "tenure": tenure})
+
+
+def test_an_id_like_column_takes_one_slot_in_a_row():
+    n_ids = 100_000
+    layout = binning.Layout(np.array([1] + [0] * n_ids), 1, binning.edges_of(np.arange(3))[None])
+    slots = layout.slots([np.array([1, n_ids, n_ids + 1]), np.array([-1.0, 1.0, 7.0])], 3)
+    assert slots.tolist() == [[32, n_ids + 31, n_ids + 32], [0, 1, 2]]
