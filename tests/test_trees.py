@@ -130,6 +130,19 @@ def test_boosted_trials_advance_together_and_stop_on_their_own(spark, learner, m
     assert len(jobs) <= 3 * (max(rounds) + 1)
 
 
+def test_a_forest_is_the_same_from_one_task_or_many(customers, learner, warehouse, monkeypatch):
+    params = tree_params(9, 2, 5)
+    whole = learner.random_forest(params)
+    monkeypatch.setattr(trees, "_LEAST_TASK_ROWS", 450)
+    monkeypatch.setattr(growing, "_MOST_COLLECTED_COUNTS", 20_000)
+    monkeypatch.setattr(growing, "_TERMS_PER_PIECE", 4)
+    spread = TreeLearner(customers, task_cells=1200).random_forest(params)
+    assert shape(spread) == shape(whole)
+    spread.model.save(warehouse, "run")
+    saved = TreeModel.load(warehouse, "run")
+    assert held_out(saved.score(customers.rows)) == held_out(whole.holdout)
+
+
 def test_importances_are_those_of_mllib_by_feature(learner, vectors):
     model = learner.decision_tree(tree_params(5, 2, 10)).model
     estimator = DecisionTreeClassifier(maxDepth=5, minInstancesPerNode=10)
