@@ -40,3 +40,18 @@ def test_statistics_and_dictionaries_come_in_one_shuffle(spark, monkeypatch):
         for job in range(20)
         for a in range(4)
     ]
+
+
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_examples_are_shuffled_only_into_their_blocks(spark):
+    examples = spark.range(100, numPartitions=1).selectExpr(
+        *("string(least(id, 50)) AS job_id", "id AS row_id", "'train' AS side", "1 AS churn"),
+        *("map('age', 1d) AS numbers", "map('plan', 'a') AS texts"),
+    )
+    wanted = spark.range(1, 51, numPartitions=1).selectExpr("string(id) AS job_id", "1d AS c")
+    blocks = newton._blocks(examples, newton._jobs(examples, wanted, 500), F.lit(True))
+    assert "SortMergeJoin" not in plan_of(blocks)
+    assert plan_of(blocks).count("Exchange hashpartitioning") == 2
+    found = blocks.collect()
+    assert sorted(row.row_id for block in found for row in block.rows) == list(range(1, 100))
+    assert {block.block for block in found if block.job_id == "50"} == {0, 1, 2}
