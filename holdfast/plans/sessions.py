@@ -105,7 +105,7 @@ def process_sessions(sessions: DataFrame, warehouse: Warehouse) -> None:
     """Process the sessions that have no receipt yet; store their cells, previews and receipts."""
     checked, records = receive(warehouse.session_receipts.missing(sessions, _KEY), warehouse)
     identity = (_KEY, F.col("row_id").alias("record_no"), _CUSTOMER, "load_date")
-    features = cells.CellPreparation.fit(records).apply(cells.cell_rows(records))
+    features = cells.CellPreparation.fit(records).apply_to_records(records)
     processed = (
         features.select(*identity, "field", "number", "text")
         .union(records.select(*identity, "target_column", "target", "target_text"))

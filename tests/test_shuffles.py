@@ -42,6 +42,28 @@ def test_statistics_and_dictionaries_come_in_one_shuffle(spark, monkeypatch):
     ]
 
 
+@pytest.mark.usefixtures("tiny_broadcasts")
+def test_records_are_joined_once_and_before_they_become_cells(spark, monkeypatch):
+    monkeypatch.setattr(joins, "PACKED_ENTRIES", 2)
+    rows = spark.range(60, numPartitions=1).selectExpr(
+        "string(id div 3) AS job_id", "id AS row_id", "'plan' AS field", "string(id % 3) AS text"
+    )
+    codes = rows.where("text < '2' OR job_id = '0'").withColumn("code", F.expr("double(row_id)"))
+    columns = rows.where("text = '0'").selectExpr(
+        *("job_id", "field", "false AS is_numeric", "'label' AS encoding_method"),
+        *("0d AS number_fill", "'1' AS text_fill", "1d AS number_centre", "2d AS number_spread"),
+    )
+    text = F.nullif("text", F.lit("1"))
+    cells = [cell(F.lit(name), F.lit(False), F.lit(None), text) for name in ("plan", "unfitted")]
+    records = rows.select("job_id", "row_id", F.array(*cells).alias("cells"))
+    processed = CellPreparation(columns, codes.drop("row_id")).apply_to_records(records)
+    above_join, _ = plan_of(processed).split("SortMergeJoin")
+    assert "Generate inline" in above_join
+    assert sorted(processed.select("row_id", "number").collect()) == [
+        (n, (n - 1) / 2 if n % 3 < 2 or n < 3 else None) for n in range(60)
+    ]
+
+
 @pytest.mark.usefixtures("tiny_broadcasts")
 def test_examples_are_shuffled_only_into_their_blocks(spark):
     examples = spark.range(100, numPartitions=1).selectExpr(
