@@ -10,7 +10,7 @@ import datetime
 from functools import reduce
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,7 +20,7 @@ from holdfast.operators import cells, documents
 from holdfast.operators.choices import OPTIONS
 from holdfast.operators.joins import lookup
 from holdfast.plans.requests import previews
-from holdfast.plans.uploads import check_uploads
+from holdfast.plans.uploads import PREVIEW_ROWS, check_uploads
 from holdfast.session import stored
 from holdfast.sources import csv_records
 from holdfast.sources.inputs import SCHEMAS
@@ -114,7 +114,7 @@ def process_sessions(sessions: DataFrame, warehouse: Warehouse) -> None:
     )
     warehouse.processed_sessions.append_new(processed, _KEY)
     own = warehouse.processed_sessions.read_near(checked, _KEY)
-    warehouse.session_previews.append_new(previews(_as_records(own), _KEY, "record_no"), _KEY)
+    warehouse.session_previews.append_new(previews(_first_records(own), _KEY, "record_no"), _KEY)
     warehouse.session_receipts.append(checked.select(_KEY, "file_name", "status", "n_records"))
 
 
@@ -158,8 +158,10 @@ def _typed(raw: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def _as_records(processed: DataFrame) -> DataFrame:
-    """The cells by record, with an indicator shown by its category."""
+def _first_records(processed: DataFrame) -> DataFrame:
+    """The cells of each session's first records, with an indicator shown by its category."""
+    place = F.dense_rank().over(Window.partitionBy(_KEY).orderBy("record_no"))
+    first = processed.withColumn("_place", place).where(F.col("_place") <= PREVIEW_ROWS)
     number = F.when(F.col("text_value").isNull(), F.col("num_value")).alias("num_value")
     listed = F.sort_array(F.collect_list(F.struct("column_name", number, "text_value")))
-    return processed.groupBy(_KEY, "record_no").agg(listed.alias("cells"))
+    return first.groupBy(_KEY, "record_no").agg(listed.alias("cells"))

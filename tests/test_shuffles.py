@@ -77,3 +77,12 @@ def test_examples_are_shuffled_only_into_their_blocks(spark):
     found = blocks.collect()
     assert sorted(row.row_id for block in found for row in block.rows) == list(range(1, 100))
     assert {block.block for block in found if block.job_id == "50"} == {0, 1, 2}
+
+
+def test_only_the_records_of_a_preview_are_put_together(spark):
+    cells = spark.range(100, numPartitions=1).selectExpr(
+        *("1 AS session_id", "id div 2 * 3 AS record_no", "string(id % 2) AS column_name"),
+        *("1d AS num_value", "string(null) AS text_value"),
+    )
+    first = sessions._first_records(cells).select("record_no", F.size("cells"))
+    assert sorted(first.collect()) == [(3 * n, 2) for n in range(10)]
