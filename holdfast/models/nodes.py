@@ -32,8 +32,6 @@ _POISSON = np.searchsorted(
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
 _FEW_TERMS = 64
-# Counts within a block stay below this, so that one double can add up two of them.
-_COUNT_LIMIT = 2.0**26
 
 
 @dataclass(frozen=True)
@@ -123,22 +121,23 @@ def histogram(
     layout: Layout, rule: Rule, seeds: np.ndarray, rows: Rows, place: np.ndarray
 ) -> Histogram:
     """Count ``rows`` for the nodes with these ``seeds``, among which each row has its ``place``."""
-    keys, size = (rows.slots + place * layout.n_slots).ravel(), len(seeds) * layout.n_slots
-    listed, keys = np.unique(keys, return_inverse=True) if size > 16 * len(keys) else (None, keys)
-    total = rows.weight * rows.target
-    if total.dtype.kind == "f":
-        n, totals = (np.bincount(keys, np.tile(x, layout.width)) for x in (rows.weight, total))
-        found = np.flatnonzero(n > 0)
-        sums = np.array([n[found], totals[found]], float)
+    offsets, size, listed = place * layout.n_slots, len(seeds) * layout.n_slots, None
+    if size > 4 * rows.slots.size:
+        listed, keys = np.unique(rows.slots + offsets, return_inverse=True)
+        size, features = len(listed), keys.reshape(rows.slots.shape)
     else:
-        both = np.bincount(keys, np.tile(rows.weight + total * _COUNT_LIMIT, layout.width))
-        found = np.flatnonzero(both > 0)
-        totals = np.floor(both[found] / _COUNT_LIMIT)
-        sums = np.array([both[found] - totals * _COUNT_LIMIT, totals])
-    keys = found if listed is None else listed[found]
-    node, slot = np.divmod(keys, layout.n_slots)
-    seen = np.flatnonzero(_sees(layout, rule, seeds, node, layout.terms[slot]))
-    whole = np.array([np.bincount(place, x, len(seeds)) for x in (rows.weight, total)], float)
+        features = (offsets + slots for slots in rows.slots)
+    # A complex number adds up a weight and a total at once, and one feature's keys stay in cache.
+    pairs, both = np.empty(len(place), complex), np.zeros(size, complex)
+    pairs.real, pairs.imag = rows.weight, rows.weight * rows.target
+    for keys in features:
+        np.add.at(both, keys, pairs)
+    found = np.flatnonzero(both.real > 0)
+    keys, both = found if listed is None else listed[found], both.take(found)
+    sums, node = np.array([both.real, both.imag]), keys // layout.n_slots
+    terms = layout.terms.take(keys - node * layout.n_slots)
+    seen = np.flatnonzero(_sees(layout, rule, seeds, node, terms))
+    whole = np.array([np.bincount(node, x, len(seeds)) for x in sums]) / layout.width
     return Histogram(keys[seen], sums.take(seen, axis=1), whole)
 
 

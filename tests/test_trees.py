@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import uuid
 from contextlib import contextmanager
 
@@ -11,6 +12,7 @@ from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
 from pyspark.sql import functions as F
 
 from holdfast.models import binning, boosting, families, growing, trees
+from holdfast.models import nodes as tree_nodes
 from holdfast.models.training_set import TrainingSet, fit_classifier, with_probability
 from holdfast.models.trees import TreeLearner, TreeModel
 from holdfast.operators.splitting import SEED, customer_draw, split_by_customer
@@ -157,3 +159,22 @@ def test_an_id_like_column_takes_one_slot_in_a_row():
     layout = binning.Layout(np.array([1] + [0] * n_ids), 1, binning.edges_of(np.arange(3))[None])
     slots = layout.slots([np.array([1, n_ids, n_ids + 1]), np.array([-1.0, 1.0, 7.0])], 3)
     assert slots.tolist() == [[32, n_ids + 31, n_ids + 32], [0, 1, 2]]
+
+
+def test_counting_takes_no_memory_for_every_cell_of_a_block():
+    n_rows, width, rng = 20_000, 40, np.random.default_rng(1)
+    layout = binning.Layout(np.arange(width), 0, np.tile(np.arange(31.0), (width, 1)))
+    slots = layout.slots(rng.integers(0, 32, (width, n_rows)), n_rows)
+    weight, label = rng.integers(1, 4, n_rows, np.uint8), rng.integers(0, 2, n_rows, np.uint8)
+    rows, place = tree_nodes.Rows(slots, weight, label), rng.integers(0, 2, n_rows)
+    rule, seeds = tree_nodes.Rule(3, 1, "gini"), tree_nodes.roots(2)["seed"]
+    tracemalloc.start()
+    counts = tree_nodes.histogram(layout, rule, seeds, rows, place)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 4 * slots.size
+    keys = (slots + place * layout.n_slots).ravel()
+    assert counts.keys.tolist() == np.unique(keys).tolist()
+    for sums, whole, values in zip(counts.sums, counts.whole, (weight, weight * label)):
+        assert sums.tolist() == np.bincount(keys, np.tile(values, width))[counts.keys].tolist()
+        assert whole.tolist() == np.bincount(place, values).tolist()
