@@ -17,7 +17,7 @@ from pyspark import RDD
 
 from holdfast.models import nodes as tree_nodes
 from holdfast.models.binning import Layout
-from holdfast.models.nodes import Histogram, Router, Rows, Rule
+from holdfast.models.nodes import Histogram, Paths, Rows, Rule
 
 # The most slots that a task grows a subtree from.
 TASK_CELLS = 1_000_000
@@ -68,11 +68,12 @@ def _level_splits(
     leaves: np.ndarray,
 ) -> np.ndarray:
     """The best split of each of ``leaves``. A large vocabulary is judged in pieces."""
-    n_pieces = layout.n_terms // _TERMS_PER_PIECE + 1
+    n_pieces, paths = layout.n_terms // _TERMS_PER_PIECE + 1, Paths(nodes, leaves)
+    seeds = {tree: nodes["seed"][own] for tree, own in paths.own.items()}
 
     def count(some_blocks: Iterable) -> Iterator[tuple[int, Histogram]]:
-        for tree, own, rows, place in _routed(some_blocks, sample, nodes, leaves):
-            counts = tree_nodes.histogram(layout, rules[tree], nodes["seed"][own], rows, place)
+        for tree, rows, place in _routed(some_blocks, sample, paths):
+            counts = tree_nodes.histogram(layout, rules[tree], seeds[tree], rows, place)
             pieces = layout.terms[counts.keys % layout.n_slots] // _TERMS_PER_PIECE
             for piece in range(n_pieces):
                 kept = np.flatnonzero(pieces == piece)
@@ -104,9 +105,11 @@ def _subtrees(
     leaves: np.ndarray,
 ) -> dict[int, np.ndarray]:
     """Shuffle the rows of each of ``leaves`` to a task, and grow the leaf to the end there."""
+    paths = Paths(nodes, leaves)
 
     def deal(some_blocks: Iterable) -> Iterator[tuple[int, tuple]]:
-        for _, own, rows, place in _routed(some_blocks, sample, nodes, leaves):
+        for tree, rows, place in _routed(some_blocks, sample, paths):
+            own = paths.own[tree]
             order = np.argsort(place.astype(np.min_scalar_type(len(own))), kind="stable")
             members = np.split(order, np.cumsum(np.bincount(place))[:-1])
             for key, places in zip(np.searchsorted(leaves, own).tolist(), members):
@@ -128,15 +131,12 @@ def _subtrees(
 
 
 def _routed(
-    blocks: Iterable, sample: Sample, nodes: np.ndarray, leaves: np.ndarray
-) -> Iterator[tuple[int, np.ndarray, Rows, np.ndarray]]:
-    """For each block and tree: the tree, its own ``leaves``, their rows and each row's place."""
-    router, trees = Router(nodes), nodes["tree"][leaves]
+    blocks: Iterable, sample: Sample, paths: Paths
+) -> Iterator[tuple[int, Rows, np.ndarray]]:
+    """For each block and tree: the tree, the rows in its own leaves, and each row's place."""
     for block in blocks:
-        for tree in np.unique(trees).tolist():
-            own, rows = leaves[trees == tree], sample(block, tree)
-            at = router.descend(rows.slots, tree, nodes["depth"][own].max())
-            yield tree, own, *tree_nodes.within(own, len(nodes), rows, at)
+        for tree in paths.own:
+            yield tree, *paths.follow(tree, sample(block, tree))
 
 
 def _added_up(parts: Iterable[tuple[int, Histogram]]) -> Iterable[tuple[int, Histogram]]:

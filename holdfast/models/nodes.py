@@ -32,6 +32,8 @@ _POISSON = np.searchsorted(
     (np.arange(2**16) + 0.5) / 2**16,
 ).astype(np.uint8)
 _FEW_TERMS = 64
+# Testing so many splits on whole columns costs as much as looking up every row's own split once.
+_SPLITS_PER_LOOKUP = 16
 
 
 @dataclass(frozen=True)
@@ -96,6 +98,42 @@ class Router:
         return np.broadcast_to(at, rows.shape)
 
 
+class Paths:
+    """Finds the rows of some ``leaves``. Each tree's ``own`` leaves are in ascending order."""
+
+    def __init__(self, nodes: np.ndarray, leaves: np.ndarray):
+        self.own, self._forks, self._depths = _by_tree(nodes, leaves), {}, {}
+        above = _by_tree(nodes, _ancestors(nodes, leaves))
+        for tree, own in self.own.items():
+            forks, depth = above.get(tree, own[:0]), nodes["depth"][own].max()
+            if len(forks) <= _SPLITS_PER_LOOKUP * depth:
+                splits = nodes[forks][["child", "column", "low", "high"]].tolist()
+                self._forks[tree] = list(zip(forks.tolist(), splits))
+            else:
+                self._depths[tree] = depth
+        if self._depths:
+            self._router, self._places = Router(nodes), np.full(len(nodes), -1)
+            for own in self.own.values():
+                self._places[own] = np.arange(len(own))
+
+    def follow(self, tree: int, rows: Rows) -> tuple[Rows, np.ndarray]:
+        """The ``rows`` that reach one of the tree's own leaves, and its place among them."""
+        if tree in self._depths:
+            place = self._places.take(self._router.descend(rows.slots, tree, self._depths[tree]))
+            kept = np.flatnonzero(place >= 0)
+            return rows.take(kept), place.take(kept)
+        if not self._forks[tree]:
+            return rows, np.zeros(len(rows.weight), np.intp)
+        reaches = {tree: True}
+        for node, (child, column, low, high) in self._forks[tree]:
+            here, slot = reaches.pop(node), rows.slots[column]
+            right = (slot >= low) & (slot <= high) & here
+            reaches[child], reaches[child + 1] = here ^ right, right
+        members = [np.flatnonzero(reaches[leaf]) for leaf in self.own[tree].tolist()]
+        place = np.repeat(np.arange(len(members)), [len(some) for some in members])
+        return rows.take(np.concatenate(members)), place
+
+
 def roots(count: int) -> np.ndarray:
     """So many trees that have not split yet."""
     nodes = np.zeros(count, NODE)
@@ -243,6 +281,24 @@ def cut_back(
     return kept
 
 
+def _ancestors(nodes: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    """The nodes above ``leaves``, each before its children."""
+    parent, forks = np.full(len(nodes), -1), np.flatnonzero(nodes["child"] > 0)
+    parent[nodes["child"][forks]] = parent[nodes["child"][forks] + 1] = forks
+    is_above, at = np.zeros(len(nodes), bool), parent[leaves]
+    while len(at := at[at >= 0]):
+        is_above[at] = True
+        at = parent[at]
+    return np.flatnonzero(is_above)
+
+
+def _by_tree(nodes: np.ndarray, places: np.ndarray) -> dict[int, np.ndarray]:
+    places = places[np.lexsort((places, nodes["tree"][places]))]
+    trees = nodes["tree"][places]
+    starts = _run_starts(trees)
+    return dict(zip(trees[starts].tolist(), np.split(places, starts[1:])))
+
+
 def _sees(
     layout: Layout, rule: Rule, seeds: np.ndarray, node: np.ndarray, term: np.ndarray
 ) -> np.ndarray:

@@ -178,3 +178,18 @@ def test_counting_takes_no_memory_for_every_cell_of_a_block():
     for sums, whole, values in zip(counts.sums, counts.whole, (weight, weight * label)):
         assert sums.tolist() == np.bincount(keys, np.tile(values, width))[counts.keys].tolist()
         assert whole.tolist() == np.bincount(place, values).tolist()
+
+
+@pytest.mark.parametrize("splits_per_lookup", [0, 1000])
+def test_whole_columns_lead_rows_to_the_leaves_that_they_descend_to(splits_per_lookup, monkeypatch):
+    monkeypatch.setattr(tree_nodes, "_SPLITS_PER_LOOKUP", splits_per_lookup)
+    n_rows, rng = 500, np.random.default_rng(2)
+    layout = binning.Layout(np.array([0, 0, 0, 1]), 1, np.arange(31.0)[None])
+    slots = layout.slots([rng.choice([0, 1, 2, 4], n_rows), rng.integers(0, 32, n_rows)], n_rows)
+    rows = tree_nodes.Rows(slots, np.ones(n_rows), rng.integers(0, 2, n_rows))
+    rule, at = tree_nodes.Rule(7, 1, "gini"), np.zeros(n_rows, np.intp)
+    nodes = tree_nodes.finish(layout, rule, tree_nodes.roots(1), rows, at)
+    leaves = np.flatnonzero(nodes["child"] == 0)[::2]
+    kept, place = tree_nodes.Paths(nodes, leaves).follow(0, rows._replace(target=np.arange(n_rows)))
+    reached = enumerate(tree_nodes.Router(nodes).descend(slots, 0, 7))
+    assert sorted(zip(kept.target, leaves[place])) == [(r, at) for r, at in reached if at in leaves]
