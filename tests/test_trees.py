@@ -193,3 +193,16 @@ def test_whole_columns_lead_rows_to_the_leaves_that_they_descend_to(splits_per_l
     kept, place = tree_nodes.Paths(nodes, leaves).follow(0, rows._replace(target=np.arange(n_rows)))
     reached = enumerate(tree_nodes.Router(nodes).descend(slots, 0, 7))
     assert sorted(zip(kept.target, leaves[place])) == [(r, at) for r, at in reached if at in leaves]
+
+
+def test_small_leaves_of_deep_boosted_trees_grow_in_bundles(customers, learner, monkeypatch):
+    params = {"max_depth": 12, "learning_rate": 0.5, "min_child_weight": 3, "patience": 1}
+    whole, sizes, grafted = learner.boosted_trees(params), [], growing._grafted
+
+    def counted(nodes, subtrees):
+        sizes.extend(len(leaves) for leaves, _ in subtrees)
+        return grafted(nodes, subtrees)
+
+    monkeypatch.setattr(growing, "_grafted", counted)
+    spread = TreeLearner(customers, task_cells=600).boosted_trees(params)
+    assert max(sizes) > 1 and shape(spread) == shape(whole)
