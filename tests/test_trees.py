@@ -206,3 +206,19 @@ def test_small_leaves_of_deep_boosted_trees_grow_in_bundles(customers, learner,
     monkeypatch.setattr(growing, "_grafted", counted)
     spread = TreeLearner(customers, task_cells=600).boosted_trees(params)
     assert max(sizes) > 1 and shape(spread) == shape(whole)
+
+
+def test_forests_with_larger_leaves_grow_on_from_one_with_smaller(customers, learner, monkeypatch):
+    settings = [tree_params(5, 2, 1), tree_params(3, 2, 4), tree_params(9, 6, 7)]
+    settings.append(tree_params(6, 2, 14))
+    alone, from_roots = [shape(learner.random_forest(params)) for params in settings], []
+
+    def counted(*arguments):
+        from_roots.append(not any(arguments[6:]))
+        return growing.grow(*arguments)
+
+    monkeypatch.setattr(trees, "grow", counted)
+    together = TreeLearner(customers, task_cells=1200).random_forests(settings)
+    fits = {place: fit for done in together for place, fit in done.items()}
+    assert [shape(fits[place]) for place in range(4)] == alone
+    assert from_roots == [True, False, False, False]
