@@ -2,7 +2,7 @@
 
 The first tree fits the labels as -1 and 1, and each later one the loss's negative gradient. Every
 row's margin under each unfinished model is cached beside its block, so a round costs the same
-however many went before it.
+however many went before it. Its validation losses wait there too, until a model could stop.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import RDD, StorageLevel
 
 from holdfast.models.binning import Block, Layout
 from holdfast.models.ensemble import Ensemble
-from holdfast.models.growing import grow
+from holdfast.models.growing import grow, prepare_worker
 from holdfast.models.nodes import VARIANCE, Router, Rows, Rule, joined
 
 # A round counts as a gain if it takes this share off the validation loss.
@@ -25,8 +25,8 @@ _LEAST_GAIN = 1e-4
 _GRADIENT_STEP = 2.0**-30
 _ROUNDS_PER_CHECKPOINT = 25
 
-# A block, and its rows' margins by model.
-_State = tuple[Block, dict[int, np.ndarray]]
+# A block, and by model its rows' margins and its summed validation loss after each round.
+_State = tuple[Block, dict[int, np.ndarray], dict[int, np.ndarray]]
 
 
 def boost(
@@ -40,12 +40,16 @@ def boost(
     """Yield the models that stop in a round, by their place in ``settings``, with their rounds."""
     rules = [Rule(s["max_depth"], math.ceil(s["min_child_weight"]), VARIANCE) for s in settings]
     running = list(range(len(settings)))
-    trees, losses = [[] for _ in settings], [[] for _ in settings]
-    state = blocks.map(lambda block: (block._replace(draws=None), {}))
+    trees, waits = [[] for _ in settings], [max(s["patience"], 1) for s in settings]
+    # The first round in which each model could stop, by the losses that have been read.
+    due = [min(1 + wait, max_rounds) for wait in waits]
+    state, earlier = blocks.map(lambda block: (block._replace(draws=None), {}, {})), None
     try:
         for number in range(1, max_rounds + 1):
             sample = partial(_gradients, running)
             nodes = grow(state, n_rows, layout, [rules[m] for m in running], sample, task_cells)
+            if earlier is not None:
+                earlier.unpersist()
             if number > 1:
                 rates = np.array([settings[model]["learning_rate"] for model in running])
                 nodes["total"] *= rates[nodes["tree"]]
@@ -53,23 +57,27 @@ def boost(
             state.persist(StorageLevel.MEMORY_AND_DISK)
             if number % _ROUNDS_PER_CHECKPOINT == 0:
                 state.checkpoint()
-            n_validating, *summed = state.map(_validation_losses).reduce(np.add)
-            earlier.unpersist()
-
-            stopped = {}
             for tree, model in enumerate(running):
                 trees[model].append(_tree_of(nodes, tree, number - 1))
-                losses[model].append(summed[tree] / max(n_validating, 1))
-                best = best_round(losses[model], settings[model]["patience"])
-                if number == max_rounds or number - best >= max(settings[model]["patience"], 1):
+            if number < min(due[model] for model in running):
+                continue
+
+            stopped = {}
+            for model, losses in zip(running, _mean_losses(state)):
+                best = best_round(losses, waits[model])
+                due[model] = min(best + waits[model], max_rounds)
+                if number >= due[model]:
                     stopped[model] = Ensemble(layout, joined(trees[model][:best]), True), best
                     trees[model].clear()
+            earlier.unpersist()
             if stopped:
                 yield stopped
             if not (running := [model for model in running if model not in stopped]):
                 return
     finally:
         state.unpersist()
+        if earlier is not None:
+            earlier.unpersist()
 
 
 def best_round(losses: Sequence[float], patience: int) -> int:
@@ -84,7 +92,7 @@ def best_round(losses: Sequence[float], patience: int) -> int:
 
 
 def _gradients(running: Sequence[int], state: _State, tree: int) -> Rows:
-    block, margins = state
+    block, margins, _ = state
     fitted = slice(block.n_fitted)
     target = 2.0 * block.label[fitted] - 1
     if margins:
@@ -94,22 +102,31 @@ def _gradients(running: Sequence[int], state: _State, tree: int) -> Rows:
 
 
 def _advanced(running: Sequence[int], nodes: np.ndarray, state: _State) -> _State:
-    (block, margins), router, values = state, Router(nodes), nodes["total"] / nodes["n"]
+    (block, margins, losses), router, values = state, Router(nodes), nodes["total"] / nodes["n"]
+    validating = slice(block.n_fitted, None)
+    sign = 2.0 * block.label[validating] - 1
 
     def step(tree: int) -> np.ndarray:
         depth = nodes["depth"][nodes["tree"] == tree].max()
         return values.take(router.descend(block.slots, tree, depth))
 
-    return block, {model: margins.get(model, 0) + step(tree) for tree, model in enumerate(running)}
+    def loss(margin: np.ndarray) -> float:
+        return 2 * np.logaddexp(0, -2 * sign * margin[validating]).sum()
 
+    prepare_worker()
+    margins = {model: margins.get(model, 0) + step(tree) for tree, model in enumerate(running)}
+    return block, margins, {m: np.append(losses.get(m, []), loss(margins[m])) for m in running}
 
-def _validation_losses(state: _State) -> np.ndarray:
-    """The number of a block's validation rows, and then each model's summed loss on them."""
-    block, margins = state
-    validating = slice(block.n_fitted, None)
-    sign = 2.0 * block.label[validating] - 1
-    losses = [2 * np.logaddexp(0, -2 * sign * m[validating]).sum() for m in margins.values()]
-    return np.array([len(sign), *losses])
+
+def _mean_losses(state: RDD) -> list[list[float]]:
+    """Each running model's validation loss after every round so far."""
+
+    def summed(state: _State) -> tuple[int, np.ndarray]:
+        block, _, losses = state
+        return len(block.label) - block.n_fitted, np.array(list(losses.values()))
+
+    n_validating, sums = state.map(summed).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    return (sums / max(n_validating, 1)).tolist()
 
 
 def _tree_of(nodes: np.ndarray, tree: int, new_number: int) -> np.ndarray:

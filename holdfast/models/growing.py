@@ -8,9 +8,11 @@ draws follow from a row or a node alone, so the layout of the blocks does not ch
 
 from __future__ import annotations
 
+import gc
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -29,6 +31,7 @@ _TERMS_PER_PIECE = 50_000
 _MOST_COLLECTED_COUNTS = 1_000_000
 _COUNTS_PER_PARTITION = 2_000_000
 _CELLS_PER_PARTITION = 32_000_000
+_SCRATCH_BYTES = 16 << 20
 
 # The rows that a tree, given by its number, learns from in a block.
 Sample = Callable[[object, int], Rows]
@@ -71,6 +74,18 @@ def grow(
     return _grafted(nodes, subtrees)
 
 
+@cache
+def prepare_worker() -> None:
+    """Lower the fixed costs of the thousands of short tasks in a fit, once in each process.
+
+    The garbage collection after every task need not walk the imported modules again. And having
+    freed one large array, the allocator reuses the memory of smaller ones instead of returning it.
+    """
+    gc.collect()
+    gc.freeze()
+    np.empty(_SCRATCH_BYTES, np.uint8)
+
+
 def _level_splits(
     blocks: RDD,
     layout: Layout,
@@ -140,6 +155,7 @@ def _subtrees(
                     yield key, (sizes[start:stop], _packed(rows.take(members)))
 
     def finish(parts: Iterable[tuple[int, tuple]]) -> Iterator[tuple[int, np.ndarray]]:
+        prepare_worker()
         by_bundle = defaultdict(list)
         for key, part in parts:
             by_bundle[key].append(part)
@@ -158,6 +174,7 @@ def _routed(
     blocks: Iterable, sample: Sample, paths: Paths
 ) -> Iterator[tuple[int, Rows, np.ndarray]]:
     """For each block and tree: the tree, the rows in its own leaves, and each row's place."""
+    prepare_worker()
     for block in blocks:
         for tree in paths.own:
             yield tree, *paths.follow(tree, sample(block, tree))

@@ -222,3 +222,19 @@ def test_forests_with_larger_leaves_grow_on_from_one_with_smaller(customers, lea
     fits = {place: fit for done in together for place, fit in done.items()}
     assert [shape(fits[place]) for place in range(4)] == alone
     assert from_roots == [True, False, False, False]
+
+
+def test_patient_boosting_reads_its_losses_only_when_it_could_stop(learner, monkeypatch):
+    params = {"max_depth": 2, "learning_rate": 0.6, "min_child_weight": 5, "patience": 8}
+    readings, best_round = [], boosting.best_round
+
+    def recorded(losses, patience):
+        readings.append(list(losses))
+        return best_round(losses, patience)
+
+    monkeypatch.setattr(boosting, "best_round", recorded)
+    monkeypatch.setattr(boosting, "_ROUNDS_PER_CHECKPOINT", 3)
+    rounds, losses = learner.boosted_trees(params).figures["rounds"], readings[-1]
+    assert rounds == best_round(losses, 8) == len(losses) - 8
+    assert all(seen - best_round(losses[:seen], 8) < 8 for seen in range(1, len(losses)))
+    assert len(readings[0]) == 9 and len(readings) <= rounds
