@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import newton
-from holdfast.operators import joins
+from holdfast.operators import choices, joins
 from holdfast.operators.cells import CellPreparation, cell
-from holdfast.plans import sessions
+from holdfast.plans import requests, sessions
+from holdfast.session import stored
 
 
 @pytest.fixture
@@ -86,3 +87,35 @@ def test_only_the_records_of_a_preview_are_put_together(spark):
     )
     first = sessions._first_records(cells).select("record_no", F.size("cells"))
     assert sorted(first.collect()) == [(3 * n, 2) for n in range(10)]
+
+
+@pytest.fixture
+def two_requests(spark):
+    """Made-up uploads of 10 and 50 rows, and an accepted request for each."""
+    rows = spark.range(60, numPartitions=2).selectExpr(
+        *("id AS row_id", "if(id < 10, '0', '1') AS job_id", "id AS customerid"),
+        *("date'2025-01-06' AS load_date", "string(id % 3) AS contract"),
+        *("if(id % 7 = 0, null, id * id % 23) AS tenure", "if(id % 2 = 0, 'yes', 'no') AS churn"),
+    )
+    asked = spark.range(2, numPartitions=1).selectExpr(
+        *("id AS request_id", "string(id) AS job_id", "'churn' AS target_column"),
+        *("'median' AS handling_missing", "'label' AS encoding_method"),
+        *("'robust' AS scaling_method", "array('town') AS drop_cols"),
+    )
+    return stored(requests.validate_requests(asked, rows)), rows
+
+
+def test_only_the_bins_of_large_requests_are_ordered_across_tasks(two_requests, monkeypatch):
+    together = sorted(requests.process_requests(*two_requests).collect())
+    in_place, small_running_totals = [], choices.small_running_totals
+
+    def recorded(*arguments):
+        in_place.append(small_running_totals(*arguments))
+        return in_place[-1]
+
+    monkeypatch.setattr(choices, "small_running_totals", recorded)
+    monkeypatch.setattr(requests, "_PIECE_ROWS", 10)
+    assert sorted(requests.process_requests(*two_requests).collect()) == together
+    (bins,) = in_place
+    assert plan_of(bins).count("Exchange") == 1 and len(together) == 60
+    assert {row.request_id for row in bins.collect()} == {0}
