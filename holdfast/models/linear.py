@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
+from holdfast.models.curvature import SharedFits
 from holdfast.models.newton import INTERCEPT, fit_logistic
 from holdfast.models.training_set import Fit, TrainingSet, as_examples, fit_classifier, is_training
 from holdfast.operators.joins import attach_with_values
@@ -25,6 +28,8 @@ from holdfast.session import materialize, small_frame
 from holdfast.sources.warehouse import Warehouse
 
 _LEAST_TASK_ROWS = 200_000
+# On fewer rows, MLlib's many passes cost less than starting Python workers.
+_LEAST_SHARED_ROWS = 100_000
 _MAX_ITERATIONS = 500
 # The default of 1e-6 ends a fit early if a feature has an extreme value or separates the classes.
 _TOLERANCE = 1e-10
@@ -53,23 +58,31 @@ class LinearLearner:
 
     def __init__(self, training: TrainingSet):
         self._training, self._would_stall = training, _has_flat_feature(training)
-        self._vocabulary = materialize(fit_vocabulary(training.training_rows, training.features))
-        encoded = vectorize(training.rows, self._vocabulary, training.features)
-        self._vectors = training.laid_out(
-            encoded, sparse_vector().alias("features"), least_task_rows=_LEAST_TASK_ROWS
-        )
+        rows, features = training.training_rows, training.features
+        self._vocabulary = materialize(fit_vocabulary(rows, features))
+        self._shared, self._vectors, self._vectorizing = None, None, threading.Lock()
+        if training.n_train > _LEAST_SHARED_ROWS and training.has_both_classes:
+            self._shared = SharedFits(rows, self._vocabulary, features)
 
     def logistic(self, params: Mapping) -> Fit:
         """Minimize ``c`` times the summed log loss plus half the summed squared weights.
 
         MLlib's passes are cheap, and reach the minimum on ordinary data. Where they do not, as when
         a feature gives the label away, Newton's method finds it. A fit that still fails raises.
+        On many rows, the fits first try the few passes that they can largely share.
         """
-        weights, iterations = self._by_mllib(params["c"]) or self._by_newton(params["c"])
+        c = params["c"]
+        weights, iterations = self._by_sharing(c) or self._by_mllib(c) or self._by_newton(c)
         weights, held_out = materialize(weights), self._training.rows.where(~is_training())
         holdout = linear_probability(held_out, weights, self._training.features)
         return Fit(LinearModel(weights), holdout, {"iterations": iterations})
 
+    def _by_sharing(self, c: float) -> tuple[DataFrame, int] | None:
+        if not (fit := self._shared and self._shared.fit(c)):
+            return None
+        weights, passes = fit
+        return self._named(weights[:-1], float(weights[-1])), passes
+
     def _by_mllib(self, c: float) -> tuple[DataFrame, int] | None:
         if self._would_stall:
             return None
@@ -81,13 +94,24 @@ class LinearLearner:
             maxIter=_MAX_ITERATIONS,
             tol=_TOLERANCE,
         )
-        classifier = fit_classifier(estimator, self._vectors)
+        classifier = fit_classifier(estimator, self._laid_out())
         if (iterations := classifier.summary.totalIterations) >= _MAX_ITERATIONS:
             return None
-        named = per_term(self._vocabulary, classifier.coefficients.toArray(), "weight")
-        constant = [{"term": INTERCEPT, "weight": classifier.intercept}]
-        intercept = small_frame(named.sparkSession, constant, "term string, weight double")
-        return named.select("term", "weight").union(intercept), iterations
+        return self._named(classifier.coefficients.toArray(), classifier.intercept), iterations
+
+    def _laid_out(self) -> DataFrame:
+        with self._vectorizing:
+            if self._vectors is None:
+                encoded = vectorize(self._training.rows, self._vocabulary, self._training.features)
+                self._vectors = self._training.laid_out(
+                    encoded, sparse_vector().alias("features"), least_task_rows=_LEAST_TASK_ROWS
+                )
+            return self._vectors
+
+    def _named(self, slopes: np.ndarray, intercept: float) -> DataFrame:
+        named = per_term(self._vocabulary, slopes, "weight").select("term", "weight")
+        constant = [{"term": INTERCEPT, "weight": intercept}]
+        return named.union(small_frame(named.sparkSession, constant, "term string, weight double"))
 
     def _by_newton(self, c: float) -> tuple[DataFrame, int]:
         rows = self._training.rows.withColumn("job_id", F.lit(""))
