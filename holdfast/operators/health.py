@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from holdfast.columns import FeatureSet
@@ -32,8 +34,11 @@ def monitored_names(monitored: DataFrame) -> list[str]:
 def sample_windows(customers: DataFrame, size: int = SAMPLE_ROWS) -> DataFrame:
     """The ``reference`` sample of the oldest rows and the ``current`` sample of the newest."""
     order = ["load_date", "row_id"]
-    oldest = customers.orderBy(order).limit(size).withColumn("sample_name", F.lit("reference"))
-    newest = customers.orderBy(order, ascending=False).limit(size)
+    loads = customers.groupBy("load_date").count().collect()
+    loads.sort(key=lambda load: (load.load_date is not None, load.load_date))
+    first, last = (customers.where(_in_leading(some, size)) for some in (loads, loads[::-1]))
+    oldest = first.orderBy(order).limit(size).withColumn("sample_name", F.lit("reference"))
+    newest = last.orderBy(order, ascending=False).limit(size)
     samples = oldest.union(newest.withColumn("sample_name", F.lit("current")))
     row_no = F.row_number().over(Window.partitionBy("sample_name").orderBy(*order))
     return samples.select("sample_name", row_no.alias("row_no"), *customers.columns)
@@ -166,3 +171,10 @@ def _is_low() -> Column:
 def _reason() -> Column:
     reason = F.when(F.col("low_accuracy"), "low_accuracy").when(F.col("drift_detected"), "drift")
     return reason.otherwise("within_thresholds").alias("reason")
+
+
+def _in_leading(loads: list[Row], size: int) -> Column:
+    """Whether a row is in the fewest leading ``loads`` that hold ``size`` rows between them."""
+    before = accumulate((count for _, count in loads), initial=0)
+    dates = [date for (date, _), count in zip(loads, before) if count < size]
+    return F.col("load_date").isin([d for d in dates if d is not None]) | F.isnull("load_date")

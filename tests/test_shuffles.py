@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdfast.models import newton
-from holdfast.operators import choices, joins
+from holdfast.operators import choices, health, joins
 from holdfast.operators.cells import CellPreparation, cell
 from holdfast.plans import requests, sessions
 from holdfast.session import stored
@@ -119,3 +119,15 @@ def test_only_the_bins_of_large_requests_are_ordered_across_tasks(two_requests,
     (bins,) = in_place
     assert plan_of(bins).count("Exchange") == 1 and len(together) == 60
     assert {row.request_id for row in bins.collect()} == {0}
+
+
+def test_drift_samples_prepare_only_the_rows_of_the_outer_loads(spark):
+    rows = spark.range(20, numPartitions=2).selectExpr(
+        "id AS row_id", "if(id = 0, null, date'2025-01-01' + int(id div 4)) AS load_date"
+    )
+    town = F.expr("if(row_id BETWEEN 8 AND 11, raise_error('not needed'), 'x')")
+    samples = health.sample_windows(stored(rows).withColumn("town", town), 5).collect()
+    assert sorted((row.sample_name, row.row_no, row.row_id) for row in samples) == [
+        *[("current", n + 1, n + 15) for n in range(5)],
+        *[("reference", n + 1, n) for n in range(5)],
+    ]
