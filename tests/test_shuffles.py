@@ -131,3 +131,28 @@ def test_drift_samples_prepare_only_the_rows_of_the_outer_loads(spark):
         *[("current", n + 1, n + 15) for n in range(5)],
         *[("reference", n + 1, n) for n in range(5)],
     ]
+
+
+def test_records_are_made_by_compiled_code_and_counted_without_a_shuffle(
+    spark, two_requests, warehouse, monkeypatch, request
+):
+    setting, limits, exported = "spark.sql.codegen.hugeMethodLimit", [], []
+    before, append = spark.conf.get(setting), warehouse.processed_uploads.append
+
+    def recorded(rows):
+        limits.append(spark.conf.get(setting))
+        return append(rows)
+
+    monkeypatch.setattr(warehouse.processed_uploads, "append", recorded)
+    checked, rows = two_requests
+    requests.store_requests(checked.drop("status", "job_rows"), rows, warehouse)
+    assert limits == ["8000"] and spark.conf.get(setting) == before
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
+    request.addfinalizer(lambda: spark.conf.unset("spark.sql.autoBroadcastJoinThreshold"))
+    monkeypatch.setattr(requests, "write_by_job", lambda lines, *_: exported.append(lines))
+    requests.export_processed(warehouse.processed_uploads.read(), "unused")
+    assert "SortMergeJoin" not in plan_of(*exported)
+    assert sorted(n for (n,) in exported[0].select("request_rows").collect()) == (
+        [10] * 10 + [50] * 50
+    )
