@@ -238,3 +238,17 @@ def test_patient_boosting_reads_its_losses_only_when_it_could_stop(learner, monk
     assert rounds == best_round(losses, 8) == len(losses) - 8
     assert all(seen - best_round(losses[:seen], 8) < 8 for seen in range(1, len(losses)))
     assert len(readings[0]) == 9 and len(readings) <= rounds
+
+
+def test_a_lopsided_tree_does_not_take_a_pass_for_every_level(spark, learner):
+    # Each split takes one town off a node that stays large.
+    n_rows, width = 40_000, 40
+    layout = binning.Layout(np.r_[[0] * 100, 1:width], 1, np.full((width - 1, 31), np.inf))
+    town = np.arange(n_rows) % 100
+    slots = layout.slots([town, *np.zeros((width - 1, n_rows))], n_rows)
+    block = binning.Block(slots, (town < 12).astype(np.uint8), None, n_rows)
+    blocks, rules = spark.sparkContext.parallelize([block], 1), [tree_nodes.Rule(15, 1, "gini")]
+    with counted_jobs(spark) as jobs:
+        nodes = growing.grow(blocks, n_rows, layout, rules, trees._every_row, learner._task_cells)
+    assert len(jobs) <= 2 and nodes["depth"].max() == 12
+    assert sorted(nodes["n"][nodes["child"] == 0]) == [400] * 12 + [35_200]
