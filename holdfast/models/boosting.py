@@ -3,6 +3,7 @@
 The first tree fits the labels as -1 and 1, and each later one the loss's negative gradient. Every
 row's margin under each unfinished model is cached beside its block, so a round costs the same
 however many went before it. Its validation losses wait there too, until a model could stop.
+Caching anew costs far more than adding up a few shallow trees, so those are first left pending.
 """
 
 from __future__ import annotations
@@ -10,23 +11,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark import RDD, StorageLevel
 
+from holdfast.models import shallow
 from holdfast.models.binning import Block, Layout
 from holdfast.models.ensemble import Ensemble
 from holdfast.models.growing import grow, prepare_worker
-from holdfast.models.nodes import VARIANCE, Router, Rows, Rule, joined
+from holdfast.models.nodes import VARIANCE, Rows, Rule, joined, leaf_means, tree_of
 
 # A round counts as a gain if it takes this share off the validation loss.
 _LEAST_GAIN = 1e-4
 # Gradients are multiples of this, so that their sums do not depend on the order of the rows.
 _GRADIENT_STEP = 2.0**-30
+# Only the rounds that cache their margins count, as only they lengthen the lineage.
 _ROUNDS_PER_CHECKPOINT = 25
+_MOST_PENDING = 8
 
-# A block, and by model its rows' margins and its summed validation loss after each round.
-_State = tuple[Block, dict[int, np.ndarray], dict[int, np.ndarray]]
+# By running model, the trees that its cached margins lack.
+_Pending = Mapping[int, Sequence[np.ndarray]]
+
+
+class _State(NamedTuple):
+    """A block, and by model its rows' margins and its summed validation loss after each round."""
+
+    block: Block
+    margins: dict[int, np.ndarray]
+    losses: dict[int, np.ndarray]
 
 
 def boost(
@@ -43,23 +56,38 @@ def boost(
     trees, waits = [[] for _ in settings], [max(s["patience"], 1) for s in settings]
     # The first round in which each model could stop, by the losses that have been read.
     due = [min(1 + wait, max_rounds) for wait in waits]
-    state, earlier = blocks.map(lambda block: (block._replace(draws=None), {}, {})), None
+    is_shallow = all(rule.max_depth <= shallow.MAX_DEPTH for rule in rules)
+    # Several models share the fixed price of a pass, which one on its own pays in full.
+    codes = shallow.Codes.if_few(layout) if is_shallow and len(rules) == 1 else None
+    grower = codes and shallow.Grower(layout, codes, rules[0])
+    state, earlier, pending, n_cached = blocks.map(partial(_begun, codes)), None, {}, 0
     try:
         for number in range(1, max_rounds + 1):
-            sample = partial(_gradients, running)
-            nodes = grow(state, n_rows, layout, [rules[m] for m in running], sample, task_cells)
+            pending = {model: pending.get(model, ()) for model in running}
+            sample = partial(_gradients, dict(pending))
+            if grower:
+                nodes = grower.tree(state, sample)
+            else:
+                nodes = grow(state, n_rows, layout, [rules[m] for m in running], sample, task_cells)
             if earlier is not None:
                 earlier.unpersist()
+                earlier = None
             if number > 1:
                 rates = np.array([settings[model]["learning_rate"] for model in running])
                 nodes["total"] *= rates[nodes["tree"]]
-            earlier, state = state, state.map(partial(_advanced, running, nodes))
+            for tree, model in enumerate(running):
+                trees[model].append(own := tree_of(nodes, tree, number - 1))
+                pending[model] += (codes.of_nodes(own) if codes else own,)
+            could_stop = number >= min(due[model] for model in running)
+            if is_shallow and not could_stop and len(pending[running[0]]) < _MOST_PENDING:
+                continue
+
+            earlier, state = state, state.map(partial(_advanced, pending))
             state.persist(StorageLevel.MEMORY_AND_DISK)
-            if number % _ROUNDS_PER_CHECKPOINT == 0:
+            pending, n_cached = {}, n_cached + 1
+            if n_cached % _ROUNDS_PER_CHECKPOINT == 0:
                 state.checkpoint()
-            for tree, model in enumerate(running):
-                trees[model].append(_tree_of(nodes, tree, number - 1))
-            if number < min(due[model] for model in running):
+            if not could_stop:
                 continue
 
             stopped = {}
@@ -91,31 +119,42 @@ def best_round(losses: Sequence[float], patience: int) -> int:
     return best + 1
 
 
-def _gradients(running: Sequence[int], state: _State, tree: int) -> Rows:
-    block, margins, _ = state
-    fitted = slice(block.n_fitted)
-    target = 2.0 * block.label[fitted] - 1
-    if margins:
-        gradient = 2 * (target - np.tanh(margins[running[tree]][fitted]))
+def _begun(codes: shallow.Codes | None, block: Block) -> _State:
+    slots = codes.of_slots(block.slots) if codes else block.slots
+    return _State(block._replace(slots=slots, draws=None), {}, {})
+
+
+def _gradients(
+    pending: _Pending, state: _State, tree: int = 0, places: np.ndarray | None = None
+) -> Rows:
+    """The fitted rows, or those at ``places``, with the targets of a running model's next tree."""
+    (block, margins, _), model = state, list(pending)[tree]
+
+    def chosen(values: np.ndarray) -> np.ndarray:
+        return values[..., : block.n_fitted] if places is None else values.take(places, axis=-1)
+
+    slots, target = chosen(block.slots), 2.0 * chosen(block.label) - 1
+    if margins or pending[model]:
+        cached = chosen(margins[model]) if margins else 0
+        margin = sum((leaf_means(nodes, slots) for nodes in pending[model]), cached)
+        gradient = 2 * (target - np.tanh(margin))
         target = np.rint(gradient / _GRADIENT_STEP) * _GRADIENT_STEP
-    return Rows(block.slots[:, fitted], np.ones(block.n_fitted, np.uint8), target)
+    return Rows(slots, np.ones(len(target), np.uint8), target)
 
 
-def _advanced(running: Sequence[int], nodes: np.ndarray, state: _State) -> _State:
-    (block, margins, losses), router, values = state, Router(nodes), nodes["total"] / nodes["n"]
+def _advanced(pending: _Pending, state: _State) -> _State:
+    block, margins, losses = state.block, {}, {}
     validating = slice(block.n_fitted, None)
     sign = 2.0 * block.label[validating] - 1
 
-    def step(tree: int) -> np.ndarray:
-        depth = nodes["depth"][nodes["tree"] == tree].max()
-        return values.take(router.descend(block.slots, tree, depth))
-
-    def loss(margin: np.ndarray) -> float:
-        return 2 * np.logaddexp(0, -2 * sign * margin[validating]).sum()
-
     prepare_worker()
-    margins = {model: margins.get(model, 0) + step(tree) for tree, model in enumerate(running)}
-    return block, margins, {m: np.append(losses.get(m, []), loss(margins[m])) for m in running}
+    for model, trees in pending.items():
+        margin, added = state.margins.get(model, 0), []
+        for nodes in trees:
+            margin = margin + leaf_means(nodes, block.slots)
+            added.append(2 * np.logaddexp(0, -2 * sign * margin[validating]).sum())
+        margins[model], losses[model] = margin, np.append(state.losses.get(model, []), added)
+    return _State(block, margins, losses)
 
 
 def _mean_losses(state: RDD) -> list[list[float]]:
@@ -127,10 +166,3 @@ def _mean_losses(state: RDD) -> list[list[float]]:
 
     n_validating, sums = state.map(summed).reduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
     return (sums / max(n_validating, 1)).tolist()
-
-
-def _tree_of(nodes: np.ndarray, tree: int, new_number: int) -> np.ndarray:
-    places = np.flatnonzero(nodes["tree"] == tree)
-    own = nodes[places]
-    own["tree"], own["child"] = new_number, np.searchsorted(places, own["child"])
-    return own

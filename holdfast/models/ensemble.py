@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 
 from holdfast.models.binning import Layout
-from holdfast.models.nodes import NODE, Router
+from holdfast.models.nodes import FEW_NODES, NODE, Router, leaf_means, tree_of
 
 _STORED_FIELDS = [name for name in NODE.names if name != "seed"]
 
@@ -24,8 +24,11 @@ class Ensemble:
 
     def probability(self, slots: np.ndarray) -> np.ndarray:
         """Each row's probability of churn."""
-        router, values, trees = self._walk
-        total = sum(values.take(router.descend(slots, root, depth)) for root, depth in trees)
+        if trees := self._small_boosted_trees:
+            total = sum(leaf_means(nodes, slots) for nodes in trees)
+        else:
+            router, values, trees = self._walk
+            total = sum(values.take(router.descend(slots, root, depth)) for root, depth in trees)
         return (1 + np.tanh(total)) / 2 if self.boosted else total / len(trees)
 
     def importances(self) -> np.ndarray:
@@ -52,6 +55,13 @@ class Ensemble:
             layout = Layout(saved["features"], int(saved["n_text"]), saved["edges"])
             return cls(layout, nodes, bool(saved["boosted"]))
 
+    @cached_property
+    def _small_boosted_trees(self) -> list[np.ndarray]:
+        """The trees of a boosted model if all are small, as those are quicker to route singly."""
+        if not self.boosted or (sizes := np.bincount(self.nodes["tree"])).max() > FEW_NODES:
+            return []
+        return [tree_of(self.nodes, tree) for tree in range(len(sizes))]
+
     @cached_property
     def _walk(self) -> tuple[Router, np.ndarray, list[tuple[int, int]]]:
         nodes, roots = self.nodes, np.flatnonzero(self.nodes["depth"] == 0)

@@ -22,6 +22,8 @@ NODE = np.dtype(
     + [("seed", "u8"), ("n", "f8"), ("total", "f8"), ("gain", "f8")]
 )
 VARIANCE = "variance"
+# The most nodes of a small tree.
+FEW_NODES = 31
 
 _SPLIT = np.dtype(
     [(name, "i4") for name in ("low", "high")]
@@ -149,6 +151,31 @@ def joined(parts: Sequence[np.ndarray]) -> np.ndarray:
     return nodes
 
 
+def tree_of(nodes: np.ndarray, tree: int, new_number: int = 0) -> np.ndarray:
+    """One of the trees as an array of its own."""
+    places = np.flatnonzero(nodes["tree"] == tree)
+    own = nodes[places]
+    own["tree"], own["child"] = new_number, np.searchsorted(places, own["child"])
+    return own
+
+
+def reached(nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Each row's leaf in a single tree. A small one tests all its splits on whole columns."""
+    if len(nodes) > FEW_NODES:
+        return Router(nodes).descend(slots, 0, nodes["depth"].max())
+    at, splits = np.zeros(slots.shape[1], np.uint8), nodes[["child", "column", "low", "high"]]
+    for node, (child, column, low, high) in enumerate(splits.tolist()):
+        if child:
+            right = (slots[column] >= low) & (slots[column] <= high)
+            at += (at == node).view(np.uint8) * (right.view(np.uint8) + (child - node))
+    return at
+
+
+def leaf_means(nodes: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """The mean target in each row's leaf of a single tree."""
+    return (nodes["total"] / nodes["n"]).take(reached(nodes, slots))
+
+
 def bootstrap(block: Block, tree: int) -> Rows:
     """A tree's bootstrap sample. A row's count follows from its own draw, wherever it lies."""
     weight = _POISSON[(_scrambled(block.draws.view(np.uint64) + tree) >> 48).view(np.int64)]

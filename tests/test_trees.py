@@ -252,3 +252,17 @@ def test_a_lopsided_tree_does_not_take_a_pass_for_every_level(spark, learner):
         nodes = growing.grow(blocks, n_rows, layout, rules, trees._every_row, learner._task_cells)
     assert len(jobs) <= 2 and nodes["depth"].max() == 12
     assert sorted(nodes["n"][nodes["child"] == 0]) == [400] * 12 + [35_200]
+
+
+def test_a_round_of_shallow_boosting_takes_two_passes(spark, customers, learner, monkeypatch):
+    params = {"max_depth": 3, "learning_rate": 0.1, "min_child_weight": 1, "patience": 50}
+    monkeypatch.setattr(trees, "MAX_BOOSTING_ROUNDS", 12)
+    monkeypatch.setattr(boosting, "best_round", lambda losses, _: len(losses))
+    (together,) = learner.boosted_models([params, {**params, "max_depth": 5}])
+    monkeypatch.setattr(trees, "_LEAST_TASK_ROWS", 450)
+    spread = TreeLearner(customers, task_cells=600)
+    spread._blocks(validating=True)
+    with counted_jobs(spark) as jobs:
+        alone = spread.boosted_trees(params)
+    assert alone.figures["rounds"] == 12 and shape(alone) == shape(together[0])
+    assert len(jobs) <= 2 * 12 + 4
